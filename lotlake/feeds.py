@@ -7,7 +7,8 @@ SOURCE_FILE = "source_file"
 RESCUED_DATA = "_rescued_data"
 
 # The columns that describe a delivery rather than the thing delivered. Every raw table ends with them.
-DELIVERY_COLUMNS = ("ingest_file_date", "source_system", RESCUED_DATA, INGEST_TS, SOURCE_FILE)
+SENDER_COLUMNS = ("ingest_file_date", "source_system", RESCUED_DATA)
+DELIVERY_COLUMNS = (*SENDER_COLUMNS, INGEST_TS, SOURCE_FILE)
 
 
 @dataclass(frozen=True)

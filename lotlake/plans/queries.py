@@ -13,7 +13,7 @@ from lotlake.feeds import (
     PRODUCT_ATTRIBUTES,
     PRODUCT_MASTER,
     QC_TESTS,
-    RESCUED_DATA,
+    SENDER_COLUMNS,
     SITES,
     Feed,
 )
@@ -160,7 +160,7 @@ def silver_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, clean = ParquetFolder(spark, data_dir), Layer.scratch(spark, "silver")
     for run_time in (END_OF_MARCH, MID_YEAR, END_OF_SEPTEMBER, YEAR_END):
         merge_new_deliveries(EVENTS, raw, clean, run_time, take_all=run_time == YEAR_END)
-    return clean.read(EVENTS.clean_table).drop("ingest_file_date", "source_system", RESCUED_DATA)
+    return clean.read(EVENTS.clean_table).drop(*SENDER_COLUMNS)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def batch_header_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, clean = ParquetFolder(spark, data_dir), Layer.scratch(spark, "silver")
     for load in (Ingested(raw, until=MID_YEAR), Ingested(raw, after=MID_YEAR)):
         maintenance.upsert_headers(clean, load.read(HEADERS.raw_table))
-    return clean.read(maintenance.CURRENT_HEADERS_TABLE)
+    return clean.read(maintenance.CURRENT_HEADERS_TABLE).drop(*SENDER_COLUMNS)
 
 
 def dim_product_checked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.dataset import YEAR_END
-from lotlake.feeds import EVENTS, HEADERS, QC_TESTS, RESCUED_DATA
+from lotlake.feeds import EVENTS, HEADERS, QC_TESTS, SENDER_COLUMNS
 from lotlake.plans.cleaning import CleanView
 from lotlake.plans.gold import KPI_TABLE
 from lotlake.plans.incremental import ACCEPTED_AT
@@ -18,7 +18,7 @@ def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events, checked as they stream in."""
     raw, target, run = _setting(spark, data_dir)
     start_cleaning(EVENTS, raw.stream(EVENTS.raw_table), _headers(raw), target, run).awaitTermination()
-    return target.read(EVENTS.clean_table).drop("ingest_file_date", "source_system", RESCUED_DATA, ACCEPTED_AT)
+    return target.read(EVENTS.clean_table).drop(*SENDER_COLUMNS, ACCEPTED_AT)
 
 
 def stream_events_await_header(spark: SparkSession, data_dir: str) -> DataFrame:
