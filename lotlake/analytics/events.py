@@ -1,4 +1,4 @@
-"""Where and when out-of-specification (OOS) events and alarms occur."""
+"""Where and when out-of-specification (OOS) events and alarms occur, and what quality problems cost."""
 
 from datetime import timedelta
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlake.feeds import EQUIPMENT, EVENTS, PRODUCT_MASTER, SITES
-from lotlake.functions.quality import ALARM, OUT_OF_SPEC, is_event
+from lotlake.functions.columns import sum_if
+from lotlake.functions.quality import ALARM, DEVIATION, HOLD, OUT_OF_SPEC, REJECT, is_event
+from lotlake.functions.utc import utc_month
 from lotlake.operators.dedup import first_per_key
 from lotlake.operators.joins import join_on
 from lotlake.operators.timeline import fill_missing_days, with_session_start
@@ -15,6 +17,7 @@ from lotlake.plans.gold import daily_oos_of
 
 # By the grouping id of a cube over region and dosage form.
 _GRAINS = ["both", "region", "form", "total"]
+_MONEY = "decimal(18, 2)"
 
 
 def event_counts(events: DataFrame, *keys: str) -> DataFrame:
@@ -78,3 +81,25 @@ def alarm_episodes(clean: CleanView, max_gap: timedelta = timedelta(minutes=30))
             F.count_distinct("equipment_id").alias("machine_count"),
         )
     )
+
+
+def quality_costs(clean: CleanView) -> DataFrame:
+    """What deviations, OOS events, holds and rejections were charged and credited, per site and month.
+
+    Amounts are added as decimals, so totals are exact to the cent in any order. An amount that is missing
+    or no number counts under ``unpriced_count``.
+    """
+    incidents = clean.rows(EVENTS, "amount", allow_orphans=True).where(is_event(DEVIATION, OUT_OF_SPEC, HOLD, REJECT))
+    priced = incidents.withColumn("amount", F.col("amount").try_cast(_MONEY))
+    amount = F.col("amount")
+    return (
+        clean.with_header(priced, "site_id")
+        .groupBy("site_id", utc_month("event_time").alias("event_month"), "event_type")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(amount.isNull()).alias("unpriced_count"),
+            sum_if(amount > 0, amount).cast("double").alias("charged"),
+            sum_if(amount < 0, -amount).cast("double").alias("credited"),
+            sum_if(amount.isNotNull(), amount).cast("double").alias("net_cost"),
+        )
+    )

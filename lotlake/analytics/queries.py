@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlake.analytics import batches, control, events, laboratory
+from lotlake.analytics import batches, compliance, control, events, laboratory
 from lotlake.dataset import YEAR_START, clean_view
 
 
@@ -79,3 +79,28 @@ def qc_trimmed_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def qc_drift_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight line through each product's results for each test, from the start of the year."""
     return control.drift(clean_view(spark, data_dir), YEAR_START)
+
+
+def quality_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each kind of quality incident cost each site, month by month."""
+    return events.quality_costs(clean_view(spark, data_dir))
+
+
+def batch_release_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that were released with a test still failing or a routine test not done."""
+    return compliance.release_exceptions(clean_view(spark, data_dir))
+
+
+def batch_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch records whose milestones are missing, out of order or contradictory."""
+    return compliance.lifecycle_findings(clean_view(spark, data_dir))
+
+
+def qc_masked_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tests reported within their limits although the instrument read outside them."""
+    return compliance.masked_failures(clean_view(spark, data_dir))
+
+
+def equipment_carryover_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch that came next on each machine that a rejected batch had used."""
+    return compliance.carryover_risks(clean_view(spark, data_dir))

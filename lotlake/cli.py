@@ -1,0 +1,160 @@
+"""Run the warehouse's jobs, each of which can be repeated or restarted with the same run time."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from lotlake.analytics import batches, compliance, control, events, laboratory
+from lotlake.feeds import FACT_FEEDS, HEADERS
+from lotlake.functions.utc import with_zone
+from lotlake.models import forecast, lab_profiles, root_causes
+from lotlake.plans.cleaning import CleanView
+from lotlake.plans.gold import daily_oos_of, publish_marts
+from lotlake.plans.maintenance import replay_quarantine
+from lotlake.plans.nightly import Warehouse, run_nightly
+from lotlake.plans.silver import CleaningRun
+from lotlake.reports import deliveries, integrity, profiles, rejects, sketches
+from lotlake.session import build_session
+from lotlake.sources.tables import ParquetFolder, report_counts
+
+log = logging.getLogger(__name__)
+
+
+def _coming_weeks(clean: CleanView) -> DataFrame:
+    today = clean.run_time.astimezone(UTC).date()
+    return forecast.weekly_forecast(daily_oos_of(clean), today - timedelta(days=today.weekday()))
+
+
+REPORTS: dict[str, Callable[[CleanView], DataFrame]] = {
+    "preview": lambda clean: profiles.preview(clean.raw),
+    "column_profile": lambda clean: profiles.column_profile(clean.raw),
+    "cast_losses": lambda clean: profiles.cast_losses(clean.raw),
+    "rescued_values": lambda clean: profiles.rescued_values(clean.raw),
+    "volume_monitor": lambda clean: deliveries.volume_monitor(clean.raw),
+    "active_batches": lambda clean: sketches.active_batches(clean.raw),
+    "dominant_keys": lambda clean: sketches.dominant_keys(clean.raw),
+    "conflicting_results": lambda clean: rejects.conflicting_results(clean.raw),
+    "orphan_batches": lambda clean: rejects.orphan_batches(clean.raw),
+    "reconciliation": lambda clean: integrity.reconciliation(clean.raw, clean.stored, clean.run_time),
+    "arrival_lags": deliveries.arrival_lags,
+    "scorecard": rejects.scorecard,
+    "violation_overlap": rejects.violation_overlap,
+    "delivery_gate": rejects.delivery_gate,
+    "review_sample": rejects.review_sample,
+    "star_integrity": integrity.star_integrity,
+    "oos_rates": events.oos_rates,
+    "oos_trend": events.oos_trend,
+    "worst_machines": events.worst_machines,
+    "alarm_episodes": events.alarm_episodes,
+    "quality_costs": events.quality_costs,
+    "quality_summary": batches.quality_summary,
+    "release_metrics": batches.release_metrics,
+    "genealogy": batches.genealogy,
+    "recall_scope": batches.recall_scope,
+    "conformance": laboratory.conformance,
+    "process_capability": laboratory.process_capability,
+    "result_quantiles": laboratory.result_quantiles,
+    "failure_followup": laboratory.failure_followup,
+    "trend_signals": control.trend_signals,
+    "control_limits": control.trimmed_control_limits,
+    "drift": lambda clean: control.drift(clean, origin=clean.run_time),
+    "release_exceptions": compliance.release_exceptions,
+    "lifecycle_findings": compliance.lifecycle_findings,
+    "masked_failures": compliance.masked_failures,
+    "carryover_risks": compliance.carryover_risks,
+    "profile_clusters": lambda clean: lab_profiles.cluster_profiles(lab_profiles.batch_profiles(clean)),
+    "anomaly_scores": lambda clean: lab_profiles.anomaly_scores(lab_profiles.batch_profiles(clean)),
+    "weekly_forecast": _coming_weeks,
+    "root_causes": root_causes.rank_root_causes,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A failure is raised, so that a scheduler sees a non-zero exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lotlake").setLevel(logging.INFO)
+    log.info("%s with run time %s", options.command, options.run_time.isoformat())
+    schemas = options.raw_schema, options.clean_schema, options.mart_schema
+    options.run(Warehouse.open(build_session(), *schemas, root=options.root, file_format=options.format), options)
+
+
+def _nightly(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load, clean and publish in one run."""
+    run_nightly(warehouse, options.landing, options.run_time, options.resume)
+
+
+def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Append the landing folder's new files to the raw tables."""
+    report_counts(warehouse.loader(options.landing).load_all(options.run_time))
+
+
+def _clean(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rebuild the clean tables and quarantine the rejects."""
+    report_counts(CleaningRun(warehouse.raw, warehouse.clean, options.run_time, options.resume).build_all())
+
+
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rebuild the star schema and the daily figure from the clean tables."""
+    report_counts(publish_marts(warehouse.clean, warehouse.mart))
+
+
+def _import_history(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Start the raw tables from Parquet tables that were loaded elsewhere."""
+    warehouse.import_history(ParquetFolder(warehouse.raw.spark, options.folder))
+
+
+def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Release the quarantined facts whose header has arrived or whose time has come."""
+    CleaningRun(warehouse.raw, warehouse.clean, options.run_time).clean_feeds(HEADERS)
+    headers = warehouse.clean.read(HEADERS.clean_table)
+    for feed in FACT_FEEDS:
+        rechecked = replay_quarantine(feed, warehouse.clean, headers, options.run_time)
+        log.info("%s: %s", feed.quarantine_table, dict(rechecked.groupBy("new_status").count().collect()))
+
+
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show a report's first rows, or store all of them in the mart schema."""
+    rows = REPORTS[options.name](warehouse.clean_view(options.run_time))
+    if options.save:
+        warehouse.mart.replace(f"report_{options.name}", rows)
+    else:
+        rows.show(truncate=60)
+
+
+def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--root", help="folder for schemas that do not exist yet (default: the catalog's)")
+    common.add_argument("--raw-schema", default="bronze")
+    common.add_argument("--clean-schema", default="silver")
+    common.add_argument("--mart-schema", default="gold")
+    common.add_argument("--format", default="parquet", help="file format of the tables (default: parquet)")
+    common.add_argument(
+        "--run-time",
+        type=lambda text: with_zone(datetime.fromisoformat(text)),
+        default=datetime.now(UTC),
+        help="ISO time that stamps the run and decides what is future; UTC unless it says otherwise (default: now)",
+    )
+    parser = argparse.ArgumentParser(prog="lotlake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(name: str, run: Callable[[Warehouse, argparse.Namespace], None]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[common], help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        return command
+
+    nightly, load, clean = add("nightly", _nightly), add("load", _load), add("clean", _clean)
+    for command in (nightly, load):
+        command.add_argument("--landing", required=True, help="folder that the source systems deliver into")
+    for command in (nightly, clean):
+        command.add_argument("--resume", action="store_true", help="skip feeds already cleaned for this run time")
+    add("publish", _publish)
+    add("replay", _replay)
+    add("import-history", _import_history).add_argument("folder", help="folder of <raw table>.parquet")
+    report = add("report", _report)
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    report.add_argument("--save", action="store_true", help="replace the mart table report_<name> with the result")
+    return parser

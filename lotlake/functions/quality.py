@@ -12,25 +12,28 @@ ALARM = "ALARM"
 DEVIATION = "DEV"
 OUT_OF_SPEC = "OOS"
 
+# The laboratory tests that every batch is meant to have.
+ROUTINE_TESTS = ("assay", "total_impurities", "water_content")
+
 
 def is_event(*event_types: str) -> Column:
     """Whether an event is of one of these types, spelled exactly so."""
     return F.col("event_type").isin(*event_types)
 
 
-def is_below_limit() -> Column:
+def is_below_limit(value: str = "result_value") -> Column:
     """Whether a typed test lies under its lower limit. Limits are inclusive and a null one is no bound."""
-    return F.coalesce(F.col("result_value") < F.col("lower_limit"), F.lit(False))
+    return F.coalesce(F.col(value) < F.col("lower_limit"), F.lit(False))
 
 
-def is_above_limit() -> Column:
+def is_above_limit(value: str = "result_value") -> Column:
     """Whether a typed test lies over its upper limit."""
-    return F.coalesce(F.col("result_value") > F.col("upper_limit"), F.lit(False))
+    return F.coalesce(F.col(value) > F.col("upper_limit"), F.lit(False))
 
 
-def misses_limits() -> Column:
+def misses_limits(value: str = "result_value") -> Column:
     """Whether a typed test fails. Never null."""
-    return is_below_limit() | is_above_limit()
+    return is_below_limit(value) | is_above_limit(value)
 
 
 def has_result_and_limit() -> Column:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from lotlake.analytics.laboratory import results
 from lotlake.functions.columns import all_of
+from lotlake.functions.quality import ROUTINE_TESTS
 from lotlake.operators.quantiles import medians
 from lotlake.plans.cleaning import CleanView
 from lotlake.scratch import materialize
 
-ROUTINE_TESTS = ("assay", "total_impurities", "water_content")
-
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
 ANOMALY_THRESHOLD = 16.27
 # A correlation matrix with a smaller eigenvalue is singular but for rounding.

@@ -1,6 +1,6 @@
 """Following parent links to any depth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotlake.operators.joins import join_on
@@ -21,7 +21,7 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
         null or unknown parent, or circles without meeting a mark, have no row.
     """
     marked, arrived = F.col("marked"), F.col("arrived")
-    walks = snapshot(
+    walks, can_go_on = _stored(
         nodes.select(
             "node",
             F.when(marked, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
@@ -30,16 +30,21 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
         ).where(F.col("ancestor").isNotNull())
     )
     finished = walks.where(arrived)
-    # Distances have no gaps, so once a pass finishes no walk, no later pass would.
-    while _has_both_kinds(walks):
+    while can_go_on:
         under_way = walks.where(~arrived)
-        walks = snapshot(_leap(under_way, finished.unionByName(under_way)))
+        walks, can_go_on = _stored(_leap(under_way, finished.unionByName(under_way)))
         finished = finished.unionByName(walks.where(arrived))
     return finished.drop("arrived")
 
 
-def _has_both_kinds(walks: DataFrame) -> bool:
-    return bool(walks.agg(F.bool_or("arrived") & ~F.bool_and("arrived")).first()[0])
+def _stored(walks: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored result of a pass, and whether it finished some walks but not all.
+
+    Distances have no gaps, so once a pass finishes no walk, no later pass would.
+    """
+    progress = Observation()
+    stored = snapshot(walks.observe(progress, (F.bool_or("arrived") & ~F.bool_and("arrived")).alias("mixed")))
+    return stored, bool(progress.get["mixed"])
 
 
 def _leap(walks: DataFrame, progress: DataFrame) -> DataFrame:

@@ -89,8 +89,8 @@ class Unique(Check):
             raise ValueError("Unique needs at least one key column")
 
     def mark(self, tagged: DataFrame) -> DataFrame:
-        # With the reason in the key, rows that are already rejected cannot displace a survivor.
-        marked = mark_later_copies(tagged, [*self.keys, REASON], _FLAG, self.order_by)
+        # Ranked apart from the rows that are already rejected, a survivor cannot be displaced by one.
+        marked = mark_later_copies(tagged, self.keys, _FLAG, self.order_by, within=[REASON])
         return self.reject(marked, F.col(_FLAG)).drop(_FLAG)
 
     def keep(self, rows: DataFrame) -> DataFrame:

@@ -59,17 +59,25 @@ def last_per_key(
 
 
 def mark_later_copies(
-    rows: DataFrame, keys: Sequence[str], flag: str, order_by: Sequence[str] = ARRIVAL_ORDER
+    rows: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    order_by: Sequence[str] = ARRIVAL_ORDER,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Keep every row and add ``flag``, which is false for exactly one row per key: the first.
 
     Ordinary keys take one shuffle. The rows of a hot key are ranked within their input partition first,
     and only the winners meet in one task.
+
+    Args:
+        within: Further columns that copies must share. The search for hot keys does not compute them.
     """
-    order = _sort_keys(rows, tie_breakers(rows.columns, keys, order_by)) or columns(keys)
+    group = [_sort_prefix(keys), *columns([*keys, *within])]
+    order = _sort_keys(rows, tie_breakers(rows.columns, [*keys, *within], order_by)) or columns(keys)
 
     def is_later(*subgroup: Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*columns(keys), *subgroup).orderBy(*order)) > 1
+        return F.row_number().over(Window.partitionBy(*group, *subgroup).orderBy(*order)) > 1
 
     ordinary, hot = split_hot_keys(rows, keys)
     marked = ordinary.withColumn(flag, is_later())
@@ -103,6 +111,11 @@ def _extreme_per_key(
     return winners.select("*", "_dq_winner.*").select(*columns([*rows.columns, *aggregates]))
 
 
+def _sort_prefix(keys: Sequence[str]) -> Column:
+    """Sorting is fast while the leading column's first eight bytes differ, which those of serial ids do not."""
+    return F.xxhash64(column(keys[0]))
+
+
 def _is_orderable(rows: DataFrame, name: str) -> bool:
     type_name = rows.schema[name].dataType.simpleString()
     return "map<" not in type_name and type_name != "variant"

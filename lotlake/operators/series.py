@@ -55,11 +55,14 @@ class Series:
 
 
 class ChunkedSeries(Series):
-    """The same steps without ever putting a whole key into one task."""
+    """The same steps for hot keys, without ever putting a whole key into one task.
+
+    What is broadcast has a row per hot key or per chunk. The number of shuffle tasks bounds both.
+    """
 
     def total(self, rows: DataFrame, name: str, fold: Fold, value: Column) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(fold.aggregate(value).alias(name))
-        return join_on(rows, totals, self.keys, nulls_match=True)
+        return join_on(rows, F.broadcast(totals), self.keys, nulls_match=True)
 
     def running(self, rows: DataFrame, order: Order, name: str, fold: Fold, value: Column) -> DataFrame:
         # Range boundaries differ between evaluations, so chunk numbers are stored before they are used.
@@ -75,7 +78,7 @@ class ChunkedSeries(Series):
         )
         within_chunk = Series(chunk_keys).running(chunked, order, name, fold, value)
         return (
-            join_on(within_chunk, carried, chunk_keys, nulls_match=True)
+            join_on(within_chunk, F.broadcast(carried), chunk_keys, nulls_match=True)
             .withColumn(name, fold.combine(F.col("_carried"), F.col(name)))
             .drop("_chunk", "_carried")
         )

@@ -11,7 +11,6 @@ HOT_KEY_ROWS_SETTING = "spark.lotlake.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _PROBED_ROWS_PER_HOT_KEY = 200
-_BUCKETS_PER_TASK = 16
 _FEWEST_TASKS = 8
 
 
@@ -23,22 +22,23 @@ def hot_key_rows(spark: SparkSession) -> int:
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Divide ``rows`` into those of ordinary keys and those of hot keys, None if no key is hot.
 
-    Every row is on exactly one side, together with all other rows of its key. A key is hot if its hash
-    bucket would fill more than half of an average shuffle task. That is estimated right away by a job
-    over the key columns, whose result is bounded by the number of buckets. The estimate only chooses
-    the route that a key takes; callers compute the same result on both.
+    Every row is on exactly one side, together with all other rows of its key. A key is hot if it would
+    fill more than half of an average shuffle task, so there are fewer than two hot keys per task, however
+    large the table. Sizes are estimated right away, from the key hashes of one row in a hundred. The
+    estimate only chooses the route that a key takes; callers compute the same result on both.
     """
     spark = rows.sparkSession
     fewest_rows = hot_key_rows(spark)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+    half_tasks = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / fewest_rows)
-    bucket = F.pmod(F.xxhash64(*columns(keys)), F.lit(tasks * _BUCKETS_PER_TASK))
+    key_hash = F.xxhash64(*columns(keys))
 
-    probe = rows.sample(fraction, seed=0).select(bucket.alias("bucket")).rollup("bucket").count()
-    sizes = dict(probe.where(F.col("count") >= fewest_rows * fraction).collect())
+    probe = rows.sample(fraction, seed=0).select(key_hash.alias("key")).rollup("key").count()
+    largest = probe.where(F.col("count") >= fewest_rows * fraction).orderBy(F.desc("count")).limit(half_tasks)
+    sizes = dict(largest.collect())
     total = sizes.pop(None, 0)
-    hot_buckets = [number for number, size in sizes.items() if size > total / (2 * tasks)]
-    if not hot_buckets:
+    hot_hashes = [key for key, size in sizes.items() if size > total / half_tasks]
+    if not hot_hashes:
         return rows, None
-    is_hot = bucket.isin(hot_buckets)
+    is_hot = key_hash.isin(hot_hashes)
     return rows.where(~is_hot), rows.where(is_hot)

@@ -66,7 +66,7 @@ class CleanView:
             allow_orphans: Skip the check for a parent, for callers whose own inner join to the parent
                 drops those rows anyway.
         """
-        if self.stored and feed.keeps_clean_table:
+        if self._is_stored(feed):
             return self.stored.read(feed.clean_table).select(*feed.keys, *wanted)
         rows = self.narrowed(feed, keyed_rows(feed, self.raw.read(feed.raw_table)), *wanted)
         parents = None if allow_orphans else self.parents(feed)
@@ -74,6 +74,8 @@ class CleanView:
 
     def whole_rows(self, feed: Feed, allow_orphans: bool = False) -> DataFrame:
         """Like :meth:`rows`, with all columns in table order."""
+        if self._is_stored(feed):
+            return self.stored.read(feed.clean_table)
         names = self.raw.read(feed.raw_table).columns
         wanted = [name for name in names if name not in feed.keys]
         return self.rows(feed, *wanted, allow_orphans=allow_orphans).select(*names)
@@ -86,6 +88,9 @@ class CleanView:
         """The clean keys that the feed's rows may refer to, None if it refers to no other feed."""
         return self.rows(feed.parent) if feed.parent else None
 
+    def _is_stored(self, feed: Feed) -> bool:
+        return self.stored is not None and feed.keeps_clean_table
+
     @staticmethod
     def narrowed(feed: Feed, typed: DataFrame, *wanted: str) -> DataFrame:
         """``typed`` without the columns that affect neither a check's outcome nor the ``wanted`` values."""

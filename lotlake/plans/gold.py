@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotlake.concurrency import run_together
 from lotlake.feeds import DELIVERY_COLUMNS, EQUIPMENT, EVENTS, HEADERS, QC_TESTS, SITES, Feed
+from lotlake.functions.columns import columns
 from lotlake.functions.quality import OUT_OF_SPEC, is_event
 from lotlake.functions.utc import utc_date
 from lotlake.operators.joins import join_on
@@ -28,11 +29,14 @@ KPI_KEYS = ("event_date", "site_id", "product_id")
 def batch_fact(headers: DataFrame, rows: DataFrame) -> DataFrame:
     """Each event or test behind all columns of its batch's header.
 
-    The delivery columns are the header's. Any other column that both sides have is an error.
+    The delivery columns are the header's. Senders may add any column at any time, so if both sides have
+    another one in common, the fact's own is published with the prefix ``fact_``.
     """
     own = rows.drop(*DELIVERY_COLUMNS)
+    taken = {name.lower() for name in headers.columns}.difference(HEADERS.keys)
+    own = own.withColumnsRenamed({name: f"fact_{name}" for name in own.columns if name.lower() in taken})
     measures = [name for name in own.columns if name not in HEADERS.keys]
-    return join_on(own, headers, HEADERS.keys).select(*headers.columns, *measures)
+    return join_on(own, headers, HEADERS.keys).select(columns([*headers.columns, *measures]))
 
 
 def fact_of(clean: CleanView, feed: Feed) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.concurrency import run_together
 from lotlake.feeds import FEEDS, Feed
+from lotlake.plans.cleaning import CleanView
 from lotlake.plans.gold import KPI_TABLE, publish_marts
 from lotlake.plans.silver import CleaningRun
 from lotlake.sources.landing import LandingFolder
@@ -49,6 +50,10 @@ class Warehouse(NamedTuple):
 
         run_together(self.raw.spark, {feed.name: partial(copy, feed) for feed in FEEDS})
 
+    def clean_view(self, run_time: datetime) -> CleanView:
+        """The stored clean layer, in the form that the reports, analyses and models read."""
+        return CleanView(self.raw, run_time, stored=self.clean)
+
     def loader(self, landing: str) -> Loader:
         """The loader for this warehouse. Its state lies with the raw tables, so the two move together."""
         return Loader(LandingFolder(self.raw.spark, landing), self.raw, f"{self.raw.location}/_loader-state")

@@ -1,17 +1,50 @@
-"""Whether the star schema holds together."""
+"""Whether the layers agree with each other, and whether the star schema holds together."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.feeds import EQUIPMENT, EVENTS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, SITES
-from lotlake.functions.columns import sum_if
+from lotlake.feeds import EQUIPMENT, EVENTS, FEEDS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, SITES, Feed
+from lotlake.functions.columns import columns, sum_if
+from lotlake.functions.utc import instant
 from lotlake.operators.joins import join_on
 from lotlake.operators.union import union_by_name
-from lotlake.plans.cleaning import CleanView
+from lotlake.plans.cleaning import CleanView, typed_rows
+from lotlake.reports.profiles import table_name
 from lotlake.scratch import materialize
+from lotlake.sources.quarantine import QUARANTINED_AT
 from lotlake.sources.tables import TableSource
 
 
+def reconciliation(raw: TableSource, clean: TableSource, run_time: datetime) -> DataFrame:
+    """Whether the run at ``run_time`` stored every raw row exactly once, in a clean table or a quarantine.
+
+    Equal counts would miss a row that was altered, or lost while another was doubled, so ``is_balanced``
+    also compares the sums of the rows' hashes. Each table is scanned once and only totals are shuffled.
+    """
+    return union_by_name(_balance(feed, raw, clean, run_time) for feed in FEEDS if feed.keeps_clean_table)
+
+
+def _balance(feed: Feed, raw: TableSource, clean: TableSource, run_time: datetime) -> DataFrame:
+    typed = typed_rows(feed, raw.read(feed.raw_table))
+    places = {
+        "raw_rows": typed,
+        "clean_rows": clean.read(feed.clean_table),
+        "quarantined_rows": clean.read(feed.quarantine_table).where(F.col(QUARANTINED_AT) == instant(run_time)),
+    }
+    # A hash skips nulls, so a value that moved to an empty neighbouring column would go unnoticed without flags.
+    values = columns(typed.columns)
+    digest = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20, 0)").alias("digest")
+    digests = union_by_name(rows.select(F.lit(name).alias("place"), digest) for name, rows in places.items())
+
+    place, is_raw = F.col("place"), F.col("place") == "raw_rows"
+    same_count = F.count_if(is_raw) == F.count_if(~is_raw)
+    same_content = sum_if(is_raw, F.col("digest")) == sum_if(~is_raw, F.col("digest"))
+    counts = [F.count_if(place == name).alias(name) for name in places]
+    return digests.agg(table_name(feed), *counts, (same_count & same_content).alias("is_balanced"))
+
+
 def star_integrity(clean: CleanView) -> DataFrame:
     """How many event facts a join to each published dimension would lose or multiply.
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlake.dataset import clean_view
+from lotlake.dataset import YEAR_END, clean_view
 from lotlake.feeds import FEEDS
+from lotlake.plans.silver import CleaningRun
 from lotlake.reports import deliveries, integrity, profiles, rejects, sketches
-from lotlake.sources.tables import ParquetFolder, row_counts
+from lotlake.sources.tables import Layer, ParquetFolder, row_counts
 
 
 def raw_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,13 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.star_integrity(clean_view(spark, data_dir))
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean layer, and verify that its tables and quarantines hold exactly the raw rows."""
+    run = CleaningRun(ParquetFolder(spark, data_dir), Layer.scratch(spark, "silver"), YEAR_END)
+    run.build_all()
+    return integrity.reconciliation(run.raw, run.clean, run.run_time)
+
+
 def approx_active_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct batches per source system and day, month and overall."""
     return sketches.active_batches(ParquetFolder(spark, data_dir))

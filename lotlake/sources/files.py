@@ -1,5 +1,9 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def depth(self) -> int:
         """The number of segments in the absolute path."""
@@ -43,11 +51,18 @@ class Location:
         """Write a new file. Readers see all of it or nothing, and an existing file is never replaced."""
         if self.exists():
             raise FileExistsError(str(self))
-        draft = self._path.suffix(".draft")
-        stream = self._fs.create(draft, True)
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path):
             raise OSError(f"could not create {self}")
+
+    @contextmanager
+    def work_folder(self) -> Iterator["Location"]:
+        """An unused path in this folder. It is removed when the block succeeds, and kept if it fails."""
+        folder = self / uuid.uuid4().hex
+        yield folder
+        self._fs.delete(folder._path, True)

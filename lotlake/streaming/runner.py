@@ -80,18 +80,23 @@ class StreamRun:
         """Apply one micro-batch's ``changes`` exactly once, even if they add to the stored values.
 
         The new months are saved beside the checkpoint before the table is touched. A repeated batch
-        publishes that copy again instead of merging into a table that it may have half written.
+        publishes that copy again instead of merging into a table that it may have half written. The
+        stream owns the table, which its first batch starts afresh.
         """
         if batch == 0:
             table.replace(changes)
             return
         spark = table.layer.spark
-        staged = Location(spark, f"{self.checkpoint}/staged")
-        marker = staged / f"_batch_{batch}"
-        if not marker.exists():
-            table.merged_months(changes).write.parquet(str(staged), mode="overwrite")
-            marker.create_text("")
-        table.write_months(spark.read.parquet(str(staged)))
+        upserts = Location(spark, f"{self.checkpoint}/upserts")
+        staged, published = upserts / f"{batch}.staged", upserts / f"{batch}.published"
+        if published.exists():
+            return
+        with upserts.work_folder() as copy:
+            if not staged.exists():
+                table.merged_months(changes).write.parquet(str(copy))
+                staged.create_text(copy.name)
+            table.write_months(spark.read.parquet(str(upserts / staged.read_text())))
+            published.create_text("")
 
 
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
