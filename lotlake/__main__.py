@@ -1,6 +1,6 @@
 """Makes ``python -m lotlake`` and ``spark-submit lotlake/__main__.py`` run the command line."""
 
-from lotlake.cli import main
+from lotlake.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -11,7 +11,7 @@ from lotlake.operators.ancestry import nearest_marked
 from lotlake.operators.joins import join_on, mark_matches
 from lotlake.operators.quantiles import medians
 from lotlake.plans.cleaning import CleanView
-from lotlake.scratch import materialize, snapshot
+from lotlake.scratch import snapshot
 
 
 def quality_summary(clean: CleanView) -> DataFrame:
@@ -32,8 +32,9 @@ def quality_summary(clean: CleanView) -> DataFrame:
         .groupBy("batch_id")
         .agg(F.count("*").alias("test_count"), F.count_if(misses_limits()).alias("failed_test_count"))
     )
-    # All three sides have one row per batch and are already partitioned by it.
-    summary = clean.rows(HEADERS, "site_id", "product_id").join(events, "batch_id", "left").join(tests, "batch_id", "left")
+    # All three sides have one row per batch, so no batch can skew these joins.
+    headers = clean.rows(HEADERS, "site_id", "product_id")
+    summary = headers.join(events, "batch_id", "left").join(tests, "batch_id", "left")
     return summary.fillna(0, [name for name in summary.columns if name.endswith("_count")])
 
 
@@ -42,14 +43,14 @@ def first_time_of(*event_types: str) -> Column:
     return F.min(F.when(is_event(*event_types), F.col("event_time")))
 
 
-def verdicts(events: DataFrame, *also: Column) -> DataFrame:
-    """``verdict_time``, ``is_rejected`` and the aggregates in ``also``, for each batch that has a verdict.
+def verdicts(events: DataFrame, **also: Column) -> DataFrame:
+    """``verdict_time``, ``is_rejected`` and the named aggregates in ``also``, for each batch that has a verdict.
 
     The verdict is the batch's earliest RELEASE or REJECT event; REJECT wins a tie.
     """
     verdict_time = first_time_of(RELEASE, REJECT)
-    is_rejected = first_time_of(REJECT).eqNullSafe(verdict_time)
-    batches = events.groupBy("batch_id").agg(verdict_time.alias("verdict_time"), is_rejected.alias("is_rejected"), *also)
+    figures = {"verdict_time": verdict_time, "is_rejected": first_time_of(REJECT).eqNullSafe(verdict_time), **also}
+    batches = events.groupBy("batch_id").agg(*(figure.alias(name) for name, figure in figures.items()))
     return batches.where(F.col("verdict_time").isNotNull())
 
 
@@ -59,34 +60,30 @@ def release_metrics(clean: CleanView) -> DataFrame:
     A batch is right first time if it was released with no OOS event, deviation or failing test until then.
     """
     events = clean.rows(EVENTS, allow_orphans=True).where(is_event(START, OUT_OF_SPEC, DEVIATION, RELEASE, REJECT))
-    decided = verdicts(events, first_time_of(START).alias("started"), first_time_of(OUT_OF_SPEC, DEVIATION).alias("first_incident"))
+    decided = verdicts(events, started=first_time_of(START), first_incident=first_time_of(OUT_OF_SPEC, DEVIATION))
     failures = (
         clean.rows(QC_TESTS, *LIMIT_COLUMNS, allow_orphans=True)
         .where(misses_limits())
         .groupBy("batch_id")
         .agg(F.min("test_time").alias("first_failure"))
     )
-    verdict_time = F.col("verdict_time")
-    had_trouble = (F.least("first_incident", "first_failure") <= verdict_time).eqNullSafe(True)
-    lead_time = micros_between("started", verdict_time)
-    batches = materialize(
-        clean.with_header(decided.join(failures, "batch_id", "left"), "site_id").select(
-            "site_id",
-            utc_month(verdict_time).alias("verdict_month"),
-            "is_rejected",
-            (~F.col("is_rejected") & ~had_trouble).alias("is_right_first"),
-            F.when(lead_time >= 0, lead_time).alias("lead_time"),
-        )
+    lead_time = micros_between("started", "verdict_time")
+    batches = clean.with_header(decided.join(failures, "batch_id", "left"), "site_id").withColumns(
+        {"verdict_month": utc_month("verdict_time"), "lead_time": F.when(lead_time >= 0, lead_time)}
     )
-    keys = ["site_id", "verdict_month"]
-    counts = batches.groupBy(*keys).agg(
-        F.count("*").alias("batch_count"),
-        F.count_if("is_rejected").alias("rejected_count"),
-        F.count_if("is_right_first").alias("right_first_count"),
-        (F.count_if("is_right_first") / F.count("*")).alias("right_first_share"),
+    keys, is_rejected = ["site_id", "verdict_month"], F.col("is_rejected")
+    had_trouble = (F.least("first_incident", "first_failure") <= F.col("verdict_time")).eqNullSafe(True)
+    counted = {
+        "batch_count": F.lit(True),
+        "rejected_count": is_rejected,
+        "right_first_count": ~is_rejected & ~had_trouble,
+    }
+    return medians(batches, keys, "lead_time", **counted).select(
+        *keys,
+        *counted,
+        (F.col("right_first_count") / F.col("batch_count")).alias("right_first_share"),
+        (F.col("median") / MICROS_PER_HOUR).alias("median_lead_hours"),
     )
-    metrics = join_on(counts, medians(batches, keys, "lead_time"), keys, "left", nulls_match=True)
-    return metrics.withColumn("median_lead_hours", F.col("median") / MICROS_PER_HOUR).drop("median")
 
 
 def genealogy(clean: CleanView) -> DataFrame:

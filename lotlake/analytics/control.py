@@ -12,10 +12,10 @@ from lotlake.feeds import QC_TESTS
 from lotlake.functions.columns import all_of
 from lotlake.functions.utc import MICROS_PER_DAY, instant, micros_between
 from lotlake.operators.joins import join_on
-from lotlake.operators.series import per_series
+from lotlake.operators.series import Series, per_series
 from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import CleanView
-from lotlake.scratch import snapshot
+from lotlake.scratch import snapshot, snapshot_and_measure
 
 SERIES_KEYS = ("product_id", "test_name")
 SIGMAS = 3
@@ -41,8 +41,10 @@ def trend_signals(clean: CleanView, baseline: int = 20, run_length: int = 6) ->
         is_run = all_of(new > old for new, old in steps) | all_of(new < old for new, old in steps)
         return {"is_jump": is_jump, "is_run": is_run.eqNullSafe(True)}
 
-    order, depth = ["test_time", "batch_id"], max(baseline, run_length - 1)
-    flagged = per_series(product_results(clean), SERIES_KEYS, lambda rows, series: series.nearby(rows, order, depth, signals))
+    def flag(rows: DataFrame, series: Series) -> DataFrame:
+        return series.nearby(rows, ["test_time", "batch_id"], max(baseline, run_length - 1), signals)
+
+    flagged = per_series(product_results(clean), SERIES_KEYS, flag)
     return flagged.where("is_jump OR is_run").select(*QC_TESTS.keys, "product_id", value, "is_jump", "is_run")
 
 
@@ -52,23 +54,26 @@ def trimmed_control_limits(clean: CleanView, fewest_results: int = 20) -> DataFr
     The results that a series keeps always form an interval, so a pass only needs that interval's ends.
     Each pass is one aggregation over the series that are still being trimmed.
     """
-    value = F.col("result_value")
-    values = snapshot(product_results(clean).select(*SERIES_KEYS, value))
-    limits = _control_limits(values, SERIES_KEYS).withColumn("result_count", F.col("kept_count"))
-    limits = snapshot(limits.where(F.col("result_count") >= fewest_results))
-
-    has_outliers = (F.col("least") < F.col("lower_control")) | (F.col("greatest") > F.col("upper_control"))
-    settled = [limits.where(~has_outliers)]
-    while not (unsettled := limits.where(has_outliers)).isEmpty():
-        intervals = unsettled.select(
+    values = snapshot(product_results(clean).select(*SERIES_KEYS, "result_value"))
+    figures = _control_figures(F.col("result_value"))
+    has_outliers = F.expr("lowest < lower_control OR highest > upper_control")
+
+    limits = values.groupBy(*SERIES_KEYS).agg(F.count("*").alias("result_count"), *figures)
+    limits = limits.where(F.col("result_count") >= fewest_results)
+    settled = []
+    while True:
+        limits, unsettled_series = snapshot_and_measure(limits, F.count_if(has_outliers))
+        settled.append(limits.where(~has_outliers))
+        if not unsettled_series:
+            break
+        intervals = limits.where(has_outliers).select(
             *SERIES_KEYS,
             "result_count",
-            F.greatest("least", "lower_control").alias("keep_from"),
-            F.least("greatest", "upper_control").alias("keep_to"),
+            F.greatest("lowest", "lower_control").alias("keep_from"),
+            F.least("highest", "upper_control").alias("keep_to"),
         )
-        kept = join_on(values, intervals, SERIES_KEYS).where(value.between(F.col("keep_from"), F.col("keep_to")))
-        limits = snapshot(_control_limits(kept, [*SERIES_KEYS, "result_count"]))
-        settled.append(limits.where(~has_outliers))
+        kept = join_on(values, intervals, SERIES_KEYS).where("result_value BETWEEN keep_from AND keep_to")
+        limits = kept.groupBy(*SERIES_KEYS, "result_count").agg(*figures)
 
     numbered = (part.withColumn("rounds", F.lit(trims)) for trims, part in enumerate(settled))
     return union_by_name(numbered).select(
@@ -76,19 +81,18 @@ def trimmed_control_limits(clean: CleanView, fewest_results: int = 20) -> DataFr
     )
 
 
-def _control_limits(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    value = F.col("result_value")
+def _control_figures(value: Column) -> list[Column]:
     all_equal = F.min(value) == F.max(value)
     center = F.when(all_equal, F.min(value)).otherwise(F.avg(value))
     reach = F.when(all_equal, 0.0).otherwise(SIGMAS * F.stddev_samp(value))
-    return values.groupBy(*keys).agg(
+    return [
         F.count("*").alias("kept_count"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
         center.alias("center"),
         (center - reach).alias("lower_control"),
         (center + reach).alias("upper_control"),
-    )
+    ]
 
 
 def drift(clean: CleanView, origin: datetime, fewest_results: int = 10) -> DataFrame:

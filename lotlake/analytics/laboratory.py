@@ -88,9 +88,8 @@ def failure_followup(clean: CleanView, report_within: timedelta = timedelta(hour
     A null ``oos_time`` exposes a failure that nobody reported. The retest is the batch's next result for
     the same test, however late.
     """
-    tests = materialize(
-        results(clean, "upper_limit", "lower_limit").select(*QC_TESTS.keys, "result_value", misses_limits().alias("fails"))
-    )
+    tests = results(clean, "upper_limit", "lower_limit")
+    tests = materialize(tests.select(*QC_TESTS.keys, "result_value", misses_limits().alias("fails")))
     failures = tests.where("fails").drop("fails")
     reports = clean.rows(EVENTS, allow_orphans=True).where(is_event(OUT_OF_SPEC))
     reports = reports.select("batch_id", F.col("event_time").alias("oos_time"))

@@ -22,6 +22,7 @@ class Feed:
         text_columns: Columns stored as text whatever type loading inferred.
         time_column: Column parsed as a timestamp, which may not lie after the run time.
         number_columns: Columns turned into doubles if the feed has them.
+        attributes: Further columns that the marts are built from.
         unique: Whether only the first row of each key passes.
         parent: The feed whose key this one refers to, through a column of the same name.
         keeps_clean_table: Whether passing rows are stored. Rejects always are.
@@ -33,6 +34,7 @@ class Feed:
     text_columns: tuple[str, ...]
     time_column: str | None = None
     number_columns: tuple[str, ...] = ()
+    attributes: tuple[str, ...] = ()
     unique: bool = True
     parent: "Feed | None" = None
     keeps_clean_table: bool = True
@@ -59,6 +61,7 @@ PRODUCT_MASTER = Feed(
     file_pattern="dim_product_master*.csv",
     keys=("product_id",),
     text_columns=("product_id",),
+    attributes=("product_name", "dosage_form"),
     keeps_clean_table=False,
 )
 PRODUCT_ATTRIBUTES = Feed(
@@ -66,6 +69,7 @@ PRODUCT_ATTRIBUTES = Feed(
     file_pattern="dim_product_attributes*.csv",
     keys=("product_id",),
     text_columns=("product_id",),
+    attributes=("strength", "container"),
     keeps_clean_table=False,
 )
 SITES = Feed(
@@ -87,6 +91,7 @@ HEADERS = Feed(
     file_pattern="batch_header*.csv",
     keys=("batch_id",),
     text_columns=("batch_id",),
+    attributes=("site_id", "product_id"),
 )
 EVENTS = Feed(
     name="fact_events_src",

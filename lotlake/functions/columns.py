@@ -15,7 +15,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:
@@ -23,6 +23,11 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def key_hash(keys: Iterable[str]) -> Column:
+    """A 64-bit hash of the named columns. It is never null."""
+    return F.xxhash64(*columns(keys))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of ``conditions``; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -13,13 +13,12 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as written, quotes included. Commas inside double quotes do not separate."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The line's fields, unquoted but never trimmed. Commas inside double quotes do not separate."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
 
 
-def field_text(field: Column) -> Column:
-    """The value of one field from :func:`split_fields`: unquoted, never trimmed, and null if empty."""
+def _unquoted(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(is_quoted, inner).otherwise(field)

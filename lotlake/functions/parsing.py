@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from lotlake.functions.utc import assume_utc
+from lotlake.functions.utc import assume_utc, session_is_utc
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
@@ -26,12 +26,10 @@ def _looks_like(text: Column, pattern: str) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """An ISO date, optionally with a time and an offset. Without an offset it is UTC."""
-    is_local = _looks_like(text, f"{_DATE}(?:{_CLOCK})?")
-    is_zoned = _looks_like(text, _DATE + _CLOCK + _ZONE)
-    bare = F.trim(text)
-    return F.when(is_local, assume_utc(bare.try_cast("timestamp_ntz"))).when(
-        is_zoned, bare.try_cast("timestamp")
-    )
+    # The plain cast is the faster one, but it reads a time without an offset in the session's zone.
+    cast_is_right = session_is_utc() | text.rlike(rf"{_ZONE} *+\z")
+    moment = F.when(cast_is_right, text.try_cast("timestamp")).otherwise(assume_utc(text.try_cast("timestamp_ntz")))
+    return F.when(_looks_like(text, f"{_DATE}(?:{_CLOCK}{_ZONE}?)?"), moment)
 
 
 def parse_double(text: Column) -> Column:

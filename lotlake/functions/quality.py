@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotlake.functions.columns import column, quoted
+
 START = "START"
 END = "END"
 HOLD = "HOLD"
@@ -18,17 +20,17 @@ ROUTINE_TESTS = ("assay", "total_impurities", "water_content")
 
 def is_event(*event_types: str) -> Column:
     """Whether an event is of one of these types, spelled exactly so."""
-    return F.col("event_type").isin(*event_types)
+    return column("event_type").isin(*event_types)
 
 
 def is_below_limit(value: str = "result_value") -> Column:
     """Whether a typed test lies under its lower limit. Limits are inclusive and a null one is no bound."""
-    return F.coalesce(F.col(value) < F.col("lower_limit"), F.lit(False))
+    return F.expr(f"({quoted(value)} < lower_limit) IS TRUE")
 
 
 def is_above_limit(value: str = "result_value") -> Column:
     """Whether a typed test lies over its upper limit."""
-    return F.coalesce(F.col(value) > F.col("upper_limit"), F.lit(False))
+    return F.expr(f"({quoted(value)} > upper_limit) IS TRUE")
 
 
 def misses_limits(value: str = "result_value") -> Column:

@@ -3,6 +3,7 @@
 Only means, covariances and cluster centres are collected: a handful of numbers at any size of data.
 """
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -22,6 +23,7 @@ from lotlake.scratch import materialize
 ANOMALY_THRESHOLD = 16.27
 # A correlation matrix with a smaller eigenvalue is singular but for rounding.
 _SINGULAR_EIGENVALUE = 1e-12
+_AXES = tuple(f"scaled_{name}" for name in ROUTINE_TESTS)
 
 
 def batch_profiles(clean: CleanView) -> DataFrame:
@@ -39,35 +41,32 @@ def cluster_profiles(profiles: DataFrame, settled_share: float = 0.99) -> DataFr
     makes the result repeatable and never worse than this split, which MLlib's random starts cannot promise.
     They are refined until ``settled_share`` of the batches stay where they are.
     """
-    point = _scaled_measures(profiles)
-    assay, _, water = point
-    cluster = 2 * (assay > 0).cast("int") + (water > 0).cast("int")
-    centres = _centres(profiles, point, cluster, cluster)[0]
+    points = profiles.withColumns(dict(zip(_AXES, _scaled_measures(profiles))))
+    cluster = F.expr("2 * int(scaled_assay > 0) + int(scaled_water_content > 0)")
+    centres, _ = _centres(points, cluster, cluster)
     while centres:
-        nearest = _nearest_centre(point, centres)
-        centres, stayed = _centres(profiles, point, nearest, cluster)
+        nearest = _nearest_centre(centres)
+        centres, stayed = _centres(points, nearest, cluster)
         if stayed >= settled_share:
             break
         cluster = nearest
-    return profiles.withColumn("cluster_id", cluster)
+    return points.withColumn("cluster_id", cluster).drop(*_AXES)
 
 
 def _scaled_measures(profiles: DataFrame) -> list[Column]:
     moments = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in ROUTINE_TESTS]
     return [
-        (F.col(name) - mean) / deviation if varies and deviation else F.lit(0.0)
+        (F.col(name) - mean) / deviation if varies and 0 < deviation < math.inf else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(ROUTINE_TESTS, profiles.agg(*moments).first())
     ]
 
 
-def _centres(
-    profiles: DataFrame, point: Sequence[Column], cluster: Column, before: Column
-) -> tuple[dict[int, list[float]], float]:
+def _centres(points: DataFrame, cluster: Column, before: Column) -> tuple[dict[int, list[float]], float]:
     """The mean point of each cluster, and the share of batches that were in the same cluster ``before``."""
     clusters = (
-        profiles.groupBy(cluster.alias("id"))
+        points.groupBy(cluster.alias("id"))
         .agg(
-            F.array(*map(F.avg, point)).alias("centre"),
+            F.array(*map(F.avg, _AXES)).alias("centre"),
             F.count("*").alias("size"),
             F.count_if(cluster == before).alias("stayed"),
         )
@@ -77,12 +76,12 @@ def _centres(
     return {row.id: row.centre for row in clusters}, stayed / max(total, 1)
 
 
-def _nearest_centre(point: Sequence[Column], centres: dict[int, list[float]]) -> Column:
-    options = [
-        F.struct(_squared_length([x - c for x, c in zip(point, centre)]).alias("distance"), F.lit(number).alias("id"))
-        for number, centre in centres.items()
-    ]
-    return F.array_min(F.array(*options))["id"]
+def _nearest_centre(centres: dict[int, list[float]]) -> Column:
+    def distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({axis} - double('{position}'), 2)" for axis, position in zip(_AXES, centre))
+
+    options = (f"struct({distance(centre)} AS distance, {number} AS id)" for number, centre in centres.items())
+    return F.expr(f"array_min(array({', '.join(options)})).id")
 
 
 def anomaly_scores(profiles: DataFrame) -> DataFrame:
@@ -100,7 +99,8 @@ def anomaly_scores(profiles: DataFrame) -> DataFrame:
     t_squared = F.lit(None).cast("double")
     if whitening is not None:
         offset = [F.col(name) - centre for name, centre in zip(ROUTINE_TESTS, mean)]
-        t_squared = _squared_length([_dot(offset, axis) for axis in whitening.tolist()])
+        whitened = [_dot(offset, axis) for axis in whitening.tolist()]
+        t_squared = _dot(whitened, whitened)
     is_anomaly = (F.col("t_squared") > ANOMALY_THRESHOLD).eqNullSafe(True)
     return profiles.select("batch_id", t_squared.alias("t_squared")).withColumn("is_anomaly", is_anomaly)
 
@@ -121,7 +121,3 @@ def _whitening(covariance: np.ndarray) -> np.ndarray | None:
 
 def _dot(left: Sequence[Column], right: Sequence[Column | float]) -> Column:
     return reduce(operator.add, map(operator.mul, left, right))
-
-
-def _squared_length(vector: Sequence[Column]) -> Column:
-    return _dot(vector, vector)

@@ -9,9 +9,6 @@ never local arrays, since there may be any number of products and machines.
 """
 
 import logging
-import math
-import operator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +16,10 @@ from pyspark.sql import functions as F
 from lotlake.analytics.events import distinct_sites, event_counts
 from lotlake.feeds import EQUIPMENT, EVENTS, PRODUCT_MASTER
 from lotlake.operators.joins import join_on
-from lotlake.operators.series import SUM, per_series
+from lotlake.operators.series import SUM, Series, per_series
 from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import CleanView
-from lotlake.scratch import snapshot
+from lotlake.scratch import snapshot_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +39,18 @@ def rank_root_causes(clean: CleanView) -> DataFrame:
         rows.toDF("factor_id", "label").withColumn("factor", F.lit(factor)) for factor, rows in names.items()
     )
     causes = join_on(fit_factors(event_counts(events, *FACTORS.values())), labels, ["factor", "factor_id"], "left")
-    order = [F.desc(F.round("excess_oos", 6)), "factor_id"]
-    ranked = per_series(causes, ["factor"], lambda rows, series: series.running(rows, order, "factor_rank", SUM, F.lit(1)))
+
+    def rank(rows: DataFrame, series: Series) -> DataFrame:
+        return series.running(rows, [F.desc(F.round("excess_oos", 6)), "factor_id"], "factor_rank", SUM, F.lit(1))
+
+    ranked = per_series(causes, ["factor"], rank)
     leading = ["factor", "factor_rank", "factor_id", "label"]
     return ranked.select(*leading, *(name for name in causes.columns if name not in leading))
 
 
-def fit_factors(cells: DataFrame, prior_events: float = 10.0, tolerance: float = 0.01, max_sweeps: int = 20) -> DataFrame:
+def fit_factors(
+    cells: DataFrame, prior_events: float = 10.0, tolerance: float = 0.01, max_sweeps: int = 20
+) -> DataFrame:
     """Fit the model to event and OOS counts per combination of site, product and machine.
 
     Args:
@@ -61,20 +63,15 @@ def fit_factors(cells: DataFrame, prior_events: float = 10.0, tolerance: float =
         the other factors; its fitted ``rate_ratio``; ``excess_oos``, the events that it is held responsible
         for; and ``z_score``, the distance of the count from expectation in standard deviations.
     """
-    cells = snapshot(cells)
-    rate = cells.agg(F.sum("oos_count") / F.sum("event_count")).first()[0] or 0.0
-    cells = cells.withColumns({"baseline": F.col("event_count") * rate} | dict.fromkeys(FACTORS, F.lit(1.0)))
-    moved = math.inf
+    cells, rate = snapshot_and_measure(cells, F.try_divide(F.sum("oos_count"), F.sum("event_count")))
+    neutral = dict.fromkeys(FACTORS, F.lit(1.0))
+    cells = cells.withColumns({"baseline": F.col("event_count") * (rate or 0.0), **neutral})
     for _ in range(max_sweeps):
-        cells = cells.withColumn("before", _expected())
-        for factor, key in FACTORS.items():
-            ratios = _levels(cells, factor, prior_events).select(key, F.col("rate_ratio").alias(factor))
-            cells = snapshot(join_on(cells.drop(factor), ratios, key, "left").fillna(1.0, [factor]))
-        moved = cells.agg(F.try_divide(F.sum(F.abs(_expected() - F.col("before"))), F.sum("before"))).first()[0] or 0.0
+        cells, moved = _sweep(cells, prior_events)
         if moved < tolerance:
             break
     else:
-        log.warning("root causes still moved by %.1f%% after %d sweeps", 100 * moved, max_sweeps)
+        log.warning("the root causes had not settled after %d sweeps", max_sweeps)
 
     observed, expected = F.col("oos_count"), F.col("expected_oos")
     return union_by_name(
@@ -92,8 +89,19 @@ def fit_factors(cells: DataFrame, prior_events: float = 10.0, tolerance: float =
     )
 
 
+def _sweep(cells: DataFrame, prior_events: float) -> tuple[DataFrame, float]:
+    """Refit each kind of factor in turn. Also returns the share of the expected events that moved."""
+    moved_share = F.try_divide(F.sum(F.abs(_expected() - F.col("before"))), F.sum("before"))
+    cells, moved = cells.withColumn("before", _expected()), None
+    for factor, key in FACTORS.items():
+        ratios = _levels(cells, factor, prior_events).select(key, F.col("rate_ratio").alias(factor))
+        refitted = join_on(cells.drop(factor), ratios, key, "left").fillna(1.0, [factor])
+        cells, moved = snapshot_and_measure(refitted, moved_share)
+    return cells, moved or 0.0
+
+
 def _expected(without: str | None = None) -> Column:
-    return reduce(operator.mul, (F.col(factor) for factor in FACTORS if factor != without), F.col("baseline"))
+    return F.expr(" * ".join(term for term in ("baseline", *FACTORS) if term != without))
 
 
 def _levels(cells: DataFrame, factor: str, prior_events: float) -> DataFrame:

@@ -1,10 +1,10 @@
 """Following parent links to any depth."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.operators.joins import join_on
-from lotlake.scratch import snapshot
+from lotlake.scratch import snapshot_and_measure
 
 
 def nearest_marked(nodes: DataFrame) -> DataFrame:
@@ -42,9 +42,8 @@ def _stored(walks: DataFrame) -> tuple[DataFrame, bool]:
 
     Distances have no gaps, so once a pass finishes no walk, no later pass would.
     """
-    progress = Observation()
-    stored = snapshot(walks.observe(progress, (F.bool_or("arrived") & ~F.bool_and("arrived")).alias("mixed")))
-    return stored, bool(progress.get["mixed"])
+    stored, is_mixed = snapshot_and_measure(walks, F.bool_or("arrived") & ~F.bool_and("arrived"))
+    return stored, bool(is_mixed)
 
 
 def _leap(walks: DataFrame, progress: DataFrame) -> DataFrame:

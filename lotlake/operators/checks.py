@@ -5,19 +5,19 @@ checks before it. A chain reads its input once and notes on each row the first c
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.functions.columns import any_of, column
+from lotlake.functions.columns import any_of, column, columns
 from lotlake.functions.parsing import as_timestamp
 from lotlake.functions.utc import instant
 from lotlake.operators.dedup import ARRIVAL_ORDER, first_per_key, mark_later_copies
 from lotlake.operators.joins import mark_matches
+from lotlake.scratch import materialize
 
 REASON = "_dq_reason"
 
@@ -30,11 +30,37 @@ _RESERVED_PREFIX = "_dq_"
 _FLAG = "_dq_flag"
 
 
-class Split(NamedTuple):
-    """The two sides of a check. Together they hold exactly the input rows."""
+@dataclass(frozen=True)
+class Split:
+    """The two sides of a check, which together hold exactly the input rows. It unpacks as ``good, bad``.
+
+    Attributes:
+        tagged: Both sides in one table: every input row plus ``_dq_reason``, null where the row is good.
+    """
+
+    tagged: DataFrame
+
+    @property
+    def good(self) -> DataFrame:
+        """The rows that passed, with the input's columns."""
+        return self.tagged.where(F.isnull(REASON)).drop(REASON)
 
-    good: DataFrame
-    bad: DataFrame
+    @property
+    def bad(self) -> DataFrame:
+        """The rows that failed, with the input's columns."""
+        return self.bad_with_reason.drop(REASON)
+
+    @property
+    def bad_with_reason(self) -> DataFrame:
+        """The rows that failed, each with the ``_dq_reason`` of the first check that it failed."""
+        return self.tagged.where(F.isnotnull(REASON))
+
+    def stored(self) -> "Split":
+        """Run the checks now, so that writing both sides reads, types and shuffles the input only once."""
+        return Split(materialize(self.tagged))
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.good, self.bad))
 
 
 class Check(ABC):
@@ -73,7 +99,7 @@ class Required(Check):
         return rows.where(~self._lacks_value())
 
     def _lacks_value(self) -> Column:
-        return any_of(column(name).isNull() for name in self.columns)
+        return any_of(map(F.isnull, columns(self.columns)))
 
 
 @dataclass(frozen=True)
@@ -155,16 +181,9 @@ def continue_checks(tagged: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return tagged
 
 
-def split_tagged(tagged: DataFrame) -> Split:
-    """Separate tagged rows. The bad side keeps ``_dq_reason``."""
-    passed = F.col(REASON).isNull()
-    return Split(good=tagged.where(passed).drop(REASON), bad=tagged.where(~passed))
-
-
-def run_checks(rows: DataFrame, checks: Sequence[Check], *, with_reason: bool = False) -> Split:
-    """The rows that pass all ``checks`` in order, and the rest, optionally with ``_dq_reason``."""
-    good, bad = split_tagged(tag_failures(rows, checks))
-    return Split(good, bad if with_reason else bad.drop(REASON))
+def run_checks(rows: DataFrame, checks: Sequence[Check]) -> Split:
+    """The rows that pass all ``checks`` in order, and the rest."""
+    return Split(tag_failures(rows, checks))
 
 
 def passing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

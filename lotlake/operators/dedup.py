@@ -4,13 +4,14 @@ Rows of a key are ordered by the ``order_by`` columns that the table has, and th
 columns in table order, nulls first. Only identical rows tie, so the order of the input never matters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from lotlake.feeds import INGEST_TS, SOURCE_FILE
-from lotlake.functions.columns import column, columns
+from lotlake.functions.columns import column, columns, key_hash
 from lotlake.operators.skew import split_hot_keys
 
 ARRIVAL_ORDER = (INGEST_TS, SOURCE_FILE)
@@ -36,12 +37,9 @@ def deciding_columns(names: Sequence[str], keys: Sequence[str], wanted: Sequence
 
 
 def first_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str] = ARRIVAL_ORDER,
-    also: Sequence[Column] = (),
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER, **also: Column
 ) -> DataFrame:
-    """The first row of each key, followed by the aggregates in ``also`` over all rows of the key.
+    """The first row of each key, followed by the named aggregates in ``also`` over all rows of the key.
 
     Each input partition sends on one row per key, so the number of copies does not matter.
     """
@@ -49,10 +47,7 @@ def first_per_key(
 
 
 def last_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str] = ARRIVAL_ORDER,
-    also: Sequence[Column] = (),
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER, **also: Column
 ) -> DataFrame:
     """Like :func:`first_per_key`, but the last row wins."""
     return _extreme_per_key(rows, keys, order_by, also, last=True)
@@ -73,7 +68,7 @@ def mark_later_copies(
     Args:
         within: Further columns that copies must share. The search for hot keys does not compute them.
     """
-    group = [_sort_prefix(keys), *columns([*keys, *within])]
+    group = [*_quick_to_sort(rows, keys), *columns(within)]
     order = _sort_keys(rows, tie_breakers(rows.columns, [*keys, *within], order_by)) or columns(keys)
 
     def is_later(*subgroup: Column) -> Column:
@@ -94,26 +89,30 @@ def mark_later_copies(
 
 
 def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], also: Sequence[Column], last: bool
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], also: Mapping[str, Column], last: bool
 ) -> DataFrame:
     ranked = tie_breakers(rows.columns, keys, order_by)
-    groups = rows.groupBy(*columns(keys))
+    aggregates = [aggregate.alias(name) for name, aggregate in also.items()]
     if not ranked:
-        return groups.agg(*also) if also else rows.distinct()
+        return rows.groupBy(*columns(rows.columns)).agg(*aggregates) if also else rows.distinct()
     values = F.struct(*columns(ranked))
     if all(_is_orderable(rows, name) for name in ranked):
         winner = F.max(values) if last else F.min(values)
     else:
         order = F.struct(*_sort_keys(rows, ranked))
         winner = F.max_by(values, order) if last else F.min_by(values, order)
-    winners = groups.agg(winner.alias("_dq_winner"), *also)
-    aggregates = winners.columns[len(keys) + 1 :]
-    return winners.select("*", "_dq_winner.*").select(*columns([*rows.columns, *aggregates]))
+    winners = rows.groupBy(*_quick_to_sort(rows, keys)).agg(winner.alias("_dq_winner"), *aggregates)
+    return winners.select("*", "_dq_winner.*").select(*columns([*rows.columns, *also]))
 
 
-def _sort_prefix(keys: Sequence[str]) -> Column:
-    """Sorting is fast while the leading column's first eight bytes differ, which those of serial ids do not."""
-    return F.xxhash64(column(keys[0]))
+def _quick_to_sort(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Columns that form the same groups as ``keys``, led by a time among them or else by their hash.
+
+    Spark's sort compares whole rows wherever the first eight bytes tie, as those of serial ids mostly do.
+    """
+    times = [key for key in keys if isinstance(rows.schema[key].dataType, TimestampType)]
+    others = [key for key in keys if key not in times]
+    return columns(times + others) if times else [key_hash(keys), *columns(keys)]
 
 
 def _is_orderable(rows: DataFrame, name: str) -> bool:

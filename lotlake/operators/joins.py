@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.columns import all_of, column, columns
+from lotlake.operators.skew import shuffle_tasks
 from lotlake.operators.union import common_type
 
+_PAIRS_PER_TASK = 1_000_000
+
 
 def join_on(
     left: DataFrame,
@@ -44,6 +47,34 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = _PAIRS_PER_TASK
+) -> DataFrame:
+    """A left join on a ``key`` that repeats on both sides, so that a small input can give a huge result.
+
+    Adaptive execution goes by the size of the input and would leave all of a key's result to one task.
+    Here the left rows of a key with more than ``pairs_per_task`` matches are dealt into slices, and each
+    slice meets its own copy of that key's right rows.
+    """
+    tasks = shuffle_tasks(left.sparkSession)
+    lefts, rights = (side.groupBy(column(key)).count() for side in (left, right))
+    sizes = join_on(lefts.toDF(key, "_lefts"), rights.toDF(key, "_rights"), key)
+    slices = F.expr(f"least(ceil(_lefts / {pairs_per_task} * _rights), _lefts, {tasks})")
+    crowded = sizes.select(column(key), slices.alias("_slices")).where("_slices > 1")
+    if crowded.isEmpty():
+        return join_on(left, right, key, "left")
+
+    def sliced(side: DataFrame, slice_number: str) -> DataFrame:
+        numbered = join_on(side, crowded, key, "left").fillna(1, "_slices").withColumn("_slice", F.expr(slice_number))
+        return numbered.drop("_slices").repartition(tasks, column(key), "_slice")
+
+    has_key = column(key).isNotNull()
+    dealt = sliced(left.where(has_key).withColumn("_slice", F.monotonically_increasing_id()), "_slice % _slices")
+    copied = sliced(right.where(has_key), "explode(sequence(0, _slices - 1))")
+    matched = dealt.join(copied, [key, "_slice"], "left").drop("_slice")
+    return left.where(~has_key).unionByName(matched, allowMissingColumns=True)
+
+
 def mark_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``, true where ``other`` has a row with the same non-null keys. No row is multiplied."""
     known = other.select(*columns(keys)).distinct().withColumn(flag, F.lit(True))

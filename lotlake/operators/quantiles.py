@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.functions.columns import any_of
+from lotlake.functions.columns import column, columns
 from lotlake.operators.series import SUM, Series, per_series
 
 # From the size of a group to a position in its ascending order, counted from 1.
@@ -22,25 +22,31 @@ def percentile_position(percent: int) -> Position:
 
 
 def values_at(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position], **counted: Column
 ) -> DataFrame:
-    """One row per group that has a non-null ``value``, with the value at each of the named positions."""
-    tally = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    copies, last, size = F.col("_copies"), F.col("_last"), F.col("_size")
-    holds = {name: position(size).between(last - copies + 1, last) for name, position in positions.items()}
+    """One row per group, with the value at each of the named ``positions`` among its non-null values.
+
+    Args:
+        counted: Conditions by name. The rows that meet each are counted along the way.
+    """
+    counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
+    tally = rows.groupBy(*keys, value).agg(F.count(value).alias("_copies"), *counts)
+    copies, last, size = columns(["_copies", "_last", "_size"])
+    picks = [
+        F.max(F.when(position(size).between(last - copies + 1, last), column(value))).alias(name)
+        for name, position in positions.items()
+    ]
 
     def pick(part: DataFrame, series: Series) -> DataFrame:
         part = series.running(part, [value], "_last", SUM, copies)
         part = series.total(part, "_size", SUM, copies)
-        picks = [F.max(F.when(held, F.col(value))).alias(name) for name, held in holds.items()]
-        return part.where(any_of(holds.values())).groupBy(*keys).agg(*picks)
+        return part.groupBy(*series.keys).agg(*(F.sum(name).alias(name) for name in counted), *picks)
 
     return per_series(tally, keys, pick)
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The keys and the ``median`` of each group: its middle value, or the mean of the middle two."""
-    middle = {"low": lambda size: F.ceil(size / 2), "high": lambda size: F.floor(size / 2) + 1}
-    return values_at(rows, keys, value, middle).select(
-        *keys, (F.col("low") / 2 + F.col("high") / 2).alias("median")
-    )
+def medians(rows: DataFrame, keys: Sequence[str], value: str, **counted: Column) -> DataFrame:
+    """Like :func:`values_at`, with each group's ``median``: its middle value, or the mean of the middle two."""
+    middle = {"_low": lambda size: F.ceil(size / 2), "_high": lambda size: F.floor(size / 2) + 1}
+    median = F.expr("_low / 2 + _high / 2").alias("median")
+    return values_at(rows, keys, value, middle, **counted).select(*keys, *counted, median)

@@ -14,6 +14,7 @@ from lotlake.feeds import (
     QC_TESTS,
     SITES,
     SOURCE_FILE,
+    Feed,
 )
 from lotlake.operators.checks import REASON, ForeignKey, NotFuture, Required, Split, Unique, run_checks
 from lotlake.operators.standardize import standardize
@@ -66,21 +67,23 @@ def check_chain_custom(spark: SparkSession, data_dir: str) -> DataFrame:
         ForeignKey("product_id", raw.read(PRODUCT_MASTER.raw_table), reason="product_missing"),
         Unique(["batch_id"]),
     ]
-    sides = run_checks(raw.read(HEADERS.raw_table), checks, with_reason=True)
+    sides = run_checks(raw.read(HEADERS.raw_table), checks)
     listed = ["batch_id", "site_id", "product_id", "parent_batch_id", "mfg_date", "batch_size"]
     status = F.coalesce(REASON, F.lit("good")).alias("dq_status")
-    return union_by_name(sides).select(*listed, INGEST_TS, SOURCE_FILE, status)
+    return sides.tagged.select(*listed, INGEST_TS, SOURCE_FILE, status)
 
 
 def quarantine_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw machines, headers, events and tests that lack part of their key, in one table."""
     raw = ParquetFolder(spark, data_dir)
-    failed = union_by_name(
-        Required(feed.keys).split(raw.read(feed.raw_table)).bad.select(F.lit(feed.raw_table).alias("table_name"), "*")
-        for feed in (HEADERS, EQUIPMENT, EVENTS, QC_TESTS)
-    )
+
+    def incomplete(feed: Feed) -> DataFrame:
+        bad = Required(feed.keys).split(raw.read(feed.raw_table)).bad
+        return bad.select(F.lit(feed.raw_table).alias("table_name"), "*")
+
+    failed = union_by_name(map(incomplete, (HEADERS, EQUIPMENT, EVENTS, QC_TESTS)))
     return failed.select(*sorted(failed.columns, key=lambda name: name in DELIVERY_COLUMNS))
 
 
 def _side_by_side(sides: Split, *names: str) -> DataFrame:
-    return sides.good.select(*names, F.lit(True).alias("is_good")).union(sides.bad.select(*names, F.lit(False)))
+    return sides.tagged.select(*names, F.isnull(REASON).alias("is_good"))

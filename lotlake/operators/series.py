@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotlake.functions.columns import key_hash
 from lotlake.operators.joins import join_on
 from lotlake.operators.skew import hot_key_rows, split_hot_keys
 from lotlake.scratch import materialize
@@ -101,8 +102,14 @@ def per_series(
     """Run ``calculate`` over all keys of ``rows``, with the kind of :class:`Series` that suits each.
 
     The rows are stored first, so that looking for hot keys does not compute them twice. Pass only the
-    columns that the calculation needs.
+    columns that the calculation needs. To aggregate per key without another shuffle, group by ``series.keys``.
     """
+
+    def calculate_with(kind: type[Series], part: DataFrame) -> DataFrame:
+        # Led by a hash, a sort settles most comparisons on eight bytes, which serial ids would all share.
+        hashed = part.withColumn("_key_hash", key_hash(keys))
+        return calculate(hashed, kind(["_key_hash", *keys])).drop("_key_hash")
+
     ordinary, hot = split_hot_keys(materialize(rows), keys)
-    result = calculate(ordinary, Series(keys))
-    return result if hot is None else result.unionByName(calculate(hot, ChunkedSeries(keys)))
+    result = calculate_with(Series, ordinary)
+    return result if hot is None else result.unionByName(calculate_with(ChunkedSeries, hot))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.functions.columns import columns
+from lotlake.functions.columns import key_hash
 
 HOT_KEY_ROWS_SETTING = "spark.lotlake.hotKeyRows"
 
@@ -19,6 +19,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle's rows should be spread over."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+
+
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Divide ``rows`` into those of ordinary keys and those of hot keys, None if no key is hot.
 
@@ -27,18 +32,16 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     large the table. Sizes are estimated right away, from the key hashes of one row in a hundred. The
     estimate only chooses the route that a key takes; callers compute the same result on both.
     """
-    spark = rows.sparkSession
-    fewest_rows = hot_key_rows(spark)
-    half_tasks = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+    fewest_rows, half_tasks = hot_key_rows(rows.sparkSession), 2 * shuffle_tasks(rows.sparkSession)
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / fewest_rows)
-    key_hash = F.xxhash64(*columns(keys))
+    key = key_hash(keys)
 
-    probe = rows.sample(fraction, seed=0).select(key_hash.alias("key")).rollup("key").count()
+    probe = rows.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
     largest = probe.where(F.col("count") >= fewest_rows * fraction).orderBy(F.desc("count")).limit(half_tasks)
     sizes = dict(largest.collect())
     total = sizes.pop(None, 0)
-    hot_hashes = [key for key, size in sizes.items() if size > total / half_tasks]
+    hot_hashes = [hashed for hashed, size in sizes.items() if size > total / half_tasks]
     if not hot_hashes:
         return rows, None
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = key.isin(hot_hashes)
     return rows.where(~is_hot), rows.where(is_hot)

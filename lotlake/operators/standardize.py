@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lotlake.functions.columns import column
 from lotlake.functions.parsing import as_double, as_timestamp
@@ -19,12 +20,12 @@ def standardize(
         time: A column to read as an instant.
         numbers: Optional columns to read as doubles. Those that ``rows`` lacks are not added.
     """
-    typed = {name: column(name).cast("string") for name in text}
+    types = {field.name: field.dataType for field in rows.schema}
+    typed = {name: column(name).cast("string") for name in text if types.get(name) != StringType()}
     if time:
         typed[time] = as_timestamp(column(time), rows.schema[time].dataType)
-    for name in set(numbers).intersection(rows.columns):
-        typed[name] = as_double(column(name), rows.schema[name].dataType)
-    return rows.withColumns(typed)
+    typed |= {name: as_double(column(name), types[name]) for name in numbers if name in types}
+    return rows.withColumns(typed) if typed else rows
 
 
 def evaluate_once(rows: DataFrame, names: Iterable[str]) -> DataFrame:

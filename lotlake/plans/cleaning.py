@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotlake.feeds import HEADERS, Feed
 from lotlake.operators.checks import FK_MISSING, FUTURE, Check, ForeignKey, NotFuture, Required, Unique, passing_rows
@@ -17,7 +18,15 @@ CURABLE_REASONS = (FUTURE, FK_MISSING)
 
 
 def typed_rows(feed: Feed, raw_rows: DataFrame) -> DataFrame:
-    """The feed's raw rows, batch or stream, with their standard types."""
+    """The feed's raw rows, batch or stream, with their standard types.
+
+    A column that the jobs rely on is null for as long as no file has brought it, so a feed that has not
+    delivered yet does not hold up the others.
+    """
+    present = {name.lower() for name in raw_rows.columns}
+    absent = [name for name in (*feed.keys, *feed.text_columns, *feed.attributes) if name not in present]
+    if absent:
+        raw_rows = raw_rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     return standardize(raw_rows, text=feed.text_columns, time=feed.time_column, numbers=feed.number_columns)
 
 

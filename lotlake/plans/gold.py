@@ -24,6 +24,7 @@ DIMENSIONS = {
 FACT_TABLES = {EVENTS: "fact_batch_quality_events", QC_TESTS: "fact_batch_qc_tests"}
 KPI_TABLE = "kpi_daily_oos"
 KPI_KEYS = ("event_date", "site_id", "product_id")
+MART_TABLES = (*DIMENSIONS, *FACT_TABLES.values(), KPI_TABLE)
 
 
 def batch_fact(headers: DataFrame, rows: DataFrame) -> DataFrame:
@@ -56,10 +57,12 @@ def daily_oos_of(clean: CleanView) -> DataFrame:
 
 
 def publish_dimension(clean: TableSource, mart: Layer, dimension: str) -> None:
+    """Replace one of ``DIMENSIONS`` with a copy of its clean table."""
     mart.replace(dimension, clean.read(DIMENSIONS[dimension]))
 
 
 def publish_fact(clean: TableSource, mart: Layer, feed: Feed) -> None:
+    """Replace the feed's mart fact from the stored clean rows and headers."""
     mart.replace(FACT_TABLES[feed], batch_fact(clean.read(HEADERS.clean_table), clean.read(feed.clean_table)))
 
 
@@ -78,4 +81,4 @@ def publish_marts(clean: TableSource, mart: Layer) -> DataFrame:
     steps = {"events": events_then_figure, "tests": partial(publish_fact, clean, mart, QC_TESTS)}
     steps |= {dimension: partial(publish_dimension, clean, mart, dimension) for dimension in DIMENSIONS}
     run_together(mart.spark, steps)
-    return row_counts(mart, [*DIMENSIONS, *FACT_TABLES.values(), KPI_TABLE])
+    return row_counts(mart, MART_TABLES)

@@ -1,20 +1,31 @@
 """Corrections to stored tables after late deliveries. Each job can be repeated without further effect."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotlake.concurrency import run_together
 from lotlake.feeds import HEADERS, INGEST_TS, Feed
-from lotlake.functions.utc import instant, utc_date, utc_month
+from lotlake.functions.utc import assume_utc, instant, utc_date, utc_month
 from lotlake.operators.checks import REASON, tag_failures
 from lotlake.operators.dedup import first_per_key, last_per_key
 from lotlake.operators.joins import join_on
 from lotlake.plans.cleaning import CURABLE_REASONS, CleanView, keyed_rows, readiness_checks
-from lotlake.plans.gold import FACT_TABLES, KPI_KEYS, KPI_TABLE, fact_of
+from lotlake.plans.gold import (
+    DIMENSIONS,
+    FACT_TABLES,
+    KPI_KEYS,
+    KPI_TABLE,
+    MART_TABLES,
+    daily_oos_of,
+    fact_of,
+    publish_dimension,
+)
 from lotlake.scratch import materialize
 from lotlake.sources.quarantine import QUARANTINED_AT
-from lotlake.sources.tables import MONTH, Layer
+from lotlake.sources.tables import MONTH, Layer, row_counts
 from lotlake.sources.upsert import KeyedTable
 
 RELEASED = "released"
@@ -74,13 +85,26 @@ def publish_fact_by_month(feed: Feed, clean: CleanView, mart: Layer) -> None:
     mart.replace(FACT_TABLES[feed], _stamped_fact(feed, clean), utc_month(feed.time_column))
 
 
+def publish_marts_by_month(clean: CleanView, mart: Layer) -> DataFrame:
+    """Replace all mart tables from a stored clean layer, in the layout that backfills and restatements need.
+
+    It costs one more shuffle of each fact than the plain layout. Returns the tables' row counts.
+    """
+    steps = {feed.name: partial(publish_fact_by_month, feed, clean, mart) for feed in FACT_TABLES}
+    steps |= {dimension: partial(publish_dimension, clean.stored, mart, dimension) for dimension in DIMENSIONS}
+    steps[KPI_TABLE] = partial(daily_oos_table(mart).replace, daily_oos_of(clean))
+    run_together(mart.spark, steps)
+    return row_counts(mart, MART_TABLES)
+
+
 def backfill_month(feed: Feed, clean: CleanView, mart: Layer, month: date) -> None:
     """Rebuild one month of a fact from :func:`publish_fact_by_month`, leaving the other months' files.
 
     The time is part of the key, so the month is picked before deduplication and only its rows are shuffled.
     """
     first_day = month.replace(day=1)
-    rows = _stamped_fact(feed, clean).where(utc_month(feed.time_column) == first_day)
+    time, start = F.col(feed.time_column), F.lit(first_day)
+    rows = _stamped_fact(feed, clean).where((time >= assume_utc(start)) & (time < assume_utc(F.add_months(start, 1))))
     mart.replace_partition(FACT_TABLES[feed], rows, MONTH, first_day)
 
 
@@ -106,5 +130,5 @@ def upsert_headers(clean: Layer, raw_headers: DataFrame) -> None:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    latest = last_per_key(versions, HEADERS.keys, also=[F.min(FIRST_INGEST_TS).alias("earliest")])
-    return latest.withColumn(FIRST_INGEST_TS, F.col("earliest")).drop("earliest")
+    latest = last_per_key(versions, HEADERS.keys, _earliest=F.min(FIRST_INGEST_TS))
+    return latest.withColumn(FIRST_INGEST_TS, F.col("_earliest")).drop("_earliest")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lotlake.feeds import INGEST_TS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, SOURCE_FILE
 from lotlake.functions.utc import instant
 from lotlake.operators.dedup import first_per_key
-from lotlake.operators.joins import join_on
+from lotlake.operators.joins import join_many_to_many, join_on
 from lotlake.operators.series import SUM, Series, per_series
-from lotlake.plans.cleaning import CleanView, keyed_rows
+from lotlake.plans.cleaning import CleanView, keyed_rows, typed_rows
 from lotlake.sources.tables import TableSource
 
-MASTER_COLUMNS = ("product_name", "dosage_form")
-ATTRIBUTE_COLUMNS = ("strength", "container")
+MASTER_COLUMNS = PRODUCT_MASTER.attributes
+ATTRIBUTE_COLUMNS = PRODUCT_ATTRIBUTES.attributes
 
 
 def product_dimension(raw: TableSource, run_time: datetime) -> DataFrame:
@@ -22,9 +22,10 @@ def product_dimension(raw: TableSource, run_time: datetime) -> DataFrame:
 
     Nothing is checked first, so a product that was delivered several times has several rows.
     """
-    master = raw.read(PRODUCT_MASTER.raw_table).select("product_id", *MASTER_COLUMNS)
-    attributes = raw.read(PRODUCT_ATTRIBUTES.raw_table).select("product_id", *ATTRIBUTE_COLUMNS)
-    return join_on(master, attributes, "product_id", "left").withColumn("dim_load_ts", instant(run_time))
+    master = typed_rows(PRODUCT_MASTER, raw.read(PRODUCT_MASTER.raw_table)).select("product_id", *MASTER_COLUMNS)
+    attributes = typed_rows(PRODUCT_ATTRIBUTES, raw.read(PRODUCT_ATTRIBUTES.raw_table))
+    products = join_many_to_many(master, attributes.select("product_id", *ATTRIBUTE_COLUMNS), "product_id")
+    return products.withColumn("dim_load_ts", instant(run_time))
 
 
 def checked_product_dimension(clean: CleanView) -> DataFrame:

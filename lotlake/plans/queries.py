@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlake.dataset import END_OF_MARCH, END_OF_SEPTEMBER, MID_YEAR, YEAR_END, clean_view
@@ -136,11 +136,14 @@ def rerun_appends_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, clean = ParquetFolder(spark, data_dir), Layer.scratch(spark, "silver")
     CleaningRun(Ingested(raw, until=MID_YEAR), clean, MID_YEAR).clean_feeds(HEADERS, EVENTS)
     CleaningRun(raw, clean, YEAR_END).clean_feeds(HEADERS, EVENTS)
-    return union_by_name(
-        clean.read(table).groupBy(F.lit(table).alias("table_name"), run_ts.alias("run_ts")).agg(F.count("*").alias("row_count"))
-        for feed in (HEADERS, EVENTS)
-        for table, run_ts in [(feed.clean_table, instant(YEAR_END)), (feed.quarantine_table, F.col(QUARANTINED_AT))]
-    )
+
+    def rows_per_run(table: str, run_ts: Column) -> DataFrame:
+        runs = clean.read(table).groupBy(F.lit(table).alias("table_name"), run_ts.alias("run_ts"))
+        return runs.agg(F.count("*").alias("row_count"))
+
+    replaced = [rows_per_run(feed.clean_table, instant(YEAR_END)) for feed in (HEADERS, EVENTS)]
+    appended = [rows_per_run(feed.quarantine_table, F.col(QUARANTINED_AT)) for feed in (HEADERS, EVENTS)]
+    return union_by_name(replaced + appended)
 
 
 def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:

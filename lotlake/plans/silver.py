@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 
 from lotlake.concurrency import run_together
 from lotlake.feeds import EQUIPMENT, FACT_FEEDS, HEADERS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, SITES, Feed
-from lotlake.operators.checks import split_tagged, tag_failures
+from lotlake.operators.checks import Split, run_checks
 from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import feed_checks, typed_rows
 from lotlake.plans.products import product_dimension
-from lotlake.scratch import materialize
 from lotlake.sources.quarantine import ensure_stamp_column, quarantine
 from lotlake.sources.tables import Layer, TableSource, row_counts
 
@@ -57,6 +56,7 @@ class CleaningRun:
         return row_counts(self.clean, _written_tables([HEADERS, *feeds]))
 
     def build_products(self) -> None:
+        """Replace the product dimension, which is joined from the unchecked raw tables."""
         self.clean.replace(PRODUCT_TABLE, product_dimension(self.raw, self.run_time))
 
     def clean_feeds(self, *feeds: Feed) -> None:
@@ -69,22 +69,24 @@ class CleaningRun:
 
     def quarantine_rejects(self, feed: Feed) -> None:
         """Check the feed and store only the rows that fail."""
-        quarantine(self.clean, feed.quarantine_table, split_tagged(self._tagged(feed)).bad, self.run_time)
+        self._quarantine(feed, self._checked(feed))
 
     def _write_both_sides(self, feed: Feed) -> None:
-        # Stored first, so that the raw table is read, typed and shuffled once for both tables.
-        good, bad = split_tagged(materialize(self._tagged(feed)))
+        sides = self._checked(feed).stored()
         writes = {
-            feed.quarantine_table: partial(quarantine, self.clean, feed.quarantine_table, bad, self.run_time),
-            feed.clean_table: partial(self.clean.replace, feed.clean_table, good),
+            feed.quarantine_table: partial(self._quarantine, feed, sides),
+            feed.clean_table: partial(self.clean.replace, feed.clean_table, sides.good),
         }
         run_together(self.clean.spark, writes)
         self.clean.mark_built(feed.clean_table, self.run_time)
 
-    def _tagged(self, feed: Feed) -> DataFrame:
+    def _quarantine(self, feed: Feed, sides: Split) -> None:
+        quarantine(self.clean, feed.quarantine_table, sides.bad_with_reason, self.run_time)
+
+    def _checked(self, feed: Feed) -> Split:
         parents = self.clean.read(feed.parent.clean_table) if feed.parent else None
         typed = typed_rows(feed, self.raw.read(feed.raw_table))
-        return tag_failures(typed, feed_checks(feed, self.run_time, parents))
+        return run_checks(typed, feed_checks(feed, self.run_time, parents))
 
 
 def _written_tables(feeds: Sequence[Feed]) -> list[str]:

@@ -11,7 +11,8 @@ SELECT * FROM (
     SELECT 'dq_quarantine_batch_header', TIMESTAMP '2024-07-01', count(*) - count(DISTINCT batch_id)
     FROM headers_checked WHERE ingest_ts <= TIMESTAMP '2024-07-01'
     UNION ALL
-    SELECT 'dq_quarantine_fact_events_src', TIMESTAMP '2024-07-01', count(*) - (SELECT count(*) FROM mid_year_event_fact)
+    SELECT 'dq_quarantine_fact_events_src', TIMESTAMP '2024-07-01',
+        count(*) - (SELECT count(*) FROM mid_year_event_fact)
     FROM events_typed WHERE ingest_ts <= TIMESTAMP '2024-07-01'
 )
 WHERE row_count > 0

@@ -11,13 +11,11 @@ from lotlake.feeds import EVENTS, FACT_FEEDS, FEEDS, HEADERS, INGEST_TS, Feed
 from lotlake.functions.columns import any_of, sum_if
 from lotlake.functions.csv_fields import is_blank, split_fields
 from lotlake.functions.utc import MICROS_PER_SECOND, micros_between, utc_date, utc_month
-from lotlake.operators.joins import join_on
 from lotlake.operators.quantiles import percentile_position, values_at
 from lotlake.operators.timeline import fill_missing_days
 from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import CleanView
 from lotlake.reports.profiles import table_name
-from lotlake.scratch import materialize
 from lotlake.sources.landing import HIDDEN_PREFIXES
 from lotlake.sources.tables import TableSource
 
@@ -101,18 +99,17 @@ def volume_monitor(raw: TableSource, feeds: Sequence[Feed] = DAILY_FEEDS) -> Dat
 
 def arrival_lags(clean: CleanView, late_after: timedelta = timedelta(days=2)) -> DataFrame:
     """Seconds from event to load, per source system and month of loading, with exact percentiles."""
-    keys = ["source_system", "ingest_month"]
     micros = micros_between("event_time", INGEST_TS)
-    whole_seconds = F.round((micros - F.pmod(micros, MICROS_PER_SECOND)) / MICROS_PER_SECOND).cast("bigint")
-    lags = materialize(
-        clean.rows(EVENTS, "source_system", INGEST_TS).select(
-            "source_system", utc_month(INGEST_TS).alias("ingest_month"), whole_seconds.alias("lag")
-        )
-    )
-    counts = lags.groupBy(*keys).agg(
-        F.count("*").alias("event_count"),
-        F.count_if(F.col("lag") > late_after.total_seconds()).alias("late_count"),
+    whole_seconds = F.rint((micros - F.pmod(micros, MICROS_PER_SECOND)) / MICROS_PER_SECOND).cast("bigint")
+    lags = clean.rows(EVENTS, "source_system", INGEST_TS).select(
+        "source_system", utc_month(INGEST_TS).alias("ingest_month"), whole_seconds.alias("lag")
     )
     percents = {"p50_lag_s": 50, "p95_lag_s": 95, "max_lag_s": 100}
-    positions = {name: percentile_position(percent) for name, percent in percents.items()}
-    return join_on(counts, values_at(lags, keys, "lag", positions), keys, nulls_match=True)
+    return values_at(
+        lags,
+        ["source_system", "ingest_month"],
+        "lag",
+        {name: percentile_position(percent) for name, percent in percents.items()},
+        event_count=F.lit(True),
+        late_count=F.col("lag") > late_after.total_seconds(),
+    )

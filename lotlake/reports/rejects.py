@@ -8,16 +8,7 @@ from pyspark.sql import functions as F
 from lotlake.feeds import EVENTS, FACT_FEEDS, FEEDS, HEADERS, INGEST_TS, QC_TESTS, SOURCE_FILE, Feed
 from lotlake.functions.columns import any_of, sum_if
 from lotlake.functions.utc import instant
-from lotlake.operators.checks import (
-    DUPLICATE,
-    FK_MISSING,
-    FUTURE,
-    NOT_NULL,
-    REASON,
-    Required,
-    split_tagged,
-    tag_failures,
-)
+from lotlake.operators.checks import DUPLICATE, FK_MISSING, FUTURE, NOT_NULL, REASON, Required, Split, tag_failures
 from lotlake.operators.dedup import first_per_key
 from lotlake.operators.joins import join_on, mark_matches
 from lotlake.operators.sampling import sample_per_stratum
@@ -50,7 +41,7 @@ def _feed_score(clean: CleanView, feed: Feed) -> DataFrame:
 def _key_groups(clean: CleanView, feed: Feed) -> DataFrame:
     """Each key's first row and its number of ``copies``. Counting needs no ranking of the other rows."""
     typed = clean.narrowed(feed, typed_rows(feed, clean.raw.read(feed.raw_table)))
-    return first_per_key(typed, feed.keys, also=[F.count("*").alias("copies")])
+    return first_per_key(typed, feed.keys, copies=F.count("*"))
 
 
 def violation_overlap(clean: CleanView, feed: Feed = EVENTS) -> DataFrame:
@@ -91,7 +82,7 @@ def delivery_gate(clean: CleanView, tolerated_percent: int = 20) -> DataFrame:
 def review_sample(clean: CleanView, feed: Feed = EVENTS, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of a feed's rejects for each reason and source system."""
     strata = [REASON, "source_system"]
-    rejects = split_tagged(_tagged(clean, feed, "source_system", SOURCE_FILE)).bad
+    rejects = Split(_tagged(clean, feed, "source_system", SOURCE_FILE)).bad_with_reason
     return sample_per_stratum(rejects.select(*strata, *feed.keys, SOURCE_FILE), strata, size, seed)
 
 

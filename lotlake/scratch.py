@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
@@ -51,3 +52,10 @@ def snapshot(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "snapshot")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def snapshot_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """A :func:`snapshot` of ``rows`` and an ``aggregate`` over them, which costs no pass of its own."""
+    observation = Observation()
+    stored = snapshot(rows.observe(observation, aggregate.alias("measure")))
+    return stored, observation.get["measure"]

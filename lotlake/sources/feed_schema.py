@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotlake.feeds import INGEST_TS, RESCUED_DATA, SOURCE_FILE
-from lotlake.functions.columns import any_of, quoted
+from lotlake.functions.columns import any_of, column, quoted
 from lotlake.functions.parsing import PARSERS, parse_as
 from lotlake.functions.utc import instant
 from lotlake.sources.files import Location
@@ -54,7 +54,7 @@ def declared_columns(schema: StructType) -> list[FeedColumn]:
 
 def raw_table_schema(schema: Sequence[FeedColumn]) -> StructType:
     """The columns of the raw table for a feed schema."""
-    fields = [f"{quoted(column.name)} {column.type}" for column in schema]
+    fields = [f"{quoted(entry.name)} {entry.type}" for entry in schema]
     added = [f"{name} {type_name}" for name, type_name in _ADDED_BY_LOADING.items()]
     return StructType.fromDDL(", ".join(fields + added))
 
@@ -73,7 +73,8 @@ class SchemaStore:
         return [FeedColumn(**entry) for entry in json.loads((self._folder / versions[-1]).read_text())]
 
     def write(self, schema: Sequence[FeedColumn]) -> None:
-        text = json.dumps([asdict(column) for column in schema], indent=2)
+        """Store ``schema`` as the next version."""
+        text = json.dumps([asdict(entry) for entry in schema], indent=2)
         (self._folder / f"{len(self._versions()):06}.json").create_text(text)
 
     def _versions(self) -> list[str]:
@@ -100,7 +101,7 @@ class ValueCensus:
         extended = list(schema)
         for header, counts in self._counts.items():
             filled = {kind: values for kind, values in counts.items() if kind}
-            name = _free_name(header, [*_ADDED_BY_LOADING, *(column.name for column in extended)])
+            name = _free_name(header, [*_ADDED_BY_LOADING, *(entry.name for entry in extended)])
             extended.append(
                 FeedColumn(header, name, _type_for(filled), run_time.isoformat(), sum(filled.values()))
             )
@@ -118,20 +119,16 @@ def raw_rows(delivery: Delivery, schema: Sequence[FeedColumn], run_time: datetim
 
     A value that does not fit its column's type becomes null, and its text is kept in ``_rescued_data``.
     """
-    text = {column: f"_text_{index}" for index, column in enumerate(schema)}
-    value = {column: f"_value_{index}" for index, column in enumerate(schema)}
-    records = delivery.records({text[column]: column.header for column in schema}).withColumns(
-        {value[column]: parse_as(F.col(text[column]), column.type) for column in schema}
+    typed = {f"_typed_{index}": entry for index, entry in enumerate(schema) if entry.type != "string"}
+    records = delivery.records({entry.name: entry.header for entry in schema}).withColumns(
+        {value: parse_as(column(entry.name), entry.type) for value, entry in typed.items()}
     )
-    misfits = {
-        column: F.col(text[column]).isNotNull() & F.col(value[column]).isNull()
-        for column in schema
-        if column.type != "string"
-    }
-    originals = [F.when(misfit, F.col(text[c])).alias(c.header) for c, misfit in misfits.items()]
-    rescued = F.when(any_of(misfits.values()), F.to_json(F.struct(*originals), {"ignoreNullFields": "true"}))
+    misfits = {entry.header: F.when(F.isnull(value), column(entry.name)) for value, entry in typed.items()}
+    originals = F.struct(*(text.alias(header) for header, text in misfits.items()))
+    rescued = F.when(any_of(map(F.isnotnull, misfits.values())), F.to_json(originals, {"ignoreNullFields": "true"}))
+    values = {entry.name: value for value, entry in typed.items()}
     return records.select(
-        *(F.col(value[column]).alias(column.name) for column in schema),
+        *(column(values.get(entry.name, entry.name)).alias(entry.name) for entry in schema),
         rescued.alias(RESCUED_DATA),
         instant(run_time).alias(INGEST_TS),
         SOURCE_FILE,

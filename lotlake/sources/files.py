@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,7 +12,6 @@ class Location:
     """A file or folder, addressed the way Spark's readers and writers address it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = unqualified.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(unqualified)
@@ -20,7 +20,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     @property
     def name(self) -> str:

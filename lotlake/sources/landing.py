@@ -5,8 +5,10 @@ column would silently corrupt the table. The files are therefore streamed as lin
 files splittable, and each line is matched with its own file's header.
 """
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlake.feeds import SOURCE_FILE, Feed
-from lotlake.functions.csv_fields import field_text, is_blank, split_fields
+from lotlake.functions.columns import quoted
+from lotlake.functions.csv_fields import is_blank, split_fields
 from lotlake.sources.files import Location
 from lotlake.sources.tables import FILES_PER_BATCH
 
@@ -43,15 +46,35 @@ class LandingFolder:
             # By default Spark skips a file that is copied in with a modification time over a week old.
             maxFileAge="36500d",
         )
-        return reader.text(self.path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-            F.rtrim("value", F.lit("\r")).alias("line"),
-        )
+        return _with_origin(reader.text(self.path, lineSep="\n"))
+
+    def present_lines(self) -> DataFrame:
+        """``file_path``, ``line_no`` and ``line_text`` of every file now present, whether a feed wants it or not.
+
+        Spark does not list hidden files. The line numbers only tell which line is a file's first.
+        """
+        lines = _with_origin(self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True))
+        # Paths come as URIs, in which, unlike in a form, a plus sign stands for itself.
+        path = F.url_decode(F.replace(F.parse_url("file_uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        relative_path = F.get(F.split(path, "/", self._depth + 2), self._depth + 1)
+        line_no = F.when(F.col("in_first_split"), F.monotonically_increasing_id()).otherwise(sys.maxsize)
+        return lines.select(relative_path, line_no, "line").toDF("file_path", "line_no", "line_text")
 
     def delivery(self, lines: DataFrame) -> "Delivery":
         """Bind one micro-batch of :meth:`lines` to its headers."""
-        return Delivery(lines, Location(self.spark, self.path).depth)
+        return Delivery(lines, self._depth)
+
+    @cached_property
+    def _depth(self) -> int:
+        return Location(self.spark, self.path).depth
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.expr("_metadata.file_path AS file_uri"),
+        F.expr("_metadata.file_block_start = 0 AS in_first_split"),
+        F.rtrim("value", F.lit("\r")).alias("line"),
+    )
 
 
 class _Header(NamedTuple):
@@ -74,7 +97,7 @@ class Delivery:
             self._lines.where("in_first_split")
             .groupBy("file_uri")
             .agg(F.min(F.struct("line_id", "line")).alias("first"))
-            .select("file_uri", "first.line_id", F.transform(split_fields(F.col("first.line")), field_text))
+            .select("file_uri", "first.line_id", split_fields(F.col("first.line")))
         )
         self._headers = []
         for file_uri, line_id, names in sorted(first_lines.collect()):
@@ -94,28 +117,26 @@ class Delivery:
             wanted: Header name by output column. Fields that are empty, or missing from the line or the
                 whole file, are null. If a header gives a name twice, the first one counts.
         """
-        fields = [F.get("fields", F.col("positions")[i]).alias(name) for i, name in enumerate(wanted)]
-        values = [field_text(F.col(name)).alias(name) for name in wanted]
-        data_lines = self._data_lines(list(wanted.values()))
-        return data_lines.select(SOURCE_FILE, *fields).select(SOURCE_FILE, *values)
+        values = [f"nullif(get(fields, positions[{i}]), '') AS {quoted(name)}" for i, name in enumerate(wanted)]
+        return self._data_lines(list(wanted.values())).selectExpr(SOURCE_FILE, *values)
 
     def cells(self, names: Sequence[str]) -> DataFrame:
         """One row per data line and name that its header gives: the ``index`` in ``names``, the ``value``."""
         return (
             self._data_lines(names)
             .select("fields", F.posexplode("positions").alias("index", "position"))
-            .where(F.col("position") >= 0)
-            .select("index", F.get("fields", F.col("position")).alias("field"))
-            .select("index", field_text(F.col("field")).alias("value"))
+            .where("position >= 0")
+            .selectExpr("index", "nullif(get(fields, position), '') AS value")
         )
 
     def _data_lines(self, names: Sequence[str]) -> DataFrame:
         layouts = self._lines.sparkSession.createDataFrame(self._layouts(names))
+        line = F.col("line")
         return (
-            self._lines.where(~is_blank(F.col("line")))
+            self._lines.where(~is_blank(line))
             .join(F.broadcast(layouts), "file_uri")
-            .where(F.col("line_id") != F.col("header_id"))
-            .select(SOURCE_FILE, "positions", split_fields(F.col("line")).alias("fields"))
+            .where("line_id != header_id")
+            .select(SOURCE_FILE, "positions", split_fields(line).alias("fields"))
         )
 
     def _layouts(self, names: Sequence[str]) -> pa.Table:

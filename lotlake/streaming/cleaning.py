@@ -12,19 +12,17 @@ from lotlake.feeds import Feed
 from lotlake.operators.checks import FK_MISSING
 from lotlake.plans.incremental import GrowingFact
 from lotlake.sources.tables import Layer
-from lotlake.streaming.runner import StreamRun
+from lotlake.streaming.runner import Lookup, StreamRun
 
 
-def start_cleaning(
-    feed: Feed, raw_rows: DataFrame, headers: DataFrame, clean: Layer, run: StreamRun
-) -> StreamingQuery:
+def start_cleaning(feed: Feed, raw_rows: DataFrame, headers: Lookup, clean: Layer, run: StreamRun) -> StreamingQuery:
     """Append each row of the stream ``raw_rows`` to the feed's clean table or to its quarantine.
 
-    Of the copies of a key, the first to arrive is kept. ``headers`` is a static table of known batches.
+    Of the copies of a key, the first to arrive is kept. ``headers`` opens the table of known batches.
     """
     fact = GrowingFact(feed, clean)
     run.claim(clean, feed.clean_table)
-    return run.start(raw_rows, lambda rows, batch: fact.add_load(rows, headers, run.now(), batch))
+    return run.start(raw_rows, lambda rows, batch: fact.add_load(rows, headers(), run.now(), batch))
 
 
 class HeaderWait:

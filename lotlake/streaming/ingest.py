@@ -6,14 +6,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lotlake.concurrency import run_together
-from lotlake.feeds import FEEDS, SOURCE_FILE, Feed
-from lotlake.functions.columns import column
-from lotlake.operators.union import union_by_name
+from lotlake.feeds import FEEDS, Feed
 from lotlake.scratch import new_folder
 from lotlake.sources.feed_schema import (
     FeedColumn,
@@ -29,11 +26,6 @@ from lotlake.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
-_COLUMN_HISTORY = (
-    "struct<table_name string, column_name string, added_at timestamp, "
-    "filled_rows bigint, null_rows bigint, min_value string, max_value string>"
-)
-
 
 @dataclass(frozen=True)
 class Loader:
@@ -74,6 +66,7 @@ class Loader:
             self.raw.create_for_loads(feed.raw_table, raw_table_schema(self.stored_schema(feed)))
 
     def stored_schema(self, feed: Feed) -> list[FeedColumn]:
+        """The feed's current columns; none before its first file with data."""
         return self._store(feed).read()
 
     def declare_schema(self, feed: Feed, schema: str) -> None:
@@ -82,6 +75,10 @@ class Loader:
             raise ValueError(f"feed {feed.name} already has a stored schema")
         self._store(feed).write(declared_columns(StructType.fromDDL(schema)))
 
+    def infer_schemas(self, run_time: datetime, feeds: Sequence[Feed] = FEEDS) -> None:
+        """Make sure, side by side and without loading anything, that each feed with data has a stored schema."""
+        run_together(self.raw.spark, {feed.name: partial(self.infer_schema, feed, run_time) for feed in feeds})
+
     def infer_schema(self, feed: Feed, run_time: datetime) -> list[FeedColumn]:
         """The feed's stored schema. If it has none, infer one from all its files and store that."""
         schema = self.stored_schema(feed)
@@ -94,31 +91,6 @@ class Loader:
                 self._store(feed).write(schema)
         return schema
 
-    def rows_per_file(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        """The lineage of the raw tables: how many rows each loaded file gave, and to which table."""
-        return union_by_name(
-            self.raw.read(feed.raw_table)
-            .groupBy(SOURCE_FILE)
-            .agg(F.lit(feed.raw_table).alias("table_name"), F.count("*").alias("row_count"))
-            for feed in feeds
-        )
-
-    def column_history(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        """For each CSV column of the raw tables: when it appeared, how full it is, and its range as text."""
-
-        def describe(feed: Feed, entry: FeedColumn) -> Column:
-            value = column(entry.name)
-            identity = map(F.lit, (feed.raw_table, entry.header, entry.added_at))
-            figures = F.count(value), F.count_if(value.isNull()), F.min(value), F.max(value)
-            return F.struct(*identity, *figures).cast(_COLUMN_HISTORY)
-
-        def describe_all(feed: Feed) -> DataFrame:
-            entries = F.array(*(describe(feed, entry) for entry in self.stored_schema(feed)))
-            described = self.raw.read(feed.raw_table).agg(entries.cast(f"array<{_COLUMN_HISTORY}>").alias("entries"))
-            return described.select(F.inline("entries"))
-
-        return union_by_name(map(describe_all, feeds))
-
     def _store(self, feed: Feed) -> SchemaStore:
         return SchemaStore(self.raw.spark, f"{self.state_dir}/schemas/{feed.name}")
 

@@ -2,7 +2,7 @@
 
 Deliveries come months late and are sometimes sent again, so none of these streams has a watermark. Their
 results do not depend on the order of the rows or on how the stream is cut into micro-batches. Each takes a
-stream of raw rows; ``headers`` is a static table with one row per batch.
+stream of raw rows; ``headers`` opens a static table with one row per batch.
 """
 
 from dataclasses import replace
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotlake.feeds import EVENTS, INGEST_TS, QC_TESTS
+from lotlake.feeds import EVENTS, HEADERS, INGEST_TS, QC_TESTS
 from lotlake.functions.columns import any_of
 from lotlake.functions.quality import (
     END,
@@ -33,7 +33,7 @@ from lotlake.plans.gold import KPI_KEYS, daily_oos
 from lotlake.plans.maintenance import daily_oos_table
 from lotlake.sources.tables import MONTH, Layer
 from lotlake.sources.upsert import KeyedTable
-from lotlake.streaming.runner import StreamRun, first_sightings
+from lotlake.streaming.runner import Lookup, StreamRun, first_sightings
 
 ALERTS_TABLE = "qc_limit_alerts"
 STATUS_TABLE = "batch_status"
@@ -42,21 +42,19 @@ COMPLETENESS_TABLE = "event_completeness"
 # The events that set a batch's status. At equal times, the one listed later wins.
 LIFECYCLE = (START, END, HOLD, RELEASE, REJECT)
 
-_HEADER_COLUMNS = ("batch_id", "site_id", "product_id")
 
-
-def start_daily_oos(raw_events: DataFrame, headers: DataFrame, mart: Layer, run: StreamRun) -> StreamingQuery:
+def start_daily_oos(raw_events: DataFrame, headers: Lookup, mart: Layer, run: StreamRun) -> StreamingQuery:
     """Keep the daily figure current: each new OOS event adds one to its own day, however long ago."""
     table = replace(daily_oos_table(mart), combine=_add_counts)
     events = _timely_events(raw_events, run).where(is_event(OUT_OF_SPEC))
 
     def count(new_events: DataFrame, batch: int) -> None:
-        run.upsert(table, daily_oos(join_on(new_events, headers.select(*_HEADER_COLUMNS), "batch_id")), batch)
+        run.upsert(table, daily_oos(_with_header(new_events, headers, "inner")), batch)
 
     return run.start_stateful(first_sightings(events, EVENTS.keys), count)
 
 
-def start_limit_alerts(raw_tests: DataFrame, headers: DataFrame, mart: Layer, run: StreamRun) -> StreamingQuery:
+def start_limit_alerts(raw_tests: DataFrame, headers: Lookup, mart: Layer, run: StreamRun) -> StreamingQuery:
     """Append one alert per failing result. A copy never alerts again; a new failing value does.
 
     An alert does not wait for the other checks: future times and unknown batches alert too.
@@ -66,7 +64,7 @@ def start_limit_alerts(raw_tests: DataFrame, headers: DataFrame, mart: Layer, ru
     run.claim(mart, ALERTS_TABLE)
 
     def append(alerts: DataFrame, batch: int) -> None:
-        mart.append_load(ALERTS_TABLE, join_on(alerts, headers.select(*_HEADER_COLUMNS), "batch_id", "left"), batch)
+        mart.append_load(ALERTS_TABLE, _with_header(alerts, headers, "left"), batch)
 
     return run.start_stateful(first_sightings(failures, [*QC_TESTS.keys, "result_value", "side"]), append)
 
@@ -118,5 +116,9 @@ def _timely_events(raw_events: DataFrame, run: StreamRun) -> DataFrame:
     return keyed_rows(EVENTS, raw_events).where(F.col("event_time") <= run.now_column())
 
 
+def _with_header(rows: DataFrame, headers: Lookup, how: str) -> DataFrame:
+    return join_on(rows, headers().select(*HEADERS.keys, *HEADERS.attributes), HEADERS.keys, how)
+
+
 def _add_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.unionByName(changes).groupBy(*KPI_KEYS, MONTH).agg(F.sum("oos_count").alias("oos_count"))

@@ -11,7 +11,7 @@ from lotlake.scratch import new_folder
 from lotlake.sources.tables import Layer, ParquetFolder
 from lotlake.streaming import monitors
 from lotlake.streaming.cleaning import HeaderWait, start_cleaning
-from lotlake.streaming.runner import StreamRun
+from lotlake.streaming.runner import Lookup, StreamRun
 
 
 def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +32,16 @@ def stream_events_await_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_kpi_daily_oos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-specification events per day, site and product, counted as they stream in."""
     raw, target, run = _setting(spark, data_dir)
-    monitors.start_daily_oos(raw.stream(EVENTS.raw_table), _headers(raw), target, run).awaitTermination()
+    headers = _headers(raw, *HEADERS.attributes)
+    monitors.start_daily_oos(raw.stream(EVENTS.raw_table), headers, target, run).awaitTermination()
     return target.read(KPI_TABLE)
 
 
 def stream_qc_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each laboratory result that misses its limits."""
     raw, target, run = _setting(spark, data_dir)
-    monitors.start_limit_alerts(raw.stream(QC_TESTS.raw_table), _headers(raw), target, run).awaitTermination()
+    headers = _headers(raw, *HEADERS.attributes)
+    monitors.start_limit_alerts(raw.stream(QC_TESTS.raw_table), headers, target, run).awaitTermination()
     return target.read(monitors.ALERTS_TABLE)
 
 
@@ -62,5 +64,5 @@ def _setting(spark: SparkSession, data_dir: str) -> tuple[ParquetFolder, Layer,
     return ParquetFolder(spark, data_dir), target, StreamRun(new_folder(spark, "progress"), YEAR_END)
 
 
-def _headers(raw: ParquetFolder) -> DataFrame:
-    return CleanView(raw, YEAR_END).rows(HEADERS, "site_id", "product_id")
+def _headers(raw: ParquetFolder, *wanted: str) -> Lookup:
+    return lambda: CleanView(raw, YEAR_END).rows(HEADERS, *wanted)

@@ -19,6 +19,8 @@ from lotlake.sources.tables import Layer
 from lotlake.sources.upsert import KeyedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
+# Opens a static table. It is called for every micro-batch, because a rebuild replaces the table's files.
+Lookup = Callable[[], DataFrame]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
