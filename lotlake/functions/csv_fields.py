@@ -3,22 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotlake.functions.columns import quoted
+
 # One field and the comma after it. Possessive quantifiers keep long quoted notes off the regex stack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_UNQUOTED = """
+    CASE WHEN startswith(field, '"') AND endswith(field, '"') AND field != '"'
+        THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+        ELSE field
+    END
+"""
 
 
-def is_blank(line: Column) -> Column:
-    """Whether the line is empty or only white space."""
-    return line.rlike(r"^\s*+\z")
-
-
-def split_fields(line: Column) -> Column:
-    """The line's fields, unquoted but never trimmed. Commas inside double quotes do not separate."""
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
+def is_blank(name: str) -> Column:
+    """Whether the line in the named column is empty or only white space."""
+    return F.expr(rf"{quoted(name)} RLIKE r'^\s*+\z'")
 
 
-def _unquoted(field: Column) -> Column:
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_quoted, inner).otherwise(field)
+def split_fields(name: str) -> Column:
+    """The fields of the line in the named column, unquoted but never trimmed. Quoted commas do not separate."""
+    line = quoted(name)
+    with_quotes = f"transform(regexp_extract_all({line} || ',', r'{_FIELD}', 1), field -> {_UNQUOTED})"
+    return F.expr(f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))""")

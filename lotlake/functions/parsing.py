@@ -1,4 +1,4 @@
-"""Reading typed values from text. Text that does not fit gives null, never an error.
+"""Reading typed values from a text column, given by name. Text that does not fit gives null, never an error.
 
 Spark's casts accept more than senders mean: ``2024`` is a timestamp, ``1d`` and ``NaN`` are doubles and
 ``y`` is a boolean. Each parser therefore checks the shape of the text before it casts, which also spares
@@ -7,9 +7,10 @@ the JVM an exception for every bad value. Outer spaces are ignored throughout.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
-from lotlake.functions.utc import assume_utc, session_is_utc
+from lotlake.functions.columns import column, quoted
+from lotlake.functions.utc import assume_utc
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
@@ -19,39 +20,56 @@ _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 # The everyday form of a decimal, too short to overflow a double.
 _SHORT_DECIMAL = r"-?\d{1,300}+(?:\.\d++)?"
 
+# Spark settles this while planning, not for each row.
+_SESSION_IS_UTC = "current_timezone() IN ('UTC', 'Etc/UTC', 'GMT')"
 
-def _looks_like(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"^ *+{pattern} *+\z")
 
+def _looks_like(name: str, pattern: str) -> str:
+    return rf"string({quoted(name)}) RLIKE r'^ *+{pattern} *+\z'"
+
+
+def _cast(name: str, type_name: str) -> str:
+    return f"try_cast(string({quoted(name)}) AS {type_name})"
 
-def parse_timestamp(text: Column) -> Column:
-    """An ISO date, optionally with a time and an offset. Without an offset it is UTC."""
-    # The plain cast is the faster one, but it reads a time without an offset in the session's zone.
-    cast_is_right = session_is_utc() | text.rlike(rf"{_ZONE} *+\z")
-    moment = F.when(cast_is_right, text.try_cast("timestamp")).otherwise(assume_utc(text.try_cast("timestamp_ntz")))
-    return F.when(_looks_like(text, f"{_DATE}(?:{_CLOCK}{_ZONE}?)?"), moment)
 
+def _cast_if(condition: str, name: str, type_name: str) -> Column:
+    return F.expr(f"CASE WHEN {condition} THEN {_cast(name, type_name)} END")
 
-def parse_double(text: Column) -> Column:
+
+def parse_timestamp(name: str) -> Column:
+    """An ISO date, optionally with a time and an offset. Without an offset it is UTC."""
+    # A cast reads a time without an offset in the session's zone, so in other zones the offset is spelled out.
+    text = f"string({quoted(name)})"
+    unambiguous = f"""
+        CASE
+            WHEN {_SESSION_IS_UTC} OR {_looks_like(name, _DATE + _CLOCK + _ZONE)} THEN {text}
+            WHEN contains({text}, ':') THEN trim({text}) || 'Z'
+            ELSE trim({text}) || ' 00:00:00Z'
+        END
+    """
+    is_iso = _looks_like(name, f"{_DATE}(?:{_CLOCK}{_ZONE}?)?")
+    return F.expr(f"CASE WHEN {is_iso} THEN try_cast({unambiguous} AS timestamp) END")
+
+
+def parse_double(name: str) -> Column:
     """A finite decimal with optional sign and exponent."""
-    number = text.try_cast("double")
-    is_finite = _looks_like(text, _DECIMAL) & (F.abs(number) < float("inf"))
-    return F.when(_looks_like(text, _SHORT_DECIMAL) | is_finite, number)
+    is_finite = f"{_looks_like(name, _DECIMAL)} AND abs({_cast(name, 'double')}) < double('inf')"
+    return _cast_if(f"{_looks_like(name, _SHORT_DECIMAL)} OR ({is_finite})", name, "double")
 
 
-def parse_bigint(text: Column) -> Column:
+def parse_bigint(name: str) -> Column:
     """Optionally signed digits that fit in 64 bits."""
-    return F.when(_looks_like(text, _WHOLE_NUMBER), text.try_cast("bigint"))
+    return _cast_if(_looks_like(name, _WHOLE_NUMBER), name, "bigint")
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(name: str) -> Column:
     """A valid ``yyyy-MM-dd`` date."""
-    return F.when(_looks_like(text, _DATE), text.try_cast("date"))
+    return _cast_if(_looks_like(name, _DATE), name, "date")
 
 
-def parse_boolean(text: Column) -> Column:
+def parse_boolean(name: str) -> Column:
     """``true`` or ``false`` in any case."""
-    return F.when(_looks_like(text, "(?i:true|false)"), text.try_cast("boolean"))
+    return _cast_if(_looks_like(name, "(?i:true|false)"), name, "boolean")
 
 
 # By SQL type name, narrowest first: the order in which type inference tries them.
@@ -64,20 +82,20 @@ PARSERS = {
 }
 
 
-def parse_as(text: Column, type_name: str) -> Column:
-    """Read ``text`` as any SQL type. Types without a strict parser use Spark's lenient cast."""
-    return PARSERS[type_name](text) if type_name in PARSERS else text.try_cast(type_name)
+def parse_as(name: str, type_name: str) -> Column:
+    """Read the text as any SQL type. Types without a strict parser use Spark's lenient cast."""
+    return PARSERS[type_name](name) if type_name in PARSERS else F.expr(_cast(name, type_name))
 
 
-def as_timestamp(value: Column, data_type: DataType) -> Column:
-    """``value``, of whatever type it was loaded with, as an instant."""
-    if isinstance(data_type, TimestampType):
-        return value
-    if isinstance(data_type, DateType | TimestampNTZType):
-        return assume_utc(value)
-    return parse_timestamp(value.cast("string"))
+def as_timestamp(field: StructField) -> Column:
+    """A column, of whatever type it was loaded with, as an instant."""
+    if isinstance(field.dataType, TimestampType):
+        return column(field.name)
+    if isinstance(field.dataType, DateType | TimestampNTZType):
+        return assume_utc(column(field.name))
+    return parse_timestamp(field.name)
 
 
-def as_double(value: Column, data_type: DataType) -> Column:
-    """``value``, of whatever type it was loaded with, as a double. Numbers keep their value."""
-    return value.cast("double") if isinstance(data_type, NumericType) else parse_double(value.cast("string"))
+def as_double(field: StructField) -> Column:
+    """A column, of whatever type it was loaded with, as a double. Numbers keep their value."""
+    return column(field.name).cast("double") if isinstance(field.dataType, NumericType) else parse_double(field.name)

@@ -38,15 +38,10 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
-def session_is_utc() -> Column:
-    """Whether the session's time zone is UTC. Spark settles this while planning, not for each row."""
-    return F.expr("current_timezone() IN ('UTC', 'Etc/UTC', 'GMT')")
-
-
 def assume_utc(wall_clock: Column) -> Column:
     """The instant at which a UTC clock shows this date or zoneless timestamp."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock.cast("timestamp_ntz")))
+    # Spark's timestamp arithmetic would go through the session's zone, which may skip an hour in spring.
+    return F.concat(wall_clock.cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

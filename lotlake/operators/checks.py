@@ -144,8 +144,7 @@ class NotFuture(Check):
     reason: str = FUTURE
 
     def mark(self, tagged: DataFrame) -> DataFrame:
-        moment = as_timestamp(column(self.column), tagged.schema[self.column].dataType)
-        return self.reject(tagged, moment > instant(self.run_time))
+        return self.reject(tagged, as_timestamp(tagged.schema[self.column]) > instant(self.run_time))
 
 
 @dataclass(frozen=True)

@@ -20,11 +20,11 @@ def standardize(
         time: A column to read as an instant.
         numbers: Optional columns to read as doubles. Those that ``rows`` lacks are not added.
     """
-    types = {field.name: field.dataType for field in rows.schema}
-    typed = {name: column(name).cast("string") for name in text if types.get(name) != StringType()}
+    schema = rows.schema
+    typed = {name: column(name).cast("string") for name in text if schema[name].dataType != StringType()}
     if time:
-        typed[time] = as_timestamp(column(time), rows.schema[time].dataType)
-    typed |= {name: as_double(column(name), types[name]) for name in numbers if name in types}
+        typed[time] = as_timestamp(schema[time])
+    typed |= {name: as_double(schema[name]) for name in numbers if name in schema.names}
     return rows.withColumns(typed) if typed else rows
 
 

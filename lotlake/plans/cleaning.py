@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.feeds import HEADERS, Feed
+from lotlake.functions.columns import column
 from lotlake.operators.checks import FK_MISSING, FUTURE, Check, ForeignKey, NotFuture, Required, Unique, passing_rows
 from lotlake.operators.dedup import deciding_columns
 from lotlake.operators.joins import join_on
@@ -23,10 +24,11 @@ def typed_rows(feed: Feed, raw_rows: DataFrame) -> DataFrame:
     A column that the jobs rely on is null for as long as no file has brought it, so a feed that has not
     delivered yet does not hold up the others.
     """
-    present = {name.lower() for name in raw_rows.columns}
-    absent = [name for name in (*feed.keys, *feed.text_columns, *feed.attributes) if name not in present]
-    if absent:
-        raw_rows = raw_rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    relied_on = (*feed.keys, *feed.text_columns, *feed.attributes)
+    if unmatched := [name for name in relied_on if name not in raw_rows.columns]:
+        in_other_case = {name.lower(): column(name) for name in raw_rows.columns}
+        absent = F.lit(None).cast("string")
+        raw_rows = raw_rows.withColumns({name: in_other_case.get(name, absent) for name in unmatched})
     return standardize(raw_rows, text=feed.text_columns, time=feed.time_column, numbers=feed.number_columns)
 
 

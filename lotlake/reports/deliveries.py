@@ -34,10 +34,9 @@ def landing_audit(lines: DataFrame) -> DataFrame:
         Per file its ``status`` (hidden, unmatched, empty or loadable), raw table, number of data lines, and
         number of ragged ones, whose count of fields differs from the header's.
     """
-    line, width = F.col("line_text"), F.col("width")
-    shapes = lines.groupBy(
-        "file_path", F.size(split_fields(line)).alias("width"), is_blank(line).alias("is_blank")
-    ).agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
+    shape = F.size(split_fields("line_text")).alias("width"), is_blank("line_text").alias("is_blank")
+    shapes = lines.groupBy("file_path", *shape).agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
+    width = F.col("width")
     # A file has one row per shape of line here, however many lines it has.
     in_file = Window.partitionBy("file_path").orderBy("first_line")
     shapes = shapes.withColumns(

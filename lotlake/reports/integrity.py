@@ -1,5 +1,6 @@
 """Whether the layers agree with each other, and whether the star schema holds together."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,13 +18,15 @@ from lotlake.sources.quarantine import QUARANTINED_AT
 from lotlake.sources.tables import TableSource
 
 
-def reconciliation(raw: TableSource, clean: TableSource, run_time: datetime) -> DataFrame:
+def reconciliation(
+    raw: TableSource, clean: TableSource, run_time: datetime, feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
     """Whether the run at ``run_time`` stored every raw row exactly once, in a clean table or a quarantine.
 
     Equal counts would miss a row that was altered, or lost while another was doubled, so ``is_balanced``
     also compares the sums of the rows' hashes. Each table is scanned once and only totals are shuffled.
     """
-    return union_by_name(_balance(feed, raw, clean, run_time) for feed in FEEDS if feed.keeps_clean_table)
+    return union_by_name(_balance(feed, raw, clean, run_time) for feed in feeds if feed.keeps_clean_table)
 
 
 def _balance(feed: Feed, raw: TableSource, clean: TableSource, run_time: datetime) -> DataFrame:

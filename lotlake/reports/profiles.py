@@ -83,7 +83,7 @@ def cast_losses(raw: TableSource) -> DataFrame:
         rows = raw.read(feed.raw_table)
         parsers = {feed.time_column: parse_timestamp} | dict.fromkeys(feed.number_columns, parse_double)
         lost = {
-            name: F.when(parsers[name](F.col(name)).isNull(), F.col(name)) if kind == "string" else F.lit(None)
+            name: F.when(parsers[name](name).isNull(), F.col(name)) if kind == "string" else F.lit(None)
             for name, kind in rows.dtypes
             if name in parsers
         }

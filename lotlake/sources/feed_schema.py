@@ -92,7 +92,7 @@ class ValueCensus:
         """Look at every value under ``headers``. A name only counts once a file with data gives it."""
         if not headers:
             return
-        kinds = delivery.cells(headers).groupBy("index", self._narrowest(F.col("value"))).count()
+        kinds = delivery.cells(headers).groupBy("index", self._narrowest("value")).count()
         for index, kind, values in sorted(kinds.collect(), key=lambda row: row[0]):
             self._counts[headers[index]][kind] += values
 
@@ -107,10 +107,10 @@ class ValueCensus:
             )
         return extended
 
-    def _narrowest(self, value: Column) -> Column:
-        kind = F.when(value.isNull(), None)
+    def _narrowest(self, name: str) -> Column:
+        kind = F.when(F.isnull(name), None)
         for type_name, parse in self._parsers.items():
-            kind = kind.when(parse(value).isNotNull(), type_name)
+            kind = kind.when(F.isnotnull(parse(name)), type_name)
         return kind.otherwise("string")
 
 
@@ -121,7 +121,7 @@ def raw_rows(delivery: Delivery, schema: Sequence[FeedColumn], run_time: datetim
     """
     typed = {f"_typed_{index}": entry for index, entry in enumerate(schema) if entry.type != "string"}
     records = delivery.records({entry.name: entry.header for entry in schema}).withColumns(
-        {value: parse_as(column(entry.name), entry.type) for value, entry in typed.items()}
+        {value: parse_as(entry.name, entry.type) for value, entry in typed.items()}
     )
     misfits = {entry.header: F.when(F.isnull(value), column(entry.name)) for value, entry in typed.items()}
     originals = F.struct(*(text.alias(header) for header, text in misfits.items()))

@@ -97,7 +97,8 @@ class Delivery:
             self._lines.where("in_first_split")
             .groupBy("file_uri")
             .agg(F.min(F.struct("line_id", "line")).alias("first"))
-            .select("file_uri", "first.line_id", split_fields(F.col("first.line")))
+            .select("file_uri", "first.*")
+            .select("file_uri", "line_id", split_fields("line"))
         )
         self._headers = []
         for file_uri, line_id, names in sorted(first_lines.collect()):
@@ -131,12 +132,11 @@ class Delivery:
 
     def _data_lines(self, names: Sequence[str]) -> DataFrame:
         layouts = self._lines.sparkSession.createDataFrame(self._layouts(names))
-        line = F.col("line")
         return (
-            self._lines.where(~is_blank(line))
+            self._lines.where(~is_blank("line"))
             .join(F.broadcast(layouts), "file_uri")
             .where("line_id != header_id")
-            .select(SOURCE_FILE, "positions", split_fields(line).alias("fields"))
+            .select(SOURCE_FILE, "positions", split_fields("line").alias("fields"))
         )
 
     def _layouts(self, names: Sequence[str]) -> pa.Table:

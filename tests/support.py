@@ -1,11 +1,15 @@
-"""Helpers shared by the tests: comparing results, running SQL on DuckDB, and building small raw tables."""
+"""Helpers shared by the tests: building small tables, comparing results, and running SQL on DuckDB."""
 
+import io
+import itertools
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotlake.feeds import FEEDS
+from lotlake.sources.tables import Layer
 from lotlake.sql_specs import sql_for, with_shared_steps
 
 TABLES = [*(feed.raw_table for feed in FEEDS), "landing_lines"]
@@ -58,7 +63,8 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple] | DataFrame) -> Non
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the raw tables of ``folder`` as views."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
+    database.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
         database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     return database
@@ -77,6 +83,41 @@ def assert_matches_sql(spark: SparkSession, query: Callable, folder: str) -> Non
     assert_rows(result, expected.fetchall())
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that Spark ended up running for ``result``."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def files_under(folder: str) -> set[str]:
+    """The data files of a local table, relative to its folder."""
+    root = Path(urlsplit(folder).path)
+    return {str(path.relative_to(root)) for path in root.rglob("part-*")}
+
+
+def drop_files(landing: Path, files: dict[str, str]) -> None:
+    """Deliver files, given as text by relative path."""
+    for name, text in files.items():
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_bytes(text.encode())
+
+
+@contextmanager
+def crash_once_after(layer: Layer, method: str, table: str | None = None) -> Iterator[None]:
+    """Within the block, the first write by this method, to ``table`` if given, is followed by a ``staged crash``."""
+    write, calls = getattr(layer, method), itertools.count()
+
+    def crashing(written: str, *arguments: object) -> None:
+        write(written, *arguments)
+        if table in (None, written) and next(calls) == 0:
+            raise RuntimeError("staged crash")
+
+    with mock.patch.object(layer, method, crashing):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
@@ -101,9 +142,9 @@ def _with_zone(value: object) -> object:
 
 def _sort_key(row: tuple) -> list[tuple]:
     """Doubles come last, so that rounding cannot change the order of rows that differ elsewhere."""
-    exact = [(True, value) if value is not None and not isinstance(value, float) else (False, 0) for value in row]
-    inexact = [(True, value) if isinstance(value, float) and value == value else (value is not None, -math.inf) for value in row]
-    return exact + inexact
+    exact = [(value is not None, value) for value in (None if isinstance(value, float) else value for value in row)]
+    doubles = [value if isinstance(value, float) else None for value in row]
+    return exact + [(0, 0) if value is None else (2, 0) if math.isnan(value) else (1, value) for value in doubles]
 
 
 def _same(ours: object, theirs: object) -> bool:
