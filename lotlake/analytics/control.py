@@ -29,22 +29,22 @@ def trend_signals(clean: CleanView, baseline: int = 20, run_length: int = 6) ->
     """
     value = F.col("result_value")
 
-    def signals(in_order: WindowSpec) -> dict[str, Column]:
+    def history(in_order: WindowSpec) -> dict[str, Column]:
         before = in_order.rowsBetween(-baseline, -1)
-        is_jump = (
-            F.lag(value, baseline).over(in_order).isNotNull()
-            & (F.min(value).over(before) < F.max(value).over(before))
-            & (F.abs(value - F.avg(value).over(before)) > SIGMAS * F.stddev_samp(value).over(before))
-        )
-        latest_first = [value, *(F.lag(value, back).over(in_order) for back in range(1, run_length))]
-        steps = list(pairwise(latest_first))
-        is_run = all_of(new > old for new, old in steps) | all_of(new < old for new, old in steps)
-        return {"is_jump": is_jump, "is_run": is_run.eqNullSafe(True)}
-
-    def flag(rows: DataFrame, series: Series) -> DataFrame:
-        return series.nearby(rows, ["test_time", "batch_id"], max(baseline, run_length - 1), signals)
-
-    flagged = per_series(product_results(clean), SERIES_KEYS, flag)
+        lags = {f"back_{back}": F.lag(value, back).over(in_order) for back in (*range(1, run_length), baseline)}
+        return {"mean": F.avg(value).over(before), "spread": F.stddev_samp(value).over(before), **lags}
+
+    def look_back(rows: DataFrame, series: Series) -> DataFrame:
+        return series.nearby(rows, ["test_time", "batch_id"], max(baseline, run_length - 1), history)
+
+    # Spark's running variance is exactly zero for equal values.
+    has_baseline = F.isnotnull(f"back_{baseline}") & (F.col("spread") > 0)
+    is_jump = has_baseline & (F.abs(value - F.col("mean")) > SIGMAS * F.col("spread"))
+    steps = list(pairwise([value, *(F.col(f"back_{back}") for back in range(1, run_length))]))
+    is_run = all_of(new > old for new, old in steps) | all_of(new < old for new, old in steps)
+    flagged = per_series(product_results(clean), SERIES_KEYS, look_back).withColumns(
+        {"is_jump": is_jump, "is_run": is_run.eqNullSafe(True)}
+    )
     return flagged.where("is_jump OR is_run").select(*QC_TESTS.keys, "product_id", value, "is_jump", "is_run")
 
 

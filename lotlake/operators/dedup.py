@@ -13,6 +13,7 @@ from pyspark.sql.types import TimestampType
 from lotlake.feeds import INGEST_TS, SOURCE_FILE
 from lotlake.functions.columns import column, columns, key_hash
 from lotlake.operators.skew import split_hot_keys
+from lotlake.scratch import materialize
 
 ARRIVAL_ORDER = (INGEST_TS, SOURCE_FILE)
 
@@ -62,30 +63,26 @@ def mark_later_copies(
 ) -> DataFrame:
     """Keep every row and add ``flag``, which is false for exactly one row per key: the first.
 
-    Ordinary keys take one shuffle. The rows of a hot key are ranked within their input partition first,
-    and only the winners meet in one task.
+    Ordinary keys take one shuffle. The rows of a hot key are not shuffled at all: they are numbered and
+    stored where they are, and an aggregate finds the number of the first. Only these numbers are broadcast,
+    one for each hot key and value of ``within``.
 
     Args:
-        within: Further columns that copies must share. The search for hot keys does not compute them.
+        within: Further columns, with few distinct values, that copies must share. The search for hot keys
+            does not compute them.
     """
-    group = [*_quick_to_sort(rows, keys), *columns(within)]
-    order = _sort_keys(rows, tie_breakers(rows.columns, [*keys, *within], order_by)) or columns(keys)
+    shared = [*keys, *within]
+    order = _sort_keys(rows, tie_breakers(rows.columns, shared, order_by)) or columns(keys)
+    copies = Window.partitionBy(*_quick_to_sort(rows, keys), *columns(within)).orderBy(*order)
 
-    def is_later(*subgroup: Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*group, *subgroup).orderBy(*order)) > 1
-
-    ordinary, hot = split_hot_keys(rows, keys)
-    marked = ordinary.withColumn(flag, is_later())
-    if hot is None:
+    split = split_hot_keys(rows, keys)
+    marked = split.ordinary.withColumn(flag, F.row_number().over(copies) > 1)
+    if split.hot is None:
         return marked
-    salt, beaten = F.col("_dq_salt"), F.col("_dq_beaten")
-    hot_marked = (
-        hot.withColumn("_dq_salt", F.spark_partition_id())
-        .withColumn("_dq_beaten", is_later(salt))
-        .withColumn(flag, beaten | is_later(F.when(beaten, salt)))
-        .drop("_dq_salt", "_dq_beaten")
-    )
-    return marked.unionByName(hot_marked)
+    numbered = materialize(split.hot.withColumn("_dq_row", F.monotonically_increasing_id()))
+    firsts = first_per_key(numbered, shared, order_by).select("_dq_row", F.lit(False).alias(flag))
+    hot_marked = numbered.join(F.broadcast(firsts), "_dq_row", "left").withColumn(flag, F.isnull(column(flag)))
+    return marked.unionByName(hot_marked.drop("_dq_row"))
 
 
 def _extreme_per_key(

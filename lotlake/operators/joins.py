@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotlake.functions.columns import all_of, column, columns
 from lotlake.operators.skew import shuffle_tasks
 from lotlake.operators.union import common_type
+from lotlake.scratch import materialize
 
 _PAIRS_PER_TASK = 1_000_000
 
@@ -47,6 +48,16 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`join_on` in which only the ``dimension`` can be broadcast.
+
+    Spark guesses the size of a few columns of a compressed table far too low, and would sometimes broadcast
+    the facts. It cannot do that in a left join, which stays one as long as the filter on it involves both sides.
+    """
+    matched = join_on(facts, dimension.withColumn("_found", column(key)), key, "left")
+    return matched.where(F.when(F.isnotnull("_found"), column(key)).isNotNull()).drop("_found")
+
+
 def join_many_to_many(
     left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = _PAIRS_PER_TASK
 ) -> DataFrame:
@@ -69,7 +80,9 @@ def join_many_to_many(
         return numbered.drop("_slices").repartition(tasks, column(key), "_slice")
 
     has_key = column(key).isNotNull()
-    dealt = sliced(left.where(has_key).withColumn("_slice", F.monotonically_increasing_id()), "_slice % _slices")
+    # Stored first, so that a task that is run again deals each row to the same slice.
+    numbered = materialize(left.where(has_key).withColumn("_slice", F.monotonically_increasing_id()))
+    dealt = sliced(numbered, "_slice % _slices")
     copied = sliced(right.where(has_key), "explode(sequence(0, _slices - 1))")
     matched = dealt.join(copied, [key, "_slice"], "left").drop("_slice")
     return left.where(~has_key).unionByName(matched, allowMissingColumns=True)

@@ -61,13 +61,17 @@ class ChunkedSeries(Series):
     What is broadcast has a row per hot key or per chunk. The number of shuffle tasks bounds both.
     """
 
+    def __init__(self, keys: Sequence[str], chunks: int):
+        super().__init__(keys)
+        self._chunks = chunks
+
     def total(self, rows: DataFrame, name: str, fold: Fold, value: Column) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(fold.aggregate(value).alias(name))
         return join_on(rows, F.broadcast(totals), self.keys, nulls_match=True)
 
     def running(self, rows: DataFrame, order: Order, name: str, fold: Fold, value: Column) -> DataFrame:
         # Range boundaries differ between evaluations, so chunk numbers are stored before they are used.
-        ranged = rows.repartitionByRange(*self.keys, *order)
+        ranged = rows.repartitionByRange(self._chunks, *self.keys, *order)
         chunked = materialize(ranged.withColumn("_chunk", F.spark_partition_id()))
         chunk_keys = [*self.keys, "_chunk"]
 
@@ -77,7 +81,8 @@ class ChunkedSeries(Series):
             .agg(fold.aggregate(value).alias("_carried"))
             .withColumn("_carried", fold.aggregate(F.col("_carried")).over(earlier_chunks))
         )
-        within_chunk = Series(chunk_keys).running(chunked, order, name, fold, value)
+        task_per_chunk = chunked.repartitionById(self._chunks, "_chunk")
+        within_chunk = Series(chunk_keys).running(task_per_chunk, order, name, fold, value)
         return (
             join_on(within_chunk, F.broadcast(carried), chunk_keys, nulls_match=True)
             .withColumn(name, fold.combine(F.col("_carried"), F.col(name)))
@@ -88,9 +93,11 @@ class ChunkedSeries(Series):
         # Blocks hold a fixed number of rows, and the last rows of each are lent to the next as history.
         size = max(hot_key_rows(rows.sparkSession), depth)
         position = F.col("_position")
-        own_block = F.floor(position / size)
-        blocked = self.running(rows, order, "_position", SUM, F.lit(1)).withColumn(
-            "_block", F.explode(F.sequence(own_block, F.floor((position + depth) / size)))
+        own_block, last_block = (F.floor(place / size).cast("int") for place in (position, position + depth))
+        blocked = (
+            self.running(rows, order, "_position", SUM, F.lit(1))
+            .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+            .repartition(self._chunks, *self.keys, "_block")
         )
         computed = Series([*self.keys, "_block"]).nearby(blocked, [position], depth, compute)
         return computed.where(F.col("_block") == own_block).drop("_position", "_block")
@@ -104,12 +111,10 @@ def per_series(
     The rows are stored first, so that looking for hot keys does not compute them twice. Pass only the
     columns that the calculation needs. To aggregate per key without another shuffle, group by ``series.keys``.
     """
-
-    def calculate_with(kind: type[Series], part: DataFrame) -> DataFrame:
-        # Led by a hash, a sort settles most comparisons on eight bytes, which serial ids would all share.
-        hashed = part.withColumn("_key_hash", key_hash(keys))
-        return calculate(hashed, kind(["_key_hash", *keys])).drop("_key_hash")
-
-    ordinary, hot = split_hot_keys(materialize(rows), keys)
-    result = calculate_with(Series, ordinary)
-    return result if hot is None else result.unionByName(calculate_with(ChunkedSeries, hot))
+    ordinary, hot, hot_tasks = split_hot_keys(materialize(rows).withColumn("_key_hash", key_hash(keys)), keys)
+    # Led by a hash, a sort settles most comparisons on eight bytes, which serial ids would all share.
+    series_keys = ["_key_hash", *keys]
+    result = calculate(ordinary, Series(series_keys))
+    if hot is not None:
+        result = result.unionByName(calculate(hot, ChunkedSeries(series_keys, hot_tasks)))
+    return result.drop("_key_hash")

@@ -1,6 +1,8 @@
 """Finding the keys that are too large for a window, which sends all rows of a key to one task."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,14 @@ _PROBED_ROWS_PER_HOT_KEY = 200
 _FEWEST_TASKS = 8
 
 
+class KeySplit(NamedTuple):
+    """The rows of ordinary keys, those of hot keys (None if no key is hot), and how many tasks the latter fill."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    hot_tasks: int = 0
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is never treated as hot."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
@@ -24,24 +34,25 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Divide ``rows`` into those of ordinary keys and those of hot keys, None if no key is hot.
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
+    """Divide ``rows`` into those of ordinary keys and those of hot keys.
 
     Every row is on exactly one side, together with all other rows of its key. A key is hot if it would
     fill more than half of an average shuffle task, so there are fewer than two hot keys per task, however
     large the table. Sizes are estimated right away, from the key hashes of one row in a hundred. The
     estimate only chooses the route that a key takes; callers compute the same result on both.
     """
-    fewest_rows, half_tasks = hot_key_rows(rows.sparkSession), 2 * shuffle_tasks(rows.sparkSession)
+    fewest_rows, tasks = hot_key_rows(rows.sparkSession), shuffle_tasks(rows.sparkSession)
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / fewest_rows)
     key = key_hash(keys)
 
     probe = rows.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
-    largest = probe.where(F.col("count") >= fewest_rows * fraction).orderBy(F.desc("count")).limit(half_tasks)
-    sizes = dict(largest.collect())
-    total = sizes.pop(None, 0)
-    hot_hashes = [hashed for hashed, size in sizes.items() if size > total / half_tasks]
-    if not hot_hashes:
-        return rows, None
-    is_hot = key.isin(hot_hashes)
-    return rows.where(~is_hot), rows.where(is_hot)
+    largest = probe.where(F.col("count") >= fewest_rows * fraction).orderBy(F.desc("count")).limit(2 * tasks)
+    sizes = {hashed: probed / fraction for hashed, probed in largest.collect()}
+    half_a_task = sizes.pop(None, 0) / tasks / 2
+    hot_sizes = {hashed: size for hashed, size in sizes.items() if size > half_a_task}
+    if not hot_sizes:
+        return KeySplit(rows)
+    is_hot = key.isin(list(hot_sizes))
+    hot_tasks = min(math.ceil(sum(hot_sizes.values()) / fewest_rows), tasks)
+    return KeySplit(rows.where(~is_hot), rows.where(is_hot), hot_tasks)

@@ -10,7 +10,7 @@ from lotlake.feeds import HEADERS, Feed
 from lotlake.functions.columns import column
 from lotlake.operators.checks import FK_MISSING, FUTURE, Check, ForeignKey, NotFuture, Required, Unique, passing_rows
 from lotlake.operators.dedup import deciding_columns
-from lotlake.operators.joins import join_on
+from lotlake.operators.joins import look_up
 from lotlake.operators.standardize import evaluate_once, standardize
 from lotlake.sources.tables import TableSource
 
@@ -93,7 +93,7 @@ class CleanView:
 
     def with_header(self, rows: DataFrame, *wanted: str) -> DataFrame:
         """Those of ``rows`` whose batch has a clean header, with the ``wanted`` columns of that header."""
-        return join_on(rows, self.rows(HEADERS, *wanted), HEADERS.keys)
+        return look_up(rows, self.rows(HEADERS, *wanted), "batch_id")
 
     def parents(self, feed: Feed) -> DataFrame | None:
         """The clean keys that the feed's rows may refer to, None if it refers to no other feed."""

@@ -18,7 +18,7 @@ from lotlake.plans.cleaning import CURABLE_REASONS, identity_checks, keyed_rows,
 from lotlake.scratch import materialize
 from lotlake.sources.quarantine import stamped
 from lotlake.sources.tables import LOAD, MONTH, Ingested, Layer, TableSource
-from lotlake.sources.upsert import months_of
+from lotlake.sources.upsert import in_months_of
 
 ACCEPTED_AT = "accepted_at"
 
@@ -90,7 +90,7 @@ class GrowingFact:
         The time is part of the key, so only the months of the new rows are read from the clean table.
         """
         earlier = F.col(LOAD) < load
-        in_reach = F.col(MONTH).isin(months_of(new_rows, self._month()))
+        in_reach = in_months_of(new_rows, self._month())
         places = [self.layer.read_partitioned(self.feed.clean_table).where(earlier & in_reach)]
         if self.wait_for:
             places.append(self.waiting_rows(load - 1))

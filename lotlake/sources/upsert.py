@@ -51,7 +51,7 @@ class KeyedTable:
             raise ValueError(f"{self.layer.full_name(self.name)} takes no upserts: it is not partitioned by month")
         homes = join_on(changes, stored.select(*self.keys, MONTH), self.keys, "left", nulls_match=True)
         placed = materialize(homes.withColumn(MONTH, F.coalesce(MONTH, self.month)))
-        affected = stored.where(F.col(MONTH).isin(months_of(placed, F.col(MONTH))))
+        affected = stored.where(in_months_of(placed, F.col(MONTH)))
         if self.combine:
             return self.combine(affected, placed)
         return join_on(affected, placed, self.keys, "left_anti", nulls_match=True).unionByName(placed)
@@ -61,6 +61,11 @@ class KeyedTable:
         self.layer.replace_months(self.name, merged, F.col(MONTH))
 
 
-def months_of(rows: DataFrame, month: Column) -> list:
-    """The distinct months in ``rows``. The calendar bounds their number, whatever the size of the data."""
-    return [row[0] for row in rows.select(month).dropna().distinct().collect()]
+def in_months_of(rows: DataFrame, month: Column) -> Column:
+    """A filter for the partitions of the months that occur in ``rows``.
+
+    The months are collected right away. The calendar bounds their number, whatever the size of the data.
+    """
+    first_days = rows.select(F.unix_date(month)).dropna().distinct().collect()
+    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in first_days)
+    return F.expr(f"{MONTH} IN ({listed})") if listed else F.lit(False)

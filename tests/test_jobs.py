@@ -27,7 +27,7 @@ def raw(spark):
         event("A", "OOS", "2024-06-30 23:59:59", event_value="#ERR"),
         event("A", "OOS", "2024-06-30 08:00:00", ingest_ts=AUGUST),
         event("A", "END", "2024-09-01"),
-        event("A", "END", "2099-01-01"),
+        event("A", "END", "9999-12-31T23:59:59-05:00", ingest_ts=at("2024-05-01")),
         event("A", "END", "n/a"),
         event("LATE", "OOS", "2024-01-01", event_value="3"),
         event("LATE", "OOS", "2024-01-01", event_value="4", ingest_ts=AUGUST),

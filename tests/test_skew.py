@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from lotlake.operators.checks import ForeignKey
 from lotlake.operators.dedup import mark_later_copies
-from lotlake.operators.joins import join_many_to_many, join_on
+from lotlake.operators.joins import join_many_to_many, join_on, look_up
 from lotlake.operators.series import SUM, per_series
 from lotlake.operators.skew import split_hot_keys
 from tests.support import assert_rows, executed_plan, frame, rows_of, settings
 
-ROWS = 90_000
+ROWS = 240_000
 HOT_ROWS = ROWS // 3
-KEEP_ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -30,27 +29,32 @@ def with_task(rows):
 
 
 def test_only_the_dominant_key_is_hot(skewed):
-    ordinary, hot = split_hot_keys(skewed, ["key"])
+    ordinary, hot, _ = split_hot_keys(skewed, ["key"])
     assert_rows(hot.groupBy("key").count(), [(0, HOT_ROWS)])
     assert ordinary.count() == ROWS - HOT_ROWS
-    assert split_hot_keys(skewed, ["id"])[1] is None
+    assert split_hot_keys(skewed, ["id"]).hot is None
 
 
-def test_a_flood_of_copies_is_ranked_in_many_tasks(spark, skewed):
-    with settings(spark, KEEP_ALL_TASKS):
-        copies = with_task(mark_later_copies(skewed, ["key"], "is_later")).where("key = 0")
-        assert rows_of(copies.where("NOT is_later"), "id") == [(0,)]
-        assert largest_task(copies.where("is_later")) <= HOT_ROWS / 2
+def test_a_flood_of_copies_is_ranked_in_many_tasks(skewed):
+    copies = with_task(mark_later_copies(skewed, ["key"], "is_later")).where("key = 0")
+    assert rows_of(copies.where("NOT is_later"), "id") == [(0,)]
+    assert largest_task(copies.where("is_later")) <= HOT_ROWS / 4
 
 
-def test_a_running_total_over_a_hot_key_uses_many_tasks(spark, skewed):
+def test_a_running_total_over_a_hot_key_uses_many_tasks(skewed):
     def number(rows, series):
         return series.running(rows, ["id"], "place", SUM, F.lit(1))
 
-    with settings(spark, KEEP_ALL_TASKS):
-        numbered = with_task(per_series(skewed, ["key"], number)).where("key = 0 AND place = id / 3 + 1")
-        assert numbered.count() == HOT_ROWS
-        assert largest_task(numbered) <= HOT_ROWS / 2
+    numbered = with_task(per_series(skewed, ["key"], number)).where("key = 0 AND place = id / 3 + 1")
+    assert numbered.count() == HOT_ROWS
+    assert largest_task(numbered) <= HOT_ROWS / 3
+
+
+def test_a_look_up_never_broadcasts_the_facts(spark):
+    facts = frame(spark, "id bigint", [(1,), (1,), (-1,), (None,)])
+    found = look_up(facts, spark.range(1_000).withColumn("double", F.col("id") * 2), "id")
+    assert_rows(found, [(1, 2), (1, 2)])
+    assert "LeftOuter, BuildRight" in executed_plan(found)
 
 
 def test_spark_can_split_the_hot_key_of_a_reference_check(spark, skewed):

@@ -28,7 +28,6 @@ class Trial:
         self.sample = data_dir("sf0.001")
         self.run = StreamRun(str(folder / "progress"), YEAR_END)
         self._folder = folder
-        self._database = connect(self.sample)
         self._deliver(0)
         raw = ParquetFolder(spark, str(folder))
         self.streams = {feed: raw.stream(feed.raw_table) for feed in (EVENTS, QC_TESTS, HEADERS)}
@@ -45,14 +44,14 @@ class Trial:
         start().awaitTermination()
 
     def expected(self, query: Callable) -> list[tuple]:
-        return self._database.sql(sql_for(query)).fetchall()
+        return connect(self.sample).sql(sql_for(query)).fetchall()
 
     def _deliver(self, number: int) -> None:
         for feed in (EVENTS, QC_TESTS, HEADERS):
             table = self._folder / f"{feed.raw_table}.parquet"
             table.mkdir(exist_ok=True)
             part = f"FROM {feed.raw_table} QUALIFY hash(row_number() OVER ()) % {DELIVERIES} = {number}"
-            self._database.sql(part).write_parquet(str(table / f"{number}.parquet"))
+            connect(self.sample).sql(part).write_parquet(str(table / f"{number}.parquet"))
 
 
 @pytest.fixture
