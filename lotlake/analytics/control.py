@@ -1,6 +1,5 @@
 """Statistical process control: each product's results for a test, watched as a series."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 

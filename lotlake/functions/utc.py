@@ -54,11 +54,6 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_week(timestamp: Column | str) -> Column:
-    """The Monday that starts the UTC week of ``timestamp``."""
-    return F.trunc(utc_date(timestamp), "week")
-
-
 def utc_month(timestamp: Column | str) -> Column:
     """The first day of the UTC month of ``timestamp``."""
     return F.trunc(utc_date(timestamp), "month")

@@ -1,16 +1,16 @@
 """The mart layer's job: a star schema of three dimensions and two facts, and the daily OOS figure."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotlake.concurrency import run_together
 from lotlake.feeds import DELIVERY_COLUMNS, EQUIPMENT, EVENTS, HEADERS, QC_TESTS, SITES, Feed
 from lotlake.functions.columns import columns
 from lotlake.functions.quality import OUT_OF_SPEC, is_event
 from lotlake.functions.utc import utc_date
-from lotlake.operators.joins import join_on
+from lotlake.operators.joins import look_up
 from lotlake.plans.cleaning import CleanView
 from lotlake.plans.silver import PRODUCT_TABLE
 from lotlake.sources.tables import Layer, TableSource, row_counts
@@ -37,7 +37,7 @@ def batch_fact(headers: DataFrame, rows: DataFrame) -> DataFrame:
     taken = {name.lower() for name in headers.columns}.difference(HEADERS.keys)
     own = own.withColumnsRenamed({name: f"fact_{name}" for name in own.columns if name.lower() in taken})
     measures = [name for name in own.columns if name not in HEADERS.keys]
-    return join_on(own, headers, HEADERS.keys).select(columns([*headers.columns, *measures]))
+    return look_up(own, headers, "batch_id").select(columns([*headers.columns, *measures]))
 
 
 def fact_of(clean: CleanView, feed: Feed) -> DataFrame:
@@ -45,10 +45,14 @@ def fact_of(clean: CleanView, feed: Feed) -> DataFrame:
     return batch_fact(clean.whole_rows(HEADERS), clean.whole_rows(feed, allow_orphans=True))
 
 
+def daily_event_counts(event_fact: DataFrame, event_type: str, by: Sequence[str]) -> DataFrame:
+    """The ``count`` of one type of event per UTC ``event_date`` and the columns in ``by``. Nulls form groups."""
+    return event_fact.where(is_event(event_type)).groupBy(utc_date("event_time").alias("event_date"), *by).count()
+
+
 def daily_oos(event_fact: DataFrame) -> DataFrame:
-    """The number of out-of-specification events per UTC day, site and product. Nulls form groups."""
-    events = event_fact.where(is_event(OUT_OF_SPEC)).withColumn("event_date", utc_date("event_time"))
-    return events.groupBy(*KPI_KEYS).count().withColumnRenamed("count", "oos_count")
+    """The daily figure: out-of-specification events per day, site and product."""
+    return daily_event_counts(event_fact, OUT_OF_SPEC, HEADERS.attributes).toDF(*KPI_KEYS, "oos_count")
 
 
 def daily_oos_of(clean: CleanView) -> DataFrame:

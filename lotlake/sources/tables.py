@@ -1,7 +1,8 @@
 """Named tables: reading them, replacing them, and appending to them exactly once."""
 
+import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import datetime
 from typing import Protocol
 from urllib.parse import unquote
@@ -26,6 +27,8 @@ MONTH = "_month"
 
 FILES_PER_BATCH = 1_000
 
+_FIRST_COLUMNS = "_first_columns.json"
+
 
 class TableSource(Protocol):
     """Anything that hands out tables by name."""
@@ -92,7 +95,8 @@ class Layer:
         else:
             spark.sql(create)
         self.location = unquote(spark.catalog.getDatabase(quoted(name)).locationUri)
-        for table in Location(spark, self.location).child_names():
+        self._root = Location(spark, self.location)
+        for table in self._root.child_names():
             if table.isidentifier() and not self.exists(table):
                 self._register_again(table)
 
@@ -103,6 +107,7 @@ class Layer:
         return cls(spark, name, f"{shared_root(spark)}/{name}")
 
     def full_name(self, table: str) -> str:
+        """The table's name for use in SQL."""
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def exists(self, table: str) -> bool:
@@ -124,7 +129,11 @@ class Layer:
 
     def replace(self, table: str, rows: DataFrame, month: Column | None = None) -> None:
         """Make the table hold exactly ``rows``, partitioned by ``month`` if given."""
-        self._save(table, _by_month(rows, month), [] if month is None else [MONTH])
+        rows = _by_month(rows, month)
+        writer = rows.write.format(self.file_format).option("path", self._folder(table))
+        writer.saveAsTable(self.full_name(table), mode="overwrite", partitionBy=None if month is None else MONTH)
+        if month is not None:
+            self._note_first_columns(table, rows.schema)
 
     def replace_months(self, table: str, rows: DataFrame, month: Column) -> None:
         """Replace the months that occur in ``rows``. The files of all other months are not touched."""
@@ -151,8 +160,9 @@ class Layer:
 
     def create_for_loads(self, table: str, schema: StructType) -> None:
         """Create an empty table that :meth:`append_load` can fill."""
-        partitions = [LOAD, MONTH] if MONTH in schema.names else [LOAD]
-        self._create(table, [*schema, StructField(LOAD, LongType())], partitions)
+        with_load = StructType([*schema, StructField(LOAD, LongType())])
+        self._create(table, with_load)
+        self._note_first_columns(table, with_load)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to an existing unpartitioned table. Avoiding repeats is up to the caller."""
@@ -178,23 +188,20 @@ class Layer:
         self._built_marker(table, run_time).create_text("")
 
     def was_built(self, table: str, run_time: datetime) -> bool:
+        """Whether the table is still as the run at ``run_time`` finished it."""
         return self.exists(table) and self._built_marker(table, run_time).exists()
 
     def _built_marker(self, table: str, run_time: datetime) -> Location:
-        return Location(self.spark, f"{self._folder(table)}/_built_{epoch_micros(run_time)}")
+        return self._root / table / f"_built_{epoch_micros(run_time)}"
 
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table}"
 
-    def _save(self, table: str, rows: DataFrame, partitions: Sequence[str]) -> None:
-        writer = rows.write.format(self.file_format).option("path", self._folder(table))
-        writer.saveAsTable(self.full_name(table), mode="overwrite", partitionBy=partitions or None)
-
-    def _create(self, table: str, fields: Iterable[StructField], partitions: Sequence[str]) -> None:
+    def _create(self, table: str, schema: StructType) -> None:
+        partitions = _partition_columns(schema)
         layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         self.spark.sql(
-            f"CREATE TABLE {self.full_name(table)} ({_ddl(fields)}) USING {self.file_format} {layout} "
-            "LOCATION :folder",
+            f"CREATE TABLE {self.full_name(table)} ({_ddl(schema)}) USING {self.file_format} {layout} LOCATION :folder",
             args={"folder": self._folder(table)},
         )
 
@@ -209,19 +216,29 @@ class Layer:
         aligned = rows.select(*(column(t) if t in given else F.lit(None).alias(t) for t in targets))
         session.sql(f"INSERT {mode} {name} {clause} SELECT * FROM {{rows}}", rows=aligned)
 
+    def _note_first_columns(self, table: str, schema: StructType) -> None:
+        """A partitioned table without rows has no file that could tell its columns to a later session."""
+        note = self._root / table / _FIRST_COLUMNS
+        if not note.exists():
+            note.create_text(schema.json())
+
     def _register_again(self, table: str) -> None:
+        schema = self._schema_on_storage(table)
+        if schema is None:
+            return
+        self._create(table, schema)
+        if _partition_columns(schema):
+            self.spark.catalog.recoverPartitions(self.full_name(table))
+
+    def _schema_on_storage(self, table: str) -> StructType | None:
         try:
-            found = self.spark.read.load(self._folder(table), self.file_format, mergeSchema=True)
+            found = self.spark.read.load(self._folder(table), self.file_format, mergeSchema=True).schema
         except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return
-            raise
-        if LOAD in found.columns:
-            found = found.withColumn(LOAD, F.col(LOAD).cast("bigint"))
-        partitions = [name for name in (LOAD, MONTH) if name in found.columns]
-        self._create(table, found.schema, partitions)
-        if partitions:
-            self.spark.catalog.recoverPartitions(self.full_name(table))
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            note = self._root / table / _FIRST_COLUMNS
+            return StructType.fromJson(json.loads(note.read_text())) if note.exists() else None
+        return StructType([StructField(LOAD, LongType()) if field.name == LOAD else field for field in found])
 
 
 def row_counts(source: TableSource, tables: Iterable[str]) -> DataFrame:
@@ -245,5 +262,9 @@ def _by_month(rows: DataFrame, month: Column | None) -> DataFrame:
     return rows if month is None else rows.withColumn(MONTH, month).hint("rebalance", MONTH)
 
 
+def _partition_columns(schema: StructType) -> list[str]:
+    return [name for name in (LOAD, MONTH) if name in schema.names]
+
+
 def _ddl(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)

@@ -41,9 +41,11 @@ class StreamRun:
     interval: str | None = None
 
     def now(self) -> datetime:
+        """The time to check the current micro-batch against."""
         return self.run_time or datetime.now(UTC)
 
     def now_column(self) -> Column:
+        """Like :meth:`now`, for use within the stream's own plan."""
         return instant(self.run_time) if self.run_time else F.current_timestamp()
 
     def start(self, rows: DataFrame, write: BatchWriter, output_mode: str = "append") -> StreamingQuery:

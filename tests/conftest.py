@@ -19,8 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             # The jobs are too short for the JVM's optimising compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            # The tests run much the same generated code over and over, in streams as well.
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            # With a class loader of its own, every stream would compile its generated code anew.
             "spark.sql.artifact.isolation.enabled": "false",
             # The default manager starts several shell commands for every local checkpoint file.
             "spark.sql.streaming.checkpointFileManagerClass": (

@@ -92,7 +92,7 @@ def test_a_chain_reads_and_ranks_its_input_once(spark, tmp_path):
 
 
 def tag_row_by_row(rows, reasons):
-    """What a chain with the checks in the order of ``reasons`` should give for rows of key, day and reference."""
+    """What a chain with the checks in the order of ``reasons`` should give for rows of key, day and ref."""
     seen = set()
 
     def is_duplicate(key):

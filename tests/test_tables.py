@@ -53,8 +53,11 @@ def test_tables_are_found_again_by_a_catalog_that_never_knew_them(spark, tmp_pat
     before = Layer(spark, unique_name("before"), folder, file_format)
     before.append_load("loads", frame(spark, "a int", [(1,)]), 0)
     before.append_load("loads", frame(spark, "a int, b string", [(2, "x")]), 1)
+    before.append_load("no_rows", frame(spark, "a int", []), 0)
+    before.replace("no_months", frame(spark, "day date", []), F.col("day"))
 
     after = Layer(spark, unique_name("after"), folder, file_format)
+    assert (after.read("no_rows").columns, after.read("no_months").columns) == (["a"], ["day"])
     assert after.last_load("loads") == 1
     after.append_load("loads", frame(spark, "b string", [("y",)]), 2)
     assert_rows(after.read("loads").select("a", "b"), [(1, None), (2, "x"), (None, "y")])
