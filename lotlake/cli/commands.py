@@ -6,7 +6,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from lotlake.cli.reports import REPORTS
-from lotlake.feeds import EVENTS, FACT_FEEDS, HEADERS, QC_TESTS
+from lotlake.feeds import EVENTS, FACT_FEEDS, FEEDS, HEADERS, QC_TESTS
 from lotlake.models.rejection import holdout_scores
 from lotlake.plans import maintenance
 from lotlake.plans.gold import daily_oos_of, publish_marts
@@ -14,6 +14,7 @@ from lotlake.plans.incremental import merge_new_deliveries
 from lotlake.plans.nightly import Warehouse, run_nightly
 from lotlake.plans.silver import CleaningRun
 from lotlake.reports.deliveries import landing_audit
+from lotlake.reports.rejects import quarantine_changes
 from lotlake.sources.landing import LandingFolder
 from lotlake.sources.tables import Ingested, Layer, ParquetFolder, report_counts
 from lotlake.streaming import monitors
@@ -119,6 +120,12 @@ def audit_landing(warehouse: Warehouse, options: Namespace) -> None:
     _deliver("landing_audit", landing_audit(lines), warehouse, options)
 
 
+def compare_runs(warehouse: Warehouse, options: Namespace) -> None:
+    """Count which rejects of the run at the run time are new, and which of an earlier run's are gone."""
+    changes = quarantine_changes(warehouse.clean, FEEDS, options.earlier, options.run_time)
+    _deliver("quarantine_changes", changes, warehouse, options)
+
+
 def reject_risk(warehouse: Warehouse, options: Namespace) -> None:
     """Save a model of which batches get rejected, and score the batches that were decided later."""
     scores = holdout_scores(warehouse.clean_view(options.run_time), options.train_before, options.model)

@@ -68,12 +68,13 @@ def _parser() -> ArgumentParser:
     add(commands.replay)
     add(commands.backfill).add_argument("month", type=iso_month, help="the UTC month, as yyyy-MM")
     add(commands.restate)
-    merge, stream = add(commands.merge), add(commands.stream)
+    merge, stream, compare = add(commands.merge), add(commands.stream), add(commands.compare_runs)
     report, audit, risk = add(commands.report), add(commands.audit_landing), add(commands.reject_risk)
 
     stream.add_argument("name", choices=commands.STREAMS)
     stream.add_argument("--every", help='keep running, by the clock, with a pause such as "1 minute"')
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    compare.add_argument("earlier", type=iso_time, help="run time of the run to compare with")
     risk.add_argument("--train-before", type=iso_time, required=True, help="learn from the verdicts before this time")
     risk.add_argument("--model", required=True, help="new folder to save the model in")
     for command in (nightly, load, audit):
@@ -82,6 +83,6 @@ def _parser() -> ArgumentParser:
         command.add_argument("--resume", action="store_true", help="skip feeds already cleaned for this run time")
     for command in (merge, stream):
         command.add_argument("--into", required=True, help="schema for this job's tables and progress")
-    for command in (report, audit, risk):
+    for command in (report, audit, compare, risk):
         command.add_argument("--save", action="store_true", help="store all rows in the mart schema; else show some")
     return parser

@@ -10,7 +10,7 @@ from lotlake.models import forecast, lab_profiles, root_causes
 from lotlake.plans import products
 from lotlake.plans.cleaning import CleanView
 from lotlake.plans.gold import daily_oos_of
-from lotlake.reports import deliveries, integrity, loads, profiles, rejects, sketches
+from lotlake.reports import deliveries, integrity, loads, profiles, rejects, repeats, sketches
 
 
 def _coming_weeks(clean: CleanView) -> DataFrame:
@@ -26,12 +26,15 @@ REPORTS: dict[str, Callable[[CleanView], DataFrame]] = {
     "volume_monitor": lambda clean: deliveries.volume_monitor(clean.raw),
     "active_batches": lambda clean: sketches.active_batches(clean.raw),
     "dominant_keys": lambda clean: sketches.dominant_keys(clean.raw),
-    "conflicting_results": lambda clean: rejects.conflicting_results(clean.raw),
+    "conflicting_results": lambda clean: repeats.conflicting_results(clean.raw),
+    "resent_files": lambda clean: repeats.resent_files(clean.raw),
     "orphan_batches": lambda clean: rejects.orphan_batches(clean.raw),
     "reconciliation": lambda clean: integrity.reconciliation(clean.raw, clean.stored, clean.run_time),
     "file_lineage": lambda clean: loads.rows_per_file(clean.raw),
     "product_history": lambda clean: products.attribute_history(clean.raw),
     "checked_products": products.checked_product_dimension,
+    "products_at_manufacture": products.attributes_at_manufacture,
+    "conflicting_headers": repeats.conflicting_headers,
     "arrival_lags": deliveries.arrival_lags,
     "scorecard": rejects.scorecard,
     "violation_overlap": rejects.violation_overlap,

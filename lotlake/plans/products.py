@@ -5,11 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.feeds import INGEST_TS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, SOURCE_FILE
+from lotlake.feeds import HEADERS, INGEST_TS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, SOURCE_FILE
+from lotlake.functions.parsing import as_timestamp
 from lotlake.functions.utc import instant
 from lotlake.operators.dedup import first_per_key
 from lotlake.operators.joins import join_many_to_many, join_on
 from lotlake.operators.series import SUM, Series, per_series
+from lotlake.operators.standardize import standardize
+from lotlake.operators.timeline import with_next_match
+from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import CleanView, keyed_rows, typed_rows
 from lotlake.sources.tables import TableSource
 
@@ -62,3 +66,20 @@ def attribute_history(raw: TableSource) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def attributes_at_manufacture(clean: CleanView) -> DataFrame:
+    """Each batch with the strength and container that its product had when the day of manufacture began.
+
+    The product dimension would show every version, or only the first. The version's columns are null if the
+    batch names no product or date, or if no version had been delivered by then.
+    """
+    # The version that is valid at some time is the first one to end after it.
+    versions = attribute_history(clean.raw).withColumn("valid_to", F.coalesce("valid_to", instant(datetime.max)))
+    batches = standardize(clean.rows(HEADERS, "product_id", "mfg_date"), text=["product_id"])
+    timed = batches.withColumn("made_at", as_timestamp(batches.schema["mfg_date"]))
+    can_match = F.isnotnull("product_id") & F.isnotnull("made_at")
+    matched = with_next_match(timed.where(can_match), versions, ["product_id"], "made_at", "valid_to", inclusive=False)
+    had_begun = F.col("valid_from") <= F.col("made_at")
+    version = [F.when(had_begun, F.col(name)).alias(name) for name in ("version_no", *ATTRIBUTE_COLUMNS)]
+    return union_by_name([matched, timed.where(~can_match)]).select(*batches.columns, *version)

@@ -215,6 +215,11 @@ def product_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.attribute_history(ParquetFolder(spark, data_dir))
 
 
+def batch_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch with the version of its product's attributes that was valid when it was made."""
+    return products.attributes_at_manufacture(clean_view(spark, data_dir))
+
+
 def _new_run(spark: SparkSession, data_dir: str) -> CleaningRun:
     return CleaningRun(ParquetFolder(spark, data_dir), Layer.scratch(spark, "silver"), YEAR_END)
 

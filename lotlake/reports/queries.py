@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlake.dataset import YEAR_END, clean_view
-from lotlake.feeds import FEEDS
+from lotlake.dataset import MID_YEAR, YEAR_END, clean_view
+from lotlake.feeds import EVENTS, FEEDS, HEADERS
 from lotlake.plans.silver import CleaningRun
-from lotlake.reports import deliveries, integrity, profiles, rejects, sketches
-from lotlake.sources.tables import Layer, ParquetFolder, row_counts
+from lotlake.reports import deliveries, integrity, profiles, rejects, repeats, sketches
+from lotlake.sources.tables import Ingested, Layer, ParquetFolder, row_counts
 
 
 def raw_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,26 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests that were delivered more than once with different values."""
-    return rejects.conflicting_results(ParquetFolder(spark, data_dir))
+    return repeats.conflicting_results(ParquetFolder(spark, data_dir))
+
+
+def header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches whose header was corrected to another site or product, and the OOS events at stake."""
+    return repeats.conflicting_headers(clean_view(spark, data_dir))
+
+
+def resent_file_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which earlier files each fact file repeats, and with how many rows."""
+    return repeats.resent_files(ParquetFolder(spark, data_dir))
+
+
+def quarantine_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine headers and events at mid-year and at year end, and compare the two runs' rejects."""
+    raw, clean = ParquetFolder(spark, data_dir), Layer.scratch(spark, "silver")
+    for run in (CleaningRun(Ingested(raw, until=MID_YEAR), clean, MID_YEAR), CleaningRun(raw, clean, YEAR_END)):
+        run.clean_feeds(HEADERS)
+        run.quarantine_rejects(EVENTS)
+    return rejects.quarantine_changes(clean, [HEADERS, EVENTS], MID_YEAR, YEAR_END)
 
 
 def orphan_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,23 @@
-"""What the checks reject: by feed, by combination of faults, by file, and as a sample to read."""
+"""What the checks reject: by feed, by combination of faults, by file, from run to run, and as a sample to read."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.feeds import EVENTS, FACT_FEEDS, FEEDS, HEADERS, INGEST_TS, QC_TESTS, SOURCE_FILE, Feed
-from lotlake.functions.columns import any_of, sum_if
+from lotlake.feeds import EVENTS, FACT_FEEDS, FEEDS, HEADERS, INGEST_TS, SOURCE_FILE, Feed
+from lotlake.functions.columns import any_of, columns, sum_if
 from lotlake.functions.utc import instant
 from lotlake.operators.checks import DUPLICATE, FK_MISSING, FUTURE, NOT_NULL, REASON, Required, Split, tag_failures
 from lotlake.operators.dedup import first_per_key
 from lotlake.operators.joins import join_on, mark_matches
 from lotlake.operators.sampling import sample_per_stratum
 from lotlake.operators.union import union_by_name
-from lotlake.plans.cleaning import CleanView, feed_checks, keyed_rows, readiness_checks, typed_rows
+from lotlake.plans.cleaning import CleanView, feed_checks, readiness_checks, typed_rows
+from lotlake.reports.profiles import table_name
+from lotlake.sources.quarantine import QUARANTINED_AT
 from lotlake.sources.tables import TableSource
 
 
@@ -28,7 +32,7 @@ def _feed_score(clean: CleanView, feed: Feed) -> DataFrame:
     copies, reason = F.col("copies"), F.col(REASON)
     survivors = F.lit(1) if feed.unique else copies
     return tag_failures(_key_groups(clean, feed), checks).agg(
-        F.lit(feed.raw_table).alias("table_name"),
+        table_name(feed),
         sum_if(F.lit(True), copies).alias("rows_in"),
         sum_if(reason == NOT_NULL, copies).alias("not_null_rows"),
         sum_if(~reason.eqNullSafe(NOT_NULL), copies - survivors).alias("duplicate_rows"),
@@ -65,7 +69,7 @@ def delivery_gate(clean: CleanView, tolerated_percent: int = 20) -> DataFrame:
     """Each fact file's share of rejected rows, flagged above the tolerance: it is broken or was re-sent."""
     files = union_by_name(
         _tagged(clean, feed, SOURCE_FILE)
-        .groupBy(F.lit(feed.raw_table).alias("table_name"), SOURCE_FILE)
+        .groupBy(table_name(feed), SOURCE_FILE)
         .agg(
             F.count("*").alias("rows_in"),
             F.count(REASON).alias("rejected_rows"),
@@ -91,21 +95,28 @@ def _tagged(clean: CleanView, feed: Feed, *wanted: str) -> DataFrame:
     return tag_failures(typed, feed_checks(feed, clean.run_time, clean.parents(feed)))
 
 
-def conflicting_results(raw: TableSource) -> DataFrame:
-    """Tests delivered several times with different values, where keeping the first loses information."""
-    tests = keyed_rows(QC_TESTS, raw.read(QC_TESTS.raw_table))
-    values = [name for name in QC_TESTS.number_columns if name in tests.columns]
+def quarantine_changes(clean: TableSource, feeds: Sequence[Feed], earlier: datetime, later: datetime) -> DataFrame:
+    """Per quarantine and reason, the rejects that are new in one run, left from an earlier run, or gone since.
+
+    Every run quarantines all its rejects anew, so the totals alone would not show whether a sender improves.
+    """
+    return union_by_name(_changes_in(clean, feed.quarantine_table, earlier, later) for feed in feeds)
+
+
+def _changes_in(clean: TableSource, table: str, earlier: datetime, later: datetime) -> DataFrame:
+    rejects, before, after = clean.read(table), F.col("_dq_before"), F.col("_dq_after")
+    in_earlier, in_later = (F.col(QUARANTINED_AT) == instant(run_time) for run_time in (earlier, later))
+    in_both = F.least(before, after)
     return (
-        tests.groupBy(*QC_TESTS.keys, *values)
-        .count()
-        .groupBy(*QC_TESTS.keys)
+        rejects.where(in_earlier | in_later)
+        .groupBy(*columns(name for name in rejects.columns if name != QUARANTINED_AT))
+        .agg(F.count_if(in_earlier).alias("_dq_before"), F.count_if(in_later).alias("_dq_after"))
+        .groupBy(F.lit(table).alias("table_name"), REASON)
         .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("variants"),
-            F.min("result_value").alias("min_result"),
-            F.max("result_value").alias("max_result"),
+            F.sum(after - in_both).alias("new_rows"),
+            F.sum(in_both).alias("remaining_rows"),
+            F.sum(before - in_both).alias("gone_rows"),
         )
-        .where(F.col("variants") > 1)
     )
 
 

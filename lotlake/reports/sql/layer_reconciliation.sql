@@ -1,11 +1,9 @@
 -- uses: shared_clean
-SELECT table_name, count(*) AS raw_rows, count(*) - count(_dq_reason) AS clean_rows,
-    count(_dq_reason) AS quarantined_rows, true AS is_balanced
+SELECT table_name, raw_rows, raw_rows - quarantined_rows AS clean_rows, quarantined_rows, true AS is_balanced
 FROM (
-    SELECT 'dim_site_raw' AS table_name, _dq_reason FROM sites_checked
-    UNION ALL SELECT 'dim_equipment_raw', _dq_reason FROM machines_checked
-    UNION ALL SELECT 'batch_header_raw', _dq_reason FROM headers_checked
-    UNION ALL SELECT 'fact_events_src_raw', _dq_reason FROM events_checked
-    UNION ALL SELECT 'fact_qc_tests_src_raw', _dq_reason FROM tests_checked
-)
-GROUP BY table_name
+    SELECT 'dim_site_raw', count(*), count(_dq_reason) FROM sites_checked
+    UNION ALL SELECT 'dim_equipment_raw', count(*), count(_dq_reason) FROM machines_checked
+    UNION ALL SELECT 'batch_header_raw', count(*), count(_dq_reason) FROM headers_checked
+    UNION ALL SELECT 'fact_events_src_raw', count(*), count(_dq_reason) FROM events_checked
+    UNION ALL SELECT 'fact_qc_tests_src_raw', count(*), count(_dq_reason) FROM tests_checked
+) AS counts(table_name, raw_rows, quarantined_rows)

@@ -109,6 +109,9 @@ def test_merges_and_streams_fill_a_schema_of_their_own(spark, operator):
 def test_a_report_is_shown_or_saved(operator, capsys):
     operator.run("audit-landing", f"--landing={operator.landing}")
     assert "2/dim_site.csv" in capsys.readouterr().out
+    operator.run("compare-runs", FIRST_NIGHT, "--save")
+    changes = operator.warehouse.mart.read("report_quarantine_changes")
+    assert_rows(changes, [(EVENTS.quarantine_table, "duplicate", 1, 0, 0)])
     operator.run("report", "reconciliation", "--save")
     assert set(rows_of(operator.warehouse.mart.read("report_reconciliation"), "is_balanced")) == {(True,)}
 
