@@ -102,10 +102,12 @@ def backfill_month(feed: Feed, clean: CleanView, mart: Layer, month: date) -> No
 
     The time is part of the key, so the month is picked before deduplication and only its rows are shuffled.
     """
-    first_day = month.replace(day=1)
+    table, first_day = FACT_TABLES[feed], month.replace(day=1)
+    mart.require_months(table)
     time, start = F.col(feed.time_column), F.lit(first_day)
     rows = _stamped_fact(feed, clean).where((time >= assume_utc(start)) & (time < assume_utc(F.add_months(start, 1))))
-    mart.replace_partition(FACT_TABLES[feed], rows, MONTH, first_day)
+    mart.add_columns(table, rows.schema)
+    mart.replace_partition(table, rows, MONTH, first_day)
 
 
 def _stamped_fact(feed: Feed, clean: CleanView) -> DataFrame:

@@ -83,9 +83,7 @@ class Layer:
     unknown to the catalog are registered again, so a warehouse also outlives a session without a metastore.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.name = name
         self.file_format = file_format
@@ -97,8 +95,8 @@ class Layer:
         self.location = unquote(spark.catalog.getDatabase(quoted(name)).locationUri)
         self._root = Location(spark, self.location)
         for table in self._root.child_names():
-            if table.isidentifier() and not self.exists(table):
-                self._register_again(table)
+            if table.isidentifier() and not self.exists(table) and (schema := self._schema_on_storage(table)):
+                self._register(table, schema)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Layer":
@@ -129,11 +127,20 @@ class Layer:
 
     def replace(self, table: str, rows: DataFrame, month: Column | None = None) -> None:
         """Make the table hold exactly ``rows``, partitioned by ``month`` if given."""
+        if month is None:
+            self._overwrite(table, rows)
+            return
+        if self.spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "dynamic":
+            # In this mode a partitioned write would leave the months that ``rows`` lacks in the table.
+            self._overwrite(table, rows.limit(0))
         rows = _by_month(rows, month)
-        writer = rows.write.format(self.file_format).option("path", self._folder(table))
-        writer.saveAsTable(self.full_name(table), mode="overwrite", partitionBy=None if month is None else MONTH)
-        if month is not None:
-            self._note_first_columns(table, rows.schema)
+        self._overwrite(table, rows, MONTH)
+        self._note_first_columns(table, rows.schema)
+
+    def require_months(self, table: str) -> None:
+        """Refuse to go on unless single months of the table can be replaced."""
+        if MONTH not in self.read_partitioned(table).columns:
+            raise ValueError(f"{self.full_name(table)} is not partitioned by month")
 
     def replace_months(self, table: str, rows: DataFrame, month: Column) -> None:
         """Replace the months that occur in ``rows``. The files of all other months are not touched."""
@@ -197,6 +204,10 @@ class Layer:
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table}"
 
+    def _overwrite(self, table: str, rows: DataFrame, partition: str | None = None) -> None:
+        writer = rows.write.format(self.file_format).option("path", self._folder(table))
+        writer.saveAsTable(self.full_name(table), mode="overwrite", partitionBy=partition)
+
     def _create(self, table: str, schema: StructType) -> None:
         partitions = _partition_columns(schema)
         layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
@@ -210,10 +221,10 @@ class Layer:
         session, name = rows.sparkSession, self.full_name(table)
         session.catalog.refreshTable(name)
         targets = [target.lower() for target in session.table(name).columns if target != fixed]
-        given = {source.lower() for source in rows.columns}
-        if not given.issubset(targets):
-            raise ValueError(f"table {name} has no columns {sorted(given.difference(targets))}")
-        aligned = rows.select(*(column(t) if t in given else F.lit(None).alias(t) for t in targets))
+        given = {source.lower(): column(source) for source in rows.columns}
+        if unknown := sorted(given.keys() - targets):
+            raise ValueError(f"table {name} has no columns {unknown}")
+        aligned = rows.select(*(given[target] if target in given else F.lit(None) for target in targets)).toDF(*targets)
         session.sql(f"INSERT {mode} {name} {clause} SELECT * FROM {{rows}}", rows=aligned)
 
     def _note_first_columns(self, table: str, schema: StructType) -> None:
@@ -222,10 +233,7 @@ class Layer:
         if not note.exists():
             note.create_text(schema.json())
 
-    def _register_again(self, table: str) -> None:
-        schema = self._schema_on_storage(table)
-        if schema is None:
-            return
+    def _register(self, table: str, schema: StructType) -> None:
         self._create(table, schema)
         if _partition_columns(schema):
             self.spark.catalog.recoverPartitions(self.full_name(table))

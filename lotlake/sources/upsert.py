@@ -46,9 +46,8 @@ class KeyedTable:
 
     def merged_months(self, changes: DataFrame) -> DataFrame:
         """The whole new content of every month that ``changes`` touch. Nothing is written."""
+        self.layer.require_months(self.name)
         stored = self.layer.read_partitioned(self.name)
-        if MONTH not in stored.columns:
-            raise ValueError(f"{self.layer.full_name(self.name)} takes no upserts: it is not partitioned by month")
         homes = join_on(changes, stored.select(*self.keys, MONTH), self.keys, "left", nulls_match=True)
         placed = materialize(homes.withColumn(MONTH, F.coalesce(MONTH, self.month)))
         affected = stored.where(in_months_of(placed, F.col(MONTH)))

@@ -137,6 +137,13 @@ def test_a_backfill_touches_one_month_and_can_be_repeated(raw, layer):
     assert january and january == files_under(f"{layer.location}/{table}/_month=2024-01-01")
 
 
+def test_a_backfill_needs_a_fact_that_was_published_by_month(raw, layer):
+    clean = CleanView(raw, YEAR_END)
+    layer.replace(gold.FACT_TABLES[EVENTS], gold.fact_of(clean, EVENTS))
+    with pytest.raises(ValueError, match="not partitioned by month"):
+        maintenance.backfill_month(EVENTS, clean, layer, date(2024, 6, 1))
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_header_loads_can_be_applied_in_any_order(spark, layer, order):
     loads = [[header("A"), header(None)], [header("A", product_id=None, ingest_ts=AUGUST)]]

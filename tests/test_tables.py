@@ -10,7 +10,7 @@ from lotlake.sources.files import Location
 from lotlake.sources.quarantine import ensure_stamp_column, quarantine
 from lotlake.sources.tables import Layer, row_counts
 from lotlake.sources.upsert import KeyedTable
-from tests.support import assert_rows, at, files_under, frame
+from tests.support import assert_rows, at, files_under, frame, settings
 
 FIRST_RUN, SECOND_RUN = at("2024-07-01"), at("2025-01-01")
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -23,6 +23,13 @@ def test_replacing_a_table_replaces_its_rows_and_columns(spark, layer):
     assert_rows(row_counts(layer, ["things"]), [("things", 0)])
 
 
+def test_replacing_drops_old_months_whatever_the_sessions_overwrite_mode(spark, layer):
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for month in (JANUARY, FEBRUARY):
+            layer.replace("months", frame(spark, "month date", [(month,)]), F.col("month"))
+    assert_rows(layer.read("months"), [(FEBRUARY,)])
+
+
 def test_a_quarantine_keeps_every_run_once_and_gains_new_columns(spark, layer):
     quarantine(layer, "rejects", frame(spark, "a int", [(1,), (1,)]), FIRST_RUN)
     for _ in range(2):
