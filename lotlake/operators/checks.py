@@ -132,7 +132,8 @@ class NotSeen(Check):
     reason: str = DUPLICATE
 
     def mark(self, tagged: DataFrame) -> DataFrame:
-        return self.reject(mark_matches(tagged, self.earlier, self.keys, _FLAG), F.col(_FLAG)).drop(_FLAG)
+        marked = mark_matches(tagged, self.earlier, self.keys, _FLAG, only=F.isnull(REASON))
+        return self.reject(marked, F.col(_FLAG)).drop(_FLAG)
 
 
 @dataclass(frozen=True)
@@ -160,9 +161,16 @@ class ForeignKey(Check):
     reason: str = FK_MISSING
 
     def mark(self, tagged: DataFrame) -> DataFrame:
-        known = self.dimension.select(column(self.key or self.column).alias(self.column))
-        marked = mark_matches(tagged, known, [self.column], _FLAG)
-        return self.reject(marked, column(self.column).isNotNull() & ~F.col(_FLAG)).drop(_FLAG)
+        refers = F.isnotnull(column(self.column))
+        marked = mark_matches(tagged, self._known(), [self.column], _FLAG, only=refers & F.isnull(REASON))
+        return self.reject(marked, refers & ~F.col(_FLAG)).drop(_FLAG)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        marked = mark_matches(rows, self._known(), [self.column], _FLAG)
+        return marked.where(F.isnull(column(self.column)) | F.col(_FLAG)).drop(_FLAG)
+
+    def _known(self) -> DataFrame:
+        return self.dimension.select(column(self.key or self.column).alias(self.column))
 
 
 def tag_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

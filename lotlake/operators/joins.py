@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.columns import all_of, column, columns
@@ -88,7 +88,17 @@ def join_many_to_many(
     return left.where(~has_key).unionByName(matched, allowMissingColumns=True)
 
 
-def mark_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add ``flag``, true where ``other`` has a row with the same non-null keys. No row is multiplied."""
+def mark_matches(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str, only: Column | None = None
+) -> DataFrame:
+    """Add ``flag``, true where ``other`` has a row with the same non-null keys. No row is multiplied.
+
+    Args:
+        only: The rows whose answer matters. The rest get false, and are salted to stay spread over the
+            tasks. Adaptive execution goes by compressed size, so it would miss a flood of identical rows.
+    """
     known = other.select(*columns(keys)).distinct().withColumn(flag, F.lit(True))
-    return join_on(rows, known, keys, "left").withColumn(flag, column(flag).isNotNull())
+    if only is not None:
+        rows = rows.withColumn("_dq_salt", F.when(only, -1).otherwise(F.spark_partition_id()))
+        known, keys = known.withColumn("_dq_salt", F.lit(-1)), [*keys, "_dq_salt"]
+    return join_on(rows, known, keys, "left").withColumn(flag, F.isnotnull(column(flag))).drop("_dq_salt")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lotlake.operators.checks import ForeignKey
+from lotlake.operators.checks import ForeignKey, Unique, run_checks
 from lotlake.operators.dedup import mark_later_copies
 from lotlake.operators.joins import join_many_to_many, join_on, look_up
 from lotlake.operators.series import SUM, per_series
@@ -69,6 +69,14 @@ def test_spark_can_split_the_hot_key_of_a_reference_check(spark, skewed):
         assert "skew=true" in executed_plan(ForeignKey("key", spark.range(1, 100), key="id").split(rows).tagged)
 
 
+def test_rejected_copies_stay_spread_in_a_later_reference_check(spark, skewed):
+    checks = [Unique(["key"]), ForeignKey("key", spark.range(ROWS), key="id")]
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        copies = with_task(run_checks(skewed, checks).bad)
+        assert copies.count() == HOT_ROWS - 1
+        assert largest_task(copies) <= HOT_ROWS / 2
+
+
 def test_the_matches_of_a_key_that_repeats_on_both_sides_are_spread(spark):
     left = frame(spark, "key string, a int", [*(("hot", n) for n in range(60)), ("one", 1), ("none", 2), (None, 3)])
     right = frame(spark, "key string, b int", [*(("hot", n) for n in range(50)), ("one", 1), (None, 3)])
