@@ -1,7 +1,7 @@
 """Data-quality checks. Each divides a table into good and bad rows, without losing or doubling any.
 
 A check works alone (:meth:`Check.split`) or in a chain, where it sees only the rows that passed the
-checks before it. A chain reads its input once and notes on each row the first check that it failed.
+checks before it. A chain is one plan that notes on each row the first check that it failed.
 """
 
 from abc import ABC, abstractmethod
@@ -56,7 +56,7 @@ class Split:
         return self.tagged.where(F.isnotnull(REASON))
 
     def stored(self) -> "Split":
-        """Run the checks now, so that writing both sides reads, types and shuffles the input only once."""
+        """Run the checks now, so that writing both sides does not run them twice."""
         return Split(materialize(self.tagged))
 
     def __iter__(self) -> Iterator[DataFrame]:
