@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.columns import all_of, column, columns
-from lotlake.operators.skew import shuffle_tasks
+from lotlake.operators.skew import Salting, plan_salting, shuffle_tasks
 from lotlake.operators.union import common_type
 from lotlake.scratch import materialize
 
+SALT = "_dq_salt"
+
 _PAIRS_PER_TASK = 1_000_000
 
 
@@ -48,6 +50,28 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salting: Salting | None = None,
+) -> DataFrame:
+    """A :func:`join_on` that deals the left rows of a hot key over many tasks and copies its right rows to each.
+
+    Args:
+        spread_by: Left columns that vary within a key.
+        salting: The hot keys of ``left``, for callers that can find them more cheaply than by probing it.
+    """
+    salting = salting or plan_salting(left, column(key))
+    if not salting.salts or left.schema[key].dataType != right.schema[key].dataType:
+        return join_on(left, right, key, how)
+    dealt = left.withColumn(SALT, salting.one_salt(column(key), columns(spread_by)))
+    copied = right.withColumn(SALT, salting.every_salt(column(key)))
+    return join_on(dealt, copied, [key, SALT], how).drop(SALT)
+
+
 def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """An inner :func:`join_on` in which only the ``dimension`` can be broadcast.
 

@@ -1,10 +1,15 @@
-"""Finding the keys that are too large for a window, which sends all rows of a key to one task."""
+"""Finding the keys that are too large for a window or a join, which send all rows of a key to one task.
+
+Sizes are estimated right away, from the key hashes of one row in a hundred. An estimate only chooses the
+route that a key's rows take, and every route gives the same result.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlake.functions.columns import key_hash
@@ -13,6 +18,8 @@ HOT_KEY_ROWS_SETTING = "spark.lotlake.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _PROBED_ROWS_PER_HOT_KEY = 200
+_PROBED_ROWS_PER_SALTED_KEY = 10
+_SALTS_PER_TASK = 16
 _FEWEST_TASKS = 8
 
 
@@ -24,8 +31,34 @@ class KeySplit(NamedTuple):
     hot_tasks: int = 0
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Over how many salt values the rows of each hot key are dealt. All other keys have only the salt 0.
+
+    Attributes:
+        salts: The number of values by the ``xxhash64`` of a key.
+    """
+
+    salts: Mapping[int, int] = field(default_factory=dict)
+
+    def one_salt(self, key: Column, spread_by: Sequence[Column]) -> Column:
+        """The salt of a row. Rows that agree on ``key`` and ``spread_by`` get the same one."""
+        return F.when(self._is_hot(key), F.pmod(F.hash(*spread_by), self._count(key))).otherwise(0)
+
+    def every_salt(self, key: Column) -> Column:
+        """A generator of all salts of a key, for the side of a join that has to meet each of them."""
+        return F.explode(F.sequence(F.lit(0), F.when(self._is_hot(key), self._count(key) - 1).otherwise(0)))
+
+    def _is_hot(self, key: Column) -> Column:
+        return F.xxhash64(key).isin(list(self.salts))
+
+    def _count(self, key: Column) -> Column:
+        entries = ", ".join(f"{hashed}L, {count}" for hashed, count in self.salts.items())
+        return F.expr(f"map({entries})").cast("map<bigint, int>")[F.xxhash64(key)]
+
+
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows below which a key is never treated as hot."""
+    """The number of rows below which a key never takes a route of its own. Salting starts at a twentieth of it."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -37,22 +70,33 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     """Divide ``rows`` into those of ordinary keys and those of hot keys.
 
-    Every row is on exactly one side, together with all other rows of its key. A key is hot if it would
-    fill more than half of an average shuffle task, so there are fewer than two hot keys per task, however
-    large the table. Sizes are estimated right away, from the key hashes of one row in a hundred. The
-    estimate only chooses the route that a key takes; callers compute the same result on both.
+    Every row is on exactly one side, together with all other rows of its key.
     """
-    fewest_rows, tasks = hot_key_rows(rows.sparkSession), shuffle_tasks(rows.sparkSession)
-    fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / fewest_rows)
     key = key_hash(keys)
-
-    probe = rows.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
-    largest = probe.where(F.col("count") >= fewest_rows * fraction).orderBy(F.desc("count")).limit(2 * tasks)
-    sizes = {hashed: probed / fraction for hashed, probed in largest.collect()}
-    half_a_task = sizes.pop(None, 0) / tasks / 2
-    hot_sizes = {hashed: size for hashed, size in sizes.items() if size > half_a_task}
+    hot_sizes, _ = _hot_sizes(rows, key, _PROBED_ROWS_PER_HOT_KEY)
     if not hot_sizes:
         return KeySplit(rows)
     is_hot = key.isin(list(hot_sizes))
-    hot_tasks = min(math.ceil(sum(hot_sizes.values()) / fewest_rows), tasks)
-    return KeySplit(rows.where(~is_hot), rows.where(is_hot), hot_tasks)
+    hot_tasks = math.ceil(sum(hot_sizes.values()) / hot_key_rows(rows.sparkSession))
+    return KeySplit(rows.where(~is_hot), rows.where(is_hot), min(hot_tasks, shuffle_tasks(rows.sparkSession)))
+
+
+def plan_salting(rows: DataFrame, key: Column) -> Salting:
+    """A salting that cuts each hot value of ``key`` into pieces of a sixteenth of an average task."""
+    hot_sizes, task_rows = _hot_sizes(rows, F.xxhash64(key), _PROBED_ROWS_PER_SALTED_KEY)
+    return Salting({hashed: math.ceil(_SALTS_PER_TASK * size / task_rows) for hashed, size in hot_sizes.items()})
+
+
+def _hot_sizes(rows: DataFrame, hashed_key: Column, fewest_probed: int) -> tuple[dict[int, float], float]:
+    """The estimated rows of each hot key, and those of an average shuffle task.
+
+    A key is hot if it would fill more than half of a task, so there are fewer than two hot keys per task,
+    however large the table.
+    """
+    fewest_rows, tasks = hot_key_rows(rows.sparkSession), shuffle_tasks(rows.sparkSession)
+    fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / fewest_rows)
+    probe = rows.sample(fraction, seed=0).select(hashed_key.alias("key")).rollup("key").count()
+    large = probe.where(F.col("count") >= min(fewest_probed, fewest_rows))
+    sizes = {hashed: probed / fraction for hashed, probed in large.orderBy(F.desc("count")).take(2 * tasks)}
+    task_rows = sizes.pop(None, 0) / tasks
+    return {hashed: size for hashed, size in sizes.items() if size > task_rows / 2}, task_rows
