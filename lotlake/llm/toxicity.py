@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.functions.columns import column
+from lotlake.functions.columns import column, sum_if
 from lotlake.llm.expressions import or_empty
 from lotlake.llm.ordinal_regression import SparseRows, fit_cumulative_link, sigmoid
-from lotlake.llm.staging import Staged, stage
+from lotlake.llm.staging import stage
 from lotlake.llm.word_arrays import list_array, ranges, split_words
 from lotlake.llm.workers import batch_column, map_batches
 from lotlake.operators.joins import join_on
@@ -66,12 +66,13 @@ def train_severity_model(
         penalty: The loss, in nats, that a unit of weight has to save.
     """
     examples = _examples(docs, labels, grade, max_examples)
-    grades = sorted(examples.measures["grades"])
+    sizes = dict(examples.groupBy("grade").count().collect())
+    grades = sorted(sizes)
     if len(grades) < 2:
         return SeverityModel({}, [], grades or [0])
-    vocabulary = pa.array(_telling_features(examples, grades, max_features), pa.string())
+    vocabulary = pa.array(_telling_features(examples, sizes, max_features), pa.string())
     schema = "example bigint, grade bigint, columns array<int>, values array<float>"
-    sample = map_batches(examples.rows, partial(_featurize, vocabulary), schema).toArrow().sort_by("example")
+    sample = map_batches(examples, partial(_featurize, vocabulary), schema).toArrow().sort_by("example")
 
     columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
     entries = (pc.list_parent_indices(columns), columns.flatten(), values.flatten().cast(pa.float64()))
@@ -125,33 +126,37 @@ def _severity(docs: DataFrame, model: SeverityModel) -> Column:
     return batch_column(docs.sparkSession, model.severities, or_empty("text"), "double")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int) -> Staged:
+def _examples(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int) -> DataFrame:
     graded = labels.select("doc_id", column(grade).cast("bigint").alias("grade")).dropna()
     chosen = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = join_on(docs.select("doc_id", or_empty("text").alias("text")), F.broadcast(chosen), "doc_id")
     one_per_id = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     distinct = one_per_id.groupBy("text").agg(F.max("grade").alias("grade")).withColumn("example", F.xxhash64("text"))
-    return stage(distinct, grades=F.collect_set("grade"), mean_grade=F.avg("grade"))
+    return stage(distinct).rows
 
 
-def _telling_features(examples: Staged, grades: list[int], max_features: int) -> list[str]:
-    """The features whose examples have the most improbably high grades by the Chernoff bound, strongest first."""
-    tallies = map_batches(examples.rows, _tally_features, "feature string, n_examples bigint, grade_sum double")
-    lowest, span = grades[0], grades[-1] - grades[0]
-    usual = (examples.measures["mean_grade"] - lowest) / span
-    rate = (F.sum("grade_sum") / F.sum("n_examples") - lowest) / span
-    divergence = rate * F.log(rate / usual) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - usual)), F.lit(0))
-    evidence = F.when(rate > usual, F.sum("n_examples") * divergence).alias("evidence")
+def _telling_features(examples: DataFrame, sizes: dict[int, int], max_features: int) -> list[str]:
+    """The features whose examples most improbably often exceed some grade, by the Chernoff bound. Strongest first."""
+
+    def evidence_above(grade: int) -> Column:
+        usual = sum(size for other, size in sizes.items() if other > grade) / sum(sizes.values())
+        rate = sum_if(F.col("grade") > grade, F.col("n_examples")) / F.sum("n_examples")
+        divergence = rate * F.log(rate / usual) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - usual)), F.lit(0))
+        return F.when(rate > usual, F.sum("n_examples") * divergence)
+
+    tallies = map_batches(examples, _tally_features, "feature string, grade bigint, n_examples bigint")
+    evidence = F.array_max(F.array(*map(evidence_above, sorted(sizes)[:-1]))).alias("evidence")
     telling = tallies.groupBy("feature").agg(evidence).where(F.col("evidence") >= _LEAST_EVIDENCE)
     return [row.feature for row in telling.orderBy(F.desc("evidence"), "feature").take(max_features)]
 
 
-def _tally_features(examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _tally_features(examples: pa.RecordBatch) -> list[pa.RecordBatch]:
     features, names = extract_features(examples["text"])
-    n_examples = np.bincount(features.columns, minlength=len(names))
-    grade_sums = np.bincount(features.columns, examples["grade"].to_numpy()[features.rows], len(names))
-    yield pa.record_batch({"feature": names, "n_examples": n_examples, "grade_sum": grade_sums.astype(np.float64)})
+    sightings = pa.table({"feature": features.columns, "grade": examples["grade"].take(features.rows)})
+    tallies = sightings.group_by(["feature", "grade"], use_threads=False).aggregate([([], "count_all")])
+    named = {"feature": names.take(tallies["feature"]), "grade": tallies["grade"], "n_examples": tallies["count_all"]}
+    return pa.table(named).to_batches()
 
 
 def _featurize(vocabulary: pa.Array, examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
