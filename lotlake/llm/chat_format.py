@@ -133,7 +133,7 @@ def format_conversations(
     segment = F.floor(F.col("turn") / turns_per_record) if turns_per_record else F.lit(0).cast("bigint")
     parts = F.coalesce("parts", F.array())
     role = F.replace(escape(or_empty("role")), F.lit("\n"), F.lit(_LINE_BREAK_IN_ROLE))
-    record = ("conv_id", "segment")
+    record = ("conv_id", "segment") if turns_per_record else ("conv_id",)
     # The texts are rendered after the shuffle, so that only their parts pass through it.
     turns = (
         messages.select("conv_id", segment.alias("segment"), "turn", "role", parts.alias("parts"))
@@ -148,11 +148,12 @@ def format_conversations(
         F.col("role").isin(*trained_roles).alias("is_trained"),
         _attachments(expansion).alias("attachments"),
     )
-    gathered = turns.select(*record, placed.alias("turn")).groupBy(*record)
+    gathered = turns.withColumn("turn", placed).groupBy("conv_id", "segment")
     ordered = F.col("turns")
     attachments = F.flatten(ordered["attachments"])
     return gathered.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
-        *record,
+        "conv_id",
+        "segment",
         F.concat_ws("", ordered["text"]).alias("text"),
         F.filter(ordered, lambda turn: turn["is_trained"])["span"].alias("loss_spans"),
         attachments.alias("attachments"),
