@@ -15,7 +15,6 @@ from lotlake.functions.quality import (
     misses_limits,
 )
 from lotlake.functions.utc import duration_micros, micros_between, utc_month
-from lotlake.operators.joins import look_up
 from lotlake.operators.timeline import with_next_match
 from lotlake.plans.cleaning import CleanView
 from lotlake.scratch import materialize
@@ -35,7 +34,7 @@ def results(clean: CleanView, *wanted: str, allow_orphans: bool = False) -> Data
 def product_results(clean: CleanView, *wanted: str) -> DataFrame:
     """Those :func:`results` whose batch names a product, with its ``product_id``."""
     products = clean.rows(HEADERS, "product_id").where(F.isnotnull("product_id"))
-    return look_up(results(clean, *wanted, allow_orphans=True), products, "batch_id")
+    return clean.with_batch(results(clean, *wanted, allow_orphans=True), products)
 
 
 def conformance(clean: CleanView) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 
 def quoted(name: str) -> str:
@@ -28,6 +29,12 @@ def key_hash(keys: Iterable[str]) -> Column:
     return F.xxhash64(*columns(keys))
 
 
+def is_comparable(field: StructField) -> bool:
+    """Whether Spark can order and hash the column's values, which it cannot for maps and variants."""
+    type_name = field.dataType.simpleString()
+    return "map<" not in type_name and "variant" not in type_name
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of ``conditions``; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -1,5 +1,7 @@
 """The domain's vocabulary: event types, and what it means for a laboratory result to fail."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def is_event(*event_types: str) -> Column:
     return column("event_type").isin(*event_types)
 
 
+def plain_spelling(name: str) -> Column:
+    """An id without the usual typing errors: no outer spaces, and a to z in upper case."""
+    return F.translate(F.trim(column(name)), ascii_lowercase, ascii_uppercase)
+
+
 def is_below_limit(value: str = "result_value") -> Column:
     """Whether a typed test lies under its lower limit. Limits are inclusive and a null one is no bound."""
     return F.expr(f"({quoted(value)} < lower_limit) IS TRUE")

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from lotlake.functions.columns import any_of, column, columns
 from lotlake.functions.parsing import as_timestamp
 from lotlake.functions.utc import instant
-from lotlake.operators.dedup import ARRIVAL_ORDER, first_per_key, mark_later_copies
+from lotlake.operators.dedup import first_per_key, mark_later_copies, mark_later_copies_and_join
 from lotlake.operators.joins import mark_matches
-from lotlake.scratch import materialize
+from lotlake.operators.skew import Salting, plan_salting
+from lotlake.scratch import snapshot
 
 REASON = "_dq_reason"
 
@@ -28,6 +30,7 @@ FK_MISSING = "fk_missing"
 
 _RESERVED_PREFIX = "_dq_"
 _FLAG = "_dq_flag"
+_FOUND = "_dq_found"
 
 
 @dataclass(frozen=True)
@@ -56,8 +59,8 @@ class Split:
         return self.tagged.where(F.isnotnull(REASON))
 
     def stored(self) -> "Split":
-        """Run the checks now, so that writing both sides does not run them twice."""
-        return Split(materialize(self.tagged))
+        """Run the checks now and store the rows by outcome, so that each side is read without the other."""
+        return Split(snapshot(self.tagged, partition_by=[REASON]))
 
     def __iter__(self) -> Iterator[DataFrame]:
         return iter((self.good, self.bad))
@@ -104,10 +107,10 @@ class Required(Check):
 
 @dataclass(frozen=True)
 class Unique(Check):
-    """Only the first row per key passes. Nulls in a key equal each other."""
+    """Only the first row per key passes, by ``order_by`` or else by arrival. Nulls in a key equal each other."""
 
     keys: Sequence[str]
-    order_by: Sequence[str] = ARRIVAL_ORDER
+    order_by: Sequence[str] | None = None
     reason: str = DUPLICATE
 
     def __post_init__(self) -> None:
@@ -119,6 +122,12 @@ class Unique(Check):
         marked = mark_later_copies(tagged, self.keys, _FLAG, self.order_by, within=[REASON])
         return self.reject(marked, F.col(_FLAG)).drop(_FLAG)
 
+    def mark_ahead_of(self, tagged: DataFrame, reference: "ForeignKey") -> DataFrame:
+        """Like :meth:`mark`, and look the rows up for a later ``reference`` check within the same shuffle."""
+        known = reference.known().distinct().withColumn(_FOUND, F.lit(True))
+        marked = mark_later_copies_and_join(tagged, self.keys, _FLAG, known, reference.column, self.order_by, [REASON])
+        return self.reject(marked, F.col(_FLAG)).drop(_FLAG)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, self.order_by)
 
@@ -153,25 +162,36 @@ class ForeignKey(Check):
     """A non-null ``column`` must occur as ``key`` of ``dimension``, by default a column of the same name.
 
     The dimension's keys may repeat or be null.
+
+    Attributes:
+        salting: That of ``column``, if it can be found more cheaply than by probing the rows to check.
     """
 
     column: str
     dimension: DataFrame
     key: str | None = None
     reason: str = FK_MISSING
+    salting: Salting | None = None
 
     def mark(self, tagged: DataFrame) -> DataFrame:
-        refers = F.isnotnull(column(self.column))
-        marked = mark_matches(tagged, self._known(), [self.column], _FLAG, only=refers & F.isnull(REASON))
-        return self.reject(marked, refers & ~F.col(_FLAG)).drop(_FLAG)
+        matters = F.isnotnull(column(self.column)) & F.isnull(REASON)
+        return self.mark_unless(self._looked_up(tagged, matters), _FLAG)
+
+    def mark_unless(self, tagged: DataFrame, found: str) -> DataFrame:
+        """Like :meth:`mark`, for rows whose column ``found`` already tells. That column is dropped."""
+        return self.reject(tagged, F.isnotnull(column(self.column)) & ~F.col(found).eqNullSafe(True)).drop(found)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        marked = mark_matches(rows, self._known(), [self.column], _FLAG)
-        return marked.where(F.isnull(column(self.column)) | F.col(_FLAG)).drop(_FLAG)
+        return self._looked_up(rows).where(F.isnull(column(self.column)) | F.col(_FLAG)).drop(_FLAG)
 
-    def _known(self) -> DataFrame:
+    def known(self) -> DataFrame:
+        """The dimension's keys, under the name of the column that refers to them."""
         return self.dimension.select(column(self.key or self.column).alias(self.column))
 
+    def _looked_up(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
+        salting = self.salting or plan_salting(rows, column(self.column))
+        return mark_matches(rows, self.known(), [self.column], _FLAG, only, salting)
+
 
 def tag_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """All ``rows`` plus ``_dq_reason``: the reason of the first failed check, or null."""
@@ -182,9 +202,18 @@ def tag_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def continue_checks(tagged: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Apply further checks to the result of :func:`tag_failures`."""
-    for check in checks:
-        tagged = check.mark(tagged)
+    """Apply further checks to the result of :func:`tag_failures`.
+
+    A :class:`Unique` and a later :class:`ForeignKey` on one of its keys share a single shuffle.
+    """
+    unique, reference = _sharing_a_shuffle(tagged, checks)
+    for place, check in enumerate(checks):
+        if place == unique:
+            tagged = check.mark_ahead_of(tagged, checks[reference])
+        elif place == reference:
+            tagged = check.mark_unless(tagged, _FOUND)
+        else:
+            tagged = check.mark(tagged)
     return tagged
 
 
@@ -198,3 +227,11 @@ def passing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     for check in checks:
         rows = check.keep(rows)
     return rows
+
+
+def _sharing_a_shuffle(rows: DataFrame, checks: Sequence[Check]) -> tuple[int, int] | tuple[None, None]:
+    for (first, unique), (second, reference) in combinations(enumerate(checks), 2):
+        if isinstance(unique, Unique) and isinstance(reference, ForeignKey) and reference.column in unique.keys:
+            if rows.select(column(reference.column)).dtypes == reference.known().dtypes:
+                return first, second
+    return None, None

@@ -1,7 +1,8 @@
 """Choosing one row per key, the same one on every run.
 
-Rows of a key are ordered by the ``order_by`` columns that the table has, and then by all its other
-columns in table order, nulls first. Only identical rows tie, so the order of the input never matters.
+Rows of a key are ordered by the ``order_by`` columns, and then by all other columns in table order, nulls
+first. Only identical rows tie, so the order of the input never matters. Without ``order_by``, those of
+``ingest_ts`` and ``source_file`` come first that the table has.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,19 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from lotlake.feeds import INGEST_TS, SOURCE_FILE
-from lotlake.functions.columns import column, columns, key_hash
-from lotlake.operators.skew import split_hot_keys
+from lotlake.functions.columns import column, columns, is_comparable, key_hash
+from lotlake.operators.joins import join_on
+from lotlake.operators.skew import plan_salting_and_split, split_hot_keys
 from lotlake.scratch import materialize
 
 ARRIVAL_ORDER = (INGEST_TS, SOURCE_FILE)
 
+_SLOT = "_dq_slot"
 
-def tie_breakers(
-    names: Sequence[str], keys: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER
-) -> list[str]:
-    """The non-key columns among ``names``, in the order in which they rank the rows of a key."""
-    ranked = [name for name in order_by if name in names] + [name for name in names if name not in order_by]
-    return [name for name in ranked if name not in keys]
+
+def tie_breakers(names: Sequence[str], keys: Sequence[str], order_by: Sequence[str] | None = None) -> list[str]:
+    """The non-key columns among ``names``, in the order in which they rank the rows of a key.
+
+    As everywhere in Spark, ``order_by`` may spell a name in another case. One that is not there is an error.
+    """
+    spellings = {name.lower(): name for name in names}
+    if unknown := [name for name in order_by or () if name.lower() not in spellings]:
+        raise ValueError(f"cannot order by {unknown}: the columns are {list(names)}")
+    wanted = ARRIVAL_ORDER if order_by is None else order_by
+    leading = [name if name in names else spellings[name.lower()] for name in wanted if name.lower() in spellings]
+    return [name for name in dict.fromkeys([*leading, *names]) if name not in keys]
 
 
 def deciding_columns(names: Sequence[str], keys: Sequence[str], wanted: Sequence[str]) -> list[str]:
@@ -38,7 +47,7 @@ def deciding_columns(names: Sequence[str], keys: Sequence[str], wanted: Sequence
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER, **also: Column
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None, **also: Column
 ) -> DataFrame:
     """The first row of each key, followed by the named aggregates in ``also`` over all rows of the key.
 
@@ -48,7 +57,7 @@ def first_per_key(
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER, **also: Column
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None, **also: Column
 ) -> DataFrame:
     """Like :func:`first_per_key`, but the last row wins."""
     return _extreme_per_key(rows, keys, order_by, also, last=True)
@@ -58,7 +67,7 @@ def mark_later_copies(
     rows: DataFrame,
     keys: Sequence[str],
     flag: str,
-    order_by: Sequence[str] = ARRIVAL_ORDER,
+    order_by: Sequence[str] | None = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Keep every row and add ``flag``, which is false for exactly one row per key: the first.
@@ -71,29 +80,72 @@ def mark_later_copies(
         within: Further columns, with few distinct values, that copies must share. The search for hot keys
             does not compute them.
     """
-    shared = [*keys, *within]
-    order = _sort_keys(rows, tie_breakers(rows.columns, shared, order_by)) or columns(keys)
-    copies = Window.partitionBy(*_quick_to_sort(rows, keys), *columns(within)).orderBy(*order)
-
     split = split_hot_keys(rows, keys)
-    marked = split.ordinary.withColumn(flag, F.row_number().over(copies) > 1)
+    together = [*_quick_to_sort(rows, keys), *columns(within)]
+    marked = split.ordinary.withColumn(flag, _is_later_copy(rows, [*keys, *within], order_by, together))
+    return marked if split.hot is None else marked.unionByName(_mark_flood(split.hot, [*keys, *within], flag, order_by))
+
+
+def mark_later_copies_and_join(
+    rows: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    dimension: DataFrame,
+    key: str,
+    order_by: Sequence[str] | None = None,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`mark_later_copies`, and a left join on a ``key`` among ``keys``, with one shuffle and one sort for both.
+
+    All copies of a row share ``key`` and its salt, which is taken from the other keys. So rows that are laid out
+    by those two suit the ranking as well as the join, while a hot ``key`` is spread over many tasks.
+
+    Args:
+        dimension: At most one row per ``key``, which has the same type as in ``rows``.
+    """
+    shared, joined_on = [*keys, *within], column(key)
+    salting, split = plan_salting_and_split(rows, key, keys)
+    # The hash leads because Spark sorts fastest on a column whose first eight bytes differ.
+    slot = F.xxhash64(joined_on, salting.one_salt(joined_on, columns(keys)))
+    placed = split.ordinary.withColumn(_SLOT, slot).repartition(_SLOT, joined_on)
+    together = columns([_SLOT, key, *(name for name in shared if name != key)])
+    marked = placed.withColumn(flag, _is_later_copy(rows, shared, order_by, together))
+
+    copied = dimension.withColumn(_SLOT, salting.every_salt(joined_on)).withColumn(_SLOT, F.xxhash64(joined_on, _SLOT))
+    theirs = {_SLOT: "_dq_their_slot", key: "_dq_their_key"}
+    matches = [column(ours) == column(their) for ours, their in theirs.items()]
+    joined = marked.join(copied.withColumnsRenamed(theirs), matches, "left").drop(_SLOT, *theirs.values())
     if split.hot is None:
-        return marked
-    numbered = materialize(split.hot.withColumn("_dq_row", F.monotonically_increasing_id()))
+        return joined
+    # There are fewer than two hot keys per task, so they and their dimension rows can be broadcast.
+    flood = _mark_flood(split.hot, shared, flag, order_by)
+    needed = join_on(dimension, F.broadcast(flood.select(joined_on).distinct()), key, "left_semi")
+    return joined.unionByName(join_on(flood, F.broadcast(needed), key, "left"))
+
+
+def _is_later_copy(
+    rows: DataFrame, shared: Sequence[str], order_by: Sequence[str] | None, together: Sequence[Column]
+) -> Column:
+    order = _sort_keys(rows, tie_breakers(rows.columns, shared, order_by)) or columns(shared)
+    return F.row_number().over(Window.partitionBy(*together).orderBy(*order)) > 1
+
+
+def _mark_flood(hot: DataFrame, shared: Sequence[str], flag: str, order_by: Sequence[str] | None) -> DataFrame:
+    numbered = materialize(hot.withColumn("_dq_row", F.monotonically_increasing_id()))
     firsts = first_per_key(numbered, shared, order_by).select("_dq_row", F.lit(False).alias(flag))
-    hot_marked = numbered.join(F.broadcast(firsts), "_dq_row", "left").withColumn(flag, F.isnull(column(flag)))
-    return marked.unionByName(hot_marked.drop("_dq_row"))
+    marked = numbered.join(F.broadcast(firsts), "_dq_row", "left").withColumn(flag, F.isnull(column(flag)))
+    return marked.drop("_dq_row")
 
 
 def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], also: Mapping[str, Column], last: bool
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None, also: Mapping[str, Column], last: bool
 ) -> DataFrame:
     ranked = tie_breakers(rows.columns, keys, order_by)
     aggregates = [aggregate.alias(name) for name, aggregate in also.items()]
     if not ranked:
         return rows.groupBy(*columns(rows.columns)).agg(*aggregates) if also else rows.distinct()
     values = F.struct(*columns(ranked))
-    if all(_is_orderable(rows, name) for name in ranked):
+    if all(is_comparable(rows.schema[name]) for name in ranked):
         winner = F.max(values) if last else F.min(values)
     else:
         order = F.struct(*_sort_keys(rows, ranked))
@@ -112,11 +164,6 @@ def _quick_to_sort(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
     return columns(times + others) if times else [key_hash(keys), *columns(keys)]
 
 
-def _is_orderable(rows: DataFrame, name: str) -> bool:
-    type_name = rows.schema[name].dataType.simpleString()
-    return "map<" not in type_name and type_name != "variant"
-
-
 def _sort_keys(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """Maps and variants have no order in Spark, so they rank by their JSON text."""
-    return [column(name) if _is_orderable(rows, name) else F.to_json(column(name)) for name in names]
+    return [column(name) if is_comparable(rows.schema[name]) else F.to_json(column(name)) for name in names]

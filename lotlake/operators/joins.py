@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.functions.columns import all_of, column, columns
+from lotlake.functions.columns import all_of, column, columns, is_comparable
 from lotlake.operators.skew import Salting, plan_salting, shuffle_tasks
-from lotlake.operators.union import common_type
+from lotlake.operators.standardize import evaluate_once
+from lotlake.operators.union import widen
 from lotlake.scratch import materialize
 
-SALT = "_dq_salt"
-
+_SALT = "_dq_salt"
 _PAIRS_PER_TASK = 1_000_000
+_MOST_BROADCAST_HASHES = 2_000_000
+_SPREADING_COLUMNS = 3
 
 
 def join_on(
@@ -42,9 +44,16 @@ def join_on(
         raise ValueError(f"both sides of the join have the columns {clashes}; drop or rename them on one")
 
     renamed = {key: f"_right_{key}" for key in keys}
-    types = [common_type([left.schema[key].dataType, right.schema[key].dataType]) for key in keys]
-    ours = [column(key).cast(kind) for key, kind in zip(keys, types)]
-    theirs = [column(renamed[key]).cast(kind) for key, kind in zip(keys, types)]
+    ours, theirs = [], []
+    for key in keys:
+        kinds = left.schema[key].dataType, right.schema[key].dataType
+        pair = widen(column(key), kinds[0], kinds), widen(column(renamed[key]), kinds[1], kinds)
+        if kinds[0] != kinds[1]:
+            # Equal values only have equal hashes in one and the same type, whichever Spark settles on.
+            both = left.select(pair[0]).union(right.withColumnsRenamed(renamed).select(pair[1]))
+            pair = tuple(side.cast(both.schema[0].dataType) for side in pair)
+        ours.append(pair[0])
+        theirs.append(pair[1])
     keys_equal = all_of(a.eqNullSafe(b) if nulls_match else a == b for a, b in zip(ours, theirs))
     condition = (F.xxhash64(*ours) == F.xxhash64(*theirs)) & keys_equal
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -53,33 +62,53 @@ def join_on(
 def join_salted(
     left: DataFrame,
     right: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
+    keys: str | Sequence[str],
+    spread_by: Sequence[str] | None = None,
     how: str = "inner",
     salting: Salting | None = None,
 ) -> DataFrame:
-    """A :func:`join_on` that deals the left rows of a hot key over many tasks and copies its right rows to each.
+    """A :func:`join_on` that deals the left rows of a hot first key over many tasks, and copies its right rows to each.
+
+    Nothing is probed or salted if the right side is small enough for Spark to broadcast it.
 
     Args:
-        spread_by: Left columns that vary within a key.
-        salting: The hot keys of ``left``, for callers that can find them more cheaply than by probing it.
+        spread_by: Left columns that vary within a key; by default the first three others.
+        salting: That of ``left``, for callers that can probe something cheaper with the same keys.
     """
-    salting = salting or plan_salting(left, column(key))
-    if not salting.salts or left.schema[key].dataType != right.schema[key].dataType:
-        return join_on(left, right, key, how)
-    dealt = left.withColumn(SALT, salting.one_salt(column(key), columns(spread_by)))
-    copied = right.withColumn(SALT, salting.every_salt(column(key)))
-    return join_on(dealt, copied, [key, SALT], how).drop(SALT)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    key, kinds = column(keys[0]), (left.schema[keys[0]].dataType, right.schema[keys[0]].dataType)
+    ours, theirs = (widen(key, kind, kinds) for kind in kinds)
+    if salting is None or kinds[0] != kinds[1]:
+        salting = plan_salting(left, ours)
+    hash_alike = kinds[0] == kinds[1] or left.select(ours).dtypes[0][1] == right.select(theirs).dtypes[0][1]
+    if left.isStreaming or not hash_alike or _is_broadcast(right) or not salting.salts:
+        return join_on(left, right, keys, how)
+    if spread_by is None:
+        others = [field.name for field in left.schema if field.name not in keys and is_comparable(field)]
+        spread_by = others[:_SPREADING_COLUMNS]
+    dealt = left.withColumn(_SALT, salting.one_salt(ours, columns(spread_by)))
+    copied = right.withColumn(_SALT, salting.every_salt(theirs))
+    return join_on(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def look_up(facts: DataFrame, dimension: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
+    """An inner :func:`join_salted` in which only the ``dimension`` can be broadcast.
 
+    Spark guesses the size of a few columns of a compressed table far too low, and would sometimes broadcast
+    the facts. It cannot do that in a left join, so the unmatched rows are dropped only after one.
+    """
+    matched = join_salted(facts, dimension.withColumn("_found", F.lit(True)), key, how="left", salting=salting)
+    return evaluate_once(matched, ["_found"]).where("_found").drop("_found")
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """An inner :func:`join_on` in which only the ``dimension`` can be broadcast.
 
-    Spark guesses the size of a few columns of a compressed table far too low, and would sometimes broadcast
-    the facts. It cannot do that in a left join, which stays one as long as the filter on it involves both sides.
+def narrow_to_hashes(history: DataFrame, hashed_key: Column, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """The rows of ``history`` whose ``hashed_key`` is among the ``n_wanted`` values in the one column of ``wanted``.
+
+    Up to two million are broadcast, so that a small change shuffles nothing of a large table. More are shuffled.
     """
-    matched = join_on(facts, dimension.withColumn("_found", column(key)), key, "left")
-    return matched.where(F.when(F.isnotnull("_found"), column(key)).isNotNull()).drop("_found")
+    hashes = wanted.toDF("_dq_hash")
+    side = F.broadcast(hashes) if n_wanted <= _MOST_BROADCAST_HASHES else hashes
+    return history.join(side, hashed_key == F.col("_dq_hash"), "left_semi")
 
 
 def join_many_to_many(
@@ -113,16 +142,29 @@ def join_many_to_many(
 
 
 def mark_matches(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str, only: Column | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    only: Column | None = None,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Add ``flag``, true where ``other`` has a row with the same non-null keys. No row is multiplied.
 
     Args:
-        only: The rows whose answer matters. The rest get false, and are salted to stay spread over the
-            tasks. Adaptive execution goes by compressed size, so it would miss a flood of identical rows.
+        only: The rows whose answer matters. The rest get false, and stay spread over the tasks even if they
+            are a flood of identical rows.
+        salting: That of the first key, if many of the rows that matter may share it.
     """
     known = other.select(*columns(keys)).distinct().withColumn(flag, F.lit(True))
     if only is not None:
-        rows = rows.withColumn("_dq_salt", F.when(only, -1).otherwise(F.spark_partition_id()))
-        known, keys = known.withColumn("_dq_salt", F.lit(-1)), [*keys, "_dq_salt"]
-    return join_on(rows, known, keys, "left").withColumn(flag, F.isnotnull(column(flag))).drop("_dq_salt")
+        rows = rows.withColumn("_dq_aside", F.when(only, -1).otherwise(F.spark_partition_id()))
+        known, keys = known.withColumn("_dq_aside", F.lit(-1)), [*keys, "_dq_aside"]
+    marked = join_salted(rows, known, keys, None, "left", salting) if salting else join_on(rows, known, keys, "left")
+    return marked.withColumn(flag, F.isnotnull(column(flag))).drop("_dq_aside")
+
+
+def _is_broadcast(side: DataFrame) -> bool:
+    """Whether Spark's size estimate is within its limit for broadcasting."""
+    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,12 +1,13 @@
 """Finding the keys that are too large for a window or a join, which send all rows of a key to one task.
 
-Sizes are estimated right away, from the key hashes of one row in a hundred. An estimate only chooses the
-route that a key's rows take, and every route gives the same result.
+A key is hot if it would fill more than half of an average shuffle task, so there are fewer than two hot keys
+per task, however large the table. Sizes are estimated from the key hashes of one row in a hundred. An estimate
+only chooses the route that a key's rows take, and every route gives the same result.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ HOT_KEY_ROWS_SETTING = "spark.lotlake.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _PROBED_ROWS_PER_HOT_KEY = 200
-_PROBED_ROWS_PER_SALTED_KEY = 10
+_SALTED_SHARE_OF_HOT_KEY_ROWS = 1 / 20
 _SALTS_PER_TASK = 16
 _FEWEST_TASKS = 8
 
@@ -31,30 +32,44 @@ class KeySplit(NamedTuple):
     hot_tasks: int = 0
 
 
-@dataclass(frozen=True)
+class _HotKeys(NamedTuple):
+    """The estimated rows of each hot key by its hash, and those of an average task."""
+
+    sizes: dict[int, float]
+    task_rows: float
+
+
 class Salting:
-    """Over how many salt values the rows of each hot key are dealt. All other keys have only the salt 0.
+    """Cuts each hot key into pieces of a sixteenth of a task, told apart by a salt. Other keys have only the salt 0.
 
-    Attributes:
-        salts: The number of values by the ``xxhash64`` of a key.
+    The hot keys are not looked for until they are needed.
     """
 
-    salts: Mapping[int, int] = field(default_factory=dict)
+    def __init__(self, find_hot_keys: Callable[[], _HotKeys]):
+        self._find_hot_keys = find_hot_keys
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """The number of salts of each hot key, by the key's ``xxhash64``."""
+        sizes, task_rows = self._find_hot_keys()
+        return {hashed: math.ceil(_SALTS_PER_TASK * size / task_rows) for hashed, size in sizes.items()}
 
     def one_salt(self, key: Column, spread_by: Sequence[Column]) -> Column:
         """The salt of a row. Rows that agree on ``key`` and ``spread_by`` get the same one."""
-        return F.when(self._is_hot(key), F.pmod(F.hash(*spread_by), self._count(key))).otherwise(0)
+        return self._if_hot(key, lambda count: F.pmod(F.hash(key, *spread_by), count))
 
     def every_salt(self, key: Column) -> Column:
         """A generator of all salts of a key, for the side of a join that has to meet each of them."""
-        return F.explode(F.sequence(F.lit(0), F.when(self._is_hot(key), self._count(key) - 1).otherwise(0)))
+        return F.explode(F.sequence(F.lit(0), self._if_hot(key, lambda count: count - 1)))
+
+    def _if_hot(self, key: Column, from_count: Callable[[Column], Column]) -> Column:
+        if not self.salts:
+            return F.lit(0)
+        counts = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in self.salts.items())})")
+        return F.when(F.xxhash64(key).isin(list(self.salts)), from_count(counts[F.xxhash64(key)])).otherwise(0)
 
-    def _is_hot(self, key: Column) -> Column:
-        return F.xxhash64(key).isin(list(self.salts))
 
-    def _count(self, key: Column) -> Column:
-        entries = ", ".join(f"{hashed}L, {count}" for hashed, count in self.salts.items())
-        return F.expr(f"map({entries})").cast("map<bigint, int>")[F.xxhash64(key)]
+NO_SALTING = Salting(lambda: _HotKeys({}, 0.0))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -68,35 +83,49 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
-    """Divide ``rows`` into those of ordinary keys and those of hot keys.
+    """Divide ``rows`` into those of ordinary keys and those of hot keys, which are looked for right away.
 
     Every row is on exactly one side, together with all other rows of its key.
     """
-    key = key_hash(keys)
-    hot_sizes, _ = _hot_sizes(rows, key, _PROBED_ROWS_PER_HOT_KEY)
-    if not hot_sizes:
-        return KeySplit(rows)
-    is_hot = key.isin(list(hot_sizes))
-    hot_tasks = math.ceil(sum(hot_sizes.values()) / hot_key_rows(rows.sparkSession))
-    return KeySplit(rows.where(~is_hot), rows.where(is_hot), min(hot_tasks, shuffle_tasks(rows.sparkSession)))
+    return _split(rows, keys, _probe(rows, key_hash(keys))[0])
 
 
 def plan_salting(rows: DataFrame, key: Column) -> Salting:
-    """A salting that cuts each hot value of ``key`` into pieces of a sixteenth of an average task."""
-    hot_sizes, task_rows = _hot_sizes(rows, F.xxhash64(key), _PROBED_ROWS_PER_SALTED_KEY)
-    return Salting({hashed: math.ceil(_SALTS_PER_TASK * size / task_rows) for hashed, size in hot_sizes.items()})
+    """The salting for the values that ``key`` has in ``rows``."""
+    return Salting(lambda: _probe(rows, F.xxhash64(key))[0])
 
 
-def _hot_sizes(rows: DataFrame, hashed_key: Column, fewest_probed: int) -> tuple[dict[int, float], float]:
-    """The estimated rows of each hot key, and those of an average shuffle task.
+def plan_salting_and_split(rows: DataFrame, key: str, keys: Sequence[str]) -> tuple[Salting, KeySplit]:
+    """:func:`plan_salting` for a ``key`` among ``keys`` and :func:`split_hot_keys` for all of them, by one probe."""
+    of_key, of_keys = _probe(rows, key_hash([key]), key_hash(keys))
+    return Salting(lambda: of_key), _split(rows, keys, of_keys)
 
-    A key is hot if it would fill more than half of a task, so there are fewer than two hot keys per task,
-    however large the table.
-    """
+
+def _split(rows: DataFrame, keys: Sequence[str], hot: _HotKeys) -> KeySplit:
+    fewest_rows = hot_key_rows(rows.sparkSession)
+    sizes = {hashed: size for hashed, size in hot.sizes.items() if size >= fewest_rows}
+    if not sizes:
+        return KeySplit(rows)
+    is_hot = key_hash(keys).isin(list(sizes))
+    hot_tasks = min(math.ceil(sum(sizes.values()) / fewest_rows), shuffle_tasks(rows.sparkSession))
+    return KeySplit(rows.where(~is_hot), rows.where(is_hot), hot_tasks)
+
+
+def _probe(rows: DataFrame, *hashed_keys: Column) -> list[_HotKeys]:
+    """The hot values of each key, where every key subdivides the one before it."""
     fewest_rows, tasks = hot_key_rows(rows.sparkSession), shuffle_tasks(rows.sparkSession)
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / fewest_rows)
-    probe = rows.sample(fraction, seed=0).select(hashed_key.alias("key")).rollup("key").count()
-    large = probe.where(F.col("count") >= min(fewest_probed, fewest_rows))
-    sizes = {hashed: probed / fraction for hashed, probed in large.orderBy(F.desc("count")).take(2 * tasks)}
-    task_rows = sizes.pop(None, 0) / tasks
-    return {hashed: size for hashed, size in sizes.items() if size > task_rows / 2}, task_rows
+    names = [f"key_{depth}" for depth in range(len(hashed_keys))]
+    groups = rows.sample(fraction, seed=0).select(*hashed_keys).toDF(*names).rollup(*names).count()
+    large = groups.where(F.col("count") >= max(fewest_rows * _SALTED_SHARE_OF_HOT_KEY_ROWS * fraction, 2))
+
+    total, sizes = 0.0, [{} for _ in names]
+    for *hashes, probed in large.orderBy(F.desc("count")).take(2 * tasks * len(names) + 1):
+        if given := [hashed for hashed in hashes if hashed is not None]:
+            sizes[len(given) - 1][given[-1]] = probed / fraction
+        else:
+            total = probed / fraction
+    return [
+        _HotKeys({hashed: size for hashed, size in found.items() if size > total / tasks / 2}, total / tasks)
+        for found in sizes
+    ]

@@ -1,33 +1,54 @@
-"""Stacking tables of different shapes."""
+"""Stacking and comparing tables of different shapes."""
 
 from collections.abc import Collection, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
-    DoubleType,
+    DateType,
+    DecimalType,
     IntegralType,
-    LongType,
     NullType,
     NumericType,
     StringType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from lotlake.functions.columns import column
+from lotlake.functions.utc import assume_utc
 
+_MOST_DECIMAL_DIGITS = 38
+_ANY_WHOLE_NUMBER = DecimalType(19, 0)
 
-def common_type(types: Collection[DataType]) -> DataType:
-    """A type that values of all ``types`` can be cast to without an error.
 
-    Spark would read text as a number to match a numeric column, and fail on the first word it meets.
+def widen(value: Column, own: DataType, among: Collection[DataType]) -> Column:
+    """``value``, of type ``own``, in a type that holds the values of all types ``among``.
+
+    Whole numbers and decimals keep every digit, and dates and zoneless times become instants in UTC. If one
+    type is text, so is the result: Spark would read the text as a number, and fail on the first word it meets.
+    Any other mixture is left to Spark.
     """
-    known = {kind.simpleString(): kind for kind in types if not isinstance(kind, NullType)}.values()
-    if len(known) <= 1:
-        return next(iter(known), NullType())
-    if all(isinstance(kind, IntegralType) for kind in known):
-        return LongType()
-    return DoubleType() if all(isinstance(kind, NumericType) for kind in known) else StringType()
+    kinds = list({kind.simpleString(): kind for kind in among if not isinstance(kind, NullType)}.values())
+
+    def all_are(*classes: type) -> bool:
+        return all(isinstance(kind, classes) for kind in kinds)
+
+    if len(kinds) <= 1:
+        return value.cast(kinds[0]) if kinds and isinstance(own, NullType) else value
+    if any(isinstance(kind, StringType) for kind in kinds):
+        return value.cast("string")
+    if all_are(IntegralType):
+        return value.cast("bigint")
+    if all_are(IntegralType, DecimalType):
+        return _as_exact_number(value, [kind if isinstance(kind, DecimalType) else _ANY_WHOLE_NUMBER for kind in kinds])
+    if all_are(NumericType):
+        return value.cast("double")
+    if all_are(DateType, TimestampNTZType, TimestampType) and not isinstance(own, TimestampType):
+        return assume_utc(value)
+    return value
 
 
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
@@ -35,19 +56,24 @@ def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     parts = list(parts)
     if not parts:
         raise ValueError("union_by_name needs at least one DataFrame")
-    types: dict[str, list[DataType]] = {}
+    types: dict[str, set[DataType]] = {}
     for part in parts:
         for field in part.schema:
-            types.setdefault(field.name, []).append(field.dataType)
-    target = {name: common_type(kinds) for name, kinds in types.items()}
-    aligned = (_cast_to(part, target) for part in parts)
+            types.setdefault(field.name, set()).add(field.dataType)
+    aligned = (_widen_columns(part, types) for part in parts)
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), aligned)
 
 
-def _cast_to(rows: DataFrame, target: dict[str, DataType]) -> DataFrame:
-    casts = {
-        field.name: column(field.name).cast(target[field.name])
-        for field in rows.schema
-        if field.dataType.simpleString() != target[field.name].simpleString()
-    }
-    return rows.withColumns(casts) if casts else rows
+def _as_exact_number(value: Column, kinds: Collection[DecimalType]) -> Column:
+    """Where no decimal type is wide enough, the digits are kept as text without trailing zeros."""
+    scale = max(kind.scale for kind in kinds)
+    precision = scale + max(kind.precision - kind.scale for kind in kinds)
+    if precision <= _MOST_DECIMAL_DIGITS:
+        return value.cast(DecimalType(precision, scale))
+    return F.regexp_replace(value.cast("string"), r"\.0*$|(\.\d*[1-9])0+$", "$1")
+
+
+def _widen_columns(rows: DataFrame, types: dict[str, set[DataType]]) -> DataFrame:
+    mixed = (field for field in rows.schema if len(types[field.name]) > 1)
+    widened = {field.name: widen(column(field.name), field.dataType, types[field.name]) for field in mixed}
+    return rows.withColumns(widened) if widened else rows

@@ -1,16 +1,17 @@
 """What "clean" means for a feed. Every job and report takes its types and checks from here."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.feeds import HEADERS, Feed
+from lotlake.feeds import FACT_FEEDS, HEADERS, Feed
 from lotlake.functions.columns import column
 from lotlake.operators.checks import FK_MISSING, FUTURE, Check, ForeignKey, NotFuture, Required, Unique, passing_rows
 from lotlake.operators.dedup import deciding_columns
 from lotlake.operators.joins import look_up
+from lotlake.operators.skew import NO_SALTING, Salting, plan_salting
 from lotlake.operators.standardize import evaluate_once, standardize
 from lotlake.sources.tables import TableSource
 
@@ -43,13 +44,15 @@ def identity_checks(feed: Feed) -> list[Check]:
     return [Required(feed.keys), Unique(feed.keys)] if feed.unique else [Required(feed.keys)]
 
 
-def readiness_checks(feed: Feed, run_time: datetime, parents: DataFrame | None) -> list[Check]:
+def readiness_checks(
+    feed: Feed, run_time: datetime, parents: DataFrame | None, salting: Salting | None = None
+) -> list[Check]:
     """The checks that come last, and that a row may still pass once time moves on or its parent arrives."""
     checks: list[Check] = []
     if feed.time_column:
         checks.append(NotFuture(feed.time_column, run_time))
     if parents is not None:
-        checks.append(ForeignKey(feed.parent_key, parents))
+        checks.append(ForeignKey(feed.parent_key, parents, salting=salting))
     return checks
 
 
@@ -69,6 +72,7 @@ class CleanView:
     raw: TableSource
     run_time: datetime
     stored: TableSource | None = None
+    _saltings: dict[Feed, Salting] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def rows(self, feed: Feed, *wanted: str, allow_orphans: bool = False) -> DataFrame:
         """The feed's clean rows, with their key and the ``wanted`` columns.
@@ -77,29 +81,39 @@ class CleanView:
             allow_orphans: Skip the check for a parent, for callers whose own inner join to the parent
                 drops those rows anyway.
         """
-        if self._is_stored(feed):
+        if self.is_stored(feed):
             return self.stored.read(feed.clean_table).select(*feed.keys, *wanted)
         rows = self.narrowed(feed, keyed_rows(feed, self.raw.read(feed.raw_table)), *wanted)
         parents = None if allow_orphans else self.parents(feed)
-        return passing_rows(rows, feed_checks(feed, self.run_time, parents)).select(*feed.keys, *wanted)
+        readiness = readiness_checks(feed, self.run_time, parents, None if parents is None else self._salting(feed))
+        return passing_rows(rows, [*identity_checks(feed), *readiness]).select(*feed.keys, *wanted)
 
-    def whole_rows(self, feed: Feed, allow_orphans: bool = False) -> DataFrame:
+    def whole_rows(self, feed: Feed) -> DataFrame:
         """Like :meth:`rows`, with all columns in table order."""
-        if self._is_stored(feed):
+        if self.is_stored(feed):
             return self.stored.read(feed.clean_table)
         names = self.raw.read(feed.raw_table).columns
         wanted = [name for name in names if name not in feed.keys]
-        return self.rows(feed, *wanted, allow_orphans=allow_orphans).select(*names)
+        return self.rows(feed, *wanted).select(*names)
 
     def with_header(self, rows: DataFrame, *wanted: str) -> DataFrame:
         """Those of ``rows`` whose batch has a clean header, with the ``wanted`` columns of that header."""
-        return look_up(rows, self.rows(HEADERS, *wanted), "batch_id")
+        return self.with_batch(rows, self.rows(HEADERS, *wanted))
+
+    def with_batch(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose batch has a row in ``batches``, with its columns.
+
+        Rows that are single events or tests are salted like their whole feed, whose batch ids are cheap to probe.
+        """
+        feed = next((feed for feed in FACT_FEEDS if set(feed.keys) <= set(rows.columns)), None)
+        return look_up(rows, batches, "batch_id", self._salting(feed) if feed else NO_SALTING)
 
     def parents(self, feed: Feed) -> DataFrame | None:
         """The clean keys that the feed's rows may refer to, None if it refers to no other feed."""
         return self.rows(feed.parent) if feed.parent else None
 
-    def _is_stored(self, feed: Feed) -> bool:
+    def is_stored(self, feed: Feed) -> bool:
+        """Whether the feed's clean rows are read from a table rather than worked out."""
         return self.stored is not None and feed.keeps_clean_table
 
     @staticmethod
@@ -107,3 +121,9 @@ class CleanView:
         """``typed`` without the columns that affect neither a check's outcome nor the ``wanted`` values."""
         checked = [feed.parent_key] if feed.parent else []
         return typed.select(*deciding_columns(typed.columns, feed.keys, [*wanted, *checked]))
+
+    def _salting(self, feed: Feed) -> Salting:
+        if feed not in self._saltings:
+            rows = self.whole_rows(feed) if self.is_stored(feed) else typed_rows(feed, self.raw.read(feed.raw_table))
+            self._saltings[feed] = plan_salting(rows, column(feed.parent_key))
+        return self._saltings[feed]

@@ -4,14 +4,17 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotlake.concurrency import run_together
 from lotlake.feeds import DELIVERY_COLUMNS, EQUIPMENT, EVENTS, HEADERS, QC_TESTS, SITES, Feed
-from lotlake.functions.columns import columns
+from lotlake.functions.columns import all_of, column
 from lotlake.functions.quality import OUT_OF_SPEC, is_event
-from lotlake.functions.utc import utc_date
+from lotlake.functions.utc import instant, utc_date
+from lotlake.operators.dedup import mark_later_copies_and_join
 from lotlake.operators.joins import look_up
-from lotlake.plans.cleaning import CleanView
+from lotlake.operators.standardize import evaluate_once
+from lotlake.plans.cleaning import CleanView, typed_rows
 from lotlake.plans.silver import PRODUCT_TABLE
 from lotlake.sources.tables import Layer, TableSource, row_counts
 
@@ -26,6 +29,8 @@ KPI_TABLE = "kpi_daily_oos"
 KPI_KEYS = ("event_date", "site_id", "product_id")
 MART_TABLES = (*DIMENSIONS, *FACT_TABLES.values(), KPI_TABLE)
 
+_HEADER = "_dq_header"
+
 
 def batch_fact(headers: DataFrame, rows: DataFrame) -> DataFrame:
     """Each event or test behind all columns of its batch's header.
@@ -33,16 +38,20 @@ def batch_fact(headers: DataFrame, rows: DataFrame) -> DataFrame:
     The delivery columns are the header's. Senders may add any column at any time, so if both sides have
     another one in common, the fact's own is published with the prefix ``fact_``.
     """
-    own = rows.drop(*DELIVERY_COLUMNS)
-    taken = {name.lower() for name in headers.columns}.difference(HEADERS.keys)
-    own = own.withColumnsRenamed({name: f"fact_{name}" for name in own.columns if name.lower() in taken})
-    measures = [name for name in own.columns if name not in HEADERS.keys]
-    return look_up(own, headers, "batch_id").select(columns([*headers.columns, *measures]))
+    return _with_header_first(look_up(rows.drop(*DELIVERY_COLUMNS), _nested(headers), "batch_id"))
 
 
 def fact_of(clean: CleanView, feed: Feed) -> DataFrame:
-    """The feed's mart fact, computed without a stored clean layer."""
-    return batch_fact(clean.whole_rows(HEADERS), clean.whole_rows(feed, allow_orphans=True))
+    """The feed's mart fact. Without a stored clean layer, one shuffle serves to deduplicate and to join."""
+    headers = clean.whole_rows(HEADERS)
+    if clean.is_stored(feed):
+        return batch_fact(headers, clean.whole_rows(feed))
+    typed = typed_rows(feed, clean.raw.read(feed.raw_table))
+    joined = mark_later_copies_and_join(typed, feed.keys, "_dq_is_copy", _nested(headers), "batch_id")
+    is_complete = all_of(map(F.isnotnull, (*feed.keys, _HEADER)))
+    is_clean = is_complete & ~F.col("_dq_is_copy") & (F.col(feed.time_column) <= instant(clean.run_time))
+    facts = evaluate_once(joined.withColumn("_dq_is_clean", is_clean), ["_dq_is_clean"]).where("_dq_is_clean")
+    return _with_header_first(facts.drop("_dq_is_copy", "_dq_is_clean", *DELIVERY_COLUMNS))
 
 
 def daily_event_counts(event_fact: DataFrame, event_type: str, by: Sequence[str]) -> DataFrame:
@@ -86,3 +95,14 @@ def publish_marts(clean: TableSource, mart: Layer) -> DataFrame:
     steps |= {dimension: partial(publish_dimension, clean, mart, dimension) for dimension in DIMENSIONS}
     run_together(mart.spark, steps)
     return row_counts(mart, MART_TABLES)
+
+
+def _nested(headers: DataFrame) -> DataFrame:
+    return headers.select("batch_id", F.struct("*").alias(_HEADER))
+
+
+def _with_header_first(rows: DataFrame) -> DataFrame:
+    taken = {name.lower() for name in rows.schema[_HEADER].dataType.names}
+    own = [name for name in rows.columns if name not in (*HEADERS.keys, _HEADER)]
+    measures = (column(name).alias(f"fact_{name}" if name.lower() in taken else name) for name in own)
+    return rows.select(f"{_HEADER}.*", *measures)

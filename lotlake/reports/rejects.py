@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.feeds import EVENTS, FACT_FEEDS, FEEDS, HEADERS, INGEST_TS, SOURCE_FILE, Feed
 from lotlake.functions.columns import any_of, columns, sum_if
+from lotlake.functions.quality import plain_spelling
 from lotlake.functions.utc import instant
 from lotlake.operators.checks import DUPLICATE, FK_MISSING, FUTURE, NOT_NULL, REASON, Required, Split, tag_failures
 from lotlake.operators.dedup import first_per_key
@@ -65,7 +65,7 @@ def violation_overlap(clean: CleanView, feed: Feed = EVENTS) -> DataFrame:
     )
 
 
-def delivery_gate(clean: CleanView, tolerated_percent: int = 20) -> DataFrame:
+def delivery_gate(clean: CleanView, tolerated_percent: int = 20, feeds: Sequence[Feed] = FACT_FEEDS) -> DataFrame:
     """Each fact file's share of rejected rows, flagged above the tolerance: it is broken or was re-sent."""
     files = union_by_name(
         _tagged(clean, feed, SOURCE_FILE)
@@ -75,7 +75,7 @@ def delivery_gate(clean: CleanView, tolerated_percent: int = 20) -> DataFrame:
             F.count(REASON).alias("rejected_rows"),
             F.count_if(F.col(REASON) == DUPLICATE).alias("duplicate_rows"),
         )
-        for feed in FACT_FEEDS
+        for feed in feeds
     )
     rejected, rows_in = F.col("rejected_rows"), F.col("rows_in")
     return files.withColumns(
@@ -136,7 +136,7 @@ def orphan_batches(raw: TableSource) -> DataFrame:
         )
     )
     known = raw.read(HEADERS.raw_table).select("batch_id").distinct()
-    spelling = F.translate(F.trim("batch_id"), ascii_lowercase, ascii_uppercase).alias("spelling")
+    spelling = plain_spelling("batch_id").alias("spelling")
     suggestions = known.groupBy(spelling).agg(F.min("batch_id").alias("likely_batch_id"))
     orphans = join_on(used, known, "batch_id", "left_anti").select("*", spelling)
     return join_on(orphans, suggestions, "spelling", "left").drop("spelling")

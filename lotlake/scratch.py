@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     with _setup_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(_CHECKPOINT_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+            if not configured and context.master.partition("[")[0] != "local":
                 raise ValueError(f"set {_CHECKPOINT_SETTING} to a folder that all executors can reach")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lotlake-"))
         return context.getCheckpointDir()
@@ -42,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def snapshot(rows: DataFrame) -> DataFrame:
+def snapshot(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as Parquet files, whose true size Spark knows.
 
     Use it in loops. A checkpoint inherits its plan's size estimate, which every join multiplies, so a
@@ -50,7 +51,7 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "snapshot")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

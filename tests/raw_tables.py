@@ -17,7 +17,9 @@ _OWN_COLUMNS = {
     SITES: "site_id bigint, site_name string, site_region string",
     EQUIPMENT: "equipment_id bigint, site_id bigint, equipment_type string",
     HEADERS: "batch_id string, site_id bigint, product_id string, parent_batch_id string, mfg_date date",
-    EVENTS: "batch_id string, event_type string, event_time string, event_value string, equipment_id bigint",
+    EVENTS: (
+        "batch_id string, event_type string, event_time string, event_value string, amount double, equipment_id bigint"
+    ),
     QC_TESTS: (
         "batch_id string, test_name string, test_time string, test_value double, result_value string, "
         "upper_limit string, lower_limit string"

@@ -4,6 +4,7 @@ import io
 import itertools
 import math
 import os
+import statistics
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -14,6 +15,7 @@ from urllib.parse import urlsplit
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import spark_partition_id
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +29,10 @@ _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def data_dir(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    """The folder of the sample tables at this scale."""
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
+    return str(Path(root) / scale)
 
 
 def at(text: str) -> datetime:
@@ -62,11 +67,11 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple] | DataFrame) -> Non
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the raw tables of ``folder`` as views."""
+    """An in-process DuckDB with the tables of ``folder`` as views."""
     database = duckdb.connect(config={"threads": 2})
     database.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return database
 
 
@@ -91,12 +96,32 @@ def executed_plan(result: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def largest_and_median_task(rows: DataFrame) -> tuple[int, float]:
+    """How many of the rows the fullest task of their last stage holds, and how many the median one."""
+    sizes = [size for _, size in rows_of(rows.withColumn("task", spark_partition_id()).groupBy("task").count())]
+    return max(sizes), statistics.median(sizes)
+
+
 def files_under(folder: str) -> set[str]:
     """The data files of a local table, relative to its folder."""
     root = Path(urlsplit(folder).path)
     return {str(path.relative_to(root)) for path in root.rglob("part-*")}
 
 
+@contextmanager
+def unreadable(folder: str) -> Iterator[None]:
+    """Within the block, the data files under a local folder hold made-up garbage, so that reading one fails."""
+    contents = {path: path.read_bytes() for path in Path(urlsplit(folder).path).rglob("part-*")}
+    assert contents, f"no data files under {folder}"
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def drop_files(landing: Path, files: dict[str, str]) -> None:
     """Deliver files, given as text by relative path."""
     for name, text in files.items():
@@ -109,8 +134,8 @@ def crash_once_after(layer: Layer, method: str, table: str | None = None) -> Ite
     """Within the block, the first write by this method, to ``table`` if given, is followed by a ``staged crash``."""
     write, calls = getattr(layer, method), itertools.count()
 
-    def crashing(written: str, *arguments: object) -> None:
-        write(written, *arguments)
+    def crashing(written: str, *arguments: object, **options: object) -> None:
+        write(written, *arguments, **options)
         if table in (None, written) and next(calls) == 0:
             raise RuntimeError("staged crash")
 

@@ -1,4 +1,5 @@
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -69,6 +70,38 @@ def test_repeated_and_null_dimension_keys_neither_multiply_nor_match(spark):
     assert_rows(bad, [(2,)])
 
 
+@pytest.mark.parametrize("decimal", ["decimal(20,0)", "decimal(38,21)"])
+def test_whole_numbers_and_decimals_are_compared_and_stacked_with_all_their_digits(spark, decimal):
+    dimension, rows = frame(spark, f"id {decimal}", [(Decimal(2**53),)]), frame(spark, "id bigint", [(2**53 + 1,)])
+    assert_rows(ForeignKey("id", dimension).split(rows).bad, [(2**53 + 1,)])
+    assert_rows(ForeignKey("id", dimension).keep(rows.selectExpr("id - 1 AS id")), [(2**53,)])
+    assert [int(value) for (value,) in rows_of(union_by_name([rows, dimension]))] == [2**53, 2**53 + 1]
+
+
+def test_a_date_equals_its_midnight_in_utc_whatever_the_sessions_zone(spark):
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    days = frame(elsewhere, "day date", [(date(2024, 1, 1),), (date(2024, 1, 2),)])
+    times = frame(elsewhere, "day timestamp", [(at("2024-01-01"),), (at("2024-01-02 00:00:01"),)])
+    assert_rows(ForeignKey("day", times).split(days).good, [(date(2024, 1, 1),)])
+    instants = [(at("2024-01-01"),), (at("2024-01-02"),), (at("2024-01-02 00:00:01"),)]
+    assert_rows(union_by_name([days, times]).distinct(), instants)
+
+
+def test_an_order_column_is_found_in_any_case_and_an_unknown_one_is_refused(spark):
+    rows = frame(spark, "key int, value string, version int", [(1, "a", 2), (1, "z", 1)])
+    assert_rows(Unique(["key"], order_by=["VERSION"]).split(rows).good, [(1, "z", 1)])
+    for use in (Unique(["key"], order_by=["revision"]).split, Unique(["key"], order_by=["revision"]).keep):
+        with pytest.raises(ValueError, match="revision"):
+            use(rows)
+
+
+def test_each_side_of_a_stored_result_is_read_without_the_other(spark):
+    sides = Required(["a"]).split(frame(spark, "a int, b int", [(1, 1), (None, 2)])).stored()
+    assert (rows_of(sides.good), rows_of(sides.bad_with_reason)) == ([(1, 1)], [(None, 2, "not_null")])
+    assert "PartitionFilters: [isnull(_dq_reason" in executed_plan(sides.good)
+
+
 def test_keys_of_earlier_loads_count_as_duplicates(spark):
     sides = NotSeen(["key"], frame(spark, "key int", [(1,), (1,)])).split(frame(spark, "key int", [(1,), (2,)]))
     assert_rows(sides.tagged, [(1, "duplicate"), (2, None)])
@@ -138,6 +171,15 @@ def test_any_chain_agrees_with_checking_row_by_row(spark, either_route, rows, re
     assert_rows(passing_rows(table, checks), [row[:-1] for row in expected if row[-1] is None])
 
 
+def test_a_reference_within_the_key_is_checked_in_the_order_of_the_chain(spark, either_route):
+    flood = [("hot", 0, "duplicate")] * 30
+    tagged = [("hot", 0, None), ("hot", 1, None), (None, 1, None), ("lost", 1, "fk_missing"), ("lost", 1, "duplicate")]
+    rows = frame(spark, "ref string, number int", [row[:2] for row in [*flood, *tagged, ("lost", None)]])
+    known = frame(spark, "ref string", [("hot",), ("hot",), (None,)])
+    checks = [Unique(["ref", "number"]), Required(["number"]), ForeignKey("ref", known)]
+    assert_rows(run_checks(rows, checks).tagged, [*flood, *tagged, ("lost", None, "not_null")])
+
+
 def test_a_union_matches_names_fills_gaps_and_widens_clashing_types(spark):
     first = frame(spark, "id bigint, size int, only_first string", [(1, 2, "x")])
     second = frame(spark, "size double, id string", [(0.5, "LOT-1")])

@@ -3,16 +3,24 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lotlake.dataset import YEAR_END
+from lotlake.feeds import EVENTS
 from lotlake.operators.checks import ForeignKey, Unique, run_checks
 from lotlake.operators.dedup import mark_later_copies
-from lotlake.operators.joins import join_many_to_many, join_on, look_up
+from lotlake.operators.joins import join_many_to_many, join_on, look_up, mark_matches, narrow_to_hashes
 from lotlake.operators.series import SUM, per_series
 from lotlake.operators.skew import split_hot_keys
-from tests.support import assert_rows, executed_plan, frame, rows_of, settings
+from lotlake.plans.cleaning import feed_checks
+from lotlake.plans.gold import batch_fact
+from tests.support import assert_rows, executed_plan, frame, largest_and_median_task, rows_of, settings
 
 ROWS = 240_000
 HOT_ROWS = ROWS // 3
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_TASKS = NO_BROADCAST | {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -57,7 +65,7 @@ def test_a_look_up_never_broadcasts_the_facts(spark):
     assert "LeftOuter, BuildRight" in executed_plan(found)
 
 
-def test_spark_can_split_the_hot_key_of_a_reference_check(spark, skewed):
+def test_spark_can_split_a_hot_key_that_nobody_salted(spark, skewed):
     small_tasks = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -66,7 +74,34 @@ def test_spark_can_split_the_hot_key_of_a_reference_check(spark, skewed):
     }
     rows = skewed.withColumn("payload", F.sha2(F.col("id").cast("string"), 256))
     with settings(spark, small_tasks | NO_BROADCAST):
-        assert "skew=true" in executed_plan(ForeignKey("key", spark.range(1, 100), key="id").split(rows).tagged)
+        assert "skew=true" in executed_plan(mark_matches(rows, spark.range(1, 100).toDF("key"), ["key"], "is_known"))
+
+
+def test_a_reference_check_spreads_a_hot_key_of_valid_rows(spark, skewed):
+    with settings(spark, MANY_TASKS):
+        tagged = ForeignKey("key", spark.range(ROWS), key="id").split(skewed).tagged
+        largest, median = largest_and_median_task(tagged.where("_dq_reason IS NULL"))
+    assert largest <= 2 * median
+
+
+def test_a_fact_with_a_hot_batch_is_shuffled_once_and_evenly(spark, skewed):
+    time = F.timestamp_seconds("id").alias("event_time")
+    events = skewed.select(F.col("key").cast("string").alias("batch_id"), F.lit("IPC").alias("event_type"), time)
+    headers = spark.range(ROWS).select(F.col("id").cast("string").alias("batch_id"), F.col("id").alias("site_id"))
+    with settings(spark, MANY_TASKS):
+        cleaned = run_checks(events, feed_checks(EVENTS, YEAR_END, headers)).good
+        fact_side = executed_plan(cleaned).split("Range (")[0]
+        assert fact_side.count("Exchange") == fact_side.count("Sort [") == 1
+        for rows in (cleaned, batch_fact(headers, events)):
+            largest, median = largest_and_median_task(rows)
+            assert largest <= 2 * median
+
+
+def test_a_small_change_shuffles_none_of_the_history(spark, skewed):
+    with settings(spark, NO_BROADCAST):
+        near = narrow_to_hashes(skewed, F.xxhash64("id"), spark.range(7, 9).select(F.xxhash64("id")), n_wanted=2)
+        assert_rows(near, [(7, 7), (8, 8)])
+        assert "hashpartitioning" not in executed_plan(near)
 
 
 def test_rejected_copies_stay_spread_in_a_later_reference_check(spark, skewed):
