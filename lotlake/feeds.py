@@ -51,6 +51,14 @@ class Feed:
     def quarantine_table(self) -> str:
         return f"dq_quarantine_{self.name}"
 
+    @property
+    def withdrawals_table(self) -> str:
+        return f"{self.name}_withdrawn_files"
+
+    @property
+    def repairs_table(self) -> str:
+        return f"{self.name}_repairs"
+
     @property
     def parent_key(self) -> str | None:
         return self.parent.keys[0] if self.parent else None

@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 
 from lotlake.concurrency import run_together
 from lotlake.feeds import INGEST_TS, Feed
-from lotlake.functions.utc import from_epoch_micros, instant, utc_month, with_zone
-from lotlake.operators.checks import REASON, NotSeen, continue_checks, tag_failures
+from lotlake.functions.columns import key_hash
+from lotlake.functions.utc import epoch_micros, from_epoch_micros, instant, utc_month
+from lotlake.operators.checks import FUTURE, REASON, NotSeen, continue_checks, tag_failures
+from lotlake.operators.joins import narrow_to_hashes
 from lotlake.operators.union import union_by_name
-from lotlake.plans.cleaning import CURABLE_REASONS, identity_checks, keyed_rows, readiness_checks, typed_rows
-from lotlake.scratch import materialize
+from lotlake.plans.cleaning import (
+    CURABLE_REASONS,
+    feed_checks,
+    identity_checks,
+    keyed_rows,
+    readiness_checks,
+    typed_rows,
+)
+from lotlake.scratch import materialize, snapshot_and_measure
 from lotlake.sources.quarantine import stamped
-from lotlake.sources.tables import LOAD, MONTH, Ingested, Layer, TableSource
-from lotlake.sources.upsert import in_months_of
+from lotlake.sources.tables import LOAD, MONTH, Layer, TableSource, in_months, month_numbers
 
 ACCEPTED_AT = "accepted_at"
 
@@ -43,11 +51,19 @@ class GrowingFact:
     def waiting_table(self) -> str:
         return f"{self.feed.name}_waiting"
 
+    @property
+    def progress_table(self) -> str:
+        return f"{self.feed.name}_progress"
+
     def clean_rows(self, after_load: int) -> DataFrame:
         """The rows accepted by the end of a load."""
         accepted = self.layer.read_partitioned(self.feed.clean_table)
         return accepted.where(F.col(LOAD) <= after_load).drop(LOAD, MONTH)
 
+    def accepted_in(self, load: int) -> DataFrame:
+        """The rows that one load accepted."""
+        return self.layer.read_partitioned(self.feed.clean_table).where(F.col(LOAD) == load).drop(LOAD, MONTH)
+
     def waiting_rows(self, after_load: int) -> DataFrame:
         """The rows held back at the end of a load, which must be one of the last two."""
         held = self.layer.read_partitioned(self.waiting_table)
@@ -69,7 +85,7 @@ class GrowingFact:
         rejected = stamped(tagged.where(~passed & ~waits), run_time)
         writes = {
             "clean": partial(layer.append_load, feed.clean_table, accepted, load, self._month()),
-            "quarantine": partial(layer.append_load, feed.quarantine_table, rejected, load),
+            "quarantine": partial(layer.append_load, feed.quarantine_table, rejected, load, self._reject_month()),
         }
         if self.wait_for:
             held = tagged.where(waits).drop(REASON)
@@ -77,31 +93,75 @@ class GrowingFact:
         run_together(layer.spark, writes)
 
     def _tagged(self, new_rows: DataFrame, parents: DataFrame, run_time: datetime, load: int) -> DataFrame:
-        tagged = tag_failures(new_rows, identity_checks(self.feed))
-        if load > 0:
-            tagged = NotSeen(self.feed.keys, self._taken_keys(new_rows, load)).mark(tagged)
-            if self.wait_for:
-                tagged = union_by_name([tagged, self.waiting_rows(load - 1)])
-        return continue_checks(tagged, readiness_checks(self.feed, run_time, parents))
-
-    def _taken_keys(self, new_rows: DataFrame, load: int) -> DataFrame:
-        """The keys whose first row came in an earlier load, wherever that row is now.
-
-        The time is part of the key, so only the months of the new rows are read from the clean table.
-        """
+        feed = self.feed
+        if load == 0:
+            return tag_failures(new_rows, feed_checks(feed, run_time, parents))
+        waiting = [self.waiting_rows(load - 1)] if self.wait_for else []
+        reach = Reach.of(feed, union_by_name([new_rows, *(held.select(feed.parent_key) for held in waiting)]))
+        taken = union_by_name(reach.keys_among(place) for place in [*self._stored_firsts(reach, load), *waiting])
+        tagged = tag_failures(new_rows, [*identity_checks(feed), NotSeen(feed.keys, taken)])
+        readiness = readiness_checks(feed, run_time, reach.parents_among(parents))
+        return continue_checks(union_by_name([tagged, *waiting]), readiness)
+
+    def _stored_firsts(self, reach: "Reach", load: int) -> list[DataFrame]:
+        """The first rows of keys from earlier loads. The time is part of the key, so other months are not read."""
         earlier = F.col(LOAD) < load
-        in_reach = in_months_of(new_rows, self._month())
-        places = [self.layer.read_partitioned(self.feed.clean_table).where(earlier & in_reach)]
-        if self.wait_for:
-            places.append(self.waiting_rows(load - 1))
-        if given_up := [reason for reason in CURABLE_REASONS if reason not in self.wait_for]:
+        places = [self.layer.read_partitioned(self.feed.clean_table).where(earlier & in_months(reach.months))]
+        if self._given_up:
             quarantined = self.layer.read_partitioned(self.feed.quarantine_table)
-            places.append(quarantined.where(earlier & F.col(REASON).isin(given_up)))
-        return union_by_name(place.select(*self.feed.keys) for place in places)
+            in_reach = in_months({*reach.months, *reach.years})
+            places.append(quarantined.where(earlier & in_reach & F.col(REASON).isin(self._given_up)))
+        return places
+
+    @property
+    def _given_up(self) -> list[str]:
+        return [reason for reason in CURABLE_REASONS if reason not in self.wait_for]
 
     def _month(self) -> Column:
         return utc_month(self.feed.time_column)
 
+    def _reject_month(self) -> Column | None:
+        """Where later loads look for rejected first rows. Future times scatter widely, so they go by their year."""
+        if not self._given_up:
+            return None
+        month = F.when(F.col(REASON) == FUTURE, F.trunc(self._month(), "year")).otherwise(self._month())
+        return F.when(F.col(REASON).isin(self._given_up), month)
+
+
+class Reach(NamedTuple):
+    """The keys, parents and months that some rows of a fact touch, for cutting history down before it is joined."""
+
+    feed: Feed
+    hashes: DataFrame
+    n_hashes: int
+    months: list[int]
+    years: list[int]
+
+    @classmethod
+    def of(cls, feed: Feed, rows: DataFrame) -> "Reach":
+        """Store the hashes of these typed rows now."""
+        hashes = rows.select(key_hash(feed.keys), _parent_hash(feed), utc_month(feed.time_column)).distinct()
+        summary = F.struct(F.count("*"), month_numbers(F.col("month")), month_numbers(F.trunc("month", "year")))
+        stored, measured = snapshot_and_measure(hashes.toDF("key", "parent", "month"), summary)
+        return cls(feed, stored, *measured)
+
+    def rows_among(self, history: DataFrame) -> DataFrame:
+        """The typed rows of ``history`` that may have one of the keys."""
+        return narrow_to_hashes(history, key_hash(self.feed.keys), self.hashes.select("key"), self.n_hashes)
+
+    def keys_among(self, history: DataFrame) -> DataFrame:
+        """Only the keys of :meth:`rows_among`."""
+        return self.rows_among(history).select(*self.feed.keys)
+
+    def parents_among(self, parents: DataFrame) -> DataFrame:
+        """The rows of ``parents`` that may be referred to."""
+        wanted = self.hashes.select("parent").distinct()
+        return narrow_to_hashes(parents, _parent_hash(self.feed), wanted, self.n_hashes)
+
+
+def _parent_hash(feed: Feed) -> Column:
+    return F.xxhash64(F.col(feed.parent_key).cast("string"))
+
 
 def _slot(load: int) -> int:
     """Waiting rows alternate between two partitions, so a load never overwrites the set that it reads."""
@@ -109,50 +169,91 @@ def _slot(load: int) -> int:
 
 
 def merge_new_deliveries(
-    feed: Feed, raw: TableSource, clean: Layer, run_time: datetime, take_all: bool = False
+    feed: Feed,
+    raw: TableSource,
+    clean: Layer,
+    run_time: datetime,
+    take_all: bool = False,
+    wait_for: Sequence[str] = CURABLE_REASONS,
 ) -> None:
     """Bring a clean fact table up to date with the raw rows that earlier runs have not taken.
 
     A key's first row waits while it is in the future or lacks a header, and no later copy replaces it.
-    Progress is recorded last, so an interrupted run is redone by the next one. A run whose time is not
-    after that of the last finished run changes nothing.
+    Progress is recorded last, so an interrupted run is redone by the next one. It notes the numbers of the raw
+    loads as well as the time, so a load is also taken if it finishes after a merge with a later run time.
+    A run that finds neither a new load nor a later time changes nothing.
 
     Args:
         take_all: Also take rows whose ``ingest_ts`` lies after ``run_time``.
+        wait_for: See :class:`GrowingFact`. It must be the same in every run.
     """
-    progress_table = f"{feed.name}_progress"
-    run_time = with_zone(run_time)
-    load, after, until = 0, None, run_time
-    if last := _last_progress(clean, progress_table):
-        if run_time <= last.run_time:
-            return
-        load, after, until = last.load + 1, last.taken_until, max(run_time, last.taken_until)
-    if take_all:
-        until = _newest_ingest(Ingested(raw, after=until), [feed, feed.parent]) or until
+    fact = GrowingFact(feed, clean, wait_for)
+    last_load, before = _last_progress(fact)
+    now = _progress_after(before, raw, feed, epoch_micros(run_time), take_all)
+    if now == before:
+        return
+    load = last_load + 1
+    parents = fact.known_parents(_new_rows(raw, feed.parent, before and before.of_parent, now.of_parent), load)
+    fact.add_load(_new_rows(raw, feed, before and before.own, now.own), parents, from_epoch_micros(now.run_time), load)
+    clean.append_load(fact.progress_table, clean.spark.range(1, numPartitions=1).select(now.as_columns()), load)
+
+
+class _Taken(NamedTuple):
+    """The rows of a raw table that were ingested ``until`` some microsecond, and in these ``loads`` if it has any."""
+
+    until: int
+    loads: range | None
 
-    new = Ingested(raw, after=after, until=until)
-    fact = GrowingFact(feed, clean, wait_for=CURABLE_REASONS)
-    parents = fact.known_parents(new.read(feed.parent.raw_table), load)
-    fact.add_load(new.read(feed.raw_table), parents, run_time, load)
-    times = [instant(run_time).alias("run_time"), instant(until).alias("taken_until")]
-    clean.append_load(progress_table, clean.spark.range(1, numPartitions=1).select(*times), load)
+    def in_time(self) -> Column:
+        return F.col(INGEST_TS) <= F.timestamp_micros(F.lit(self.until))
+
+    def in_loads(self) -> Column:
+        return F.lit(True) if self.loads is None else F.col(LOAD).between(self.loads.start, self.loads.stop - 1)
 
 
 class _Progress(NamedTuple):
-    load: int
-    run_time: datetime
-    taken_until: datetime
+    run_time: int
+    own: _Taken
+    of_parent: _Taken
+
+    def as_columns(self) -> list[Column]:
+        times = {"run_time": self.run_time, "taken_until": self.own.until}
+        spans = {"raw_loads": self.own.loads, "parent_loads": self.of_parent.loads}
+        bounds = {name: None if span is None else [span.start, span.stop] for name, span in spans.items()}
+        return [
+            *(F.timestamp_micros(F.lit(micros)).alias(name) for name, micros in times.items()),
+            *(F.lit(ends).cast("array<bigint>").alias(name) for name, ends in bounds.items()),
+        ]
+
+
+def _last_progress(fact: GrowingFact) -> tuple[int, _Progress | None]:
+    if fact.layer.exists(fact.progress_table):
+        times = map(F.unix_micros, ("run_time", "taken_until"))
+        runs = fact.layer.read_partitioned(fact.progress_table).select(LOAD, *times, "raw_loads", "parent_loads")
+        for load, run_time, until, *bounds in runs.orderBy(F.desc(LOAD)).take(1):
+            return load, _Progress(run_time, *(_Taken(until, ends and range(*ends)) for ends in bounds))
+    return -1, None
+
+
+def _progress_after(before: _Progress | None, raw: TableSource, feed: Feed, run_time: int, take_all: bool) -> _Progress:
+    tables = (feed.raw_table, feed.parent.raw_table)
+    loads = [_raw_loads(raw, table) for table in tables]
+    run_time = max(run_time, before.run_time) if before else run_time
+    until = max(run_time, before.own.until) if before else run_time
+    if take_all:
+        times = union_by_name(raw.read(table).select(INGEST_TS) for table in tables)
+        until = times.where(~_Taken(until, None).in_time()).agg(F.unix_micros(F.max(INGEST_TS))).first()[0] or until
+    return _Progress(run_time, *(_Taken(until, numbers) for numbers in loads))
 
 
-def _last_progress(clean: Layer, table: str) -> _Progress | None:
-    if not clean.exists(table):
-        return None
-    run = F.struct(LOAD, F.unix_micros("run_time"), F.unix_micros("taken_until"))
-    last = clean.read_partitioned(table).agg(F.max(run)).first()[0]
-    return last and _Progress(last[0], from_epoch_micros(last[1]), from_epoch_micros(last[2]))
+def _raw_loads(raw: TableSource, table: str) -> range | None:
+    return raw.loads(table) if isinstance(raw, Layer) and raw.is_partitioned_by(table, LOAD) else None
 
 
-def _newest_ingest(raw: TableSource, feeds: Sequence[Feed]) -> datetime | None:
-    times = union_by_name(raw.read(feed.raw_table).select(INGEST_TS) for feed in feeds)
-    newest = times.agg(F.unix_micros(F.max(INGEST_TS))).first()[0]
-    return None if newest is None else from_epoch_micros(newest)
+def _new_rows(raw: TableSource, feed: Feed, before: _Taken | None, now: _Taken) -> DataFrame:
+    rows = raw.read(feed.raw_table) if now.loads is None else raw.read_partitioned(feed.raw_table)
+    rows = rows.where(now.in_loads() & now.in_time())
+    if before:
+        # As one condition, this could neither skip partitions nor the files' row groups.
+        rows = rows.where(~before.in_loads()).union(rows.where(before.in_loads() & ~before.in_time()))
+    return rows.drop(LOAD)

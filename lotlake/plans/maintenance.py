@@ -103,7 +103,7 @@ def backfill_month(feed: Feed, clean: CleanView, mart: Layer, month: date) -> No
     The time is part of the key, so the month is picked before deduplication and only its rows are shuffled.
     """
     table, first_day = FACT_TABLES[feed], month.replace(day=1)
-    mart.require_months(table)
+    mart.require_partitions(table, MONTH)
     time, start = F.col(feed.time_column), F.lit(first_day)
     rows = _stamped_fact(feed, clean).where((time >= assume_utc(start)) & (time < assume_utc(F.add_months(start, 1))))
     mart.add_columns(table, rows.schema)
@@ -125,7 +125,6 @@ def upsert_headers(clean: Layer, raw_headers: DataFrame) -> None:
         clean,
         CURRENT_HEADERS_TABLE,
         HEADERS.keys,
-        month=utc_month(FIRST_INGEST_TS),
         combine=lambda stored, changes: _latest(stored.unionByName(changes, allowMissingColumns=True)),
     )
     table.upsert(_latest(versions))

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lotlake.concurrency import run_together
-from lotlake.feeds import EQUIPMENT, FACT_FEEDS, HEADERS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, SITES, Feed
-from lotlake.operators.checks import Split, run_checks
+from lotlake.feeds import EQUIPMENT, FACT_FEEDS, HEADERS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, SITES, SOURCE_FILE, Feed
+from lotlake.operators.checks import REASON, NotSeen, Split, run_checks
 from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import feed_checks, typed_rows
 from lotlake.plans.products import product_dimension
@@ -17,6 +17,9 @@ from lotlake.sources.tables import Layer, TableSource, row_counts
 
 PRODUCT_TABLE = "dim_product_sl"
 
+# The reason for the rows of a delivery that has been rolled back.
+WITHDRAWN = "withdrawn"
+
 
 class CleaningRun:
     """One run over the raw tables. Its ``run_time`` decides what is future and stamps all its rejects.
@@ -69,25 +72,21 @@ class CleaningRun:
 
     def quarantine_rejects(self, feed: Feed) -> None:
         """Check the feed and store only the rows that fail."""
-        self._quarantine(feed, self._checked(feed))
+        quarantine(self.clean, feed.quarantine_table, self.checked(feed).bad_with_reason, self.run_time)
+
+    def checked(self, feed: Feed) -> Split:
+        """The feed's typed rows, each with the first check that it fails. Nothing is written."""
+        parents = self.clean.read(feed.parent.clean_table) if feed.parent else None
+        checks = feed_checks(feed, self.run_time, parents)
+        if self.clean.exists(feed.withdrawals_table):
+            checks.insert(0, NotSeen([SOURCE_FILE], self.clean.read(feed.withdrawals_table), reason=WITHDRAWN))
+        return run_checks(typed_rows(feed, self.raw.read(feed.raw_table)), checks)
 
     def _write_both_sides(self, feed: Feed) -> None:
-        sides = self._checked(feed).stored()
-        writes = {
-            feed.quarantine_table: partial(self._quarantine, feed, sides),
-            feed.clean_table: partial(self.clean.replace, feed.clean_table, sides.good),
-        }
-        run_together(self.clean.spark, writes)
+        with self.clean.replacing(feed.clean_table, self.checked(feed).tagged, unless=REASON) as rejects:
+            quarantine(self.clean, feed.quarantine_table, rejects, self.run_time)
         self.clean.mark_built(feed.clean_table, self.run_time)
 
-    def _quarantine(self, feed: Feed, sides: Split) -> None:
-        quarantine(self.clean, feed.quarantine_table, sides.bad_with_reason, self.run_time)
-
-    def _checked(self, feed: Feed) -> Split:
-        parents = self.clean.read(feed.parent.clean_table) if feed.parent else None
-        typed = typed_rows(feed, self.raw.read(feed.raw_table))
-        return run_checks(typed, feed_checks(feed, self.run_time, parents))
-
 
 def _written_tables(feeds: Sequence[Feed]) -> list[str]:
     clean_tables = [feed.clean_table for feed in feeds if feed.keeps_clean_table]

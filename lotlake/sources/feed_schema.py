@@ -81,26 +81,36 @@ class SchemaStore:
         return [name for name in self._folder.child_names() if name.endswith(".json")]
 
 
+def unknown_headers(delivery: Delivery, schema: Sequence[FeedColumn]) -> list[str]:
+    """The names in the delivery's headers that ``schema`` has no column for."""
+    known = {entry.header for entry in schema}
+    return [name for name in delivery.header_names if name not in known]
+
+
 class ValueCensus:
     """Counts each column's values by the narrowest type they fit, over any number of deliveries."""
 
     def __init__(self, infer_types: bool = True):
         self._parsers = PARSERS if infer_types else {}
         self._counts: dict[str, Counter] = defaultdict(Counter)
+        self._first_places: dict[str, tuple[str, int]] = {}
 
-    def add(self, delivery: Delivery, headers: Sequence[str]) -> None:
-        """Look at every value under ``headers``. A name only counts once a file with data gives it."""
-        if not headers:
+    def add(self, delivery: Delivery, known: Sequence[FeedColumn]) -> None:
+        """Look at every value of the columns that are not ``known``. One only counts once a file with data has it."""
+        if not (headers := unknown_headers(delivery, known)):
             return
+        for header in headers:
+            place = delivery.header_names[header]
+            self._first_places[header] = min(place, self._first_places.get(header, place))
         kinds = delivery.cells(headers).groupBy("index", self._narrowest("value")).count()
-        for index, kind, values in sorted(kinds.collect(), key=lambda row: row[0]):
+        for index, kind, values in kinds.collect():
             self._counts[headers[index]][kind] += values
 
     def extend(self, schema: Sequence[FeedColumn], run_time: datetime) -> list[FeedColumn]:
         """``schema`` plus the counted columns, each with the narrowest type that fits all its values."""
         extended = list(schema)
-        for header, counts in self._counts.items():
-            filled = {kind: values for kind, values in counts.items() if kind}
+        for header in sorted(self._counts, key=self._first_places.get):
+            filled = {kind: values for kind, values in self._counts[header].items() if kind}
             name = _free_name(header, [*_ADDED_BY_LOADING, *(entry.name for entry in extended)])
             extended.append(
                 FeedColumn(header, name, _type_for(filled), run_time.isoformat(), sum(filled.values()))

@@ -62,6 +62,11 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"could not create {self}")
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is not in use yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     @contextmanager
     def work_folder(self) -> Iterator["Location"]:
         """An unused path in this folder. It is removed when the block succeeds, and kept if it fails."""

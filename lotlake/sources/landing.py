@@ -8,6 +8,7 @@ files splittable, and each line is matched with its own file's header.
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from lotlake.feeds import SOURCE_FILE, Feed
 from lotlake.functions.columns import quoted
 from lotlake.functions.csv_fields import is_blank, split_fields
+from lotlake.functions.utc import from_epoch_micros
 from lotlake.sources.files import Location
 from lotlake.sources.tables import FILES_PER_BATCH
 
@@ -73,6 +75,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.expr("_metadata.file_path AS file_uri"),
         F.expr("_metadata.file_block_start = 0 AS in_first_split"),
+        F.expr("_metadata.file_modification_time AS modified_at"),
         F.rtrim("value", F.lit("\r")).alias("line"),
     )
 
@@ -82,6 +85,7 @@ class _Header(NamedTuple):
     file_uri: str
     line_id: int
     names: list[str | None]
+    modified_micros: int
 
 
 class Delivery:
@@ -96,20 +100,30 @@ class Delivery:
         first_lines = (
             self._lines.where("in_first_split")
             .groupBy("file_uri")
-            .agg(F.min(F.struct("line_id", "line")).alias("first"))
+            .agg(F.min(F.struct("line_id", "line", "modified_at")).alias("first"))
             .select("file_uri", "first.*")
-            .select("file_uri", "line_id", split_fields("line"))
+            .select("file_uri", "line_id", split_fields("line"), F.unix_micros("modified_at"))
         )
         self._headers = []
-        for file_uri, line_id, names in sorted(first_lines.collect()):
+        for file_uri, *details in sorted(first_lines.collect()):
             segments = unquote(urlsplit(file_uri).path).split("/")[root_depth + 1 :]
             if not any(segment.startswith(HIDDEN_PREFIXES) for segment in segments):
-                self._headers.append(_Header("/".join(segments), file_uri, line_id, names))
+                self._headers.append(_Header("/".join(segments), file_uri, *details))
+
+    @cached_property
+    def header_names(self) -> dict[str, tuple[str, int]]:
+        """Every name that some header gives, with the first file that does and its position there."""
+        places: dict[str, tuple[str, int]] = {}
+        for header in self._headers:
+            for position, name in enumerate(header.names):
+                if name:
+                    places.setdefault(name, (header.file_uri, position))
+        return places
 
     @property
-    def header_names(self) -> list[str]:
-        """Every name that some header gives, in order of first appearance."""
-        return list(dict.fromkeys(name for header in self._headers for name in header.names if name))
+    def oldest_file_time(self) -> datetime:
+        """When the oldest file was modified. Streams take older files first, so all that remain are newer."""
+        return from_epoch_micros(min(header.modified_micros for header in self._headers))
 
     def records(self, wanted: Mapping[str, str]) -> DataFrame:
         """One row per data line: ``source_file`` and a text column for each of ``wanted``.

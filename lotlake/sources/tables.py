@@ -2,15 +2,16 @@
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from lotlake.feeds import INGEST_TS
 from lotlake.functions.columns import column, quoted
@@ -24,10 +25,15 @@ log = logging.getLogger(__name__)
 # Partition columns. They only lay a table out on storage and are hidden from ordinary reads.
 LOAD = "_load"
 MONTH = "_month"
+BUCKET = "_bucket"
 
 FILES_PER_BATCH = 1_000
 
+_PARTITION_TYPES = {LOAD: LongType(), MONTH: DateType(), BUCKET: IntegerType()}
 _FIRST_COLUMNS = "_first_columns.json"
+_VERSION = "_version.json"
+_SECOND_FOLDER = ".alternate"
+_PASSED = "passed"
 
 
 class TableSource(Protocol):
@@ -76,11 +82,25 @@ class Ingested:
         return rows
 
 
+class _Version(NamedTuple):
+    """A table's content: its serial ``number``, the ``folder`` that it was written to, and its place in there."""
+
+    number: int
+    folder: str
+    subfolder: str = ""
+
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/{self.subfolder}".rstrip("/")
+
+
 class Layer:
     """One catalog schema of the warehouse, created if it does not exist.
 
-    Each table lives in a folder of its name under the schema's location. Tables that lie there but are
-    unknown to the catalog are registered again, so a warehouse also outlives a session without a metastore.
+    Each table lives in a folder of its name under the schema's location. A table that gets replaced takes
+    turns between that folder and a second one, so the published rows are never written over. Tables that lie
+    there but are unknown to the catalog are registered again, so a warehouse also outlives a session without
+    a metastore.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet"):
@@ -94,7 +114,7 @@ class Layer:
             spark.sql(create)
         self.location = unquote(spark.catalog.getDatabase(quoted(name)).locationUri)
         self._root = Location(spark, self.location)
-        for table in self._root.child_names():
+        for table in sorted({folder.removesuffix(_SECOND_FOLDER) for folder in self._root.child_names()}):
             if table.isidentifier() and not self.exists(table) and (schema := self._schema_on_storage(table)):
                 self._register(table, schema)
 
@@ -112,7 +132,7 @@ class Layer:
         return self.spark.catalog.tableExists(self.full_name(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.read_partitioned(table).drop(LOAD, MONTH)
+        return self.read_partitioned(table).drop(*_PARTITION_TYPES)
 
     def read_partitioned(self, table: str) -> DataFrame:
         """The table with its partition columns, for callers that prune by them."""
@@ -123,29 +143,38 @@ class Layer:
     def stream(self, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The present and future rows of an append-only table as a stream."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.table(self.full_name(table)).drop(LOAD, MONTH)
+        return reader.table(self.full_name(table)).drop(*_PARTITION_TYPES)
 
     def replace(self, table: str, rows: DataFrame, month: Column | None = None) -> None:
-        """Make the table hold exactly ``rows``, partitioned by ``month`` if given."""
-        if month is None:
-            self._overwrite(table, rows)
-            return
-        if self.spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "dynamic":
-            # In this mode a partitioned write would leave the months that ``rows`` lacks in the table.
-            self._overwrite(table, rows.limit(0))
-        rows = _by_month(rows, month)
-        self._overwrite(table, rows, MONTH)
-        self._note_first_columns(table, rows.schema)
-
-    def require_months(self, table: str) -> None:
-        """Refuse to go on unless single months of the table can be replaced."""
-        if MONTH not in self.read_partitioned(table).columns:
-            raise ValueError(f"{self.full_name(table)} is not partitioned by month")
-
-    def replace_months(self, table: str, rows: DataFrame, month: Column) -> None:
-        """Replace the months that occur in ``rows``. The files of all other months are not touched."""
-        self.add_columns(table, rows.drop(MONTH).schema)
-        self._insert("OVERWRITE", table, _by_month(rows, month), "WITH (partitionOverwriteMode = 'dynamic')")
+        """Make the table hold exactly ``rows``, partitioned by ``month`` if given. A failed write changes nothing."""
+        rows, version = _laid_out(rows, month), self._next_version(table)
+        self._write_folder(version.folder, rows, _partition_columns(rows.schema))
+        self._publish(table, version, rows.schema)
+
+    @contextmanager
+    def replacing(self, table: str, rows: DataFrame, unless: str) -> Iterator[DataFrame]:
+        """Write ``rows`` once, divided by their text column ``unless``, and yield those in which it is not null.
+
+        When the block succeeds, the others replace the table, without that column and without being copied.
+        """
+        version = self._next_version(table)._replace(subfolder=f"{unless}={_PASSED}")
+        self._write_folder(version.folder, rows.withColumn(unless, F.coalesce(unless, F.lit(_PASSED))), [unless])
+        written = self.spark.read.load(f"{self.location}/{version.folder}", self.file_format, rows.schema)
+        yield written.where(F.col(unless) != _PASSED)
+        self._publish(table, version, rows.drop(unless).schema)
+
+    def is_partitioned_by(self, table: str, partition: str) -> bool:
+        return partition in self.read_partitioned(table).columns
+
+    def require_partitions(self, table: str, partition: str = MONTH) -> None:
+        """Refuse to go on unless single partitions of this kind can be replaced."""
+        if not self.is_partitioned_by(table, partition):
+            raise ValueError(f"{self.full_name(table)} is not partitioned by {partition.lstrip('_')}")
+
+    def replace_partitions(self, table: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` name in their partition column. All others keep their files."""
+        self.add_columns(table, rows.schema)
+        self._insert("OVERWRITE", table, _laid_out(rows), "WITH (partitionOverwriteMode = 'dynamic')")
 
     def replace_partition(self, table: str, rows: DataFrame, partition: str, value: object) -> None:
         """Make one partition hold exactly ``rows``, even if there are none."""
@@ -153,35 +182,51 @@ class Layer:
         clause = f"WITH (partitionOverwriteMode = 'static') PARTITION ({partition} = '{value}'{nested})"
         self._insert("OVERWRITE", table, rows, clause, fixed=partition)
 
-    def append_load(self, table: str, rows: DataFrame, load: int, month: Column | None = None) -> None:
+    def append_load(
+        self, table: str, rows: DataFrame, load: int, month: Column | None = None, is_final: bool = False
+    ) -> None:
         """Append ``rows`` as load number ``load``, creating the table or its missing columns.
 
         A load that is written again replaces itself, so a retried or resumed run never doubles rows.
+
+        Args:
+            is_final: The load appears all at once and is then left as it is. Use this for tables that others
+                follow by their files, who would take a rewritten load for new rows.
         """
-        rows = _by_month(rows, month)
+        rows = _laid_out(rows, month)
         if self.exists(table):
             self.add_columns(table, rows.schema)
         else:
             self.create_for_loads(table, rows.schema)
-        self.replace_partition(table, rows, LOAD, load)
+        if is_final:
+            self._add_final_load(table, rows, load)
+        else:
+            self.replace_partition(table, rows, LOAD, load)
 
     def create_for_loads(self, table: str, schema: StructType) -> None:
         """Create an empty table that :meth:`append_load` can fill."""
         with_load = StructType([*schema, StructField(LOAD, LongType())])
         self._create(table, with_load)
-        self._note_first_columns(table, with_load)
+        self._note_first_columns(self._version(table), with_load)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to an existing unpartitioned table. Avoiding repeats is up to the caller."""
         self.add_columns(table, rows.schema)
         self._insert("INTO", table, rows)
 
-    def last_load(self, table: str) -> int | None:
-        """The highest load number in the table, None if it has none or does not exist."""
+    def loads(self, table: str) -> range:
+        """The numbers from the table's lowest load to its highest; none if it has none or does not exist."""
         if not self.exists(table):
-            return None
+            return range(0)
         number = F.regexp_extract("partition", rf"{LOAD}=(-?\d+)", 1).cast("bigint")
-        return self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").agg(F.max(number)).first()[0]
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}")
+        lowest, highest = partitions.agg(F.min(number), F.max(number)).first()
+        return range(0) if highest is None else range(lowest, highest + 1)
+
+    def last_load(self, table: str) -> int | None:
+        """The highest load number in the table, None if it has none or does not exist."""
+        loads = self.loads(table)
+        return loads[-1] if loads else None
 
     def add_columns(self, table: str, fields: Iterable[StructField]) -> None:
         """Add those of ``fields`` that the table lacks. No file is rewritten; old rows show null."""
@@ -199,14 +244,48 @@ class Layer:
         return self.exists(table) and self._built_marker(table, run_time).exists()
 
     def _built_marker(self, table: str, run_time: datetime) -> Location:
-        return self._root / table / f"_built_{epoch_micros(run_time)}"
+        return self._root / self._version(table).folder / f"_built_{epoch_micros(run_time)}"
 
     def _folder(self, table: str) -> str:
-        return f"{self.location}/{table}"
-
-    def _overwrite(self, table: str, rows: DataFrame, partition: str | None = None) -> None:
-        writer = rows.write.format(self.file_format).option("path", self._folder(table))
-        writer.saveAsTable(self.full_name(table), mode="overwrite", partitionBy=partition)
+        return f"{self.location}/{self._version(table).path}"
+
+    def _version(self, table: str) -> _Version:
+        """The newest content that was written to its end. A table that was never replaced has number 0."""
+        notes = {folder: self._root / folder / _VERSION for folder in (table, table + _SECOND_FOLDER)}
+        written = {folder: json.loads(note.read_text()) for folder, note in notes.items() if note.exists()}
+        return max((_Version(folder=folder, **note) for folder, note in written.items()), default=_Version(0, table))
+
+    def _next_version(self, table: str) -> _Version:
+        current = self._version(table)
+        is_in_use = current.folder == table and (current.number > 0 or self.exists(table))
+        return _Version(current.number + 1, table + _SECOND_FOLDER if is_in_use else table)
+
+    def _write_folder(self, folder: str, rows: DataFrame, partitions: list[str]) -> None:
+        # In the dynamic mode, partitions of the folder's former content would be left in it.
+        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partitions)
+        writer.save(f"{self.location}/{folder}", self.file_format, mode="overwrite")
+
+    def _publish(self, table: str, version: _Version, schema: StructType) -> None:
+        """The catalog forgets the table first, so that after a crash it is found again in the right folder."""
+        self._note_first_columns(version, schema)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+        note = {"number": version.number, "subfolder": version.subfolder}
+        (self._root / version.folder / _VERSION).create_text(json.dumps(note))
+        self._register(table, schema)
+
+    def _add_final_load(self, table: str, rows: DataFrame, load: int) -> None:
+        folder = self._version(table).path
+        target, draft = self._root / folder / f"{LOAD}={load}", f"{folder}/.{unique_name('draft')}"
+        if not target.exists():
+            given = {name.lower(): column(name) for name in rows.columns}
+            fields = [field for field in self.read_partitioned(table).schema if field.name.lower() in given]
+            aligned = rows.select(*(given[field.name.lower()].cast(field.dataType) for field in fields))
+            self._write_folder(draft, aligned.toDF(*(field.name for field in fields)), _partition_columns(rows.schema))
+            (self._root / draft).move_to(target)
+        if _partition_columns(rows.schema):
+            self.spark.catalog.recoverPartitions(self.full_name(table))
+        else:
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS PARTITION ({LOAD} = '{load}')")
 
     def _create(self, table: str, schema: StructType) -> None:
         partitions = _partition_columns(schema)
@@ -227,9 +306,9 @@ class Layer:
         aligned = rows.select(*(given[target] if target in given else F.lit(None) for target in targets)).toDF(*targets)
         session.sql(f"INSERT {mode} {name} {clause} SELECT * FROM {{rows}}", rows=aligned)
 
-    def _note_first_columns(self, table: str, schema: StructType) -> None:
-        """A partitioned table without rows has no file that could tell its columns to a later session."""
-        note = self._root / table / _FIRST_COLUMNS
+    def _note_first_columns(self, version: _Version, schema: StructType) -> None:
+        """A table without rows may have no file that could tell its columns to a later session."""
+        note = self._root / version.path / _FIRST_COLUMNS
         if not note.exists():
             note.create_text(schema.json())
 
@@ -244,9 +323,9 @@ class Layer:
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            note = self._root / table / _FIRST_COLUMNS
+            note = self._root / self._version(table).path / _FIRST_COLUMNS
             return StructType.fromJson(json.loads(note.read_text())) if note.exists() else None
-        return StructType([StructField(LOAD, LongType()) if field.name == LOAD else field for field in found])
+        return StructType([StructField(own.name, _PARTITION_TYPES.get(own.name, own.dataType)) for own in found])
 
 
 def row_counts(source: TableSource, tables: Iterable[str]) -> DataFrame:
@@ -257,6 +336,17 @@ def row_counts(source: TableSource, tables: Iterable[str]) -> DataFrame:
     )
 
 
+def month_numbers(month: Column) -> Column:
+    """Aggregate: the distinct months, for :func:`in_months`. The calendar bounds their number."""
+    return F.collect_set(F.unix_date(month))
+
+
+def in_months(numbers: Iterable[int]) -> Column:
+    """A filter for the partitions of these :func:`month_numbers`."""
+    listed = ", ".join(f"date_from_unix_date({number})" for number in numbers)
+    return F.expr(f"{MONTH} IN ({listed})") if listed else F.lit(False)
+
+
 def report_counts(counts: DataFrame) -> dict[str, int]:
     """Log the result of :func:`row_counts` and return it by table name."""
     sizes = dict(counts.collect())
@@ -265,13 +355,15 @@ def report_counts(counts: DataFrame) -> dict[str, int]:
     return sizes
 
 
-def _by_month(rows: DataFrame, month: Column | None) -> DataFrame:
-    """Rebalancing gives each month a few well-sized files, and splits a month too large for one task."""
-    return rows if month is None else rows.withColumn(MONTH, month).hint("rebalance", MONTH)
+def _laid_out(rows: DataFrame, month: Column | None = None) -> DataFrame:
+    """Rebalancing gives each partition a few well-sized files, and splits one that is too large for a task."""
+    rows = rows if month is None else rows.withColumn(MONTH, month)
+    partitions = _partition_columns(rows.schema)
+    return rows.hint("rebalance", *partitions) if partitions else rows
 
 
 def _partition_columns(schema: StructType) -> list[str]:
-    return [name for name in (LOAD, MONTH) if name in schema.names]
+    return [name for name in _PARTITION_TYPES if name in schema.names]
 
 
 def _ddl(fields: Iterable[StructField]) -> str:

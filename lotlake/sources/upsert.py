@@ -1,4 +1,4 @@
-"""Upserts into plain Parquet tables, rewriting only the months that hold a changed key."""
+"""Upserts into plain Parquet tables, reading and rewriting only the partitions that hold a changed key."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -6,65 +6,70 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlake.functions.columns import columns
 from lotlake.operators.joins import join_on
-from lotlake.scratch import materialize
-from lotlake.sources.tables import MONTH, Layer
+from lotlake.scratch import snapshot_and_measure
+from lotlake.sources.tables import BUCKET, MONTH, Layer, in_months, month_numbers
 
-# From stored rows and changes to the rows that replace both. All three carry the ``_month`` column.
+# From stored rows and changes to the rows that replace both. All three carry the partition column.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. Null keys equal each other.
+    """A table with one row per key, in a partition that follows from the key. Null keys equal each other.
 
     Attributes:
-        month: The partition that a new key goes to; never null. A key stays there for good, so choose a
-            time that keeps the keys which change together.
+        month: The partition, computed from the keys alone and never null.
         combine: How changes meet stored rows. By default a change replaces the row of its key.
+        buckets: Without a ``month``, the number of partitions that the keys are hashed into. It must stay
+            the same for as long as the table does.
     """
 
     layer: Layer
     name: str
     keys: Sequence[str]
-    month: Column
+    month: Column | None = None
     combine: Combine | None = None
+    buckets: int = 32
 
     def read(self) -> DataFrame:
         return self.layer.read(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``."""
-        self.layer.replace(self.name, rows, self.month)
+        self.layer.replace(self.name, self._placed(rows))
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or update one row per key of ``changes``, creating the table if need be."""
         if self.layer.exists(self.name):
-            self.write_months(self.merged_months(changes))
+            self.write_partitions(self.merged_partitions(changes))
         else:
             self.replace(changes)
 
-    def merged_months(self, changes: DataFrame) -> DataFrame:
-        """The whole new content of every month that ``changes`` touch. Nothing is written."""
-        self.layer.require_months(self.name)
-        stored = self.layer.read_partitioned(self.name)
-        homes = join_on(changes, stored.select(*self.keys, MONTH), self.keys, "left", nulls_match=True)
-        placed = materialize(homes.withColumn(MONTH, F.coalesce(MONTH, self.month)))
-        affected = stored.where(in_months_of(placed, F.col(MONTH)))
+    def merged_partitions(self, changes: DataFrame) -> DataFrame:
+        """The whole new content of every partition that ``changes`` touch. The table is not written to."""
+        if self.month is None:
+            self.layer.require_partitions(self.name, BUCKET)
+            placed, buckets = snapshot_and_measure(self._placed(changes), F.collect_set(BUCKET))
+            touched = F.col(BUCKET).isin(list(buckets))
+        else:
+            self.layer.require_partitions(self.name, MONTH)
+            placed, months = snapshot_and_measure(self._placed(changes), month_numbers(F.col(MONTH)))
+            touched = in_months(months)
+        affected = self.layer.read_partitioned(self.name).where(touched)
         if self.combine:
             return self.combine(affected, placed)
         return join_on(affected, placed, self.keys, "left_anti", nulls_match=True).unionByName(placed)
 
-    def write_months(self, merged: DataFrame) -> None:
-        """Store the result of :meth:`merged_months`."""
-        self.layer.replace_months(self.name, merged, F.col(MONTH))
-
-
-def in_months_of(rows: DataFrame, month: Column) -> Column:
-    """A filter for the partitions of the months that occur in ``rows``.
-
-    The months are collected right away. The calendar bounds their number, whatever the size of the data.
-    """
-    first_days = rows.select(F.unix_date(month)).dropna().distinct().collect()
-    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in first_days)
-    return F.expr(f"{MONTH} IN ({listed})") if listed else F.lit(False)
+    def write_partitions(self, merged: DataFrame) -> None:
+        """Store the result of :meth:`merged_partitions`."""
+        self.layer.replace_partitions(self.name, merged)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if self.month is None:
+            as_text = (key.cast("string") for key in columns(self.keys))
+            return rows.withColumn(BUCKET, F.pmod(F.hash(*as_text), F.lit(self.buckets)))
+        # Selecting from the keys alone fails for a month that depends on any other column.
+        rows.select(columns(self.keys)).select(self.month)
+        return rows.withColumn(MONTH, self.month)

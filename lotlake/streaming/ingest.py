@@ -1,16 +1,18 @@
 """The raw layer's job: stream new landing files into the raw tables, each file exactly once."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotlake.concurrency import run_together
 from lotlake.feeds import FEEDS, Feed
+from lotlake.functions.utc import instant
 from lotlake.scratch import new_folder
 from lotlake.sources.feed_schema import (
     FeedColumn,
@@ -19,6 +21,7 @@ from lotlake.sources.feed_schema import (
     declared_columns,
     raw_rows,
     raw_table_schema,
+    unknown_headers,
 )
 from lotlake.sources.landing import Delivery, LandingFolder
 from lotlake.sources.tables import Layer, row_counts
@@ -32,7 +35,8 @@ class Loader:
     """Loads feeds from one landing folder, with one stream, checkpoint and stored schema per feed.
 
     A feed's schema comes from its store, else from its existing raw table. A column that neither knows is
-    added to both, with a type inferred from the delivery that brings it. Types never change afterwards.
+    added to both, with a type inferred from all files that are waiting to be loaded, however many micro-batches
+    they make. Types never change afterwards.
 
     Attributes:
         state_dir: A shared folder for the checkpoints and schemas. It must outlive the run.
@@ -57,11 +61,12 @@ class Loader:
         run = StreamRun(f"{self.state_dir}/checkpoints/{feed.name}")
         run.claim(self.raw, feed.raw_table)
 
-        def append(delivery: Delivery, batch: int) -> None:
+        def append(lines: DataFrame, batch: int) -> None:
+            delivery = self.landing.delivery(lines)
             schema = self._schema_covering(feed, delivery, run_time)
-            self.raw.append_load(feed.raw_table, raw_rows(delivery, schema, run_time), batch)
+            self.raw.append_load(feed.raw_table, raw_rows(delivery, schema, run_time), batch, is_final=True)
 
-        self._for_each_delivery(feed, run, append)
+        run.start(self.landing.lines(feed), append).awaitTermination()
         if not self.raw.exists(feed.raw_table):
             self.raw.create_for_loads(feed.raw_table, raw_table_schema(self.stored_schema(feed)))
 
@@ -83,10 +88,7 @@ class Loader:
         """The feed's stored schema. If it has none, infer one from all its files and store that."""
         schema = self.stored_schema(feed)
         if not schema:
-            census = ValueCensus(self.infer_types)
-            run = StreamRun(new_folder(self.raw.spark, "inference"))
-            self._for_each_delivery(feed, run, lambda delivery, _: census.add(delivery, delivery.header_names))
-            schema = census.extend([], run_time)
+            schema = self._census_of(self.landing.lines(feed), []).extend([], run_time)
             if schema:
                 self._store(feed).write(schema)
         return schema
@@ -94,19 +96,22 @@ class Loader:
     def _store(self, feed: Feed) -> SchemaStore:
         return SchemaStore(self.raw.spark, f"{self.state_dir}/schemas/{feed.name}")
 
-    def _for_each_delivery(self, feed: Feed, run: StreamRun, handle: Callable[[Delivery, int], None]) -> None:
-        def bind(lines: DataFrame, batch: int) -> None:
-            handle(self.landing.delivery(lines), batch)
-
-        run.start(self.landing.lines(feed), bind).awaitTermination()
+    def _census_of(self, lines: DataFrame, known: Sequence[FeedColumn]) -> ValueCensus:
+        """Count the values of new columns in a stream of its own, which loads nothing and keeps no progress."""
+        census, run = ValueCensus(self.infer_types), StreamRun(new_folder(self.raw.spark, "inference"))
+        run.start(lines, lambda batch, _: census.add(self.landing.delivery(batch), known)).awaitTermination()
+        return census
 
     def _schema_covering(self, feed: Feed, delivery: Delivery, run_time: datetime) -> list[FeedColumn]:
         stored = schema = self.stored_schema(feed)
         if not stored and self.raw.exists(feed.raw_table):
             schema = declared_columns(self.raw.read(feed.raw_table).schema)
-        known = {entry.header for entry in schema}
-        census = ValueCensus(self.infer_types)
-        census.add(delivery, [name for name in delivery.header_names if name not in known])
+        if self.infer_types and unknown_headers(delivery, schema):
+            waiting = self.landing.lines(feed).where(F.col("modified_at") >= instant(delivery.oldest_file_time))
+            census = self._census_of(waiting, schema)
+        else:
+            census = ValueCensus(self.infer_types)
+            census.add(delivery, schema)
         schema = census.extend(schema, run_time)
         if schema != stored:
             self._store(feed).write(schema)

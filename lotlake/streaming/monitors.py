@@ -8,7 +8,7 @@ stream of raw rows; ``headers`` opens a static table with one row per batch.
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,16 +25,19 @@ from lotlake.functions.quality import (
     is_event,
     misses_limits,
 )
-from lotlake.functions.utc import utc_month
-from lotlake.operators.joins import join_on
+from lotlake.functions.utc import instant, utc_month
+from lotlake.operators.joins import join_salted
 from lotlake.operators.standardize import evaluate_once
+from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import keyed_rows, typed_rows
 from lotlake.plans.gold import KPI_KEYS, daily_oos
 from lotlake.plans.maintenance import daily_oos_table
-from lotlake.sources.tables import MONTH, Layer
+from lotlake.scratch import snapshot
+from lotlake.sources.tables import LOAD, MONTH, Layer
 from lotlake.sources.upsert import KeyedTable
 from lotlake.streaming.runner import Lookup, StreamRun, first_sightings
 
+PENDING_OOS_TABLE = "kpi_daily_oos_pending"
 ALERTS_TABLE = "qc_limit_alerts"
 STATUS_TABLE = "batch_status"
 COMPLETENESS_TABLE = "event_completeness"
@@ -44,12 +47,25 @@ LIFECYCLE = (START, END, HOLD, RELEASE, REJECT)
 
 
 def start_daily_oos(raw_events: DataFrame, headers: Lookup, mart: Layer, run: StreamRun) -> StreamingQuery:
-    """Keep the daily figure current: each new OOS event adds one to its own day, however long ago."""
+    """Keep the daily figure current: each new OOS event adds one to its own day, however long ago.
+
+    An event that lacks a header or lies in the future is held, and counted with the first micro-batch in which
+    it no longer does.
+    """
     table = replace(daily_oos_table(mart), combine=_add_counts)
-    events = _timely_events(raw_events, run).where(is_event(OUT_OF_SPEC))
+    events = keyed_rows(EVENTS, raw_events).where(is_event(OUT_OF_SPEC))
+
+    def decided_in(batch: int) -> DataFrame:
+        return mart.read_partitioned(PENDING_OOS_TABLE).where(F.col(LOAD) == batch % 2)
 
     def count(new_events: DataFrame, batch: int) -> None:
-        run.upsert(table, daily_oos(_with_header(new_events, headers, "inner")), batch)
+        # Headers may change before a retry, which has to hold exactly the events that it does not count.
+        if not run.has_begun_upsert(mart.spark, batch):
+            held = [snapshot(decided_in(batch - 1).where("NOT is_counted").select(*EVENTS.keys))] if batch else []
+            pending = _with_header(union_by_name([new_events, *held]), headers, has_header=F.lit(True))
+            counts = F.isnotnull("has_header") & (F.col("event_time") <= instant(run.now()))
+            mart.append_load(PENDING_OOS_TABLE, pending.withColumn("is_counted", counts).drop("has_header"), batch % 2)
+        run.upsert(table, daily_oos(decided_in(batch).where("is_counted")), batch)
 
     return run.start_stateful(first_sightings(events, EVENTS.keys), count)
 
@@ -64,7 +80,7 @@ def start_limit_alerts(raw_tests: DataFrame, headers: Lookup, mart: Layer, run:
     run.claim(mart, ALERTS_TABLE)
 
     def append(alerts: DataFrame, batch: int) -> None:
-        mart.append_load(ALERTS_TABLE, _with_header(alerts, headers, "left"), batch)
+        mart.append_load(ALERTS_TABLE, _with_header(alerts, headers), batch, is_final=True)
 
     return run.start_stateful(first_sightings(failures, [*QC_TESTS.keys, "result_value", "side"]), append)
 
@@ -89,7 +105,7 @@ def start_batch_status(raw_events: DataFrame, mart: Layer, run: StreamRun) -> St
             "last_event_time",
         )
     )
-    table = KeyedTable(mart, STATUS_TABLE, ["batch_id"], month=utc_month("last_event_time"))
+    table = KeyedTable(mart, STATUS_TABLE, ["batch_id"])
     return run.start_stateful(batches, partial(run.upsert, table))
 
 
@@ -116,8 +132,9 @@ def _timely_events(raw_events: DataFrame, run: StreamRun) -> DataFrame:
     return keyed_rows(EVENTS, raw_events).where(F.col("event_time") <= run.now_column())
 
 
-def _with_header(rows: DataFrame, headers: Lookup, how: str) -> DataFrame:
-    return join_on(rows, headers().select(*HEADERS.keys, *HEADERS.attributes), HEADERS.keys, how)
+def _with_header(rows: DataFrame, headers: Lookup, **also: Column) -> DataFrame:
+    known = headers().select(*HEADERS.keys, *HEADERS.attributes).withColumns(also)
+    return join_salted(rows, known, HEADERS.keys, how="left")
 
 
 def _add_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:

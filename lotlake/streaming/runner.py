@@ -83,7 +83,7 @@ class StreamRun:
     def upsert(self, table: KeyedTable, changes: DataFrame, batch: int) -> None:
         """Apply one micro-batch's ``changes`` exactly once, even if they add to the stored values.
 
-        The new months are saved beside the checkpoint before the table is touched. A repeated batch
+        The new partitions are saved beside the checkpoint before the table is touched. A repeated batch
         publishes that copy again instead of merging into a table that it may have half written. The
         stream owns the table, which its first batch starts afresh.
         """
@@ -91,17 +91,24 @@ class StreamRun:
             table.replace(changes)
             return
         spark = table.layer.spark
-        upserts = Location(spark, f"{self.checkpoint}/upserts")
+        upserts = self._upserts(spark)
         staged, published = upserts / f"{batch}.staged", upserts / f"{batch}.published"
         if published.exists():
             return
         with upserts.work_folder() as copy:
             if not staged.exists():
-                table.merged_months(changes).write.parquet(str(copy))
+                table.merged_partitions(changes).write.parquet(str(copy))
                 staged.create_text(copy.name)
-            table.write_months(spark.read.parquet(str(upserts / staged.read_text())))
+            table.write_partitions(spark.read.parquet(str(upserts / staged.read_text())))
             published.create_text("")
 
+    def has_begun_upsert(self, spark: SparkSession, batch: int) -> bool:
+        """Whether an earlier attempt at this micro-batch has already settled what :meth:`upsert` publishes."""
+        return (self._upserts(spark) / f"{batch}.staged").exists()
+
+    def _upserts(self, spark: SparkSession) -> Location:
+        return Location(spark, f"{self.checkpoint}/upserts")
+
 
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key of a stream, in the micro-batch where it first occurs. For update mode.

@@ -89,6 +89,25 @@ def test_each_column_gets_the_narrowest_type_that_fits_all_files(spark, loader,
     assert loader.infer_schema(SITES, TUESDAY) == schema
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 1_000])
+def test_types_are_inferred_from_all_waiting_files_however_they_are_batched(spark, loader, landing, files_per_batch):
+    loader = replace(loader, landing=LandingFolder(spark, str(landing), files_per_batch))
+    nights = {
+        MONDAY: {"2/dim_site.csv": "size,id\n10,1\n", "1/dim_site.csv": "id,size\nLOT-2,12.5\n"},
+        TUESDAY: {"3/dim_site.csv": "id,opened\n3,2024-01-01\n", "4/dim_site.csv": "id,opened\n4,soon\n"},
+    }
+    for night, files in nights.items():
+        drop_files(landing, files)
+        for minute, name in enumerate(files):
+            os.utime(landing / name, (0, night.timestamp() + 60 * minute))
+        loader.load_all(night, [SITES])
+
+    schema = [(entry.name, entry.type, entry.filled_rows) for entry in loader.stored_schema(SITES)]
+    assert schema == [("id", "string", 2), ("size", "double", 2), ("opened", "string", 2)]
+    rows = [("1", 10.0, None), ("LOT-2", 12.5, None), ("3", None, "2024-01-01"), ("4", None, "soon")]
+    assert_rows(sites(loader, "id", "size", "opened", "_rescued_data"), [(*row, None) for row in rows])
+
+
 def test_later_files_add_columns_and_their_misfits_are_rescued(loader, landing):
     drop_files(landing, {"1/dim_site.csv": "site_id,size\n1,10\n"})
     loader.load(SITES, MONDAY)

@@ -84,7 +84,7 @@ def test_events_are_held_until_their_header_comes(trial):
 def test_the_daily_figure_counts_late_events_but_no_copies(trial):
     trial.see_through(
         lambda: monitors.start_daily_oos(trial.streams[EVENTS], trial.headers, trial.layer, trial.run),
-        "replace_months",
+        "replace_partitions",
         KPI_TABLE,
     )
     assert_rows(trial.layer.read(KPI_TABLE), trial.expected(queries.stream_kpi_daily_oos))
@@ -107,5 +107,5 @@ def test_each_failing_result_alerts_once(trial):
     ],
 )
 def test_running_aggregates_survive_a_crash(trial, start, table, query):
-    trial.see_through(lambda: start(trial.streams[EVENTS], trial.layer, trial.run), "replace_months", table)
+    trial.see_through(lambda: start(trial.streams[EVENTS], trial.layer, trial.run), "replace_partitions", table)
     assert_rows(trial.layer.read(table), trial.expected(query))

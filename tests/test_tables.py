@@ -2,6 +2,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lotlake.concurrency import run_together
@@ -10,7 +11,7 @@ from lotlake.sources.files import Location
 from lotlake.sources.quarantine import ensure_stamp_column, quarantine
 from lotlake.sources.tables import Layer, row_counts
 from lotlake.sources.upsert import KeyedTable
-from tests.support import assert_rows, at, files_under, frame, settings
+from tests.support import assert_rows, at, files_under, frame, settings, unreadable
 
 FIRST_RUN, SECOND_RUN = at("2024-07-01"), at("2025-01-01")
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -70,24 +71,67 @@ def test_tables_are_found_again_by_a_catalog_that_never_knew_them(spark, tmp_pat
     assert_rows(after.read("loads").select("a", "b"), [(1, None), (2, "x"), (None, "y")])
 
 
-def test_an_upsert_rewrites_only_the_months_of_changed_keys(spark, layer):
+@pytest.mark.parametrize("month", [None, "month"])
+def test_a_failed_replace_leaves_the_published_rows_also_for_a_later_session(spark, tmp_path, month):
+    layer, month = Layer(spark, unique_name("before"), str(tmp_path)), month and F.col(month)
+    for published in (JANUARY, FEBRUARY):
+        rows = frame(spark, "month date", [(published,)])
+        layer.replace("things", rows, month)
+        broken = rows.repartition(2).select(F.concat("month", F.lit("?")).cast("date").alias("month"))
+        with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+            layer.replace("things", broken, month)
+        assert_rows(layer.read("things"), [(published,)])
+        assert_rows(Layer(spark, unique_name("after"), str(tmp_path)).read("things"), [(published,)])
+
+
+def test_a_table_can_be_replaced_by_rows_that_are_read_from_it(spark, layer):
+    layer.replace("things", frame(spark, "a int", [(1,)]))
+    for _ in range(2):
+        layer.replace("things", layer.read("things").withColumn("a", F.col("a") + 1))
+    assert_rows(layer.read("things"), [(3,)])
+
+
+def test_rows_that_are_set_aside_never_reach_the_table(spark, tmp_path):
+    layer, schema = Layer(spark, unique_name("before"), str(tmp_path)), "a int, why string"
+    for rows, kept in (([(1, None), (2, "odd")], [(1,)]), ([(2, "odd")], [])):
+        with layer.replacing("things", frame(spark, schema, rows), unless="why") as aside:
+            assert_rows(aside, [(2, "odd")])
+        with pytest.raises(ZeroDivisionError), layer.replacing("things", frame(spark, schema, [(9, None)]), "why"):
+            raise ZeroDivisionError
+        assert_rows(layer.read("things"), kept)
+        assert_rows(Layer(spark, unique_name("after"), str(tmp_path)).read("things"), kept)
+
+
+def test_an_upsert_reads_and_rewrites_only_the_months_of_changed_keys(spark, layer):
     schema = "key int, month date, value string"
-    table = KeyedTable(layer, "keyed", ["key"], F.col("month"))
+    table = KeyedTable(layer, "keyed", ["key", "month"], F.col("month"))
     table.upsert(frame(spark, schema, [(1, JANUARY, "kept"), (None, FEBRUARY, "old"), (2, FEBRUARY, "kept")]))
     january = files_under(f"{layer.location}/keyed/_month={JANUARY}")
 
-    changes = [(None, MARCH, "changed"), (3, MARCH, "new")]
-    for _ in range(2):
-        table.upsert(frame(spark, schema, changes))
+    changes = [(None, FEBRUARY, "changed"), (3, MARCH, "new")]
+    with unreadable(f"{layer.location}/keyed/_month={JANUARY}"):
+        for _ in range(2):
+            table.upsert(frame(spark, schema, changes))
     assert_rows(table.read(), [(1, JANUARY, "kept"), (2, FEBRUARY, "kept"), *changes])
     assert january and january == files_under(f"{layer.location}/keyed/_month={JANUARY}")
 
 
-def test_an_unpartitioned_table_takes_no_upserts(spark, layer):
+def test_an_upsert_without_a_month_rewrites_only_the_bucket_of_a_changed_key(spark, layer):
+    table, schema = KeyedTable(layer, "keyed", ["key"], buckets=4), "key int, value string"
+    table.upsert(frame(spark, schema, [(key, "old") for key in (None, *range(20))]))
+    before = files_under(f"{layer.location}/keyed")
+    table.upsert(frame(spark, schema, [(None, "changed")]))
+    assert_rows(table.read(), [(None, "changed"), *((key, "old") for key in range(20))])
+    assert (len(before), len(before & files_under(f"{layer.location}/keyed"))) == (4, 3)
+
+
+def test_upserts_need_partitions_that_follow_from_the_key(spark, layer):
     rows = frame(spark, "key int, month date", [(1, JANUARY)])
     layer.replace("plain", rows)
     with pytest.raises(ValueError, match="not partitioned"):
-        KeyedTable(layer, "plain", ["key"], F.col("month")).upsert(rows)
+        KeyedTable(layer, "plain", ["key", "month"], F.col("month")).upsert(rows)
+    with pytest.raises(AnalysisException, match="month"):
+        KeyedTable(layer, "keyed", ["key"], F.col("month")).upsert(rows)
 
 
 def test_a_file_is_never_replaced(spark, tmp_path):
