@@ -8,24 +8,26 @@ and fits one kind of factor at a time against what the other two already explain
 never local arrays, since there may be any number of products and machines.
 """
 
-import logging
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.analytics.events import distinct_sites, event_counts
 from lotlake.feeds import EQUIPMENT, EVENTS, PRODUCT_MASTER
-from lotlake.operators.joins import join_on
+from lotlake.operators.joins import join_on, join_salted
 from lotlake.operators.series import SUM, Series, per_series
+from lotlake.operators.skew import plan_salting
 from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import CleanView
 from lotlake.scratch import snapshot_and_measure
 
-log = logging.getLogger(__name__)
-
 # The id column of each kind of factor, broadest first, so that a site-wide problem is laid at the site.
 FACTORS = {"site": "site_id", "product": "product_id", "machine": "equipment_id"}
 
+# Confounded factors hand an effect back and forth in small steps, so each step is taken further than the best
+# value. Up to this limit on the logarithm of a ratio, that still always improves the fit.
+_OVERSHOOT = 0.45
+_LONGEST_OVERSHOOT = 0.25
+
 
 def rank_root_causes(clean: CleanView) -> DataFrame:
     """The result of :func:`fit_factors` for the clean events, named and ranked by ``excess_oos``."""
@@ -49,33 +51,30 @@ def rank_root_causes(clean: CleanView) -> DataFrame:
 
 
 def fit_factors(
-    cells: DataFrame, prior_events: float = 10.0, tolerance: float = 0.01, max_sweeps: int = 20
+    cells: DataFrame, prior_events: float = 10.0, tolerance: float = 1e-4, max_sweeps: int = 1_000
 ) -> DataFrame:
     """Fit the model to event and OOS counts per combination of site, product and machine.
 
     Args:
         prior_events: How many OOS events it takes before a factor is believed as much as the neutral
             value 1. It keeps a machine with two events, both OOS, from leading the ranking.
-        tolerance: Fitting stops when a sweep moves less than this share of the expected OOS events.
+        tolerance: Fitting stops when a sweep finds every single ratio within this share of its best value.
 
     Returns:
         Per ``factor`` and ``factor_id``: its ``event_count`` and ``oos_count``; ``expected_oos``, given only
         the other factors; its fitted ``rate_ratio``; ``excess_oos``, the events that it is held responsible
         for; and ``z_score``, the distance of the count from expectation in standard deviations.
+
+    Raises:
+        RuntimeError: If the ratios have not settled after ``max_sweeps``.
     """
-    cells, rate = snapshot_and_measure(cells, F.try_divide(F.sum("oos_count"), F.sum("event_count")))
-    neutral = dict.fromkeys(FACTORS, F.lit(1.0))
-    cells = cells.withColumns({"baseline": F.col("event_count") * (rate or 0.0), **neutral})
-    for _ in range(max_sweeps):
-        cells, moved = _sweep(cells, prior_events)
-        if moved < tolerance:
-            break
-    else:
-        log.warning("the root causes had not settled after %d sweeps", max_sweeps)
+    fit = _Fit(cells, prior_events)
+    if not any(max(map(fit.refit, FACTORS)) < tolerance for _ in range(max_sweeps)):
+        raise RuntimeError(f"the rate ratios had not settled after {max_sweeps} sweeps")
 
     observed, expected = F.col("oos_count"), F.col("expected_oos")
     return union_by_name(
-        _levels(cells, factor, prior_events).select(
+        fit.best_ratios(factor).select(
             F.lit(factor).alias("factor"),
             F.col(key).cast("string").alias("factor_id"),
             "event_count",
@@ -89,32 +88,38 @@ def fit_factors(
     )
 
 
-def _sweep(cells: DataFrame, prior_events: float) -> tuple[DataFrame, float]:
-    """Refit each kind of factor in turn. Also returns the share of the expected events that moved."""
-    moved_share = F.try_divide(F.sum(F.abs(_expected() - F.col("before"))), F.sum("before"))
-    cells, moved = cells.withColumn("before", _expected()), None
-    for factor, key in FACTORS.items():
-        ratios = _levels(cells, factor, prior_events).select(key, F.col("rate_ratio").alias(factor))
-        refitted = join_on(cells.drop(factor), ratios, key, "left").fillna(1.0, [factor])
-        cells, moved = snapshot_and_measure(refitted, moved_share)
-    return cells, moved or 0.0
-
-
-def _expected(without: str | None = None) -> Column:
-    return F.expr(" * ".join(term for term in ("baseline", *FACTORS) if term != without))
-
-
-def _levels(cells: DataFrame, factor: str, prior_events: float) -> DataFrame:
-    """The best ``rate_ratio`` for each id of one factor, with the other factors held as they are."""
-    key = FACTORS[factor]
-    levels = (
-        cells.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
+class _Fit:
+    """The cells, which are stored once, and the current ratios of each kind of factor."""
+
+    def __init__(self, cells: DataFrame, prior_events: float):
+        self._cells, rate = snapshot_and_measure(cells, F.try_divide(F.sum("oos_count"), F.sum("event_count")))
+        self._rate, self._prior_events = rate or 0.0, prior_events
+        self._saltings = {factor: plan_salting(self._cells, F.col(key)) for factor, key in FACTORS.items()}
+        self._ratios: dict[str, DataFrame] = {}
+
+    def best_ratios(self, factor: str) -> DataFrame:
+        """The best ``rate_ratio`` for each id of one factor, with the others held, beside its ``current`` one."""
+        key, cells = FACTORS[factor], self._cells
+        ratios = dict.fromkeys(FACTORS, "1D")
+        for kind, fitted in self._ratios.items():
+            cells = join_salted(cells, fitted, FACTORS[kind], how="left", salting=self._saltings[kind])
+            ratios[kind] = f"coalesce({kind}, 1D)"
+        own = ratios.pop(factor)
+        levels = cells.where(F.isnotnull(key)).groupBy(key).agg(
             F.sum("event_count").alias("event_count"),
             F.sum("oos_count").alias("oos_count"),
-            F.sum(_expected(without=factor)).alias("expected_oos"),
+            (F.expr(f"sum(event_count * {' * '.join(ratios.values())})") * self._rate).alias("expected_oos"),
+            F.expr(f"max({own}) AS current"),
         )
-    )
-    ratio = (F.col("oos_count") + prior_events) / (F.col("expected_oos") + prior_events)
-    return levels.withColumn("rate_ratio", ratio)
+        ratio = (F.col("oos_count") + self._prior_events) / (F.col("expected_oos") + self._prior_events)
+        return levels.withColumn("rate_ratio", ratio)
+
+    def refit(self, factor: str) -> float:
+        """Move one factor's ratios, and return the largest relative distance that one had from its best value."""
+        step = F.log(F.col("rate_ratio") / F.col("current"))
+        overshoot = F.signum(step) * F.least(_OVERSHOOT * F.abs(step), F.lit(_LONGEST_OVERSHOOT))
+        moved = (F.col("rate_ratio") * F.exp(overshoot)).alias(factor)
+        ratios = self.best_ratios(factor).select(FACTORS[factor], moved, step.alias("step"))
+        stored, distance = snapshot_and_measure(ratios, F.max(F.abs("step")))
+        self._ratios[factor] = stored.drop("step")
+        return distance or 0.0

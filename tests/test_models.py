@@ -14,6 +14,7 @@ from lotlake.models.queries import FIRST_DECEMBER_WEEK
 from tests.raw_tables import event, header, lab_result, small_view
 from tests.support import assert_rows, at, clean_sql, data_dir, frame, rows_of
 
+CELLS = "site_id int, product_id int, equipment_id int, event_count bigint, oos_count bigint"
 PROFILE = "batch_id string, assay double, total_impurities double, water_content double"
 
 
@@ -156,6 +157,32 @@ def test_a_machine_is_not_blamed_for_the_product_that_it_mostly_runs(spark):
     assert against_its_peers("machine", "0") == pytest.approx(1, rel=0.25)
 
 
+@pytest.fixture
+def confounded_cells():
+    """Machine 0 is faulty, and does nearly all the work of site 0 and of product 0 beside many sound machines."""
+    sound = [(1 + machine % 3, 1 + machine % 5, machine, 100_000, 2_000) for machine in range(2, 40)]
+    return [(0, 0, 0, 5_000, 400), (0, 1, 1, 1_000, 20), (1, 0, 2, 1_000, 20), *sound]
+
+
+def test_a_confounded_machine_gets_the_ratio_of_a_fit_that_ran_to_its_end(spark, confounded_cells):
+    *ids, events, failures = np.array(confounded_cells).T
+    ratios = [np.ones(own.max() + 1) for own in ids]
+    for factor in [0, 1, 2] * 5_000:
+        others = np.prod([ratios[other][ids[other]] for other in range(3) if other != factor], axis=0)
+        expected = np.bincount(ids[factor], events * others * failures.sum() / events.sum())
+        ratios[factor] = (np.bincount(ids[factor], failures) + 200) / (expected + 200)
+
+    fit = root_causes.fit_factors(frame(spark, CELLS, confounded_cells), prior_events=200, tolerance=1e-3)
+    machines = dict(rows_of(fit.where("factor = 'machine'"), "factor_id", "rate_ratio"))
+    assert [machines[str(machine)] for machine in range(40)] == pytest.approx(ratios[2], rel=0.01)
+    assert max(machines, key=machines.get) == "0"
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, confounded_cells):
+    with pytest.raises(RuntimeError, match="not settled"):
+        root_causes.fit_factors(frame(spark, CELLS, confounded_cells), max_sweeps=1)
+
+
 def test_root_causes_cover_all_events_and_are_ranked_by_their_excess(spark):
     folder = data_dir("sf0.001")
     causes = queries.oos_root_causes(spark, folder)
