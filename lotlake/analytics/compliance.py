@@ -11,7 +11,7 @@ from lotlake.functions.utc import MICROS_PER_HOUR, micros_between, utc_date
 from lotlake.operators.joins import join_on
 from lotlake.operators.timeline import with_next_match
 from lotlake.plans.cleaning import CleanView
-from lotlake.scratch import materialize
+from lotlake.scratch import materialize, snapshot
 
 
 def release_exceptions(clean: CleanView) -> DataFrame:
@@ -43,7 +43,8 @@ def release_exceptions(clean: CleanView) -> DataFrame:
 def lifecycle_findings(clean: CleanView) -> DataFrame:
     """One row per batch and ``finding``, where its milestones do not run start, end, verdict.
 
-    Each milestone counts at its earliest time. A batch that has simply not got far yet is no finding.
+    Each milestone counts at its earliest time. Any event shows that a batch is under way and needs a start,
+    but a batch that has simply not got far yet is no finding.
     """
     started, ended, released, rejected = map(F.col, ("started", "ended", "released", "rejected"))
     decided = F.least(released, rejected)
@@ -58,7 +59,6 @@ def lifecycle_findings(clean: CleanView) -> DataFrame:
     milestones = {"started": START, "ended": END, "released": RELEASE, "rejected": REJECT}
     batches = (
         clean.rows(EVENTS, allow_orphans=True)
-        .where(is_event(*milestones.values()))
         .groupBy("batch_id")
         .agg(*(first_time_of(event_type).alias(name) for name, event_type in milestones.items()))
     )
@@ -88,24 +88,18 @@ def masked_failures(clean: CleanView) -> DataFrame:
 def carryover_risks(clean: CleanView) -> DataFrame:
     """For each machine that a rejected batch used, the batch that was next to come onto that machine.
 
-    Residue reaches that batch first, whatever its parentage. A batch uses a machine from its first to its
-    last event there. The next batch is null if none has come yet.
+    Residue reaches that batch first, whatever its parentage. It is the batch of the machine's first event after
+    the rejected batch's last one, even if it had been there before. It is null if none has come yet.
     """
-    uses = materialize(
-        clean.rows(EVENTS, "equipment_id")
-        .groupBy("batch_id", "equipment_id")
-        .agg(
-            F.min("event_time").alias("first_use"),
-            F.max("event_time").alias("last_use"),
-            F.bool_or(is_event(REJECT)).alias("has_reject"),
-        )
-    )
+    events = snapshot(clean.rows(EVENTS, "equipment_id"))
+    uses = events.groupBy("batch_id", "equipment_id").agg(F.max("event_time").alias("last_use"))
+    rejected = events.where(is_event(REJECT)).select("batch_id").distinct()
     on_machines = uses.where(F.col("equipment_id").isNotNull())
-    departures = join_on(on_machines, uses.where("has_reject").select("batch_id"), "batch_id", "left_semi").select(
+    departures = join_on(on_machines, rejected, "batch_id", "left_semi").select(
         "equipment_id", F.col("batch_id").alias("rejected_batch_id"), F.col("last_use").alias("vacated_at")
     )
-    arrivals = on_machines.select(
-        "equipment_id", F.col("first_use").alias("next_use_at"), F.col("batch_id").alias("next_batch_id")
+    arrivals = events.where(F.col("equipment_id").isNotNull()).select(
+        "equipment_id", F.col("event_time").alias("next_use_at"), F.col("batch_id").alias("next_batch_id")
     )
     followed = with_next_match(departures, arrivals, ["equipment_id"], "vacated_at", "next_use_at", inclusive=False)
     return followed.withColumn("idle_hours", micros_between("vacated_at", "next_use_at") / MICROS_PER_HOUR)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlake.feeds import EQUIPMENT, EVENTS, PRODUCT_MASTER, SITES
@@ -17,7 +17,9 @@ from lotlake.plans.gold import daily_oos_of
 
 # By the grouping id of a cube over region and dosage form.
 _GRAINS = ["both", "region", "form", "total"]
-_MONEY = "decimal(18, 2)"
+_MONEY = "decimal(38, 10)"
+# From this size on, a double no longer holds cents.
+_HUGE_AMOUNT = 1e15
 
 
 def event_counts(events: DataFrame, *keys: str) -> DataFrame:
@@ -86,20 +88,27 @@ def alarm_episodes(clean: CleanView, max_gap: timedelta = timedelta(minutes=30))
 def quality_costs(clean: CleanView) -> DataFrame:
     """What deviations, OOS events, holds and rejections were charged and credited, per site and month.
 
-    Amounts are added as decimals, so totals are exact to the cent in any order. An amount that is missing
-    or no number counts under ``unpriced_count``.
+    Amounts are added as wide decimals and only the totals are rounded to cents, so they are the same in any
+    order. Every finite amount counts. One that is missing or not finite goes under ``unpriced_count``.
     """
     incidents = clean.rows(EVENTS, "amount", allow_orphans=True).where(is_event(DEVIATION, OUT_OF_SPEC, HOLD, REJECT))
-    priced = incidents.withColumn("amount", F.col("amount").try_cast(_MONEY))
-    amount = F.col("amount")
+    amount = F.when(F.abs("amount") < float("inf"), F.col("amount"))
     return (
-        clean.with_header(priced, "site_id")
+        clean.with_header(incidents, "site_id")
         .groupBy("site_id", utc_month("event_time").alias("event_month"), "event_type")
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(amount.isNull()).alias("unpriced_count"),
-            sum_if(amount > 0, amount).cast("double").alias("charged"),
-            sum_if(amount < 0, -amount).cast("double").alias("credited"),
-            sum_if(amount.isNotNull(), amount).cast("double").alias("net_cost"),
+            _total(F.when(amount > 0, amount)).alias("charged"),
+            _total(F.when(amount < 0, -amount)).alias("credited"),
+            _total(amount).alias("net_cost"),
         )
     )
+
+
+def _total(amount: Column) -> Column:
+    """Huge amounts are added apart, as doubles, so that none is too large for the decimal sum."""
+    is_huge = F.abs(amount) >= _HUGE_AMOUNT
+    exact = F.try_sum(F.when(~is_huge, amount).otherwise(0).cast(_MONEY))
+    rounded = F.coalesce(F.round(exact, 2), F.raise_error("a cost total does not fit 28 digits"))
+    return rounded.cast("double") + sum_if(is_huge, amount)

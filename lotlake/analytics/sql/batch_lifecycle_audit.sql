@@ -6,7 +6,6 @@ WITH batches AS (
         min(event_time) FILTER (event_type IN ('RELEASE', 'REJECT')) AS verdict_time,
         count(DISTINCT event_type) FILTER (event_type IN ('RELEASE', 'REJECT')) AS kinds_of_verdict
     FROM event_fact
-    WHERE event_type IN ('START', 'END', 'RELEASE', 'REJECT')
     GROUP BY ALL
 )
 SELECT batch_id, site_id, finding, start_time, end_time, verdict_time

@@ -1,11 +1,13 @@
-"""The analyses that SQL cannot state, and boundaries that the sample tables do not reach."""
+"""The analyses on records whose outcome is worked out by hand, and the estimates that SQL cannot state."""
 
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 
-from lotlake.analytics import batches, control, laboratory, queries
+import pytest
+
+from lotlake.analytics import batches, control, events, laboratory, queries
 from lotlake.dataset import YEAR_START
-from lotlake.feeds import EVENTS, HEADERS, QC_TESTS
+from lotlake.feeds import EQUIPMENT, EVENTS, HEADERS, PRODUCT_MASTER, QC_TESTS, SITES
 from tests.raw_tables import event, header, lab_result, small_view
 from tests.support import assert_rows, at, clean_sql, data_dir, executed_plan, rows_of, settings
 
@@ -70,3 +72,75 @@ def test_an_analysis_reads_only_the_raw_rows_and_columns_that_it_needs(spark):
         plan = executed_plan(queries.oos_rolling_trend(spark, data_dir("sf0.001")))
     assert "EqualTo(event_type,OOS)" in plan
     assert "ReadSchema: struct<batch_id:string,event_type:string,event_time:string>" in plan
+
+
+@pytest.fixture
+def plant(spark):
+    """Batch A has trouble and is rejected, B is released after two days, and nothing is known of C."""
+    happenings = [
+        event("A", "START", "2024-01-01", equipment_id=10),
+        event("A", "OOS", "2024-01-01", equipment_id=10),
+        event("A", "OOS", "2024-01-03", equipment_id=9),
+        *(event("A", "ALARM", f"2024-01-02 {time}", equipment_id=9) for time in ("10:00:00", "10:30:00", "11:00:01")),
+        event("A", "REJECT", "2024-01-05"),
+        event("B", "START", "2024-01-01"),
+        event("B", "RELEASE", "2024-01-03"),
+        event("B", "DEV", "2024-01-04"),
+    ]
+    tables = {
+        SITES: [{"site_id": 1, "site_region": "north"}, {"site_id": 1, "site_region": "south"}],
+        PRODUCT_MASTER: [{"product_id": "P", "dosage_form": "tablet"}],
+        EQUIPMENT: [{"equipment_id": machine, "site_id": 1, "equipment_type": "mixer"} for machine in (9, 10)],
+        HEADERS: [header("A"), header("B", product_id="Q", parent_batch_id="A"), header("C", parent_batch_id="C")],
+        EVENTS: happenings,
+        QC_TESTS: [lab_result("A", f"2024-01-0{day}", value) for day, value in enumerate((94, 95, 105, 106, "ND"), 1)],
+    }
+    return small_view(spark, tables)
+
+
+def test_a_repeated_site_does_not_multiply_the_rates(plant):
+    rates = events.oos_rates(plant).where("grain IN ('both', 'total')")
+    by_form = [("both", "north", "tablet", 7, 2, 1, 1, 1.0), ("both", "north", None, 3, 0, 1, 0, 0.0)]
+    assert_rows(rates, [*by_form, ("total", None, None, 10, 2, 2, 1, 0.5)])
+
+
+def test_the_trend_has_a_row_for_a_quiet_day(plant):
+    counts = [(1, 1, 1), (0, 1, 1), (1, 2, 2)]
+    assert_rows(events.oos_trend(plant), [(1, date(2024, 1, day), *row) for day, row in enumerate(counts, 1)])
+
+
+def test_machines_that_tie_are_ranked_by_number_and_not_by_text(plant):
+    assert_rows(events.worst_machines(plant), [("1", 1, "9", "mixer", 1, 4), ("1", 2, "10", "mixer", 1, 2)])
+
+
+def test_an_alarm_episode_survives_a_pause_of_exactly_half_an_hour(plant):
+    first, second, third = (at(f"2024-01-02 {time}") for time in ("10:00:00", "10:30:00", "11:00:01"))
+    assert_rows(events.alarm_episodes(plant), [("A", first, second, 2, 1), ("A", third, third, 1, 1)])
+
+
+def test_a_batch_without_events_or_tests_has_zeros(plant):
+    counts = batches.quality_summary(plant).drop("site_id", "product_id", "first_event_time", "last_event_time")
+    assert_rows(counts, [("A", 7, 2, 0, 5, 2), ("B", 3, 0, 1, 0, 0), ("C", 0, 0, 0, 0, 0)])
+
+
+def test_trouble_after_the_release_does_not_spoil_right_first_time(plant):
+    assert_rows(batches.release_metrics(plant), [(1, date(2024, 1, 1), 2, 1, 1, 0.5, 72.0)])
+
+
+def test_a_batch_that_is_its_own_parent_has_no_root(plant):
+    assert_rows(batches.genealogy(plant), [("A", "A", 0, False), ("B", "A", 1, False), ("C", None, None, True)])
+
+
+def test_results_on_a_limit_conform_and_words_are_not_judged(plant):
+    assert_rows(laboratory.conformance(plant), [(1, "assay", date(2024, 1, 1), 5, 1, 1, 1, 2, 0.5)])
+
+
+def test_a_jump_and_a_run_are_each_signalled_where_they_end(spark):
+    signals = control.trend_signals(daily_results(spark, [100, 101, 100, 120, 99, 100, 101]), baseline=3, run_length=3)
+    assert_rows(signals.select("result_value", "is_jump", "is_run"), [(120.0, True, False), (101.0, False, True)])
+
+
+def test_capability_and_drift_of_a_steady_rise(spark):
+    clean = daily_results(spark, [98, 99, 100])
+    assert_rows(laboratory.process_capability(clean, 3).select("mean_result", "sd_result", "ppk"), [(99.0, 1.0, 4 / 3)])
+    assert_rows(control.drift(clean, YEAR_START, 3), [("P", "assay", 3, 1.0, 98.0, 1.0)])
