@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from lotlake.feeds import EQUIPMENT, EVENTS, FEEDS, PRODUCT_ATTRIBUTES, PRODUCT_MASTER, SITES, Feed
 from lotlake.functions.columns import columns, sum_if
 from lotlake.functions.utc import instant
+from lotlake.operators.checks import passing_rows
 from lotlake.operators.joins import join_on
 from lotlake.operators.union import union_by_name
-from lotlake.plans.cleaning import CleanView, typed_rows
+from lotlake.plans.cleaning import CleanView, identity_checks, typed_rows
 from lotlake.reports.profiles import table_name
 from lotlake.scratch import materialize
 from lotlake.sources.quarantine import QUARANTINED_AT
@@ -25,15 +26,17 @@ def reconciliation(
 
     Equal counts would miss a row that was altered, or lost while another was doubled, so ``is_balanced``
     also compares the sums of the rows' hashes. Each table is scanned once and only totals are shuffled.
+    The product feeds keep no clean table, so their ``clean_rows`` are the first raw row of each key.
     """
-    return union_by_name(_balance(feed, raw, clean, run_time) for feed in feeds if feed.keeps_clean_table)
+    return union_by_name(_balance(feed, raw, clean, run_time) for feed in feeds)
 
 
 def _balance(feed: Feed, raw: TableSource, clean: TableSource, run_time: datetime) -> DataFrame:
     typed = typed_rows(feed, raw.read(feed.raw_table))
+    passed = clean.read(feed.clean_table) if feed.keeps_clean_table else passing_rows(typed, identity_checks(feed))
     places = {
         "raw_rows": typed,
-        "clean_rows": clean.read(feed.clean_table),
+        "clean_rows": passed,
         "quarantined_rows": clean.read(feed.quarantine_table).where(F.col(QUARANTINED_AT) == instant(run_time)),
     }
     # A hash skips nulls, so a value that moved to an empty neighbouring column would go unnoticed without flags.

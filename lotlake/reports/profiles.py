@@ -1,5 +1,9 @@
-"""What the raw tables hold: previews, column profiles, and the values that typing sets aside."""
+"""What the tables hold: previews, column profiles, and the values that typing sets aside."""
 
+from collections.abc import Iterable
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, TimestampType
@@ -10,6 +14,12 @@ from lotlake.functions.parsing import parse_double, parse_timestamp
 from lotlake.operators.union import union_by_name
 from lotlake.sources.tables import TableSource
 
+RAW_TABLES = tuple(feed.raw_table for feed in FEEDS)
+
+_LINEAGE = {SOURCE_FILE: pa.string(), INGEST_TS: pa.timestamp("us", "UTC")}
+_PREVIEW = pa.schema(
+    {"table_name": pa.string(), "row_no": pa.int32(), "first_value": pa.string(), **_LINEAGE, "row_json": pa.string()}
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -18,20 +28,24 @@ def table_name(feed: Feed) -> Column:
     return F.lit(feed.raw_table).alias("table_name")
 
 
-def preview(raw: TableSource, size: int = 10) -> DataFrame:
-    """Any ``size`` rows of each raw table, whole as JSON and with their lineage."""
+def preview(source: TableSource, tables: Iterable[str] = RAW_TABLES, size: int = 10) -> DataFrame:
+    """Any ``size`` rows of each table of any layer: numbered, whole as JSON, and with their lineage if they have it.
 
-    def some_rows(feed: Feed) -> DataFrame:
-        rows = raw.read(feed.raw_table)
-        return rows.limit(size).select(
-            table_name(feed),
-            column(rows.columns[0]).cast("string").alias("first_value"),
-            SOURCE_FILE,
-            INGEST_TS,
-            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"),
+    The rows are taken right away. Spark opens one split of a table, and more only while it lacks rows.
+    """
+
+    def some_rows(table: str) -> list[dict]:
+        rows = source.read(table)
+        source_file, ingest_ts = (column(name) if name in rows.columns else F.lit(None) for name in _LINEAGE)
+        shown = rows.select(
+            column(rows.columns[0]).cast("string"),
+            source_file.cast("string"),
+            F.unix_micros(ingest_ts.cast("timestamp")),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}),
         )
+        return [dict(zip(_PREVIEW.names, (table, number, *row))) for number, row in enumerate(shown.take(size), 1)]
 
-    return union_by_name(map(some_rows, FEEDS))
+    return source.spark.createDataFrame(pa.Table.from_pylist([*chain(*map(some_rows, tables))], _PREVIEW))
 
 
 def column_profile(raw: TableSource) -> DataFrame:
@@ -107,9 +121,12 @@ def rescued_values(raw: TableSource) -> DataFrame:
         raw.read(feed.raw_table).where(text.isNotNull()).select(table_name(feed), text, SOURCE_FILE, INGEST_TS)
         for feed in FEEDS
     )
-    # Spark ignores whatever follows a complete object; inside brackets that is a syntax error.
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
-    document = F.when(F.size("objects") == 1, F.get("objects", 0))
+    # Spark ignores whatever follows a complete value. So the text is put in an array, ahead of a seal that it
+    # cannot itself contain: only if the parser arrives at that has it consumed the whole text.
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    objects = F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON)
+    document = F.when((F.size("objects") == 2) & (F.get("objects", 1)["seal"] == seal), F.get("objects", 0))
     unreadable = F.array(F.struct(F.lit(None).cast("string").alias("key"), text.alias("value")))
     members = (
         rescued.withColumn("objects", objects)

@@ -2,21 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlake.concurrency import run_together
 from lotlake.dataset import MID_YEAR, YEAR_END, clean_view
-from lotlake.feeds import EVENTS, FEEDS, HEADERS
-from lotlake.plans.silver import CleaningRun
+from lotlake.feeds import EVENTS, HEADERS, QC_TESTS
+from lotlake.plans.silver import PRODUCT_TABLE, CleaningRun
 from lotlake.reports import deliveries, integrity, profiles, rejects, repeats, sketches
 from lotlake.sources.tables import Ingested, Layer, ParquetFolder, row_counts
 
 
 def raw_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each raw table."""
-    return row_counts(ParquetFolder(spark, data_dir), [feed.raw_table for feed in FEEDS])
+    return row_counts(ParquetFolder(spark, data_dir), profiles.RAW_TABLES)
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rows of each raw table."""
-    return profiles.preview(ParquetFolder(spark, data_dir))
+    return profiles.preview(ParquetFolder(spark, data_dir)).drop("row_no")
+
+
+def clean_layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the products and facts, and show twenty stored rows of each and of the rejected tests."""
+    run = CleaningRun(ParquetFolder(spark, data_dir), Layer.scratch(spark, "silver"), YEAR_END)
+    run_together(spark, {"products": run.build_products, "facts": run.build_facts})
+    tables = [PRODUCT_TABLE, EVENTS.clean_table, QC_TESTS.clean_table, QC_TESTS.quarantine_table]
+    return profiles.preview(run.clean, tables, size=20).select("table_name", "row_no", "first_value", "row_json")
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

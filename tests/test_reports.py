@@ -3,13 +3,15 @@
 import json
 from collections import Counter
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotlake.dataset import YEAR_END
-from lotlake.feeds import EVENTS, FEEDS, HEADERS, SITES
+from lotlake.feeds import EVENTS, FEEDS, HEADERS, PRODUCT_MASTER, SITES
 from lotlake.plans.silver import CleaningRun
-from lotlake.reports import deliveries, integrity, profiles, queries, rejects, sketches
+from lotlake.reports import deliveries, integrity, profiles, queries, rejects, repeats, sketches
 from tests.raw_tables import SmallTables, event, header, small_view
 from tests.support import assert_rows, at, clean_sql, connect, data_dir, rows_of
 
@@ -25,6 +27,20 @@ def test_the_preview_shows_up_to_ten_whole_rows_of_each_table(spark):
     assert queries.table_preview(spark, data_dir("sf0.001")).count() == 10 * len(FEEDS)
 
 
+def test_the_preview_takes_any_table_and_opens_only_the_splits_that_it_needs(spark):
+    breaks_after_first_split = F.when(F.col("id") < 25, F.col("id")).otherwise(F.raise_error("read too far"))
+    rows = spark.range(100, numPartitions=4).select(breaks_after_first_split.alias("id"))
+    shown = profiles.preview(SimpleNamespace(spark=spark, read=lambda _: rows), ["numbers"], size=2)
+    assert_rows(shown, [("numbers", 1, "0", None, None, '{"id":0}'), ("numbers", 2, "1", None, None, '{"id":1}')])
+
+
+def test_the_clean_layer_preview_numbers_twenty_typed_rows_of_each_table(spark):
+    shown = rows_of(queries.clean_layer_preview(spark, data_dir("sf0.001")))
+    tables = ["dim_product_sl", "dq_quarantine_fact_qc_tests_src", "fact_events_src_sl", "fact_qc_tests_src_sl"]
+    assert [row[:2] for row in shown] == [(table, number) for table in tables for number in range(1, 21)]
+    assert all(next(iter(json.loads(row_json).values())) == first_value for *_, first_value, row_json in shown)
+
+
 def test_the_review_sample_is_drawn_from_each_stratum_of_the_rejects(spark):
     folder = data_dir("sf0.001")
     names = ["_dq_reason", "source_system", *EVENTS.keys, "source_file"]
@@ -78,6 +94,7 @@ def test_rescued_text_that_is_no_object_counts_under_a_null_name(spark):
     # The broken documents are made up for the test.
     objects = ['{"a":"x","a.b":1}', '{"a":null}', '{"a":{"n":1}}', "{}"]
     others = ['{"a":', "[1]", '[{"a":"x"}]', "null", "", '{"a":"x"} trailing', "{'a':'x'}"]
+    others += ['{"b":"1"}] junk', '{"b":"1"},{"seal":""}] junk']
     raw = SmallTables(spark, {SITES: [{"_rescued_data": text} for text in [*objects, *others, None]]})
     report = profiles.rescued_values(raw).select("column_name", "rescued_rows", "distinct_values")
     assert_rows(report, [("a", 3, 2), ("a.b", 1, 1), (None, len(others), len(others))])
@@ -106,3 +123,35 @@ def test_reconciliation_notices_an_altered_row_although_the_counts_agree(spark,
     altered = SmallTables(spark, {HEADERS: [header("A", product_id=None, parent_batch_id="P")]})
     layer.replace(HEADERS.clean_table, altered.read(HEADERS.raw_table))
     assert_rows(integrity.reconciliation(raw, layer, YEAR_END, [HEADERS]), [(HEADERS.raw_table, 3, 1, 2, False)])
+
+
+def test_reconciliation_notices_a_damaged_product_quarantine(spark, layer):
+    raw = SmallTables(spark, {PRODUCT_MASTER: [{"product_id": "P"}, {"product_id": "P"}, {"product_id": None}]})
+    CleaningRun(raw, layer, YEAR_END).clean_feeds(PRODUCT_MASTER)
+
+    def balance():
+        return integrity.reconciliation(raw, layer, YEAR_END, [PRODUCT_MASTER]).drop("table_name")
+
+    assert_rows(balance(), [(3, 1, 2, True)])
+    quarantine = PRODUCT_MASTER.quarantine_table
+    layer.replace(quarantine, layer.read(quarantine).where("product_id IS NULL"))
+    assert_rows(balance(), [(3, 1, 1, False)])
+
+
+def test_only_a_header_that_ends_up_different_is_a_conflict(spark):
+    later, latest = {"ingest_ts": at("2024-02-01")}, {"ingest_ts": at("2024-03-01")}
+    headers = [header("MOVED"), header("MOVED", site_id=None, **later), header("SAME"), header("SAME", **later)]
+    headers += [header("UNDONE"), header("UNDONE", product_id="Q", **later), header("UNDONE", **latest)]
+    events = [event("MOVED", kind, "2024-01-01") for kind in ("OOS", "OOS", "IPC")]
+    conflicts = repeats.conflicting_headers(small_view(spark, {HEADERS: headers, EVENTS: events}))
+    assert_rows(conflicts, [("MOVED", 1, "P", None, "P", 1)])
+
+
+def test_resent_rows_are_traced_to_the_file_that_came_first(spark):
+    def sent(file, month, *times):
+        return [event("A", "IPC", time, source_file=file, ingest_ts=at(f"2024-0{month}-01")) for time in times]
+
+    events = sent("z", 2, "2024-01-01", "2024-01-01", "n/a") + sent("b", 3, "2024-01-01T00:00:00Z", "2024-01-02", "n/a")
+    events += sent("c", 4, "2024-01-01", "2024-01-01", "2024-01-02")
+    origins = repeats.resent_files(SmallTables(spark, {EVENTS: events})).drop("table_name")
+    assert_rows(origins, [("b", "z", 1), ("c", "z", 2), ("c", "b", 1)])
