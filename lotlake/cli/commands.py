@@ -6,14 +6,17 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from lotlake.cli.reports import REPORTS
-from lotlake.feeds import EVENTS, FACT_FEEDS, FEEDS, HEADERS, QC_TESTS
+from lotlake.feeds import EVENTS, FACT_FEEDS, FEEDS, HEADERS, QC_TESTS, SOURCE_FILE
 from lotlake.models.rejection import holdout_scores
-from lotlake.plans import maintenance
+from lotlake.plans import maintenance, members, rollback
 from lotlake.plans.gold import daily_oos_of, publish_marts
 from lotlake.plans.incremental import merge_new_deliveries
 from lotlake.plans.nightly import Warehouse, run_nightly
+from lotlake.plans.refresh import refresh_events
+from lotlake.plans.repair import ParentSpelling, TimeFormat, repair_quarantine
 from lotlake.plans.silver import CleaningRun
 from lotlake.reports.deliveries import landing_audit
+from lotlake.reports.profiles import preview as preview_rows
 from lotlake.reports.rejects import quarantine_changes
 from lotlake.sources.landing import LandingFolder
 from lotlake.sources.tables import Ingested, Layer, ParquetFolder, report_counts
@@ -61,6 +64,13 @@ def merge(warehouse: Warehouse, options: Namespace) -> None:
         merge_new_deliveries(feed, warehouse.raw, target, options.run_time)
 
 
+def refresh(warehouse: Warehouse, options: Namespace) -> None:
+    """Load new event and header files and carry them through to the daily figure, in a schema of its own."""
+    report_counts(warehouse.loader(options.landing).load_all(options.run_time, [HEADERS, EVENTS]))
+    target = _target(warehouse, options)
+    refresh_events(Warehouse(warehouse.raw, target, target), options.run_time)
+
+
 def upsert_headers(warehouse: Warehouse, options: Namespace) -> None:
     """Bring the table of each batch's latest header up to date."""
     headers = Ingested(warehouse.raw, after=options.since, until=options.run_time).read(HEADERS.raw_table)
@@ -76,6 +86,27 @@ def replay(warehouse: Warehouse, options: Namespace) -> None:
         _log_tally(feed.quarantine_table, rechecked, "new_status")
 
 
+def repair(warehouse: Warehouse, options: Namespace) -> None:
+    """Correct the times and batch ids of the facts that the run at the run time rejected, and check them again."""
+    repairs = [*map(TimeFormat, options.time_format), ParentSpelling()]
+    for feed in FACT_FEEDS:
+        record = repair_quarantine(feed, warehouse.clean_view(options.run_time), repairs)
+        _log_tally(feed.repairs_table, record, "new_status")
+
+
+def withdraw(warehouse: Warehouse, options: Namespace) -> None:
+    """Take fact files out of the clean and mart tables, and keep them out of later rebuilds."""
+    files = warehouse.raw.spark.createDataFrame([(name,) for name in options.files], [SOURCE_FILE])
+    for feed in FACT_FEEDS:
+        changes = rollback.withdraw_deliveries(feed, files, warehouse.clean_view(options.run_time), warehouse.mart)
+        _log_tally(feed.clean_table, changes, "change_type")
+
+
+def publish_keyed(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish a star with lasting warehouse keys, in which every event has one site, product and machine."""
+    report_counts(members.publish_keyed_star(warehouse.clean_view(options.run_time), warehouse.mart))
+
+
 def backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild one month of both facts, which must have been published by month."""
     for feed in FACT_FEEDS:
@@ -114,6 +145,12 @@ def report(warehouse: Warehouse, options: Namespace) -> None:
     _deliver(options.name, REPORTS[options.name](warehouse.clean_view(options.run_time)), warehouse, options)
 
 
+def preview(warehouse: Warehouse, options: Namespace) -> None:
+    """Show some rows of tables in any layer."""
+    shown = preview_rows(getattr(warehouse, options.layer), options.tables, options.rows)
+    shown.select("table_name", "row_no", "row_json").show(options.rows * len(options.tables), truncate=False)
+
+
 def audit_landing(warehouse: Warehouse, options: Namespace) -> None:
     """List the landing files, and which of them are empty, ragged or wanted by no feed."""
     lines = LandingFolder(warehouse.raw.spark, options.landing).present_lines()

@@ -9,6 +9,7 @@ from lotlake.cli import commands
 from lotlake.cli.reports import REPORTS
 from lotlake.functions.utc import with_zone
 from lotlake.plans.nightly import Warehouse
+from lotlake.plans.repair import DAY_FIRST
 from lotlake.session import build_session
 
 
@@ -68,20 +69,29 @@ def _parser() -> ArgumentParser:
     add(commands.replay)
     add(commands.backfill).add_argument("month", type=iso_month, help="the UTC month, as yyyy-MM")
     add(commands.restate)
+    add(commands.publish_keyed)
+    add(commands.withdraw).add_argument("files", nargs="+", help="paths within the landing folder")
+    add(commands.repair).add_argument(
+        "--time-format", nargs="*", default=[DAY_FIRST], help="patterns of UTC times to accept (default: %(default)s)"
+    )
+    refresh, preview = add(commands.refresh), add(commands.preview)
     merge, stream, compare = add(commands.merge), add(commands.stream), add(commands.compare_runs)
     report, audit, risk = add(commands.report), add(commands.audit_landing), add(commands.reject_risk)
 
     stream.add_argument("name", choices=commands.STREAMS)
     stream.add_argument("--every", help='keep running, by the clock, with a pause such as "1 minute"')
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    preview.add_argument("layer", choices=Warehouse._fields)
+    preview.add_argument("tables", nargs="+")
+    preview.add_argument("--rows", type=int, default=20, help="rows per table (default: %(default)s)")
     compare.add_argument("earlier", type=iso_time, help="run time of the run to compare with")
     risk.add_argument("--train-before", type=iso_time, required=True, help="learn from the verdicts before this time")
     risk.add_argument("--model", required=True, help="new folder to save the model in")
-    for command in (nightly, load, audit):
+    for command in (nightly, load, refresh, audit):
         command.add_argument("--landing", required=True, help="folder that the source systems deliver into")
     for command in (nightly, clean):
         command.add_argument("--resume", action="store_true", help="skip feeds already cleaned for this run time")
-    for command in (merge, stream):
+    for command in (merge, refresh, stream):
         command.add_argument("--into", required=True, help="schema for this job's tables and progress")
     for command in (report, audit, compare, risk):
         command.add_argument("--save", action="store_true", help="store all rows in the mart schema; else show some")

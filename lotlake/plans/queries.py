@@ -15,16 +15,20 @@ from lotlake.feeds import (
     QC_TESTS,
     SENDER_COLUMNS,
     SITES,
+    SOURCE_FILE,
     Feed,
 )
 from lotlake.functions.quality import OUT_OF_SPEC, is_event
-from lotlake.functions.utc import instant, utc_month
+from lotlake.functions.utc import instant, utc_date, utc_month
 from lotlake.operators.checks import REASON
+from lotlake.operators.joins import join_on
 from lotlake.operators.union import union_by_name
-from lotlake.plans import gold, maintenance, products
+from lotlake.plans import gold, maintenance, members, products, repair, rollback
 from lotlake.plans.cleaning import CleanView
 from lotlake.plans.incremental import merge_new_deliveries
 from lotlake.plans.silver import PRODUCT_TABLE, CleaningRun
+from lotlake.reports.rejects import delivery_gate
+from lotlake.scratch import snapshot
 from lotlake.sources.quarantine import QUARANTINED_AT
 from lotlake.sources.tables import Ingested, Layer, ParquetFolder, report_counts, row_counts
 
@@ -174,6 +178,45 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return rechecked.select(*QC_TESTS.keys, "result_value", "old_reason", "new_status")
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the day-first times and mistyped batch ids of rejected events, and check these again."""
+    clean = CleanView(ParquetFolder(spark, data_dir), YEAR_END, _cleaned(spark, data_dir, HEADERS, EVENTS))
+    record = repair.repair_quarantine(EVENTS, clean, repair.USUAL_REPAIRS)
+    return record.select("old_batch_id", *EVENTS.keys, "event_value", SOURCE_FILE, "old_reason", "new_status")
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the events, withdraw the files of which over a fifth were rejected, and list what that changed."""
+    clean = CleanView(ParquetFolder(spark, data_dir), YEAR_END, _cleaned(spark, data_dir, HEADERS, EVENTS))
+    mart = Layer.scratch(spark, "gold")
+    gold.publish_fact(clean.stored, mart, EVENTS)
+    gold.publish_daily_oos(mart)
+
+    flagged = delivery_gate(clean, feeds=[EVENTS]).where("is_flagged")
+    changes = rollback.withdraw_deliveries(EVENTS, flagged, clean, mart)
+    dated = clean.with_header(changes, *HEADERS.attributes).withColumn("event_date", utc_date("event_time"))
+    return join_on(dated, mart.read(gold.KPI_TABLE), gold.KPI_KEYS, "left", nulls_match=True).select(
+        *EVENTS.keys,
+        "old_source_file",
+        "change_type",
+        F.col("successor.source_file").alias("new_source_file"),
+        F.col("successor.event_value").alias("new_event_value"),
+        F.coalesce("oos_count", F.lit(0)).alias("oos_count_after"),
+    )
+
+
+def late_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the keyed star at mid-year and at year end, and list each member with its keys and its facts."""
+    raw, mart = ParquetFolder(spark, data_dir), Layer.scratch(spark, "gold")
+    members.publish_keyed_star(CleanView(Ingested(raw, until=MID_YEAR), MID_YEAR), mart)
+    identity = ["dimension_name", "member_id"]
+    first_keys = snapshot(members.all_members(mart).select(*identity, F.col("member_key").alias("first_run_key")))
+    members.publish_keyed_star(CleanView(raw, YEAR_END), mart)
+    return join_on(members.member_usage(mart), first_keys, identity, "left", nulls_match=True).select(
+        *identity, "member_key", "first_run_key", "member_label", "status", "fact_rows"
+    )
+
+
 def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily figure at mid-year, upsert the year-end version and list what changed."""
     raw, table = ParquetFolder(spark, data_dir), maintenance.daily_oos_table(Layer.scratch(spark, "gold"))

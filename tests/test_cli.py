@@ -106,6 +106,16 @@ def test_merges_and_streams_fill_a_schema_of_their_own(spark, operator):
         operator.run("merge", f"--into={operator.warehouse.clean.name}")
 
 
+def test_a_refresh_and_a_keyed_star_agree_with_the_rebuild(spark, operator, capsys):
+    schema = unique_name("fresh")
+    operator.run("refresh", f"--landing={operator.landing}", f"--into={schema}")
+    assert_rows(Layer(spark, schema).read("kpi_daily_oos"), figure_with(2))
+    for command in (["repair"], ["withdraw", "never/delivered.csv"], ["publish-keyed"]):
+        operator.run(*command)
+    operator.run("preview", "mart", "dim_site_members", "--rows=5")
+    assert '"member_label":"North plant"' in capsys.readouterr().out
+
+
 def test_a_report_is_shown_or_saved(operator, capsys):
     operator.run("audit-landing", f"--landing={operator.landing}")
     assert "2/dim_site.csv" in capsys.readouterr().out
