@@ -10,6 +10,7 @@ from lotlake.cli.reports import REPORTS
 from lotlake.functions.utc import with_zone
 from lotlake.plans.nightly import Warehouse
 from lotlake.plans.repair import DAY_FIRST
+from lotlake.scratch import discarding_snapshots
 from lotlake.session import build_session
 
 
@@ -23,7 +24,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lotlake").setLevel(logging.INFO)
     commands.log.info("%s with run time %s", options.command, options.run_time.isoformat())
-    options.run(Warehouse.open(build_session(), *schemas, root=options.root, file_format=options.format), options)
+    spark = build_session()
+    with discarding_snapshots(spark):
+        options.run(Warehouse.open(spark, *schemas, root=options.root, file_format=options.format), options)
 
 
 def iso_time(text: str) -> datetime:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,8 @@ def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> d
     Every step runs to its end even if another one fails; the failures are then raised together.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        in_session = inheritable_thread_target(spark)
+        futures = {name: pool.submit(copy_context().run, in_session(step)) for name, step in steps.items()}
     failures = {name: future.exception() for name, future in futures.items() if future.exception()}
     if failures:
         raise ExceptionGroup(f"failed: {', '.join(failures)}", list(failures.values()))

@@ -3,13 +3,18 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lotlake.sources.files import Location
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
+_snapshot_root: ContextVar[str | None] = ContextVar("snapshot_root", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -21,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     with _setup_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(_CHECKPOINT_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not context.master.startswith("local"):
                 raise ValueError(f"set {_CHECKPOINT_SETTING} to a folder that all executors can reach")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lotlake-"))
         return context.getCheckpointDir()
@@ -50,7 +55,7 @@ def snapshot(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     side that has become small would still be shuffled.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "snapshot")
+    folder = f"{_snapshot_root.get() or shared_root(spark)}/{unique_name('snapshot')}"
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -60,3 +65,14 @@ def snapshot_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = snapshot(rows.observe(observation, aggregate.alias("measure")))
     return stored, observation.get["measure"]
+
+
+@contextmanager
+def discarding_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Keep the snapshots that the block takes in a new folder, which is removed when the block succeeds."""
+    with Location(spark, shared_root(spark)).work_folder() as folder:
+        outer = _snapshot_root.set(str(folder))
+        try:
+            yield
+        finally:
+            _snapshot_root.reset(outer)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotlake.functions.utc import instant
-from lotlake.scratch import materialize
+from lotlake.scratch import discarding_snapshots, materialize
 from lotlake.sources.files import Location
 from lotlake.sources.tables import Layer
 from lotlake.sources.upsert import KeyedTable
@@ -50,8 +50,13 @@ class StreamRun:
 
     def start(self, rows: DataFrame, write: BatchWriter, output_mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch of ``rows`` to ``write``, along with its number."""
+
+        def write_batch(batch_rows: DataFrame, batch: int) -> None:
+            with discarding_snapshots(batch_rows.sparkSession):
+                write(batch_rows, batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def start_stateful(self, groups: DataFrame, write: BatchWriter) -> StreamingQuery:

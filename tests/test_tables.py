@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lotlake.concurrency import run_together
-from lotlake.scratch import shared_root, unique_name
+from lotlake.scratch import discarding_snapshots, shared_root, snapshot, unique_name
 from lotlake.sources.files import Location
 from lotlake.sources.quarantine import ensure_stamp_column, quarantine
 from lotlake.sources.tables import Layer, row_counts
@@ -148,6 +148,15 @@ def test_a_cluster_has_to_name_a_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_the_snapshots_of_a_finished_block_are_removed(spark):
+    lasting = snapshot(spark.range(1))
+    with discarding_snapshots(spark):
+        (file, *_) = run_together(spark, {"step": lambda: snapshot(lasting)})["step"].inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists()
+    assert_rows(lasting, [(0,)])
+
+
 def test_all_steps_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ExceptionGroup, match="broken"):
