@@ -69,9 +69,6 @@ class Salting:
         return F.when(F.xxhash64(key).isin(list(self.salts)), from_count(counts[F.xxhash64(key)])).otherwise(0)
 
 
-NO_SALTING = Salting(lambda: _HotKeys({}, 0.0))
-
-
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows below which a key never takes a route of its own. Salting starts at a twentieth of it."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))

@@ -11,7 +11,7 @@ from lotlake.functions.columns import column
 from lotlake.operators.checks import FK_MISSING, FUTURE, Check, ForeignKey, NotFuture, Required, Unique, passing_rows
 from lotlake.operators.dedup import deciding_columns
 from lotlake.operators.joins import look_up
-from lotlake.operators.skew import NO_SALTING, Salting, plan_salting
+from lotlake.operators.skew import Salting, plan_salting
 from lotlake.operators.standardize import evaluate_once, standardize
 from lotlake.sources.tables import TableSource
 
@@ -104,9 +104,10 @@ class CleanView:
         """Those of ``rows`` whose batch has a row in ``batches``, with its columns.
 
         Rows that are single events or tests are salted like their whole feed, whose batch ids are cheap to probe.
+        Others are taken to be totals per batch, which cannot be skewed and are already laid out for a plain join.
         """
         feed = next((feed for feed in FACT_FEEDS if set(feed.keys) <= set(rows.columns)), None)
-        return look_up(rows, batches, "batch_id", self._salting(feed) if feed else NO_SALTING)
+        return look_up(rows, batches, "batch_id", self._salting(feed)) if feed else rows.join(batches, "batch_id")
 
     def parents(self, feed: Feed) -> DataFrame | None:
         """The clean keys that the feed's rows may refer to, None if it refers to no other feed."""

@@ -86,7 +86,10 @@ def start_limit_alerts(raw_tests: DataFrame, headers: Lookup, mart: Layer, run:
 
 
 def start_batch_status(raw_events: DataFrame, mart: Layer, run: StreamRun) -> StreamingQuery:
-    """Keep one row per batch with its latest lifecycle event and whether it ever had an OOS event."""
+    """Keep one row per batch with its latest lifecycle event and whether it ever had an OOS event.
+
+    An event that lies in the future when it arrives is ignored for good, unless it is sent again later.
+    """
     precedence = F.array_position(F.lit(list(LIFECYCLE)), F.col("event_type"))
     milestone = F.struct("event_time", precedence.alias("precedence"), "event_type")
     batches = (

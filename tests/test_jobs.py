@@ -56,7 +56,7 @@ def reasons(layer):
 def test_a_resumed_run_skips_finished_feeds_and_quarantines_nothing_twice(raw, layer):
     stopped = CleaningRun(raw, layer, YEAR_END)
     stopped.clean_feeds(HEADERS)
-    with crash_once_after(layer, "append_load"), pytest.raises(ExceptionGroup):
+    with crash_once_after(layer, "append_load"), pytest.raises(RuntimeError, match="staged crash"):
         stopped.clean_feeds(EVENTS)
     header_files = files_under(f"{layer.location}/{HEADERS.clean_table}")
 
