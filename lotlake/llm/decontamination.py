@@ -91,7 +91,7 @@ def _shared_words(docs: DataFrame, benchmark: DataFrame, window: int, gram: int)
     schemes = {length: _scheme_for(length, window, gram) for length in lengths}
 
     candidates = _windows_around(docs, _fingerprint_hits(docs, items, schemes), schemes)
-    matches = join_on(candidates, _item_windows(items, lengths).as_join_side(), "window")
+    matches = _item_windows(items, lengths).join_to(candidates, "window", ["key"], "inner")
     places = F.transform(F.collect_set(F.struct("first", "last")), lambda run: F.sequence(run["first"], run["last"]))
     found = matches.groupBy("key").agg(
         F.sort_array(F.array_distinct(F.flatten(places))).alias("hit_words"),
@@ -117,7 +117,7 @@ def _fingerprint_hits(docs: DataFrame, items: DataFrame, schemes: dict[int, Winn
     fingerprints = let(_words(), lambda words: F.concat(*(scheme.fingerprints(words) for scheme in in_use)))
     # The key is taken before the rows multiply, or the text would be hashed once per fingerprint.
     keyed = docs.select(document_key().alias("key"), "text")
-    hits = join_on(keyed.select("key", F.inline(fingerprints)), known.as_join_side(), "fingerprint", "left_semi")
+    hits = known.join_to(keyed.select("key", F.inline(fingerprints)), "fingerprint", ["key"], "left_semi")
     return stage(hits.groupBy("key").agg(F.collect_set("position").alias("positions")), 4 * F.size("positions"))
 
 

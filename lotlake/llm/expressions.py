@@ -13,7 +13,7 @@ WORD = f"[^{WHITE_SPACE}]+"
 
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty string for null."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def words_of(text: Column, pattern: str = WORD) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lotlake.functions.columns import column
 from lotlake.llm.expressions import between, let
 from lotlake.llm.staging import Staged, document_key, stage, with_findings
-from lotlake.operators.joins import join_on
 
 _PADDING = " \t\v\f\r"
 _STANDARD_ERRORS_OF_DOUBT = 6
@@ -33,19 +32,20 @@ def widespread_lines(docs: DataFrame, min_sites: int = 5, site: str = "source",
     """
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2, or every line would be boilerplate")
-    sightings = _lines(docs, F.xxhash64(column(site)).alias("site"))
+    sightings = _lines(docs, F.xxhash64(column(site)).alias("site"), F.xxhash64("text").alias("text_hash"))
     doubt = _STANDARD_ERRORS_OF_DOUBT * 1.04 / math.sqrt(2**sketch_bits)
     lowest, highest = math.floor(min_sites * (1 - doubt)), math.ceil(min_sites * (1 + doubt))
 
     spread = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
     estimates = sightings.groupBy("line_hash").agg(spread.alias("n_sites"))
-    contenders = stage(estimates.where(F.col("n_sites") >= lowest)).as_join_side()
+    contenders = stage(estimates.where(F.col("n_sites") >= lowest))
     is_close = F.col("n_sites") <= highest
 
-    recounted = join_on(sightings, contenders.where(is_close), "line_hash", "left_semi")
+    close_calls = contenders._replace(rows=contenders.rows.where(is_close))
+    recounted = close_calls.join_to(sightings, "line_hash", ["site", "text_hash"], "left_semi")
     exact = recounted.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = exact.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True))
-    return contenders.where(~is_close).withColumn("is_exact", F.lit(False)).unionByName(confirmed)
+    return contenders.rows.where(~is_close).withColumn("is_exact", F.lit(False)).unionByName(confirmed)
 
 
 def remove_boilerplate(
@@ -69,15 +69,15 @@ def remove_boilerplate(
     return with_findings(docs, _line_numbers(docs, boilerplate), cut)
 
 
-def _lines(docs: DataFrame, owner: Column) -> DataFrame:
-    """The ``owner``, ``number`` and ``line_hash`` of each line that is not blank."""
-    lines = docs.select(owner, "text").select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+def _lines(docs: DataFrame, *origin: Column) -> DataFrame:
+    """The ``origin`` columns, the ``number`` and the ``line_hash`` of each line that is not blank."""
+    lines = docs.select(*origin, "text").select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     trimmed = F.btrim("line", F.lit(_PADDING))
     return lines.where(trimmed != "").withColumn("line_hash", F.xxhash64(trimmed)).drop("text", "line")
 
 
 def _line_numbers(docs: DataFrame, boilerplate: Staged) -> Staged:
-    found = join_on(_lines(docs, document_key().alias("key")), boilerplate.as_join_side(), "line_hash", "left_semi")
+    found = boilerplate.join_to(_lines(docs, document_key().alias("key")), "line_hash", ["key"], "left_semi")
     return stage(found.groupBy("key").agg(F.collect_set("number").alias("numbers")), 4 * F.size("numbers"))
 
 

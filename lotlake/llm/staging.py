@@ -1,13 +1,13 @@
 """Intermediate tables of the corpus operators, and joining what was found back to the documents."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.operators.joins import join_on
+from lotlake.operators.joins import join_on, join_salted
 from lotlake.scratch import snapshot_and_measure
 
 _MOST_BROADCAST_BYTES = 32 << 20
@@ -23,9 +23,20 @@ class Staged(NamedTuple):
     n_bytes: int
     measures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows take at most 32 MB, and so may be broadcast."""
+        return self.n_bytes <= _MOST_BROADCAST_BYTES
+
     def as_join_side(self) -> DataFrame:
-        """The rows, marked for broadcasting if they take at most 32 MB. Larger tables are shuffled."""
-        return F.broadcast(self.rows) if self.n_bytes <= _MOST_BROADCAST_BYTES else self.rows
+        """The rows, marked for broadcasting if they are few."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def join_to(self, left: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
+        """Join these rows to a side that may have hot keys: by a broadcast if they are few, else salted."""
+        if self.is_small:
+            return join_on(left, self.as_join_side(), key, how)
+        return join_salted(left, self.rows, key, spread_by, how)
 
 
 def stage(rows: DataFrame, variable_bytes: Column | None = None, **measures: Column) -> Staged:

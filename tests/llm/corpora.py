@@ -6,9 +6,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlake.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "ÉCOLE École x \U0001f600 İ", "a\x00b \x1c c d", "same " * 12]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "ÉCOLE École\u00a0x \U0001f600 İ", "a\x00b \x1c c\u2028d", "same " * 12]
+
+# The plans of a large corpus: nothing is small enough to broadcast, and a handful of rows make a key hot.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}
 
 # Names that the operators use for their own intermediate columns, and some that Spark needs quoted.
 CLASHING_NAMES = """key _key _finding _right__key line number site line_hash words window fingerprint digest node

@@ -38,7 +38,7 @@ def ids_by(library, text):
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, library):
     special = ["a<|endoftext|><|endoftext|> b", " <|endoftext", "it's I'LL  \n\n x "]
-    too_recent = ["a՘b 1꟎2", "\U00010d40x\U000323b0"]
+    too_recent = ["a\u0558b 1\ua7ce2", "\U00010d40x\U000323b0"]
     texts = [*ODD_TEXTS, *special, *too_recent, "a" * 50_001, " " * 999, "=-" * 9_000, prose(0, 40_000)]
     result = decode_ids(encode_texts(documents(spark, texts), vocabulary), vocabulary)
     expected = [(number, ids_by(library, text), text or "") for number, text in enumerate(texts)]

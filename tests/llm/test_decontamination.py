@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotlake.llm import staging
 from lotlake.llm.decontamination import Winnowing, drop_contaminated, find_contamination
-from tests.llm.corpora import ODD_TEXTS, documents, keeps_extra_columns, prose, table
+from tests.llm.corpora import AT_SCALE, ODD_TEXTS, documents, keeps_extra_columns, prose, table
 from tests.support import assert_rows, executed_plan, rows_of, settings
 
 ITEM = prose(0, 30)
@@ -41,10 +41,10 @@ def test_hits_equal_those_of_comparing_every_window(spark, monkeypatch, most_bro
     short_items = [prose(length, length, vocabulary=3) for length in (3, 7, 9)]
     items = [ITEM, ITEM.upper(), prose(1, 300, vocabulary=3), *short_items, *ODD_TEXTS]
     texts = [*excerpts, *(f"{prose(2, 7)} {excerpt}, {prose(3, 7)}" for excerpt in excerpts), *ODD_TEXTS]
-    texts += [ITEM.replace(" ", "_-\n"), "école école x \U0001f600 İ", f"{prose(4, 30_000)} {ITEM}"]
+    texts += [ITEM.replace(" ", "_-\n"), "école école\u00a0x \U0001f600 İ", f"{prose(4, 30_000)} {ITEM}"]
     texts += [prose(seed, 200, vocabulary=3) for seed in range(10, 30)]
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AT_SCALE):
         found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)))
         rows = rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated")
     assert rows == [(number, *by_brute_force(text, items)) for number, text in enumerate(texts)]

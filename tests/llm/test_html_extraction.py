@@ -40,7 +40,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<a title='x > y' href=/z/>1 < 2</a><img alt=\">\"> <3", "1 < 2 <3"),
         ("<table><tr><td>one<td>two</table></div></span>three<p hidden>four", "one two three"),
         ("<pre><span class=comment># kept</span></pre>", "# kept"),
-        (f"&#{'9' * 5_000};&#{'0' * 5_000}65;", "�A"),
+        (f"&#{'9' * 5_000};&#{'0' * 5_000}65;", "\ufffdA"),
         ("cut <a href='never closed", "cut"),
     ],
 )

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from lotlake.llm import staging
 from lotlake.llm.line_dedup import remove_boilerplate, widespread_lines
-from tests.llm.corpora import keeps_extra_columns, table
+from tests.llm.corpora import AT_SCALE, keeps_extra_columns, table
 from tests.support import assert_rows, rows_of, settings
 
 DOCS = "doc_id bigint, source string, text string"
@@ -24,7 +24,7 @@ def test_only_lines_on_enough_different_sites_are_removed(spark, monkeypatch, mo
         (5, "c", None, None, 0),
         (6, "a", "\nAccept cookies\n".join(own_lines), "\n".join(own_lines), len(own_lines) - 1),
     ]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AT_SCALE):
         cleaned = remove_boilerplate(table(spark, DOCS, [case[:3] for case in cases]), min_sites=3)
         assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), [(case[0], *case[3:]) for case in cases])
         assert keeps_extra_columns(cleaned)

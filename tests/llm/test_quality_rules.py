@@ -39,6 +39,8 @@ def test_each_kind_of_junk_sets_its_own_bit_and_one_warning_is_tolerated(spark):
     verdicts = rules.apply_policy(rules.build_ledger(documents(spark, [text for text, _, _ in cases])))
     expected = [(number, rules.mask(failed), kept) for number, (_, failed, kept) in enumerate(cases)]
     assert_rows(verdicts.select("doc_id", "failure_bits", "kept"), expected)
+    rejected_before = rules.apply_policy(verdicts, rules.BASE_POLICY).where("NOT kept")
+    assert_rows(rejected_before.select("doc_id", "policy_version"), [(1, 1), (2, 1)])
 
 
 def test_policies_are_ablated_and_compared_on_the_ledger_alone(spark):

@@ -9,8 +9,7 @@ import pytest
 
 from lotlake.llm.warc import read_archives, resolve_revisits, write_archives
 from lotlake.llm.warc_records import Capture, read_records, response_record, revisit_record
-from lotlake.operators.skew import HOT_KEY_ROWS_SETTING
-from tests.llm.corpora import prose, table
+from tests.llm.corpora import AT_SCALE, prose, table
 from tests.support import assert_rows, at, rows_of, settings
 
 CRAWLED = at("2025-01-02 03:04:05")
@@ -34,7 +33,7 @@ def test_every_payload_is_stored_once_and_comes_back_for_all_its_pages(spark, tm
     expected = [(*row, None) for row in stored] + revisits
     folder, crawl = str(tmp_path / "crawl 1"), [(page, None, html) for page, html, _ in reversed(expected)]
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}):
+    with settings(spark, AT_SCALE):
         files = write_archives(pages(spark, crawl), folder, CRAWLED)
         records = resolve_revisits(read_archives(spark, folder, with_payloads=True))
         assert_rows(
