@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lotlake.llm import bpe, decontamination, jaccard_join, line_dedup, toxicity
 from lotlake.llm.expressions import WORD, or_empty
-from lotlake.llm.staging import stage, unused_name
+from lotlake.llm.staging import releasing_shuffles, unused_name
+from lotlake.scratch import discarding_snapshots, new_folder
 from lotlake.sources.tables import ParquetFolder
 
 
@@ -24,7 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that five or more sources share, and the documents that consisted of nothing else.
 
-    ``n_chars`` is brought up to date wherever a text was shortened.
+    A text that five or more sources copy whole therefore goes with all its copies. ``n_chars`` is brought up to
+    date wherever a text was shortened.
     """
     n_removed = unused_name(docs, "n_removed_lines")
     cleaned, was_cut = line_dedup.remove_boilerplate(docs, count_as=n_removed), F.col(n_removed) > 0
@@ -66,6 +68,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is written to the shared folder and read again."""
     docs = ParquetFolder(spark, sf_dir).read("documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir)).rows
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with discarding_snapshots(spark), releasing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
