@@ -8,7 +8,10 @@ and fits one kind of factor at a time against what the other two already explain
 never local arrays, since there may be any number of products and machines.
 """
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.analytics.events import distinct_sites, event_counts
@@ -23,10 +26,9 @@ from lotlake.scratch import snapshot_and_measure
 # The id column of each kind of factor, broadest first, so that a site-wide problem is laid at the site.
 FACTORS = {"site": "site_id", "product": "product_id", "machine": "equipment_id"}
 
-# Confounded factors hand an effect back and forth in small steps, so each step is taken further than the best
-# value. Up to this limit on the logarithm of a ratio, that still always improves the fit.
-_OVERSHOOT = 0.45
-_LONGEST_OVERSHOOT = 0.25
+_REMEMBERED_SWEEPS = 5
+# How far, in the logarithm of a ratio, a sweep may start from the result of the one before.
+_LONGEST_LEAP = 1.0
 
 
 def rank_root_causes(clean: CleanView) -> DataFrame:
@@ -51,7 +53,7 @@ def rank_root_causes(clean: CleanView) -> DataFrame:
 
 
 def fit_factors(
-    cells: DataFrame, prior_events: float = 10.0, tolerance: float = 1e-4, max_sweeps: int = 1_000
+    cells: DataFrame, prior_events: float = 10.0, tolerance: float = 1e-6, max_sweeps: int = 1_000
 ) -> DataFrame:
     """Fit the model to event and OOS counts per combination of site, product and machine.
 
@@ -69,7 +71,7 @@ def fit_factors(
         RuntimeError: If the ratios have not settled after ``max_sweeps``.
     """
     fit = _Fit(cells, prior_events)
-    if not any(max(map(fit.refit, FACTORS)) < tolerance for _ in range(max_sweeps)):
+    if not any(fit.sweep() < tolerance for _ in range(max_sweeps)):
         raise RuntimeError(f"the rate ratios had not settled after {max_sweeps} sweeps")
 
     observed, expected = F.col("oos_count"), F.col("expected_oos")
@@ -89,37 +91,64 @@ def fit_factors(
 
 
 class _Fit:
-    """The cells, which are stored once, and the current ratios of each kind of factor."""
+    """The cells, which are stored once, and a table of log ratios for each kind of factor.
+
+    Confounded factors hand an effect back and forth in tiny steps. So each table also remembers its last few
+    ``results`` and the ``steps`` that led to them, and a sweep starts from the mixture of those results whose
+    steps cancel best (Anderson acceleration).
+    """
 
     def __init__(self, cells: DataFrame, prior_events: float):
         self._cells, rate = snapshot_and_measure(cells, F.try_divide(F.sum("oos_count"), F.sum("event_count")))
         self._rate, self._prior_events = rate or 0.0, prior_events
         self._saltings = {factor: plan_salting(self._cells, F.col(key)) for factor, key in FACTORS.items()}
-        self._ratios: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
+        self._mixtures: dict[str, list[float]] = {}
+        self._depth = 0
 
     def best_ratios(self, factor: str) -> DataFrame:
-        """The best ``rate_ratio`` for each id of one factor, with the others held, beside its ``current`` one."""
-        key, cells = FACTORS[factor], self._cells
-        ratios = dict.fromkeys(FACTORS, "1D")
-        for kind, fitted in self._ratios.items():
-            cells = join_salted(cells, fitted, FACTORS[kind], how="left", salting=self._saltings[kind])
-            ratios[kind] = f"coalesce({kind}, 1D)"
-        own = ratios.pop(factor)
+        """The best ``rate_ratio`` for each id of one factor, with the other factors held as they are."""
+        key, cells, expected = FACTORS[factor], self._cells, F.col("event_count") * self._rate
+        for other in (kind for kind in self._tables if kind != factor):
+            ratios = self._tables[other].select(FACTORS[other], F.exp(self._current(other)).alias(other))
+            cells = join_salted(cells, ratios, FACTORS[other], how="left", salting=self._saltings[other])
+            expected *= F.coalesce(other, F.lit(1.0))
         levels = cells.where(F.isnotnull(key)).groupBy(key).agg(
             F.sum("event_count").alias("event_count"),
             F.sum("oos_count").alias("oos_count"),
-            (F.expr(f"sum(event_count * {' * '.join(ratios.values())})") * self._rate).alias("expected_oos"),
-            F.expr(f"max({own}) AS current"),
+            F.sum(expected).alias("expected_oos"),
         )
         ratio = (F.col("oos_count") + self._prior_events) / (F.col("expected_oos") + self._prior_events)
         return levels.withColumn("rate_ratio", ratio)
 
-    def refit(self, factor: str) -> float:
-        """Move one factor's ratios, and return the largest relative distance that one had from its best value."""
-        step = F.log(F.col("rate_ratio") / F.col("current"))
-        overshoot = F.signum(step) * F.least(_OVERSHOOT * F.abs(step), F.lit(_LONGEST_OVERSHOOT))
-        moved = (F.col("rate_ratio") * F.exp(overshoot)).alias(factor)
-        ratios = self.best_ratios(factor).select(FACTORS[factor], moved, step.alias("step"))
-        stored, distance = snapshot_and_measure(ratios, F.max(F.abs("step")))
-        self._ratios[factor] = stored.drop("step")
-        return distance or 0.0
+    def sweep(self) -> float:
+        """Refit each kind of factor in turn, and return the largest relative change of any ratio."""
+        self._depth = min(self._depth + 1, _REMEMBERED_SWEEPS)
+        changes, products = zip(*map(self._refit, FACTORS))
+        gram = sum(products)
+        if gram.diagonal().all():
+            weights = np.linalg.solve(gram + 1e-10 * np.diag(gram.diagonal()), np.ones(self._depth))
+            self._mixtures = dict.fromkeys(FACTORS, (weights / weights.sum()).tolist())
+        return max(changes)
+
+    def _refit(self, factor: str) -> tuple[float, np.ndarray]:
+        """Store one factor's best ratios. Returns the largest step and the inner products of the remembered ones."""
+        key, result = FACTORS[factor], F.log("rate_ratio")
+        levels, history = self.best_ratios(factor), {"results": F.array(result), "steps": F.array(result)}
+        if factor in self._tables:
+            levels = levels.join(self._tables[factor], key)
+            newest = {"results": result, "steps": result - self._current(factor)}
+            history = {name: F.slice(F.array_prepend(name, value), 1, self._depth) for name, value in newest.items()}
+
+        steps = [F.get("steps", age) for age in range(self._depth)]
+        measures = F.array(F.max(F.abs(steps[0])), *(F.sum(one * other) for one, other in product(steps, steps)))
+        table = levels.withColumns(history).select(key, *history)
+        self._tables[factor], measured = snapshot_and_measure(table, measures)
+        self._mixtures[factor] = [1.0]
+        change, *products = (value or 0.0 for value in measured)
+        return change, np.reshape(products, (self._depth, self._depth))
+
+    def _current(self, factor: str) -> Column:
+        newest = F.get("results", 0)
+        mixed = sum(weight * F.get("results", age) for age, weight in enumerate(self._mixtures[factor]))
+        return F.least(F.greatest(mixed, newest - _LONGEST_LEAP), newest + _LONGEST_LEAP)

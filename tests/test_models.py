@@ -172,9 +172,9 @@ def test_a_confounded_machine_gets_the_ratio_of_a_fit_that_ran_to_its_end(spark,
         expected = np.bincount(ids[factor], events * others * failures.sum() / events.sum())
         ratios[factor] = (np.bincount(ids[factor], failures) + 200) / (expected + 200)
 
-    fit = root_causes.fit_factors(frame(spark, CELLS, confounded_cells), prior_events=200, tolerance=1e-3)
+    fit = root_causes.fit_factors(frame(spark, CELLS, confounded_cells), prior_events=200)
     machines = dict(rows_of(fit.where("factor = 'machine'"), "factor_id", "rate_ratio"))
-    assert [machines[str(machine)] for machine in range(40)] == pytest.approx(ratios[2], rel=0.01)
+    assert [machines[str(machine)] for machine in range(40)] == pytest.approx(ratios[2], rel=1e-3)
     assert max(machines, key=machines.get) == "0"
 
 
