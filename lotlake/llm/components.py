@@ -1,4 +1,7 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+Neighbours are only ever reduced to their minimum, and a node with very many is salted in the joins.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +14,39 @@ from lotlake.operators.skew import plan_salting
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` in two columns of links, the smallest one that it can reach as its ``component``.
 
-    The smallest node of a component has no row. The number of passes grows with the logarithm of a component's
-    size. Neighbours are only ever reduced to their minimum, and a node with very many is salted in the joins.
+    The smallest node of a component has no row. The number of passes grows with the logarithm of its size.
     """
-    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("lower"))
-    edges = edges.where("node > lower")
-    while True:
-        step = stage(_rewire(edges), has_moved=F.bool_or("moved"))
-        edges = step.rows.drop("moved")
-        if not step.measures["has_moved"]:
-            return edges.toDF("node", "component")
+    edges = _downwards(links)
+    while not _form_stars(edges):
+        edges = tighten(edges)
+    return edges.toDF("node", "component")
 
 
-def _rewire(edges: DataFrame) -> DataFrame:
-    """Both steps, on edges from a ``node`` to a ``lower`` one. If neither has ``moved`` any, they form stars."""
-    salting = plan_salting(edges.select(F.explode(F.array("node", "lower")).alias("end")), F.col("end"))
+def tighten(links: DataFrame) -> DataFrame:
+    """One pass: stored edges from a ``node`` to a ``lower`` one, which connect the same nodes by shorter paths."""
+    edges = _downwards(links)
+    salting = plan_salting(_ends(edges), F.col("end"))
 
     def with_lowest_neighbour_of(end: str, other_end: str, rows: DataFrame) -> DataFrame:
         lowest = rows.groupBy(F.col("node").alias(end)).agg(F.min("lower").alias("lowest"))
         return join_salted(rows, lowest, end, [other_end], "left", salting)
 
-    large_stars = with_lowest_neighbour_of("lower", "node", edges).select(
-        "node", F.coalesce("lowest", "lower").alias("lower"), F.isnotnull("lowest").alias("moved")
-    )
-    is_rerouted = F.col("lower") > F.col("lowest")
-    small_stars = with_lowest_neighbour_of("node", "lower", large_stars).groupBy(
-        F.when(is_rerouted, F.col("lower")).otherwise(F.col("node")).alias("node"), F.col("lowest").alias("lower")
-    )
-    return small_stars.agg(F.bool_or(F.col("moved") | is_rerouted).alias("moved"))
+    large_stars = with_lowest_neighbour_of("lower", "node", edges)
+    large_stars = large_stars.select("node", F.coalesce("lowest", "lower").alias("lower"))
+    small_stars = with_lowest_neighbour_of("node", "lower", large_stars)
+    return stage(small_stars.selectExpr("if(lower > lowest, lower, node) AS node", "lowest AS lower").distinct()).rows
+
+
+def _downwards(links: DataFrame) -> DataFrame:
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("lower"))
+    return edges.where("node > lower")
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.posexplode(F.array("node", "lower")).alias("side", "end"))
+
+
+def _form_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other."""
+    degrees = _ends(edges).groupBy("end").agg(F.min("side").alias("first_side"), F.count("*").alias("degree"))
+    return degrees.where("first_side = 0 AND degree > 1").isEmpty()

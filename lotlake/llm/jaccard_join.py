@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.llm.components import connected_components
+from lotlake.llm.components import connected_components, tighten
 from lotlake.llm.count_rtree import Forest, Points
 from lotlake.llm.shingles import GROUPS, Similarity, profile_distinct_texts, text_digest
 from lotlake.llm.staging import Staged, stage, with_findings
@@ -26,7 +26,8 @@ from lotlake.operators.dedup import first_per_key
 from lotlake.operators.joins import join_on, join_salted
 from lotlake.operators.skew import plan_salting, shuffle_tasks
 
-_TILE_SIDE = 256
+_PROBES_PER_TILE = 256
+_POINTS_PER_TILE = 64
 _POINTS_PER_FOREST = 20_000
 _FIRST_PROBES = 2
 _PROBE_GROWTH = 64
@@ -159,16 +160,17 @@ class _Join:
         by more in each pass, until all its members have either been a probe or belong to one component. A family
         of near copies then costs a few comparisons per member, and no link between two components is missed.
         """
-        members, components, n_probes = self.members, None, _FIRST_PROBES
+        members, edges, n_probes = self.members, None, _FIRST_PROBES
         while True:
-            search = self._choose_probes(_with_component(members, components), n_probes)
+            # Texts with the same lowest neighbour are connected, which is all that a pass needs to know.
+            known = None if edges is None else edges.groupBy("node").agg(F.min("lower").alias("component"))
+            search = self._choose_probes(_with_component(members, known), n_probes)
             if search.n_rows and (candidates := self.candidates(search)).n_rows:
                 links = stage(self.verify(candidates).select("probe", "point"))
                 if links.n_rows:
-                    known = links.rows if components is None else links.rows.union(components)
-                    components = connected_components(known)
+                    edges = tighten(links.rows if edges is None else links.rows.union(edges))
             if not search.measures["has_more"]:
-                return components
+                return None if edges is None else connected_components(edges)
             members, n_probes = search.rows.where("NOT is_probe").select(members.columns), n_probes * _PROBE_GROWTH
 
     def _choose_probes(self, members: DataFrame, n_probes: int) -> Staged:
@@ -217,7 +219,10 @@ def _with_component(nodes: DataFrame, components: DataFrame | None) -> DataFrame
 
 
 def _stage_search(members: DataFrame) -> Staged:
-    grid = {"grid_rows": F.ceil(F.col("n_probes") / _TILE_SIDE), "grid_columns": F.ceil(F.col("n_points") / _TILE_SIDE)}
+    grid = {
+        "grid_rows": F.ceil(F.col("n_probes") / _PROBES_PER_TILE),
+        "grid_columns": F.ceil(F.col("n_points") / _POINTS_PER_TILE),
+    }
     return stage(
         members.withColumns(grid),
         n_placed=F.expr("sum(grid_rows + if(is_probe, grid_columns, 0))"),
