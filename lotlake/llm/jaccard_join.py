@@ -42,13 +42,28 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         The smaller ``left_id``, the ``right_id``, and the sizes ``n_shared`` and ``n_union``.
     """
     join = _Join(docs, similarity)
-    links = join.verify(join.candidates(join.all_as_probes()))
+    links = join.all_links()
     for end in ("probe", "point"):
         links = join_on(links, join.texts.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_id")), end)
     ids = F.array_sort(F.array("probe_id", "point_id"))
     return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "n_shared", "n_union")
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For every row, the ``text_id`` that names its text in :func:`similar_pairs`, and its ``n_links`` to other rows.
+
+    Exact copies count as links without ever being paired.
+    """
+    join = _Join(docs, similarity)
+    ends = join.all_links().selectExpr("stack(2, probe, point, point, probe) AS (node, other)")
+    copies = join.texts.select(F.col("node").alias("other"), "n_copies")
+    near = join_salted(stage(ends).rows, copies, "other").groupBy("node").agg(F.sum("n_copies").alias("n_near"))
+    counted = join_on(join.texts, near, "node", "left").selectExpr(
+        "digest", "doc_id AS text_id", "if(size > 0, n_copies - 1 + coalesce(n_near, 0), 0) AS n_links"
+    )
+    return join_salted(docs.select("doc_id", text_digest()), counted, "digest").drop("digest")
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row with a whole-numbered ``doc_id`` and a ``text``, the group that links connect it to.
 
@@ -107,11 +122,12 @@ class _Join:
         groups = labelled.groupBy("component").agg(first.alias("first"), F.sum("n_copies").alias("group_size"))
         return join_salted(labelled, groups, "component", ["node"]).select("digest", "size", "first", "group_size")
 
-    def all_as_probes(self) -> Staged:
-        """A search in which every member of a block is compared with all others."""
+    def all_links(self) -> DataFrame:
+        """The verified result of a search in which every member of a block is a probe."""
         sizes = self.members.groupBy("block").agg(F.count("*").alias("n_points"), F.count("*").alias("n_probes"))
         members = join_salted(_with_component(self.members, None), sizes, "block", ["node"], salting=self.hot_blocks)
-        return _stage_search(members.withColumns({"is_probe": F.lit(True), "is_outsider": F.lit(True)}))
+        search = _stage_search(members.withColumns({"is_probe": F.lit(True), "is_outsider": F.lit(True)}))
+        return self.verify(self.candidates(search))
 
     def candidates(self, search: Staged) -> Staged:
         """The distinct pairs of ``probe`` and ``point`` that the R-trees cannot rule out.

@@ -7,7 +7,7 @@ import pytest
 from lotlake.llm import jaccard_join
 from lotlake.llm.components import connected_components
 from lotlake.llm.count_rtree import Forest, Points
-from lotlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from lotlake.llm.jaccard_join import drop_near_duplicates, link_counts, near_duplicate_groups, similar_pairs
 from lotlake.llm.shingles import Similarity
 from tests.llm.corpora import AT_SCALE, ODD_TEXTS, documents, keeps_extra_columns, prose, split_words, table
 from tests.support import assert_rows, frame, rows_of, settings
@@ -73,6 +73,12 @@ def test_pairs_equal_those_of_comparing_all_pairs_however_blocks_are_tiled(spark
     assert_rows(pairs, links_by_brute_force(texts, width, percent))
 
 
+def test_links_are_counted_between_rows_and_not_between_texts(spark):
+    short, middle, long = (prose(0, n_words) for n_words in (84, 104, 129))
+    counts = link_counts(documents(spark, [short, middle, short, long, None, None]))
+    assert_rows(counts, [(0, 0, 2), (1, 1, 3), (2, 0, 2), (3, 3, 1), (4, 4, 0), (5, 4, 0)])
+
+
 def test_one_row_of_each_group_stays_even_if_ids_are_null_or_repeat(spark):
     first, second, third, alone = (prose(seed, 80) for seed in range(4))
     kept = [(1, first), (2, second), (None, third), (5, alone), (6, None), (7, None), (8, "")]
