@@ -7,7 +7,7 @@ a key holds just the number of its row in the shard's palette. A key then takes
 
 import posixpath
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -46,6 +46,10 @@ class HashArrays:
     def n_shards(self) -> int:
         return 1 << self.shard_bits
 
+    def under(self, parent: str) -> "HashArrays":
+        """The same table, once its folder has been moved or copied into ``parent``."""
+        return replace(self, folder=f"{parent}/{posixpath.basename(self.folder)}")
+
     def blocks(self, keys: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
         """Sorted distinct ``keys`` and their ``width`` rows of ``amounts`` as one compressed row per shard."""
         shards, sizes, packed = [], [], []

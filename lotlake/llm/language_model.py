@@ -74,9 +74,12 @@ class KneserNeyModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KneserNeyModel":
-        """The model that :func:`train` left in ``folder``."""
-        fields = json.loads((Location(spark, folder) / _DESCRIPTION).read_text())
-        orders = [Order(HashArrays(**order["table"]), order["discounts"]) for order in fields.pop("orders")]
+        """The model that :func:`train` left in ``folder``, or that was moved or copied there since."""
+        home = Location(spark, folder)
+        fields = json.loads((home / _DESCRIPTION).read_text())
+        orders = [
+            Order(HashArrays(**order["table"]).under(str(home)), order["discounts"]) for order in fields.pop("orders")
+        ]
         return cls(orders, **fields)
 
     def score(self, texts: pa.Array) -> pa.StructArray:

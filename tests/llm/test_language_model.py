@@ -91,6 +91,15 @@ def test_a_stored_model_prefers_held_out_text_to_its_shuffled_words(spark, tmp_p
         train(docs, folder=folder)
 
 
+def test_a_model_scores_alike_after_its_folder_was_moved(spark, tmp_path):
+    docs = documents(spark, [chain(0, 200), chain(1, 50)])
+    model = train(docs, order=2, folder=str(tmp_path / "draft"))
+    before = rows_of(score_documents(docs, model), "doc_id", "score")
+    moved = KneserNeyModel.load(spark, str((tmp_path / "draft").rename(tmp_path / "released")))
+    assert_rows(score_documents(docs, moved).select("doc_id", "score"), before)
+    assert all("/released/" in order.table.folder for order in moved.orders)
+
+
 def test_a_model_of_no_documents_knows_only_the_unknown_token(spark):
     model = train(documents(spark, []), order=2)
     assert_rows(score_documents(documents(spark, ["a b"]), model).select("n_tokens", "n_known", "score"), [(3, 0, 0.0)])
