@@ -5,6 +5,7 @@ results do not depend on the order of the rows or on how the stream is cut into
 stream of raw rows; ``headers`` opens a static table with one row per batch.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -33,18 +34,21 @@ from lotlake.plans.cleaning import keyed_rows, typed_rows
 from lotlake.plans.gold import KPI_KEYS, daily_oos
 from lotlake.plans.maintenance import daily_oos_table
 from lotlake.scratch import snapshot
-from lotlake.sources.tables import LOAD, MONTH, Layer
+from lotlake.sources.tables import BUCKET, LOAD, MONTH, Layer
 from lotlake.sources.upsert import KeyedTable
 from lotlake.streaming.runner import Lookup, StreamRun, first_sightings
 
 PENDING_OOS_TABLE = "kpi_daily_oos_pending"
 ALERTS_TABLE = "qc_limit_alerts"
 STATUS_TABLE = "batch_status"
+PENDING_STATUS_TABLE = "batch_status_pending"
 COMPLETENESS_TABLE = "event_completeness"
 
 # The events that set a batch's status. At equal times, the one listed later wins.
 LIFECYCLE = (START, END, HOLD, RELEASE, REJECT)
 
+_COUNTED = "is_counted"
+
 
 def start_daily_oos(raw_events: DataFrame, headers: Lookup, mart: Layer, run: StreamRun) -> StreamingQuery:
     """Keep the daily figure current: each new OOS event adds one to its own day, however long ago.
@@ -55,17 +59,12 @@ def start_daily_oos(raw_events: DataFrame, headers: Lookup, mart: Layer, run: St
     table = replace(daily_oos_table(mart), combine=_add_counts)
     events = keyed_rows(EVENTS, raw_events).where(is_event(OUT_OF_SPEC))
 
-    def decided_in(batch: int) -> DataFrame:
-        return mart.read_partitioned(PENDING_OOS_TABLE).where(F.col(LOAD) == batch % 2)
+    def decide(pending: DataFrame) -> DataFrame:
+        is_ready = F.isnotnull("has_header") & (F.col("event_time") <= instant(run.now()))
+        return _with_header(pending, headers, has_header=F.lit(True)).withColumn(_COUNTED, is_ready).drop("has_header")
 
     def count(new_events: DataFrame, batch: int) -> None:
-        # Headers may change before a retry, which has to hold exactly the events that it does not count.
-        if not run.has_begun_upsert(mart.spark, batch):
-            held = [snapshot(decided_in(batch - 1).where("NOT is_counted").select(*EVENTS.keys))] if batch else []
-            pending = _with_header(union_by_name([new_events, *held]), headers, has_header=F.lit(True))
-            counts = F.isnotnull("has_header") & (F.col("event_time") <= instant(run.now()))
-            mart.append_load(PENDING_OOS_TABLE, pending.withColumn("is_counted", counts).drop("has_header"), batch % 2)
-        run.upsert(table, daily_oos(decided_in(batch).where("is_counted")), batch)
+        run.upsert(table, daily_oos(_release(new_events, decide, mart, PENDING_OOS_TABLE, run, batch)), batch)
 
     return run.start_stateful(first_sightings(events, EVENTS.keys), count)
 
@@ -88,28 +87,27 @@ def start_limit_alerts(raw_tests: DataFrame, headers: Lookup, mart: Layer, run:
 def start_batch_status(raw_events: DataFrame, mart: Layer, run: StreamRun) -> StreamingQuery:
     """Keep one row per batch with its latest lifecycle event and whether it ever had an OOS event.
 
-    An event that lies in the future when it arrives is ignored for good, unless it is sent again later.
+    An event that lies in the future is held, and takes effect with the first micro-batch in which it no longer
+    does. Statuses merge by their maxima, which copies cannot change, so the table is all the state that is needed.
     """
-    precedence = F.array_position(F.lit(list(LIFECYCLE)), F.col("event_type"))
-    milestone = F.struct("event_time", precedence.alias("precedence"), "event_type")
-    batches = (
-        _timely_events(raw_events, run)
-        .groupBy("batch_id")
-        .agg(
-            F.max(F.when(is_event(*LIFECYCLE), milestone)).alias("latest"),
-            F.bool_or(is_event(OUT_OF_SPEC)).alias("has_oos"),
-            F.max("event_time").alias("last_event_time"),
-        )
-        .select(
-            "batch_id",
-            F.col("latest.event_type").alias("status"),
-            F.col("latest.event_time").alias("status_time"),
-            "has_oos",
-            "last_event_time",
-        )
+    table = KeyedTable(mart, STATUS_TABLE, ["batch_id"], combine=_update_statuses)
+    statuses = keyed_rows(EVENTS, raw_events).select(
+        "batch_id",
+        F.when(is_event(*LIFECYCLE), F.col("event_type")).alias("status"),
+        F.when(is_event(*LIFECYCLE), F.col("event_time")).alias("status_time"),
+        is_event(OUT_OF_SPEC).alias("has_oos"),
+        F.col("event_time").alias("last_event_time"),
     )
-    table = KeyedTable(mart, STATUS_TABLE, ["batch_id"])
-    return run.start_stateful(batches, partial(run.upsert, table))
+
+    def decide(pending: DataFrame) -> DataFrame:
+        due_at = F.when(F.col("last_event_time") > instant(run.now()), F.col("last_event_time"))
+        merged = _merge_statuses(pending.withColumn("due_at", due_at), "batch_id", "due_at")
+        return merged.withColumn(_COUNTED, F.isnull("due_at")).drop("due_at")
+
+    def update(new_statuses: DataFrame, batch: int) -> None:
+        run.upsert(table, _release(new_statuses, decide, mart, PENDING_STATUS_TABLE, run, batch), batch)
+
+    return run.start(statuses, update)
 
 
 def start_completeness_monitor(raw_events: DataFrame, mart: Layer, run: StreamRun) -> StreamingQuery:
@@ -131,8 +129,37 @@ def start_completeness_monitor(raw_events: DataFrame, mart: Layer, run: StreamRu
     return run.start_stateful(weeks, partial(run.upsert, table))
 
 
-def _timely_events(raw_events: DataFrame, run: StreamRun) -> DataFrame:
-    return keyed_rows(EVENTS, raw_events).where(F.col("event_time") <= run.now_column())
+def _release(
+    arrivals: DataFrame, decide: Callable[[DataFrame], DataFrame], mart: Layer, table: str, run: StreamRun, batch: int
+) -> DataFrame:
+    """Of the ``arrivals`` and the rows held so far, those that ``decide`` marks as counted. ``table`` holds the rest.
+
+    Micro-batches take turns between two loads of the table, so a repeated one still finds what was held before it.
+    """
+
+    def decided_in(number: int) -> DataFrame:
+        return mart.read_partitioned(table).where(F.col(LOAD) == number % 2)
+
+    # Headers and the time may change before a retry, which has to hold exactly the rows that it does not count.
+    if not run.has_begun_upsert(mart.spark, batch):
+        held = [snapshot(decided_in(batch - 1).where(~F.col(_COUNTED)).select(arrivals.columns))] if batch else []
+        mart.append_load(table, decide(union_by_name([arrivals, *held])), batch % 2)
+    return decided_in(batch).where(_COUNTED).drop(_COUNTED, LOAD)
+
+
+def _merge_statuses(statuses: DataFrame, *keys: str) -> DataFrame:
+    precedence = F.array_position(F.lit(list(LIFECYCLE)), F.col("status"))
+    milestone = F.struct("status_time", precedence.alias("precedence"), "status")
+    merged = statuses.groupBy(*keys).agg(
+        F.max(F.when(F.isnotnull("status"), milestone)).alias("latest"),
+        F.bool_or("has_oos").alias("has_oos"),
+        F.max("last_event_time").alias("last_event_time"),
+    )
+    return merged.select(*keys, "latest.status", "latest.status_time", "has_oos", "last_event_time")
+
+
+def _update_statuses(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return _merge_statuses(stored.unionByName(changes), "batch_id", BUCKET)
 
 
 def _with_header(rows: DataFrame, headers: Lookup, **also: Column) -> DataFrame:

@@ -80,6 +80,26 @@ def test_the_streamed_figure_counts_an_event_once_its_header_and_its_time_have_c
     assert_rows(layer.read(KPI_TABLE), [(date(2024, 1, 1), 1, "P", 3), (date(2024, 1, 3), 1, "P", 1)])
 
 
+def test_a_post_dated_event_changes_the_status_once_its_time_has_come(spark, layer, tmp_path):
+    def follow(day):
+        run = StreamRun(str(tmp_path), at(f"2024-01-0{day}"))
+        monitors.start_batch_status(layer.stream("events"), layer, run).awaitTermination()
+
+    first, third, fourth = (at(f"2024-01-0{day}") for day in (1, 3, 4))
+    held = [event("A", "RELEASE", "2024-01-03"), event("B", "OOS", "2024-01-04"), event("A", "REJECT", "2024-01-09")]
+    layer.append_load("events", raw_rows(spark, EVENTS, [event("A", "START", "2024-01-01"), *held, *held]), 0)
+    follow(2)
+    assert_rows(layer.read(monitors.STATUS_TABLE), [("A", "START", first, False, first)])
+
+    layer.append_load("events", raw_rows(spark, EVENTS, [event("A", "HOLD", "2024-01-03")]), 1)
+    with crash_once_after(layer, "replace_partitions"), pytest.raises(StreamingQueryException, match="staged"):
+        follow(3)
+    layer.append_load("events", raw_rows(spark, EVENTS, [event("A", "END", "2024-01-02")]), 2)
+    follow(4)
+    expected = [("A", "RELEASE", third, False, third), ("B", None, None, True, fourth)]
+    assert_rows(layer.read(monitors.STATUS_TABLE), expected)
+
+
 def test_a_load_finds_earlier_copies_without_reading_other_months(spark, layer):
     fact, headers = GrowingFact(EVENTS, layer), raw_rows(spark, HEADERS, [header("A")])
     elsewhere = [event(batch, "IPC", "2024-03-01") for batch in ("A", "UNKNOWN")]
