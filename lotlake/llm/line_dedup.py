@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.columns import column
-from lotlake.llm.expressions import between, let
+from lotlake.llm.expressions import WORD, between, let
 from lotlake.llm.staging import Staged, document_key, stage, with_findings
 
 _PADDING = " \t\v\f\r"
@@ -49,7 +49,12 @@ def widespread_lines(docs: DataFrame, min_sites: int = 5, site: str = "source",
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 5, site: str = "source", sketch_bits: int = 12, count_as: str = "n_removed_lines"
+    docs: DataFrame,
+    min_sites: int = 5,
+    site: str = "source",
+    sketch_bits: int = 12,
+    count_as: str = "n_removed_lines",
+    min_article_words: int | None = None,
 ) -> DataFrame:
     """All rows and columns, with every occurrence of the :func:`widespread_lines` taken out of ``text``.
 
@@ -58,11 +63,15 @@ def remove_boilerplate(
 
     Args:
         count_as: The column for the number of lines removed. It replaces one of that name.
+        min_article_words: If given, a text of at least this many words that would lose them all is left whole.
+            It is an article that many sites copy, and deduplicating documents afterwards keeps one copy of it.
     """
     boilerplate = stage(widespread_lines(docs, min_sites, site, sketch_bits).select("line_hash"))
 
     def cut(rows: DataFrame, finding: Column) -> DataFrame:
         lines, numbers = F.split("text", "\n"), finding["numbers"]
+        if min_article_words is not None:
+            numbers = F.when(numbers.isNotNull() & ~_is_copied_article(lines, numbers, min_article_words), numbers)
         cleaned = F.when(numbers.isNull(), F.col("text")).otherwise(F.concat_ws("\n", _without(lines, numbers)))
         return rows.withColumns({"text": cleaned, count_as: F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint")})
 
@@ -81,6 +90,11 @@ def _line_numbers(docs: DataFrame, boilerplate: Staged) -> Staged:
     return stage(found.groupBy("key").agg(F.collect_set("number").alias("numbers")), 4 * F.size("numbers"))
 
 
+def _is_copied_article(lines: Column, numbers: Column, min_words: int) -> Column:
+    loses_all = F.size(numbers) == F.size(F.filter(lines, lambda line: line.rlike(WORD)))
+    return loses_all & (F.regexp_count("text", F.lit(WORD)) >= min_words)
+
+
 def _without(items: Column, numbers: Column) -> Column:
     def others(bound: Column) -> Column:
         kept = F.array_except(between(F.lit(0), F.size(bound) - 1), numbers)

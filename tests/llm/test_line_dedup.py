@@ -30,6 +30,19 @@ def test_only_lines_on_enough_different_sites_are_removed(spark, monkeypatch, mo
         assert keeps_extra_columns(cleaned)
 
 
+def test_an_article_that_many_sites_copy_can_be_left_whole(spark):
+    article, notice = "one two\n \nthree four\n", "not found here"
+    cases = [
+        *((1, site, article, article, 0) for site in "abc"),
+        *((2, site, notice, "", 1) for site in "abc"),
+        (3, "a", f"as they say:\n{article}", "as they say:\n \n", 2),
+        (4, "a", "only on one site", "only on one site", 0),
+        (5, "a", None, None, 0),
+    ]
+    cleaned = remove_boilerplate(table(spark, DOCS, [case[:3] for case in cases]), min_sites=3, min_article_words=4)
+    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), [(case[0], *case[3:]) for case in cases])
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     spreads = [*range(280, 320), 20, 3_000]
     sites = F.explode(F.sequence(F.lit(1), "spread")).alias("number")
