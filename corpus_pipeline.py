@@ -15,6 +15,9 @@ from lotlake.llm.staging import releasing_shuffles, unused_name
 from lotlake.scratch import discarding_snapshots, new_folder
 from lotlake.sources.tables import ParquetFolder
 
+# A shorter text that many sources share is a notice or an error page rather than an article.
+_MIN_ARTICLE_WORDS = 50
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones calls toxic."""
@@ -23,13 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that five or more sources share, and the documents that consisted of nothing else.
+    """Remove the lines that five or more sources share, and the short documents that consisted of nothing else.
 
-    A text that five or more sources copy whole therefore goes with all its copies. ``n_chars`` is brought up to
-    date wherever a text was shortened.
+    An article of 50 or more words that so many sources copy whole passes unchanged, for the next stage to keep
+    one copy of it. ``n_chars`` is brought up to date wherever a text was shortened.
     """
     n_removed = unused_name(docs, "n_removed_lines")
-    cleaned, was_cut = line_dedup.remove_boilerplate(docs, count_as=n_removed), F.col(n_removed) > 0
+    cleaned = line_dedup.remove_boilerplate(docs, count_as=n_removed, min_article_words=_MIN_ARTICLE_WORDS)
+    was_cut = F.col(n_removed) > 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(was_cut, length).otherwise(F.col("n_chars")))
