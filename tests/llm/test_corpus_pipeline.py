@@ -18,6 +18,7 @@ def folder(spark, tmp_path_factory):
     toxic = {number: f"{prose(number, 60)} snarf snarf" for number in range(100, 115)}
     texts = CLEAN | toxic | {number: f"{BANNER}\n{CLEAN[number]}" for number in range(5)}
     texts |= {200: BANNER, 201: CLEAN[0], 202: f"{CLEAN[7]} extra", 203: f"{prose(203, 60)} {QUESTION.upper()}"}
+    texts |= {number: CLEAN[11] for number in range(300, 305)}
     rows = [(number, text, f"site{number % 5}", len(text or "")) for number, text in texts.items()]
     tables = {
         "documents": table(spark, DOCUMENTS, [*rows, rows[9]]),
