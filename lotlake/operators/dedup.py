@@ -14,7 +14,7 @@ from pyspark.sql.types import TimestampType
 from lotlake.feeds import INGEST_TS, SOURCE_FILE
 from lotlake.functions.columns import column, columns, is_comparable, key_hash
 from lotlake.operators.joins import join_on
-from lotlake.operators.skew import plan_salting_and_split, split_hot_keys
+from lotlake.operators.skew import dealt_by, plan_salting_and_split, plan_tasks_and_split
 from lotlake.scratch import materialize
 
 ARRIVAL_ORDER = (INGEST_TS, SOURCE_FILE)
@@ -80,9 +80,10 @@ def mark_later_copies(
         within: Further columns, with few distinct values, that copies must share. The search for hot keys
             does not compute them.
     """
-    split = split_hot_keys(rows, keys)
+    tasks, split = plan_tasks_and_split(rows, keys)
     together = [*_quick_to_sort(rows, keys), *columns(within)]
-    marked = split.ordinary.withColumn(flag, _is_later_copy(rows, [*keys, *within], order_by, together))
+    placed = dealt_by(split.ordinary, columns(keys), tasks) if tasks else split.ordinary
+    marked = placed.withColumn(flag, _is_later_copy(rows, [*keys, *within], order_by, together))
     return marked if split.hot is None else marked.unionByName(_mark_flood(split.hot, [*keys, *within], flag, order_by))
 
 
@@ -98,7 +99,8 @@ def mark_later_copies_and_join(
     """:func:`mark_later_copies`, and a left join on a ``key`` among ``keys``, with one shuffle and one sort for both.
 
     All copies of a row share ``key`` and its salt, which is taken from the other keys. So rows that are laid out
-    by those two suit the ranking as well as the join, while a hot ``key`` is spread over many tasks.
+    by those two suit the ranking as well as the join, while a hot ``key`` is spread over many tasks. The number
+    of tasks follows the number of rows, so a larger table does not take more memory in any of them.
 
     Args:
         dimension: At most one row per ``key``, which has the same type as in ``rows``.
@@ -107,7 +109,7 @@ def mark_later_copies_and_join(
     salting, split = plan_salting_and_split(rows, key, keys)
     # The hash leads because Spark sorts fastest on a column whose first eight bytes differ.
     slot = F.xxhash64(joined_on, salting.one_salt(joined_on, columns(keys)))
-    placed = split.ordinary.withColumn(_SLOT, slot).repartition(_SLOT, joined_on)
+    placed = dealt_by(split.ordinary.withColumn(_SLOT, slot), columns([_SLOT, key]), salting.tasks)
     together = columns([_SLOT, key, *(name for name in shared if name != key)])
     marked = placed.withColumn(flag, _is_later_copy(rows, shared, order_by, together))
 

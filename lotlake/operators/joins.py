@@ -24,6 +24,7 @@ def join_on(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join on equally named ``keys``, giving the left columns and then the other right columns.
 
@@ -35,6 +36,8 @@ def join_on(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         nulls_match: Whether a null key equals a null key, as it does in a ``groupBy``.
+        tasks: A fixed number of tasks for a shuffled join. Spark then neither merges nor splits them, so the
+            keys must be even. It is not used together with ``nulls_match``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -56,6 +59,8 @@ def join_on(
         theirs.append(pair[1])
     keys_equal = all_of(a.eqNullSafe(b) if nulls_match else a == b for a, b in zip(ours, theirs))
     condition = (F.xxhash64(*ours) == F.xxhash64(*theirs)) & keys_equal
+    if tasks and not nulls_match and not _is_broadcast(right):
+        left = left.repartition(tasks, F.xxhash64(*ours), *ours)
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -66,6 +71,8 @@ def join_salted(
     spread_by: Sequence[str] | None = None,
     how: str = "inner",
     salting: Salting | None = None,
+    *,
+    size_tasks: bool = False,
 ) -> DataFrame:
     """A :func:`join_on` that deals the left rows of a hot first key over many tasks, and copies its right rows to each.
 
@@ -74,6 +81,7 @@ def join_salted(
     Args:
         spread_by: Left columns that vary within a key; by default the first three others.
         salting: That of ``left``, for callers that can probe something cheaper with the same keys.
+        size_tasks: Whether the number of tasks follows the number of probed rows, which bounds what each sorts.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     key, kinds = column(keys[0]), (left.schema[keys[0]].dataType, right.schema[keys[0]].dataType)
@@ -81,14 +89,17 @@ def join_salted(
     if salting is None or kinds[0] != kinds[1]:
         salting = plan_salting(left, ours)
     hash_alike = kinds[0] == kinds[1] or left.select(ours).dtypes[0][1] == right.select(theirs).dtypes[0][1]
-    if left.isStreaming or not hash_alike or _is_broadcast(right) or not salting.salts:
+    if left.isStreaming or not hash_alike or _is_broadcast(right):
         return join_on(left, right, keys, how)
+    tasks = salting.tasks if size_tasks else None
+    if not salting.salts:
+        return join_on(left, right, keys, how, tasks=tasks)
     if spread_by is None:
         others = [field.name for field in left.schema if field.name not in keys and is_comparable(field)]
         spread_by = others[:_SPREADING_COLUMNS]
     dealt = left.withColumn(_SALT, salting.one_salt(ours, columns(spread_by)))
     copied = right.withColumn(_SALT, salting.every_salt(theirs))
-    return join_on(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+    return join_on(dealt, copied, [*keys, _SALT], how, tasks=tasks).drop(_SALT)
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
@@ -97,7 +108,9 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, salting: Salting |
     Spark guesses the size of a few columns of a compressed table far too low, and would sometimes broadcast
     the facts. It cannot do that in a left join, so the unmatched rows are dropped only after one.
     """
-    matched = join_salted(facts, dimension.withColumn("_found", F.lit(True)), key, how="left", salting=salting)
+    found = dimension.withColumn("_found", F.lit(True))
+    # A given salting may be that of a much larger table, and so does not tell how many facts there are.
+    matched = join_salted(facts, found, key, how="left", salting=salting, size_tasks=salting is None)
     return evaluate_once(matched, ["_found"]).where("_found").drop("_found")
 
 

@@ -2,7 +2,7 @@
 
 A key is hot if it would fill more than half of an average shuffle task, so there are fewer than two hot keys
 per task, however large the table. Sizes are estimated from the key hashes of one row in a hundred. An estimate
-only chooses the route that a key's rows take, and every route gives the same result.
+only chooses the route that a key's rows take and the number of tasks, and every choice gives the same result.
 """
 
 import math
@@ -10,14 +10,16 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lotlake.functions.columns import key_hash
 
 HOT_KEY_ROWS_SETTING = "spark.lotlake.hotKeyRows"
+SORTED_ROWS_SETTING = "spark.lotlake.sortedRowsPerTask"
 
 _DEFAULT_HOT_KEY_ROWS = 20_000
+_DEFAULT_SORTED_ROWS = 300_000
 _PROBED_ROWS_PER_HOT_KEY = 200
 _SALTED_SHARE_OF_HOT_KEY_ROWS = 1 / 20
 _SALTS_PER_TASK = 16
@@ -33,10 +35,11 @@ class KeySplit(NamedTuple):
 
 
 class _HotKeys(NamedTuple):
-    """The estimated rows of each hot key by its hash, and those of an average task."""
+    """The estimated rows of each hot key by its hash, those of an average task, and the :func:`sorting_tasks`."""
 
     sizes: dict[int, float]
     task_rows: float
+    tasks: int | None
 
 
 class Salting:
@@ -51,9 +54,14 @@ class Salting:
     @cached_property
     def salts(self) -> dict[int, int]:
         """The number of salts of each hot key, by the key's ``xxhash64``."""
-        sizes, task_rows = self._find_hot_keys()
+        sizes, task_rows, _ = self._hot_keys
         return {hashed: math.ceil(_SALTS_PER_TASK * size / task_rows) for hashed, size in sizes.items()}
 
+    @property
+    def tasks(self) -> int | None:
+        """The :func:`sorting_tasks` of the probed rows."""
+        return self._hot_keys.tasks
+
     def one_salt(self, key: Column, spread_by: Sequence[Column]) -> Column:
         """The salt of a row. Rows that agree on ``key`` and ``spread_by`` get the same one."""
         return self._if_hot(key, lambda count: F.pmod(F.hash(key, *spread_by), count))
@@ -62,6 +70,10 @@ class Salting:
         """A generator of all salts of a key, for the side of a join that has to meet each of them."""
         return F.explode(F.sequence(F.lit(0), self._if_hot(key, lambda count: count - 1)))
 
+    @cached_property
+    def _hot_keys(self) -> _HotKeys:
+        return self._find_hot_keys()
+
     def _if_hot(self, key: Column, from_count: Callable[[Column], Column]) -> Column:
         if not self.salts:
             return F.lit(0)
@@ -79,12 +91,34 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
 
 
+def sorting_tasks(spark: SparkSession, n_rows: float) -> int | None:
+    """How many tasks must share a sort for each to hold a bounded number of rows. None if one per core is enough.
+
+    Left alone, Spark never exceeds its set number of partitions, and merges those by their compressed size,
+    which can be a fifteenth of the memory that it takes to sort them.
+    """
+    needed = math.ceil(n_rows / int(spark.conf.get(SORTED_ROWS_SETTING, str(_DEFAULT_SORTED_ROWS))))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return None if needed <= min(partitions, spark.sparkContext.defaultParallelism) else max(needed, partitions)
+
+
+def dealt_by(rows: DataFrame, keys: Sequence[Column], tasks: int | None) -> DataFrame:
+    """``rows`` shuffled by ``keys`` to exactly so many ``tasks``, or to as many as Spark chooses if that is None."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     """Divide ``rows`` into those of ordinary keys and those of hot keys, which are looked for right away.
 
     Every row is on exactly one side, together with all other rows of its key.
     """
-    return _split(rows, keys, _probe(rows, key_hash(keys))[0])
+    return plan_tasks_and_split(rows, keys)[1]
+
+
+def plan_tasks_and_split(rows: DataFrame, keys: Sequence[str]) -> tuple[int | None, KeySplit]:
+    """The :func:`sorting_tasks` of ``rows`` and :func:`split_hot_keys`, by one probe."""
+    hot = _probe(rows, key_hash(keys))[0]
+    return hot.tasks, _split(rows, keys, hot)
 
 
 def plan_salting(rows: DataFrame, key: Column) -> Salting:
@@ -116,13 +150,23 @@ def _probe(rows: DataFrame, *hashed_keys: Column) -> list[_HotKeys]:
     groups = rows.sample(fraction, seed=0).select(*hashed_keys).toDF(*names).rollup(*names).count()
     large = groups.where(F.col("count") >= max(fewest_rows * _SALTED_SHARE_OF_HOT_KEY_ROWS * fraction, 2))
 
-    total, sizes = 0.0, [{} for _ in names]
-    for *hashes, probed in large.orderBy(F.desc("count")).take(2 * tasks * len(names) + 1):
+    def largest_for(n_tasks: int) -> list[Row]:
+        return large.orderBy(F.desc("count")).take(2 * n_tasks * len(names) + 1)
+
+    largest = largest_for(tasks)
+    is_cut_off = len(largest) > 2 * tasks * len(names)
+    total = largest[0]["count"] / fraction if largest else 0.0
+    sorters = sorting_tasks(rows.sparkSession, total)
+    tasks = max(tasks, sorters or 0)
+    # More tasks make smaller keys hot.
+    if is_cut_off and largest[-1]["count"] / fraction > total / tasks / 2:
+        largest = largest_for(tasks)
+
+    sizes = [{} for _ in names]
+    for *hashes, probed in largest:
         if given := [hashed for hashed in hashes if hashed is not None]:
             sizes[len(given) - 1][given[-1]] = probed / fraction
-        else:
-            total = probed / fraction
     return [
-        _HotKeys({hashed: size for hashed, size in found.items() if size > total / tasks / 2}, total / tasks)
+        _HotKeys({hashed: size for hashed, size in found.items() if size > total / tasks / 2}, total / tasks, sorters)
         for found in sizes
     ]

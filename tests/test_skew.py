@@ -9,7 +9,7 @@ from lotlake.operators.checks import ForeignKey, Unique, run_checks
 from lotlake.operators.dedup import mark_later_copies
 from lotlake.operators.joins import join_many_to_many, join_on, look_up, mark_matches, narrow_to_hashes
 from lotlake.operators.series import SUM, per_series
-from lotlake.operators.skew import split_hot_keys
+from lotlake.operators.skew import SORTED_ROWS_SETTING, plan_salting, split_hot_keys
 from lotlake.plans.cleaning import feed_checks
 from lotlake.plans.gold import batch_fact
 from tests.support import assert_rows, executed_plan, frame, largest_and_median_task, rows_of, settings
@@ -21,6 +21,8 @@ MANY_TASKS = NO_BROADCAST | {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+TASK_ROWS = 5_000
+SMALL_SORTS = NO_BROADCAST | {SORTED_ROWS_SETTING: str(TASK_ROWS)}
 
 
 @pytest.fixture
@@ -97,6 +99,25 @@ def test_a_fact_with_a_hot_batch_is_shuffled_once_and_evenly(spark, skewed):
             assert largest <= 2 * median
 
 
+@pytest.mark.parametrize("n_rows", [ROWS // 2, ROWS])
+def test_a_larger_fact_takes_more_tasks_and_not_larger_ones(spark, skewed, n_rows):
+    events = skewed.where(F.col("id") < n_rows).selectExpr(
+        "string(key) AS batch_id", "'IPC' AS event_type", "timestamp_seconds(id) AS event_time"
+    )
+    headers = spark.range(n_rows).selectExpr("string(id) AS batch_id", "id AS site_id")
+    with settings(spark, SMALL_SORTS):
+        cleaned = run_checks(events, feed_checks(EVENTS, YEAR_END, headers)).good
+        for rows in (cleaned, batch_fact(headers, events), Unique(["batch_id"]).split(headers).good):
+            assert rows.count() == n_rows
+            assert largest_task(with_task(rows)) <= 2 * TASK_ROWS
+
+
+def test_keys_that_only_smaller_tasks_make_hot_are_all_salted(spark):
+    rows = spark.range(ROWS, numPartitions=8).selectExpr("id % 30 AS key")
+    with settings(spark, SMALL_SORTS):
+        assert len(plan_salting(rows, F.col("key")).salts) == 30
+
+
 def test_a_small_change_shuffles_none_of_the_history(spark, skewed):
     with settings(spark, NO_BROADCAST):
         near = narrow_to_hashes(skewed, F.xxhash64("id"), spark.range(7, 9).select(F.xxhash64("id")), n_wanted=2)
