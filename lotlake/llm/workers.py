@@ -48,6 +48,7 @@ def map_batches(
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from function(batch)
+        release_memory()
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(over_partition, schema)
@@ -55,8 +56,22 @@ def map_batches(
 
 def batch_column(spark: SparkSession, function: Callable[[pa.Array], pa.Array], values: Column, kind: str) -> Column:
     """A column of type ``kind`` that ``function`` computes from ``values``, a batch at a time."""
+
+    def over_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(function, batches)
+        release_memory()
+
     prepare_workers(spark)
-    return F.arrow_udf(lambda batch: function(batch), kind)(values)
+    return F.arrow_udf(over_partition, kind)(values)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses a worker, which would otherwise stay as large as it ever was.
+
+    Arrow has an allocator of its own. The system pool stands for the one that NumPy and Python use.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -1,8 +1,10 @@
+import gc
 import hashlib
 import itertools
 import json
 import os
 import random
+import weakref
 from pathlib import Path
 
 import pyarrow as pa
@@ -85,6 +87,25 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, vocabulary):
     assert encode_and_decode(documents(spark, []), vocabulary).collect() == []
 
 
+def test_a_batch_of_many_slices_keeps_each_text_with_its_ids(spark, vocabulary, library):
+    texts = [prose(number, 1_500) for number in range(100)]
+    result = encode_and_decode(documents(spark, texts).coalesce(1), vocabulary)
+    expected = [(number, ids_by(library, text), text) for number, text in enumerate(texts)]
+    assert rows_of(result, "doc_id", "token_ids", "decoded") == expected
+
+
+def test_a_dropped_vocabulary_frees_its_caches_without_a_garbage_collection():
+    vocabulary = Vocabulary.from_file()
+    vocabulary.encode(pa.array(["some words to remember"]))
+    encoder = weakref.ref(vocabulary._encoder)
+    gc.disable()
+    try:
+        del vocabulary
+        assert encoder() is None
+    finally:
+        gc.enable()
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="supported"):
         Vocabulary.from_file("word_bpe_49k.json")
