@@ -18,10 +18,9 @@ from lotlake.analytics.events import distinct_sites, event_counts
 from lotlake.feeds import EQUIPMENT, EVENTS, PRODUCT_MASTER
 from lotlake.operators.joins import join_on, join_salted
 from lotlake.operators.series import SUM, Series, per_series
-from lotlake.operators.skew import plan_salting
 from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import CleanView
-from lotlake.scratch import snapshot_and_measure
+from lotlake.scratch import snapshot, snapshot_and_measure
 
 # The id column of each kind of factor, broadest first, so that a site-wide problem is laid at the site.
 FACTORS = {"site": "site_id", "product": "product_id", "machine": "equipment_id"}
@@ -29,6 +28,8 @@ FACTORS = {"site": "site_id", "product": "product_id", "machine": "equipment_id"
 _REMEMBERED_SWEEPS = 5
 # How far, in the logarithm of a ratio, a sweep may start from the result of the one before.
 _LONGEST_LEAP = 1.0
+_CELLS_PER_PACK = 1_000
+_COUNTS = ("event_count", "oos_count")
 
 
 def rank_root_causes(clean: CleanView) -> DataFrame:
@@ -91,7 +92,10 @@ def fit_factors(
 
 
 class _Fit:
-    """The cells, which are stored once, and a table of log ratios for each kind of factor.
+    """The cells, and a table of log ratios for each kind of factor.
+
+    The cells are packed by machine and again by product, so that a sweep joins a ratio to each pack instead of
+    each cell. Sites and products are refitted against the same machines, and so share one sum over them.
 
     Confounded factors hand an effect back and forth in tiny steps. So each table also remembers its last few
     ``results`` and the ``steps`` that led to them, and a sweep starts from the mixture of those results whose
@@ -99,25 +103,22 @@ class _Fit:
     """
 
     def __init__(self, cells: DataFrame, prior_events: float):
-        self._cells, rate = snapshot_and_measure(cells, F.try_divide(F.sum("oos_count"), F.sum("event_count")))
+        cells, rate = snapshot_and_measure(cells, F.try_divide(F.sum("oos_count"), F.sum("event_count")))
         self._rate, self._prior_events = rate or 0.0, prior_events
-        self._saltings = {factor: plan_salting(self._cells, F.col(key)) for factor, key in FACTORS.items()}
+        self._packs = {factor: _packed(cells, FACTORS[factor]) for factor in ("product", "machine")}
+        self._site_products: DataFrame | None = None
         self._tables: dict[str, DataFrame] = {}
         self._mixtures: dict[str, list[float]] = {}
         self._depth = 0
 
     def best_ratios(self, factor: str) -> DataFrame:
         """The best ``rate_ratio`` for each id of one factor, with the other factors held as they are."""
-        key, cells, expected = FACTORS[factor], self._cells, F.col("event_count") * self._rate
-        for other in (kind for kind in self._tables if kind != factor):
-            ratios = self._tables[other].select(FACTORS[other], F.exp(self._current(other)).alias(other))
-            cells = join_salted(cells, ratios, FACTORS[other], how="left", salting=self._saltings[other])
-            expected *= F.coalesce(other, F.lit(1.0))
-        levels = cells.where(F.isnotnull(key)).groupBy(key).agg(
-            F.sum("event_count").alias("event_count"),
-            F.sum("oos_count").alias("oos_count"),
-            F.sum(expected).alias("expected_oos"),
-        )
+        if factor == "machine":
+            rows = _unpacked(self._weighted(self._packs["product"], "site", "product"))
+        else:
+            rows = self._weighted(self._summed_over_machines(), "product" if factor == "site" else "site")
+        key = FACTORS[factor]
+        levels = _totals(rows.where(F.isnotnull(key)), key).withColumn("expected_oos", F.col("weight") * self._rate)
         ratio = (F.col("oos_count") + self._prior_events) / (F.col("expected_oos") + self._prior_events)
         return levels.withColumn("rate_ratio", ratio)
 
@@ -125,12 +126,30 @@ class _Fit:
         """Refit each kind of factor in turn, and return the largest relative change of any ratio."""
         self._depth = min(self._depth + 1, _REMEMBERED_SWEEPS)
         changes, products = zip(*map(self._refit, FACTORS))
+        self._site_products = None
         gram = sum(products)
         if gram.diagonal().all():
             weights = np.linalg.solve(gram + 1e-10 * np.diag(gram.diagonal()), np.ones(self._depth))
             self._mixtures = dict.fromkeys(FACTORS, (weights / weights.sum()).tolist())
         return max(changes)
 
+    def _summed_over_machines(self) -> DataFrame:
+        """The totals of each site and product under the present machine ratios."""
+        if self._site_products is None:
+            cells = _unpacked(self._weighted(self._packs["machine"], "machine"))
+            self._site_products = snapshot(_totals(cells, FACTORS["site"], FACTORS["product"]))
+        return self._site_products
+
+    def _weighted(self, rows: DataFrame, *factors: str) -> DataFrame:
+        """``rows`` with their ``weight`` multiplied by the present ratios of these factors."""
+        for factor in (kind for kind in factors if kind in self._tables):
+            ratios = self._tables[factor].select(FACTORS[factor], F.exp(self._current(factor)).alias("ratio"))
+            # A product or machine has few packs or totals at each site, while one site may have most of them.
+            join = join_salted if factor == "site" else join_on
+            joined = join(rows, ratios, FACTORS[factor], how="left")
+            rows = joined.withColumn("weight", F.col("weight") * F.coalesce("ratio", F.lit(1.0))).drop("ratio")
+        return rows
+
     def _refit(self, factor: str) -> tuple[float, np.ndarray]:
         """Store one factor's best ratios. Returns the largest step and the inner products of the remembered ones."""
         key, result = FACTORS[factor], F.log("rate_ratio")
@@ -152,3 +171,29 @@ class _Fit:
         newest = F.get("results", 0)
         mixed = sum(weight * F.get("results", age) for age, weight in enumerate(self._mixtures[factor]))
         return F.least(F.greatest(mixed, newest - _LONGEST_LEAP), newest + _LONGEST_LEAP)
+
+
+def _packed(cells: DataFrame, key: str) -> DataFrame:
+    """Store the ``cells`` of each site and ``key`` as lists of up to about a thousand, each with the ``weight`` 1."""
+    shared = [FACTORS["site"], key]
+    (own,) = (name for name in FACTORS.values() if name not in shared)
+    sizes = cells.groupBy(*shared).agg(F.ceil(F.count("*") / _CELLS_PER_PACK).alias("n_packs"))
+    sized = join_on(cells, snapshot(sizes.where("n_packs > 1")), shared, "left", nulls_match=True)
+    dealt = sized.withColumn("pack", F.pmod(F.xxhash64(own), "n_packs")).repartition(*shared, "pack")
+    packs = dealt.groupBy(*shared, "pack").agg(F.collect_list(F.struct(own, *_COUNTS)).alias("cells"))
+    lists = (F.col("cells")[name].alias(name) for name in (own, *_COUNTS))
+    return snapshot(packs.select(*shared, F.struct(*lists).alias("cells"), F.lit(1.0).alias("weight")))
+
+
+def _unpacked(packs: DataFrame) -> DataFrame:
+    """The single cells, each with its events times the ``weight`` of its pack.
+
+    A site's packs have products and machines in common. Brought together, they are mostly summed before a shuffle.
+    """
+    lists = (f"cells.{name}" for name in packs.schema["cells"].dataType.names)
+    cells = packs.hint("rebalance", FACTORS["site"]).select("*", F.inline(F.arrays_zip(*lists))).drop("cells")
+    return cells.withColumn("weight", F.col("weight") * F.col("event_count"))
+
+
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "weight")))

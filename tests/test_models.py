@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -178,6 +179,25 @@ def test_a_confounded_machine_gets_the_ratio_of_a_fit_that_ran_to_its_end(spark,
     assert max(machines, key=machines.get) == "0"
 
 
+def test_a_sweep_joins_far_fewer_rows_than_there_are_cells_and_counts_them_all(spark):
+    cells = spark.range(50_000).selectExpr(
+        "nullif(id % 2, 0) AS site_id",
+        "nullif(id % 40, 0) AS product_id",
+        "nullif(id DIV 40, 0) AS equipment_id",
+        "3L AS event_count",
+        "1L AS oos_count",
+    )
+    fit = root_causes._Fit(cells, prior_events=10)
+    joins = {name: mock.Mock(wraps=getattr(root_causes, name)) for name in ("join_on", "join_salted")}
+    with mock.patch.multiple(root_causes, **joins):
+        fit.sweep()
+    assert max(call.args[0].count() for join in joins.values() for call in join.call_args_list) <= 2_500
+
+    totals = ("event_count", "oos_count", "expected_oos")
+    assert_rows(fit.best_ratios("product").select(*totals), [(3_750, 1_250, 1_250.0)] * 39)
+    assert_rows(fit.best_ratios("machine").select(*totals), [(120, 40, 40.0)] * 1_249)
+
+
 def test_a_fit_that_has_not_settled_is_an_error(spark, confounded_cells):
     with pytest.raises(RuntimeError, match="not settled"):
         root_causes.fit_factors(frame(spark, CELLS, confounded_cells), max_sweeps=1)
