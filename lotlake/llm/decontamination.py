@@ -17,9 +17,10 @@ from lotlake.llm.staging import Staged, document_key, stage, with_findings
 from lotlake.operators.joins import join_on
 from lotlake.operators.union import union_by_name
 
-# Runs of digits, lower-case letters and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of digits, letters and anything beyond ASCII. The separators are listed one by one, because Java looks
+# single characters up in one table, but tries each range through a chain of calls for every character of a text.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 # A fingerprint keeps its k-gram's position in these low bits of the hash. No string holds more words.
 _POSITION_MASK = (1 << 30) - 1
@@ -65,7 +66,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         hit_words = F.coalesce(finding["hit_words"], F.array())
         return rows.select(
             "doc_id",
-            F.regexp_count(or_empty("text"), F.lit(_WORD_IN_ANY_CASE)).cast("bigint").alias("n_words"),
+            F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("bigint").alias("n_words"),
             F.size(hit_words).cast("bigint").alias("n_hit"),
             let(hit_words, _spans).alias("spans"),
             F.coalesce(finding["item_ids"], F.array()).alias("item_ids"),

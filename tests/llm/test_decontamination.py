@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lotlake.llm import staging
+from lotlake.llm import decontamination, staging
 from lotlake.llm.decontamination import Winnowing, drop_contaminated, find_contamination
 from tests.llm.corpora import AT_SCALE, ODD_TEXTS, documents, keeps_extra_columns, prose, table
 from tests.support import assert_rows, executed_plan, rows_of, settings
@@ -57,6 +57,14 @@ def test_hits_are_extended_to_whole_spans_in_the_jvm(spark):
     assert "Python" not in executed_plan(found)
 
 
+def test_every_separator_ends_a_word_and_none_is_matched_by_a_slow_range(spark):
+    texts = [f"Ab{chr(code)}cD" for code in (*range(0x180), 0x2003, 0x212A, 0x1F600)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, [(0, "ab cd")]))
+    rows = rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert rows == [(number, *by_brute_force(text, ["ab cd"])) for number, text in enumerate(texts)]
+    assert "-" not in decontamination._WORD
+
+
 def test_winnowing_keeps_about_two_in_seven_hashes(spark):
     fingerprints = Winnowing(guarantee=10, gram=5).fingerprints(F.split("text", " "))
     ((kept,),) = rows_of(documents(spark, [prose(0, 7_000)]).select(F.size(fingerprints)))
