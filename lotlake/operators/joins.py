@@ -59,9 +59,14 @@ def join_on(
         theirs.append(pair[1])
     keys_equal = all_of(a.eqNullSafe(b) if nulls_match else a == b for a, b in zip(ours, theirs))
     condition = (F.xxhash64(*ours) == F.xxhash64(*theirs)) & keys_equal
+    other = right.withColumnsRenamed(renamed)
     if tasks and not nulls_match and not _is_broadcast(right):
-        left = left.repartition(tasks, F.xxhash64(*ours), *ours)
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+        if how in ("inner", "left"):
+            left = left.repartition(tasks, F.xxhash64(*ours), *ours)
+        else:
+            # Spark would run a semi or anti join before a shuffle of its left side, as it does a filter.
+            other = other.repartition(tasks, F.xxhash64(*theirs), *theirs)
+    return left.join(other, condition, how).drop(*renamed.values())
 
 
 def join_salted(
@@ -95,8 +100,7 @@ def join_salted(
     if not salting.salts:
         return join_on(left, right, keys, how, tasks=tasks)
     if spread_by is None:
-        others = [field.name for field in left.schema if field.name not in keys and is_comparable(field)]
-        spread_by = others[:_SPREADING_COLUMNS]
+        spread_by = _spreading_columns(left, keys)
     dealt = left.withColumn(_SALT, salting.one_salt(ours, columns(spread_by)))
     copied = right.withColumn(_SALT, salting.every_salt(theirs))
     return join_on(dealt, copied, [*keys, _SALT], how, tasks=tasks).drop(_SALT)
@@ -117,11 +121,17 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, salting: Salting |
 def narrow_to_hashes(history: DataFrame, hashed_key: Column, wanted: DataFrame, n_wanted: int) -> DataFrame:
     """The rows of ``history`` whose ``hashed_key`` is among the ``n_wanted`` values in the one column of ``wanted``.
 
-    Up to two million are broadcast, so that a small change shuffles nothing of a large table. More are shuffled.
+    Up to two million are broadcast, so that a small change shuffles nothing of a large table. More are shuffled,
+    to as many tasks as it takes for each to sort a bounded part of ``history``.
     """
     hashes = wanted.toDF("_dq_hash")
-    side = F.broadcast(hashes) if n_wanted <= _MOST_BROADCAST_HASHES else hashes
-    return history.join(side, hashed_key == F.col("_dq_hash"), "left_semi")
+    if n_wanted <= _MOST_BROADCAST_HASHES:
+        return history.join(F.broadcast(hashes), hashed_key == F.col("_dq_hash"), "left_semi")
+    # Identical rows differ only in the split that they come from.
+    hashed = history.withColumns({"_dq_hash": hashed_key, "_dq_split": F.spark_partition_id()})
+    spread_by = ["_dq_split", *_spreading_columns(history, [])]
+    near = join_salted(hashed, hashes, "_dq_hash", spread_by, "left_semi", size_tasks=True)
+    return near.drop("_dq_hash", "_dq_split")
 
 
 def join_many_to_many(
@@ -177,6 +187,10 @@ def mark_matches(
     return marked.withColumn(flag, F.isnotnull(column(flag))).drop("_dq_aside")
 
 
+def _spreading_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [field.name for field in rows.schema if field.name not in keys and is_comparable(field)][:_SPREADING_COLUMNS]
+
+
 def _is_broadcast(side: DataFrame) -> bool:
     """Whether Spark's size estimate is within its limit for broadcasting."""
     estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

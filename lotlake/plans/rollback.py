@@ -10,6 +10,7 @@ from lotlake.feeds import EVENTS, HEADERS, SOURCE_FILE, Feed
 from lotlake.functions.utc import instant, utc_month
 from lotlake.operators.dedup import first_per_key
 from lotlake.operators.joins import join_on, join_salted
+from lotlake.operators.skew import sorting_tasks
 from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import CleanView, keyed_rows
 from lotlake.plans.gold import FACT_TABLES, KPI_TABLE, batch_fact, daily_oos
@@ -32,14 +33,16 @@ def withdraw_deliveries(feed: Feed, files: DataFrame, clean: CleanView, mart: La
         ``removed``, and the row that took over as the struct ``successor``.
     """
     withdrawn = _note_withdrawals(feed, files, clean.stored)
-    lost = snapshot(join_salted(clean.rows(feed, SOURCE_FILE), withdrawn, SOURCE_FILE, how="left_semi"))
+    accepted = clean.rows(feed, SOURCE_FILE)
+    lost = snapshot(join_salted(accepted, withdrawn, SOURCE_FILE, how="left_semi", size_tasks=True))
     reach = Reach.of(feed, lost)
     copies = join_on(reach.rows_among(keyed_rows(feed, clean.raw.read(feed.raw_table))), lost, feed.keys, "left_semi")
     successors = snapshot(first_per_key(join_on(copies, withdrawn, SOURCE_FILE, "left_anti"), feed.keys))
 
     def exchange(layer: Layer, table: str, new_rows: DataFrame) -> None:
         def change(rows: DataFrame) -> DataFrame:
-            return union_by_name([join_on(rows, lost, feed.keys, "left_anti"), new_rows]).select(rows.columns)
+            kept = join_on(rows, lost, feed.keys, "left_anti", tasks=sorting_tasks(layer.spark, rows.count()))
+            return union_by_name([kept, new_rows]).select(rows.columns)
 
         _rewrite(layer, table, utc_month(feed.time_column), reach.months, change)
 

@@ -6,6 +6,7 @@ import pytest
 
 from lotlake.dataset import MID_YEAR, YEAR_END
 from lotlake.feeds import EVENTS, HEADERS, SITES
+from lotlake.operators.skew import SORTED_ROWS_SETTING
 from lotlake.plans import gold, maintenance, members, queries
 from lotlake.plans.cleaning import CleanView
 from lotlake.plans.repair import USUAL_REPAIRS, repair_quarantine
@@ -13,7 +14,7 @@ from lotlake.plans.rollback import withdraw_deliveries
 from lotlake.plans.silver import CleaningRun
 from lotlake.sources.tables import Ingested
 from tests.raw_tables import SmallTables, event, header
-from tests.support import assert_rows, at, clean_sql, data_dir, files_under, frame, rows_of
+from tests.support import assert_rows, at, clean_sql, data_dir, files_under, frame, rows_of, settings
 
 
 def cleaned(spark, layer, events):
@@ -22,6 +23,11 @@ def cleaned(spark, layer, events):
     return CleanView(raw, YEAR_END, layer)
 
 
+def every_minute_of_a_day():
+    times = [f"2024-01-01 {hour:02}:{minute:02}:30" for hour in range(24) for minute in range(60)]
+    return [event("A", "OOS", time, source_file="a" if time < "2024-01-01 04" else "b") for time in times]
+
+
 @pytest.mark.parametrize("by_month", [False, True])
 def test_a_withdrawn_file_gives_way_to_copies_from_other_files(spark, layer, by_month):
     sent = [("2024-01-01", "1", "a"), ("2024-01-01", "2", "b"), ("2024-01-02", "3", "b"), ("2024-02-01", "4", "a")]
@@ -47,6 +53,20 @@ def test_a_withdrawn_file_gives_way_to_copies_from_other_files(spark, layer, by_
     assert_rows(rebuild, [(1.0, "withdrawn"), (2.0, None), (3.0, None), (4.0, "withdrawn")])
 
 
+def test_a_withdrawal_too_large_to_broadcast_rewrites_the_tables_in_small_tasks(spark, layer):
+    clean = cleaned(spark, layer, every_minute_of_a_day())
+    gold.publish_fact(layer, layer, EVENTS)
+    gold.publish_daily_oos(layer)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SORTED_ROWS_SETTING: "60"}):
+        changes = withdraw_deliveries(EVENTS, frame(spark, "source_file string", [("a",)]), clean, layer)
+
+    assert changes.count() == 4 * 60
+    for table in (EVENTS.clean_table, gold.FACT_TABLES[EVENTS]):
+        files = layer.read(table).selectExpr("input_file_name() AS file").groupBy("file").count()
+        sizes = [size for (size,) in rows_of(files, "count")]
+        assert sum(sizes) == 20 * 60 and max(sizes) <= 2 * 60
+
+
 def test_repaired_rejects_are_checked_again_and_released_once(spark, layer):
     outcomes = [
         ("A", " 02/01/2024 10:00", "released"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlake.dataset import YEAR_END
 from lotlake.feeds import EVENTS
+from lotlake.operators import joins
 from lotlake.operators.checks import ForeignKey, Unique, run_checks
 from lotlake.operators.dedup import mark_later_copies
 from lotlake.operators.joins import join_many_to_many, join_on, look_up, mark_matches, narrow_to_hashes
@@ -125,6 +126,25 @@ def test_a_small_change_shuffles_none_of_the_history(spark, skewed):
         assert "hashpartitioning" not in executed_plan(near)
 
 
+def test_a_large_change_sorts_a_bounded_part_of_the_history_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_HASHES", 0)
+    history = spark.range(ROWS, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    wanted = spark.range(ROWS).where("id != 1").select(F.xxhash64("id"))
+    with settings(spark, SMALL_SORTS):
+        near = narrow_to_hashes(history, F.xxhash64("key"), wanted, n_wanted=ROWS - 1)
+        assert near.columns == ["key"] and near.count() == ROWS - 1
+        assert largest_task(with_task(near)) <= 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_filtering_join_itself_runs_in_the_given_number_of_tasks(spark, how):
+    with settings(spark, NO_BROADCAST):
+        joined = with_task(join_on(spark.range(2_000), spark.range(1_000), "id", how, tasks=20))
+        assert joined.count() == 1_000 and joined.select("task").distinct().count() == 20
+        plan = executed_plan(joined)
+        assert plan.index("SortMergeJoin") < plan.index("Exchange")
+
+
 def test_rejected_copies_stay_spread_in_a_later_reference_check(spark, skewed):
     checks = [Unique(["key"]), ForeignKey("key", spark.range(ROWS), key="id")]
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
