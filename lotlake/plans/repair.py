@@ -104,12 +104,13 @@ def _rechecked(feed: Feed, clean: CleanView, repairs: Sequence[Repair]) -> DataF
     repaired, precisions = snapshot_and_measure(rows.where(is_changed), F.collect_set(TIME_PRECISION))
 
     micros = F.unix_micros(feed.time_column)
-    taken = (
-        Reach.of(feed, repaired)
-        .parents_among(clean.rows(feed))
+    rounded = (
+        clean.rows(feed)
         .withColumn(TIME_PRECISION, F.explode(F.lit(list(precisions)).cast("array<bigint>")))
         .withColumn(feed.time_column, F.timestamp_micros(micros - F.pmod(micros, TIME_PRECISION)))
     )
+    # Narrowed by the whole key, since the batches of the repaired rows may hold most of the clean table.
+    taken = Reach.of(feed, repaired).rows_among(rounded)
     checks = [
         Required(feed.keys),
         Unique(feed.keys, order_by=[*ARRIVAL_ORDER, *old_keys]),

@@ -1,11 +1,13 @@
 """Rolling deliveries back, repairing rejects, and dimension rows that come after their facts."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from lotlake.dataset import MID_YEAR, YEAR_END
 from lotlake.feeds import EVENTS, HEADERS, SITES
+from lotlake.operators.checks import NotSeen
 from lotlake.operators.skew import SORTED_ROWS_SETTING
 from lotlake.plans import gold, maintenance, members, queries
 from lotlake.plans.cleaning import CleanView
@@ -89,6 +91,17 @@ def test_repaired_rejects_are_checked_again_and_released_once(spark, layer):
     assert_rows(clean.rows(EVENTS), [("A", "IPC", at(time)) for time in times])
 
 
+def test_a_repair_is_compared_with_the_rows_it_may_repeat_and_not_its_whole_batch(spark, layer):
+    rejects = [event("A", "OOS", "01/01/2024 10:00"), event("a", "OOS", "2024-01-01 11:00:00")]
+    clean = cleaned(spark, layer, every_minute_of_a_day() + rejects)
+    with mock.patch("lotlake.plans.repair.NotSeen", wraps=NotSeen) as not_seen:
+        record = repair_quarantine(EVENTS, clean, USUAL_REPAIRS)
+
+    assert_rows(record.select("old_batch_id", "new_status"), [("A", "duplicate"), ("a", "released")])
+    _, compared = not_seen.call_args.args
+    assert_rows(compared.select("event_time"), [(at("2024-01-01 10:00"),), (at("2024-01-01 11:00"),)])
+
+
 def test_a_late_site_fills_its_placeholder_and_keeps_the_key(spark, layer):
     august = {"ingest_ts": at("2024-08-01")}
     sites = [{"site_id": 1, "site_name": "early"}, {"site_id": 2, "site_name": "late", **august}]
