@@ -114,6 +114,10 @@ def mark_later_copies_and_join(
     marked = placed.withColumn(flag, _is_later_copy(rows, shared, order_by, together))
 
     copied = dimension.withColumn(_SLOT, salting.every_salt(joined_on)).withColumn(_SLOT, F.xxhash64(joined_on, _SLOT))
+    if salting.tasks:
+        # Going by its compressed size, Spark would broadcast a dimension of millions of keys to rows that are
+        # already sorted for a merge, in which each task holds only its own share of them.
+        copied = copied.hint("merge")
     theirs = {_SLOT: "_dq_their_slot", key: "_dq_their_key"}
     matches = [column(ours) == column(their) for ours, their in theirs.items()]
     joined = marked.join(copied.withColumnsRenamed(theirs), matches, "left").drop(_SLOT, *theirs.values())

@@ -113,6 +113,18 @@ def test_a_larger_fact_takes_more_tasks_and_not_larger_ones(spark, skewed, n_row
             assert largest_task(with_task(rows)) <= 2 * TASK_ROWS
 
 
+def test_no_task_of_a_large_fact_holds_all_header_keys(spark, skewed):
+    events = skewed.selectExpr("string(key) AS batch_id", "'IPC' AS event_type", "timestamp_seconds(id) AS event_time")
+    headers = spark.range(ROWS).where("id != 1").selectExpr("string(id) AS batch_id")
+    with settings(spark, {SORTED_ROWS_SETTING: str(TASK_ROWS)}):
+        rejects = run_checks(events, feed_checks(EVENTS, YEAR_END, headers)).bad_with_reason
+        assert rows_of(rejects, "batch_id", "_dq_reason") == [("1", "fk_missing")]
+        plan = executed_plan(rejects)
+    fact_side = plan.split("Range (")[0]
+    assert "Broadcast" not in plan
+    assert fact_side.count("Exchange") == fact_side.count("Sort [") == 1
+
+
 def test_keys_that_only_smaller_tasks_make_hot_are_all_salted(spark):
     rows = spark.range(ROWS, numPartitions=8).selectExpr("id % 30 AS key")
     with settings(spark, SMALL_SORTS):
