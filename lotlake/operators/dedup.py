@@ -100,7 +100,7 @@ def mark_later_copies_and_join(
 
     All copies of a row share ``key`` and its salt, which is taken from the other keys. So rows that are laid out
     by those two suit the ranking as well as the join, while a hot ``key`` is spread over many tasks. The number
-    of tasks follows the number of rows, so a larger table does not take more memory in any of them.
+    of tasks follows the number and the size of the rows, so a larger table does not take more memory in any of them.
 
     Args:
         dimension: At most one row per ``key``, which has the same type as in ``rows``.

@@ -1,8 +1,8 @@
 """Finding the keys that are too large for a window or a join, which send all rows of a key to one task.
 
 A key is hot if it would fill more than half of an average shuffle task, so there are fewer than two hot keys
-per task, however large the table. Sizes are estimated from the key hashes of one row in a hundred. An estimate
-only chooses the route that a key's rows take and the number of tasks, and every choice gives the same result.
+per task, however large the table. Sizes are estimated from one row in a hundred. An estimate only chooses the
+route that a key's rows take and the number of tasks, and every choice gives the same result.
 """
 
 import math
@@ -12,18 +12,25 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
-from lotlake.functions.columns import key_hash
+from lotlake.functions.columns import column, key_hash
 
 HOT_KEY_ROWS_SETTING = "spark.lotlake.hotKeyRows"
 SORTED_ROWS_SETTING = "spark.lotlake.sortedRowsPerTask"
+SORTED_BYTES_SETTING = "spark.lotlake.sortedBytesPerTask"
 
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _DEFAULT_SORTED_ROWS = 300_000
+# A task that gets half as much again still fits one of the 64 MB pages in which Spark hands out memory.
+_DEFAULT_SORTED_BYTES = 40 << 20
 _PROBED_ROWS_PER_HOT_KEY = 200
 _SALTED_SHARE_OF_HOT_KEY_ROWS = 1 / 20
 _SALTS_PER_TASK = 16
 _FEWEST_TASKS = 8
+_FIELD_BYTES = 8
+_PADDING_BYTES = 4
+_VARYING_IN_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
 
 
 class KeySplit(NamedTuple):
@@ -91,13 +98,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
 
 
-def sorting_tasks(spark: SparkSession, n_rows: float) -> int | None:
-    """How many tasks must share a sort for each to hold a bounded number of rows. None if one per core is enough.
+def sorting_tasks(spark: SparkSession, n_rows: float, n_bytes: float = 0) -> int | None:
+    """How many tasks must share a sort to bound the rows and the bytes of each. None if one per core is enough.
 
     Left alone, Spark never exceeds its set number of partitions, and merges those by their compressed size,
     which can be a fifteenth of the memory that it takes to sort them.
     """
-    needed = math.ceil(n_rows / int(spark.conf.get(SORTED_ROWS_SETTING, str(_DEFAULT_SORTED_ROWS))))
+    most_rows = int(spark.conf.get(SORTED_ROWS_SETTING, str(_DEFAULT_SORTED_ROWS)))
+    most_bytes = int(spark.conf.get(SORTED_BYTES_SETTING, str(_DEFAULT_SORTED_BYTES)))
+    needed = math.ceil(max(n_rows / most_rows, n_bytes / most_bytes))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return None if needed <= min(partitions, spark.sparkContext.defaultParallelism) else max(needed, partitions)
 
@@ -112,12 +121,12 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
 
     Every row is on exactly one side, together with all other rows of its key.
     """
-    return plan_tasks_and_split(rows, keys)[1]
+    return _split(rows, keys, _probe(rows, key_hash(keys))[0])
 
 
 def plan_tasks_and_split(rows: DataFrame, keys: Sequence[str]) -> tuple[int | None, KeySplit]:
     """The :func:`sorting_tasks` of ``rows`` and :func:`split_hot_keys`, by one probe."""
-    hot = _probe(rows, key_hash(keys))[0]
+    hot = _probe(rows, key_hash(keys), weigh=True)[0]
     return hot.tasks, _split(rows, keys, hot)
 
 
@@ -128,7 +137,7 @@ def plan_salting(rows: DataFrame, key: Column) -> Salting:
 
 def plan_salting_and_split(rows: DataFrame, key: str, keys: Sequence[str]) -> tuple[Salting, KeySplit]:
     """:func:`plan_salting` for a ``key`` among ``keys`` and :func:`split_hot_keys` for all of them, by one probe."""
-    of_key, of_keys = _probe(rows, key_hash([key]), key_hash(keys))
+    of_key, of_keys = _probe(rows, key_hash([key]), key_hash(keys), weigh=True)
     return Salting(lambda: of_key), _split(rows, keys, of_keys)
 
 
@@ -142,12 +151,25 @@ def _split(rows: DataFrame, keys: Sequence[str], hot: _HotKeys) -> KeySplit:
     return KeySplit(rows.where(~is_hot), rows.where(is_hot), hot_tasks)
 
 
-def _probe(rows: DataFrame, *hashed_keys: Column) -> list[_HotKeys]:
-    """The hot values of each key, where every key subdivides the one before it."""
+def _row_bytes(schema: StructType) -> Column:
+    """Roughly what a row takes in memory. Nested values are weighed by their text."""
+    varying = (column(field.name) for field in schema if isinstance(field.dataType, _VARYING_IN_SIZE))
+    lengths = (F.coalesce(F.octet_length(value.cast("string")) + _PADDING_BYTES, F.lit(0)) for value in varying)
+    return sum(lengths, F.lit(_FIELD_BYTES * (len(schema) + 1)).cast("bigint"))
+
+
+def _probe(rows: DataFrame, *hashed_keys: Column, weigh: bool = False) -> list[_HotKeys]:
+    """The hot values of each key, where every key subdivides the one before it.
+
+    Args:
+        weigh: Whether the number of tasks also follows the size of the rows, which takes reading more than the keys.
+    """
     fewest_rows, tasks = hot_key_rows(rows.sparkSession), shuffle_tasks(rows.sparkSession)
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / fewest_rows)
     names = [f"key_{depth}" for depth in range(len(hashed_keys))]
-    groups = rows.sample(fraction, seed=0).select(*hashed_keys).toDF(*names).rollup(*names).count()
+    sampled = rows.sample(fraction, seed=0).select(*hashed_keys, _row_bytes(rows.schema) if weigh else F.lit(0))
+    totals = F.count("*").alias("count"), F.sum("bytes").alias("bytes")
+    groups = sampled.toDF(*names, "bytes").rollup(*names).agg(*totals)
     large = groups.where(F.col("count") >= max(fewest_rows * _SALTED_SHARE_OF_HOT_KEY_ROWS * fraction, 2))
 
     def largest_for(n_tasks: int) -> list[Row]:
@@ -155,15 +177,15 @@ def _probe(rows: DataFrame, *hashed_keys: Column) -> list[_HotKeys]:
 
     largest = largest_for(tasks)
     is_cut_off = len(largest) > 2 * tasks * len(names)
-    total = largest[0]["count"] / fraction if largest else 0.0
-    sorters = sorting_tasks(rows.sparkSession, total)
+    total, total_bytes = (largest[0][name] / fraction if largest else 0.0 for name in ("count", "bytes"))
+    sorters = sorting_tasks(rows.sparkSession, total, total_bytes)
     tasks = max(tasks, sorters or 0)
     # More tasks make smaller keys hot.
     if is_cut_off and largest[-1]["count"] / fraction > total / tasks / 2:
         largest = largest_for(tasks)
 
     sizes = [{} for _ in names]
-    for *hashes, probed in largest:
+    for *hashes, probed, _ in largest:
         if given := [hashed for hashed in hashes if hashed is not None]:
             sizes[len(given) - 1][given[-1]] = probed / fraction
     return [

@@ -10,7 +10,7 @@ from lotlake.operators.checks import ForeignKey, Unique, run_checks
 from lotlake.operators.dedup import mark_later_copies
 from lotlake.operators.joins import join_many_to_many, join_on, look_up, mark_matches, narrow_to_hashes
 from lotlake.operators.series import SUM, per_series
-from lotlake.operators.skew import SORTED_ROWS_SETTING, plan_salting, split_hot_keys
+from lotlake.operators.skew import SORTED_BYTES_SETTING, SORTED_ROWS_SETTING, plan_salting, split_hot_keys
 from lotlake.plans.cleaning import feed_checks
 from lotlake.plans.gold import batch_fact
 from tests.support import assert_rows, executed_plan, frame, largest_and_median_task, rows_of, settings
@@ -24,6 +24,8 @@ MANY_TASKS = NO_BROADCAST | {
 }
 TASK_ROWS = 5_000
 SMALL_SORTS = NO_BROADCAST | {SORTED_ROWS_SETTING: str(TASK_ROWS)}
+NOTE_BYTES = 400
+LIGHT_SORTS = NO_BROADCAST | {SORTED_BYTES_SETTING: str(TASK_ROWS * NOTE_BYTES)}
 
 
 @pytest.fixture
@@ -39,6 +41,13 @@ def with_task(rows):
     return rows.withColumn("task", F.spark_partition_id())
 
 
+def events_with_notes(skewed, note):
+    events = skewed.selectExpr(
+        "string(key) AS batch_id", "if(id % 60 = 0, 'OOS', 'IPC') AS event_type", "timestamp_seconds(id) AS event_time"
+    )
+    return events.withColumn("event_note", F.expr(note.format(f"rpad(batch_id, {NOTE_BYTES}, '.')")))
+
+
 def test_only_the_dominant_key_is_hot(skewed):
     ordinary, hot, _ = split_hot_keys(skewed, ["key"])
     assert_rows(hot.groupBy("key").count(), [(0, HOT_ROWS)])
@@ -125,6 +134,15 @@ def test_no_task_of_a_large_fact_holds_all_header_keys(spark, skewed):
     assert fact_side.count("Exchange") == fact_side.count("Sort [") == 1
 
 
+@pytest.mark.parametrize("note", ["{}", "array({}, null)"])
+def test_wider_rows_are_checked_in_more_tasks_and_not_larger_ones(spark, skewed, note):
+    events, headers = events_with_notes(skewed, note), spark.range(ROWS).selectExpr("string(id) AS batch_id")
+    with settings(spark, LIGHT_SORTS):
+        for checks in (feed_checks(EVENTS, YEAR_END, headers), [Unique(EVENTS.keys)]):
+            sizes = [size for _, size in rows_of(with_task(run_checks(events, checks).good).groupBy("task").count())]
+            assert sum(sizes) == ROWS and max(sizes) <= 2 * TASK_ROWS
+
+
 def test_keys_that_only_smaller_tasks_make_hot_are_all_salted(spark):
     rows = spark.range(ROWS, numPartitions=8).selectExpr("id % 30 AS key")
     with settings(spark, SMALL_SORTS):
