@@ -130,9 +130,9 @@ def plan_tasks_and_split(rows: DataFrame, keys: Sequence[str]) -> tuple[int | No
     return hot.tasks, _split(rows, keys, hot)
 
 
-def plan_salting(rows: DataFrame, key: Column) -> Salting:
-    """The salting for the values that ``key`` has in ``rows``."""
-    return Salting(lambda: _probe(rows, F.xxhash64(key))[0])
+def plan_salting(rows: DataFrame, key: Column, weigh: bool = False) -> Salting:
+    """The salting for the values that ``key`` has in ``rows``. With ``weigh``, wide rows take more tasks."""
+    return Salting(lambda: _probe(rows, F.xxhash64(key), weigh=weigh)[0])
 
 
 def plan_salting_and_split(rows: DataFrame, key: str, keys: Sequence[str]) -> tuple[Salting, KeySplit]:
