@@ -86,13 +86,13 @@ def join_salted(
     Args:
         spread_by: Left columns that vary within a key; by default the first three others.
         salting: That of ``left``, for callers that can probe something cheaper with the same keys.
-        size_tasks: Whether the number of tasks follows the number of probed rows, which bounds what each sorts.
+        size_tasks: Whether the number of tasks follows the probed rows and bytes, which bounds what each sorts.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     key, kinds = column(keys[0]), (left.schema[keys[0]].dataType, right.schema[keys[0]].dataType)
     ours, theirs = (widen(key, kind, kinds) for kind in kinds)
     if salting is None or kinds[0] != kinds[1]:
-        salting = plan_salting(left, ours)
+        salting = plan_salting(left, ours, weigh=size_tasks)
     hash_alike = kinds[0] == kinds[1] or left.select(ours).dtypes[0][1] == right.select(theirs).dtypes[0][1]
     if left.isStreaming or not hash_alike or _is_broadcast(right):
         return join_on(left, right, keys, how)

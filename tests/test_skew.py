@@ -143,6 +143,14 @@ def test_wider_rows_are_checked_in_more_tasks_and_not_larger_ones(spark, skewed,
             assert sum(sizes) == ROWS and max(sizes) <= 2 * TASK_ROWS
 
 
+def test_wider_facts_meet_their_headers_in_more_tasks_and_not_larger_ones(spark, skewed):
+    headers = spark.range(ROWS).selectExpr("string(id) AS batch_id", "id AS site_id")
+    with settings(spark, LIGHT_SORTS):
+        fact = batch_fact(headers, events_with_notes(skewed, "{}"))
+        assert fact.count() == ROWS
+        assert largest_task(with_task(fact)) <= 2 * TASK_ROWS
+
+
 def test_keys_that_only_smaller_tasks_make_hot_are_all_salted(spark):
     rows = spark.range(ROWS, numPartitions=8).selectExpr("id % 30 AS key")
     with settings(spark, SMALL_SORTS):
