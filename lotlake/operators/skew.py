@@ -6,6 +6,7 @@ route that a key's rows take and the number of tasks, and every choice gives the
 """
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -20,10 +21,16 @@ HOT_KEY_ROWS_SETTING = "spark.lotlake.hotKeyRows"
 SORTED_ROWS_SETTING = "spark.lotlake.sortedRowsPerTask"
 SORTED_BYTES_SETTING = "spark.lotlake.sortedBytesPerTask"
 
+_FEWEST_READERS_SETTING = "spark.sql.files.minPartitionNum"
+_UNBUFFERED_TASKS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _DEFAULT_SORTED_ROWS = 300_000
 # A task that gets half as much again still fits one of the 64 MB pages in which Spark hands out memory.
 _DEFAULT_SORTED_BYTES = 40 << 20
+_DEFAULT_UNBUFFERED_TASKS = 200
+# Files are split by their compressed size, so a reader can get several times its share of the rows.
+_TASKS_PER_READER = 2
 _PROBED_ROWS_PER_HOT_KEY = 200
 _SALTED_SHARE_OF_HOT_KEY_ROWS = 1 / 20
 _SALTS_PER_TASK = 16
@@ -31,6 +38,7 @@ _FEWEST_TASKS = 8
 _FIELD_BYTES = 8
 _PADDING_BYTES = 4
 _VARYING_IN_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
+_readers_lock = threading.Lock()
 
 
 class KeySplit(NamedTuple):
@@ -112,8 +120,18 @@ def sorting_tasks(spark: SparkSession, n_rows: float, n_bytes: float = 0) -> int
 
 
 def dealt_by(rows: DataFrame, keys: Sequence[Column], tasks: int | None) -> DataFrame:
-    """``rows`` shuffled by ``keys`` to exactly so many ``tasks``, or to as many as Spark chooses if that is None."""
-    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    """``rows`` shuffled by ``keys`` to exactly so many ``tasks``, or to as many as Spark chooses if that is None.
+
+    A task that sends rows to more than 200 others first gathers them all in memory, uncompressed. For such a
+    shuffle, the session's ``spark.sql.files.minPartitionNum`` is raised so that no reader has much to gather.
+    It stays raised, because Spark does not split the files until the result is used.
+    """
+    if not tasks:
+        return rows.repartition(*keys)
+    spark = rows.sparkSession
+    if tasks > int(spark.conf.get(_UNBUFFERED_TASKS_SETTING, str(_DEFAULT_UNBUFFERED_TASKS))):
+        _require_readers(spark, math.ceil(tasks / _TASKS_PER_READER))
+    return rows.repartition(tasks, *keys)
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
@@ -141,6 +159,13 @@ def plan_salting_and_split(rows: DataFrame, key: str, keys: Sequence[str]) -> tu
     return Salting(lambda: of_key), _split(rows, keys, of_keys)
 
 
+def _require_readers(spark: SparkSession, readers: int) -> None:
+    """The number is never lowered: a larger table may be waiting for its turn in the same session."""
+    with _readers_lock:
+        if readers > int(spark.conf.get(_FEWEST_READERS_SETTING, None) or spark.sparkContext.defaultParallelism):
+            spark.conf.set(_FEWEST_READERS_SETTING, readers)
+
+
 def _split(rows: DataFrame, keys: Sequence[str], hot: _HotKeys) -> KeySplit:
     fewest_rows = hot_key_rows(rows.sparkSession)
     sizes = {hashed: size for hashed, size in hot.sizes.items() if size >= fewest_rows}
