@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlake.dataset import YEAR_END, YEAR_START
-from lotlake.feeds import EVENTS, HEADERS
+from lotlake.feeds import EVENTS, HEADERS, QC_TESTS
 from lotlake.operators.skew import HOT_KEY_ROWS_SETTING, SORTED_ROWS_SETTING, dealt_by
 from lotlake.plans.silver import CleaningRun
+from lotlake.reports.profiles import preview
 from lotlake.sources.tables import ParquetFolder
 from tests.support import rows_of, settings
 
@@ -80,6 +81,13 @@ def test_only_a_wide_shuffle_asks_for_more_readers_and_none_for_fewer(spark):
     assert readers_after(8_000) == "4000"
 
 
+def test_a_previewed_table_is_written_whole_from_small_parts(spark, layer, tmp_path):
+    store(tmp_path, {QC_TESTS.raw_table: made_up_rows(QC_TESTS, ROWS)})
+    CleaningRun(TracedFolder(spark, tmp_path), layer, YEAR_END).build_facts([QC_TESTS])
+    assert preview(layer, [QC_TESTS.clean_table], size=20).select("row_json").distinct().count() == 20
+    assert_read_in_small_parts(layer.read(QC_TESTS.clean_table), ROWS)
+
+
 def test_a_flood_of_one_event_is_read_in_small_parts_like_the_others(spark, layer, tmp_path):
     events = made_up_rows(EVENTS, ROWS // 2)
     store(tmp_path, {EVENTS.raw_table: events + events[:1] * len(events)})
