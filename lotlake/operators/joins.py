@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.columns import all_of, column, columns, is_comparable
-from lotlake.operators.skew import Salting, plan_salting, shuffle_tasks
+from lotlake.operators.skew import Salting, dealt_by, plan_salting, shuffle_tasks
 from lotlake.operators.standardize import evaluate_once
 from lotlake.operators.union import widen
 from lotlake.scratch import materialize
@@ -62,10 +62,10 @@ def join_on(
     other = right.withColumnsRenamed(renamed)
     if tasks and not nulls_match and not _is_broadcast(right):
         if how in ("inner", "left"):
-            left = left.repartition(tasks, F.xxhash64(*ours), *ours)
+            left = dealt_by(left, [F.xxhash64(*ours), *ours], tasks)
         else:
             # Spark would run a semi or anti join before a shuffle of its left side, as it does a filter.
-            other = other.repartition(tasks, F.xxhash64(*theirs), *theirs)
+            other = dealt_by(other, [F.xxhash64(*theirs), *theirs], tasks)
     return left.join(other, condition, how).drop(*renamed.values())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotlake.dataset import YEAR_END, YEAR_START
 from lotlake.feeds import EVENTS, HEADERS, QC_TESTS
 from lotlake.operators.skew import HOT_KEY_ROWS_SETTING, SORTED_ROWS_SETTING, dealt_by
+from lotlake.plans.gold import FACT_TABLES, publish_fact
 from lotlake.plans.silver import CleaningRun
 from lotlake.reports.profiles import preview
 from lotlake.sources.tables import ParquetFolder
@@ -88,6 +89,12 @@ def test_a_previewed_table_is_written_whole_from_small_parts(spark, layer, tmp_p
     assert_read_in_small_parts(layer.read(QC_TESTS.clean_table), ROWS)
 
 
+def test_a_mart_fact_reads_its_clean_rows_in_small_parts(spark, layer, tmp_path):
+    store(tmp_path, {EVENTS.clean_table: made_up_rows(EVENTS, ROWS)})
+    publish_fact(TracedFolder(spark, tmp_path), layer, EVENTS)
+    assert_read_in_small_parts(layer.read(FACT_TABLES[EVENTS]).selectExpr("fact_reader AS reader"), ROWS)
+
+
 def test_a_flood_of_one_event_is_read_in_small_parts_like_the_others(spark, layer, tmp_path):
     events = made_up_rows(EVENTS, ROWS // 2)
     store(tmp_path, {EVENTS.raw_table: events + events[:1] * len(events)})
