@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlake.dataset import YEAR_END, YEAR_START
-from lotlake.feeds import EVENTS, HEADERS, QC_TESTS
+from lotlake.feeds import EVENTS, FEEDS, HEADERS, QC_TESTS
 from lotlake.operators.skew import HOT_KEY_ROWS_SETTING, SORTED_ROWS_SETTING, dealt_by
 from lotlake.plans.gold import FACT_TABLES, publish_fact
 from lotlake.plans.silver import CleaningRun
+from lotlake.reports.integrity import reconciliation
 from lotlake.reports.profiles import preview
 from lotlake.sources.tables import ParquetFolder
 from tests.support import rows_of, settings
@@ -95,6 +96,15 @@ def test_a_mart_fact_reads_its_clean_rows_in_small_parts(spark, layer, tmp_path)
     assert_read_in_small_parts(layer.read(FACT_TABLES[EVENTS]).selectExpr("fact_reader AS reader"), ROWS)
 
 
+def test_a_layer_built_from_small_parts_holds_every_raw_row_once(spark, layer, tmp_path):
+    events = made_up_rows(EVENTS, ROWS)
+    store(tmp_path, {feed.raw_table: made_up_rows(feed, 3) for feed in FEEDS} | {EVENTS.raw_table: events + events[:9]})
+    CleaningRun(TracedFolder(spark, tmp_path), layer, YEAR_END).build_all()
+    balances = reconciliation(ParquetFolder(spark, str(tmp_path)), layer, YEAR_END)
+    assert rows_of(balances, "is_balanced") == [(True,)] * len(FEEDS)
+    assert_read_in_small_parts(layer.read(EVENTS.clean_table), ROWS)
+
+
 def test_a_flood_of_one_event_is_read_in_small_parts_like_the_others(spark, layer, tmp_path):
     events = made_up_rows(EVENTS, ROWS // 2)
     store(tmp_path, {EVENTS.raw_table: events + events[:1] * len(events)})
