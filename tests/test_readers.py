@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lotlake.dataset import YEAR_END, YEAR_START
+from lotlake.dataset import MID_YEAR, YEAR_END, YEAR_START
 from lotlake.feeds import EVENTS, FEEDS, HEADERS, QC_TESTS
 from lotlake.operators.skew import HOT_KEY_ROWS_SETTING, SORTED_ROWS_SETTING, dealt_by
 from lotlake.plans.gold import FACT_TABLES, publish_fact
 from lotlake.plans.silver import CleaningRun
 from lotlake.reports.integrity import reconciliation
 from lotlake.reports.profiles import preview
-from lotlake.sources.tables import ParquetFolder
+from lotlake.sources.tables import Ingested, ParquetFolder
 from tests.support import rows_of, settings
 
 FEWEST_READERS = "spark.sql.files.minPartitionNum"
@@ -105,6 +105,15 @@ def test_a_layer_built_from_small_parts_holds_every_raw_row_once(spark, layer, t
     assert_read_in_small_parts(layer.read(EVENTS.clean_table), ROWS)
 
 
+def test_a_second_run_over_more_rows_takes_more_readers_and_not_larger_ones(spark, layer, tmp_path):
+    store(tmp_path, {EVENTS.raw_table: made_up_rows(EVENTS, 10) * 2 + made_up_rows(EVENTS, ROWS, YEAR_END)})
+    raw = TracedFolder(spark, tmp_path)
+    for run_time in (MID_YEAR, YEAR_END):
+        CleaningRun(Ingested(raw, until=run_time), layer, run_time).clean_feeds(HEADERS, EVENTS)
+    assert rows_of(layer.read(EVENTS.quarantine_table).groupBy("_dq_ts").count()) == [(MID_YEAR, 10), (YEAR_END, 20)]
+    assert_read_in_small_parts(layer.read(EVENTS.clean_table), ROWS)
+
+
 def test_a_flood_of_one_event_is_read_in_small_parts_like_the_others(spark, layer, tmp_path):
     events = made_up_rows(EVENTS, ROWS // 2)
     store(tmp_path, {EVENTS.raw_table: events + events[:1] * len(events)})
