@@ -120,3 +120,11 @@ def test_a_flood_of_one_event_is_read_in_small_parts_like_the_others(spark, laye
     CleaningRun(TracedFolder(spark, tmp_path), layer, YEAR_END).build_facts([EVENTS])
     for table in (EVENTS.clean_table, EVENTS.quarantine_table):
         assert_read_in_small_parts(layer.read(table), len(events))
+
+
+def test_facts_of_unequal_size_are_both_read_in_small_parts_side_by_side(spark, layer, tmp_path):
+    sizes = {EVENTS: 2 * ROWS, QC_TESTS: ROWS}
+    store(tmp_path, {feed.raw_table: made_up_rows(feed, size) for feed, size in sizes.items()})
+    CleaningRun(TracedFolder(spark, tmp_path), layer, YEAR_END).build_facts()
+    for feed, size in sizes.items():
+        assert_read_in_small_parts(layer.read(feed.clean_table), size)
