@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from lotlake.dataset import MID_YEAR, YEAR_END, YEAR_START
 from lotlake.feeds import EVENTS, FEEDS, HEADERS, QC_TESTS
 from lotlake.operators.skew import HOT_KEY_ROWS_SETTING, SORTED_ROWS_SETTING, dealt_by
+from lotlake.plans.cleaning import CleanView
 from lotlake.plans.gold import FACT_TABLES, publish_fact
 from lotlake.plans.silver import CleaningRun
 from lotlake.reports.integrity import reconciliation
 from lotlake.reports.profiles import preview
+from lotlake.reports.rejects import delivery_gate
 from lotlake.sources.tables import Ingested, ParquetFolder
 from tests.support import rows_of, settings
 
@@ -128,3 +130,12 @@ def test_facts_of_unequal_size_are_both_read_in_small_parts_side_by_side(spark,
     CleaningRun(TracedFolder(spark, tmp_path), layer, YEAR_END).build_facts()
     for feed, size in sizes.items():
         assert_read_in_small_parts(layer.read(feed.clean_table), size)
+
+
+def test_deliveries_are_rated_from_small_parts_although_nothing_is_stored(spark, tmp_path):
+    store(tmp_path, {feed.raw_table: made_up_rows(feed, ROWS // 2) * 2 for feed in (EVENTS, QC_TESTS)})
+    # With the reader in place of the file, the report counts the rows of each reader.
+    rated = delivery_gate(CleanView(TracedFolder(spark, tmp_path, "source_file"), YEAR_END))
+    sizes, duplicates = zip(*rows_of(rated, "rows_in", "duplicate_rows"))
+    assert (sum(sizes), sum(duplicates)) == (2 * ROWS, ROWS)
+    assert max(sizes) <= MOST_READ_ROWS
