Check a merge's rows in one shuffle

Symptom: silver_events_incremental scanned each later load's raw rows four times and shuffled them up to three times.
Evidence: Deduplication, the search for stored copies and the header check each laid the rows out anew, two of them after a probe of their own, and every new key was hashed, stored and broadcast.
Fix: New and waiting rows share one probe and one shuffle for deduplication and the header check. Only rows dated up to the previous merge are looked up in history, since nothing later can have been accepted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1505 -> 1576 s, shuffle 6.45 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.25 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7106 -> 5173 s, shuffle 50.03 -> 22.21 GB, spill 0.00 -> 0.00 GB, read 19.67 -> 15.16 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 2294 -> 1521 s, shuffle 6.01 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.44 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,7 +1,7 @@
 """Cleaning a fact feed load by load, with the same outcome as rebuilding it from the whole raw table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from lotlake.feeds import INGEST_TS, Feed
 from lotlake.functions.columns import key_hash
 from lotlake.functions.utc import epoch_micros, from_epoch_micros, instant, utc_month
 from lotlake.operators.checks import FUTURE, REASON, NotSeen, continue_checks, tag_failures
+from lotlake.operators.dedup import tie_breakers
 from lotlake.operators.joins import narrow_to_hashes
 from lotlake.operators.union import union_by_name
 from lotlake.plans.cleaning import (
@@ -30,6 +31,9 @@ from lotlake.sources.tables import LOAD, MONTH, Layer, TableSource, in_months, m
 
 ACCEPTED_AT = "accepted_at"
 
+_IS_NEW = "_dq_is_new"
+_REASON_IN_LOAD = "_dq_reason_in_load"
+
 
 @dataclass(frozen=True)
 class GrowingFact:
@@ -76,10 +80,22 @@ class GrowingFact:
         self.layer.append_load(table, keys, load)
         return self.layer.read_partitioned(table).where(F.col(LOAD) <= load).drop(LOAD)
 
-    def add_load(self, new_raw_rows: DataFrame, parents: DataFrame, run_time: datetime, load: int) -> None:
-        """Check the new rows, and those that were waiting, and store each in exactly one table."""
+    def add_load(
+        self,
+        new_raw_rows: DataFrame,
+        parents: DataFrame,
+        run_time: datetime,
+        load: int,
+        last_run_time: datetime | None = None,
+    ) -> None:
+        """Check the new rows, and those that were waiting, and store each in exactly one table.
+
+        Args:
+            last_run_time: The latest run time of all earlier loads, if known. They accepted nothing dated after it,
+                which spares such rows the search for a stored copy.
+        """
         feed, layer = self.feed, self.layer
-        tagged = materialize(self._tagged(typed_rows(feed, new_raw_rows), parents, run_time, load))
+        tagged = self._tagged(typed_rows(feed, new_raw_rows), parents, run_time, load, last_run_time)
         passed, waits = F.col(REASON).isNull(), F.col(REASON).isin(*self.wait_for)
         accepted = tagged.where(passed).drop(REASON).withColumn(ACCEPTED_AT, instant(run_time))
         rejected = stamped(tagged.where(~passed & ~waits), run_time)
@@ -92,16 +108,43 @@ class GrowingFact:
             writes["waiting"] = partial(layer.append_load, self.waiting_table, held, _slot(load))
         run_together(layer.spark, writes)
 
-    def _tagged(self, new_rows: DataFrame, parents: DataFrame, run_time: datetime, load: int) -> DataFrame:
+    def _tagged(
+        self, new_rows: DataFrame, parents: DataFrame, run_time: datetime, load: int, last_run_time: datetime | None
+    ) -> DataFrame:
+        """The new and the waiting rows, each with the first check that it fails. The checks run now."""
         feed = self.feed
         if load == 0:
-            return tag_failures(new_rows, feed_checks(feed, run_time, parents))
+            return materialize(tag_failures(new_rows, feed_checks(feed, run_time, parents)))
+        required, unique = identity_checks(feed)
+        arrived = tag_failures(new_rows, [required]).withColumn(_IS_NEW, F.lit(True))
         waiting = [self.waiting_rows(load - 1)] if self.wait_for else []
-        reach = Reach.of(feed, union_by_name([new_rows, *(held.select(feed.parent_key) for held in waiting)]))
-        taken = union_by_name(reach.keys_among(place) for place in [*self._stored_firsts(reach, load), *waiting])
-        tagged = tag_failures(new_rows, [*identity_checks(feed), NotSeen(feed.keys, taken)])
-        readiness = readiness_checks(feed, run_time, reach.parents_among(parents))
-        return continue_checks(union_by_name([tagged, *waiting]), readiness)
+
+        # Every row needs its parent, but only some need their own key looked up.
+        may_be_stored = self._may_be_stored(last_run_time)
+        own_keys = (F.when(may_be_stored, F.col(key)).alias(key) for key in feed.keys if key != feed.parent_key)
+        sought = arrived.select(feed.parent_key, *own_keys)
+        reach = Reach.of(feed, union_by_name([sought, *(held.select(feed.parent_key) for held in waiting)]))
+
+        # Waiting rows have a null mark and so rank ahead of new copies, in the shuffle that also finds the parents.
+        waiting_first = replace(unique, order_by=[_IS_NEW, *tie_breakers(new_rows.columns, feed.keys)])
+        checks = [waiting_first, *readiness_checks(feed, run_time, reach.parents_among(parents))]
+        tagged = materialize(continue_checks(union_by_name([arrived, *waiting]), checks))
+        compared = materialize(self._reject_stored_keys(tagged.where(may_be_stored), reach, load))
+        return tagged.where(~may_be_stored).unionByName(compared).drop(_IS_NEW)
+
+    def _may_be_stored(self, last_run_time: datetime | None) -> Column:
+        """Whether :meth:`_stored_firsts` can hold a row's key. Quarantined future rows can have any time."""
+        if last_run_time is None or FUTURE in self._given_up:
+            return F.lit(True)
+        return (F.col(_IS_NEW) & (F.col(self.feed.time_column) <= instant(last_run_time))).eqNullSafe(True)
+
+    def _reject_stored_keys(self, tagged: DataFrame, reach: "Reach", load: int) -> DataFrame:
+        """A copy of a stored row is a duplicate, even if it is also in the future or lacks a parent."""
+        taken = union_by_name(reach.keys_among(place) for place in self._stored_firsts(reach, load))
+        reason = F.col(REASON)
+        reopened = tagged.withColumns({_REASON_IN_LOAD: reason, REASON: F.when(~reason.isin(*CURABLE_REASONS), reason)})
+        marked = continue_checks(reopened, [NotSeen(self.feed.keys, taken)])
+        return marked.withColumn(REASON, F.coalesce(REASON, _REASON_IN_LOAD)).drop(_REASON_IN_LOAD)
 
     def _stored_firsts(self, reach: "Reach", load: int) -> list[DataFrame]:
         """The first rows of keys from earlier loads. The time is part of the key, so other months are not read."""
@@ -194,7 +237,9 @@ def merge_new_deliveries(
         return
     load = last_load + 1
     parents = fact.known_parents(_new_rows(raw, feed.parent, before and before.of_parent, now.of_parent), load)
-    fact.add_load(_new_rows(raw, feed, before and before.own, now.own), parents, from_epoch_micros(now.run_time), load)
+    new_rows = _new_rows(raw, feed, before and before.own, now.own)
+    last_run_time = before and from_epoch_micros(before.run_time)
+    fact.add_load(new_rows, parents, from_epoch_micros(now.run_time), load, last_run_time)
     clean.append_load(fact.progress_table, clean.spark.range(1, numPartitions=1).select(now.as_columns()), load)
 
 
