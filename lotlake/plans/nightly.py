@@ -12,7 +12,7 @@ from lotlake.plans.cleaning import CleanView
 from lotlake.plans.gold import KPI_TABLE, publish_marts
 from lotlake.plans.silver import CleaningRun
 from lotlake.sources.landing import LandingFolder
-from lotlake.sources.tables import Layer, TableSource, report_counts
+from lotlake.sources.tables import CountingLayer, Layer, TableSource, report_counts
 from lotlake.streaming.ingest import Loader
 
 # The loader numbers its loads from 0.
@@ -72,7 +72,8 @@ def run_nightly(warehouse: Warehouse, landing: str, run_time: datetime, resume:
     Each layer is finished before the next one starts. Running again with the same run time, whether
     after a failure or not, leaves the tables as one successful run would.
     """
+    clean, mart = CountingLayer.of(warehouse.clean), CountingLayer.of(warehouse.mart)
     counts = report_counts(warehouse.loader(landing).load_all(run_time))
-    counts |= report_counts(CleaningRun(warehouse.raw, warehouse.clean, run_time, resume).build_all())
-    counts |= report_counts(publish_marts(warehouse.clean, warehouse.mart))
-    return NightlyResult(warehouse.mart.read(KPI_TABLE), counts)
+    counts |= report_counts(CleaningRun(warehouse.raw, clean, run_time, resume).build_all())
+    counts |= report_counts(publish_marts(clean, mart))
+    return NightlyResult(mart.read(KPI_TABLE), counts)

@@ -8,8 +8,9 @@ from datetime import datetime
 from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
@@ -328,12 +329,61 @@ class Layer:
         return StructType([StructField(own.name, _PARTITION_TYPES.get(own.name, own.dataType)) for own in found])
 
 
+class CountingLayer(Layer):
+    """A layer that counts a table's rows while it replaces it, so that it need not be read again for its size.
+
+    It does not see what others write, so take a new one for each run.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet"):
+        super().__init__(spark, name, location, file_format)
+        self.sizes: dict[str, int] = {}
+
+    @classmethod
+    def of(cls, layer: Layer) -> "CountingLayer":
+        """The same tables as ``layer``, with nothing counted yet."""
+        return cls(layer.spark, layer.name, file_format=layer.file_format)
+
+    def replace(self, table: str, rows: DataFrame, month: Column | None = None) -> None:
+        if month is not None or _partition_columns(rows.schema):
+            # These rows are still to be shuffled, and a stage that is run again would count them twice.
+            super().replace(table, rows, month)
+            return
+        written = Observation()
+        super().replace(table, rows.observe(written, F.count("*").alias("rows")))
+        self.sizes[table] = written.get["rows"]
+
+    @contextmanager
+    def replacing(self, table: str, rows: DataFrame, unless: str) -> Iterator[DataFrame]:
+        written = Observation()
+        counted = rows.observe(written, F.count_if(F.isnull(unless)).alias("rows"))
+        with super().replacing(table, counted, unless) as others:
+            yield others
+        self.sizes[table] = written.get["rows"]
+
+    def _publish(self, table: str, version: _Version, schema: StructType) -> None:
+        self.sizes.pop(table, None)
+        super()._publish(table, version, schema)
+
+    def _insert(self, mode: str, table: str, rows: DataFrame, clause: str = "", fixed: str = "") -> None:
+        self.sizes.pop(table, None)
+        super()._insert(mode, table, rows, clause, fixed)
+
+
+def known_size(source: TableSource, table: str) -> int | None:
+    """The table's number of rows if ``source`` counted them while writing, else None."""
+    return source.sizes.get(table) if isinstance(source, CountingLayer) else None
+
+
 def row_counts(source: TableSource, tables: Iterable[str]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, empty ones included."""
-    return union_by_name(
-        source.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
-        for table in tables
-    )
+    """``table_name`` and ``row_count`` of each table, empty ones included. One of :func:`known_size` is not read."""
+
+    def row_count(table: str) -> DataFrame:
+        if (size := known_size(source, table)) is not None:
+            return source.spark.createDataFrame(pa.table({"table_name": [table], "row_count": [size]}))
+        return source.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+
+    return union_by_name(map(row_count, tables))
 
 
 def month_numbers(month: Column) -> Column:
