@@ -30,7 +30,7 @@ from lotlake.plans.silver import PRODUCT_TABLE, CleaningRun
 from lotlake.reports.rejects import delivery_gate
 from lotlake.scratch import snapshot
 from lotlake.sources.quarantine import QUARANTINED_AT
-from lotlake.sources.tables import Ingested, Layer, ParquetFolder, report_counts, row_counts
+from lotlake.sources.tables import CountingLayer, Ingested, Layer, ParquetFolder, report_counts, row_counts
 
 
 def silver_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,11 +188,11 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events, withdraw the files of which over a fifth were rejected, and list what that changed."""
     clean = CleanView(ParquetFolder(spark, data_dir), YEAR_END, _cleaned(spark, data_dir, HEADERS, EVENTS))
-    mart = Layer.scratch(spark, "gold")
+    mart = CountingLayer.scratch(spark, "gold")
     gold.publish_fact(clean.stored, mart, EVENTS)
     gold.publish_daily_oos(mart)
 
-    flagged = delivery_gate(clean, feeds=[EVENTS]).where("is_flagged")
+    flagged = delivery_gate(clean, feeds=[EVENTS], just_cleaned=True).where("is_flagged")
     changes = rollback.withdraw_deliveries(EVENTS, flagged, clean, mart)
     dated = clean.with_header(changes, *HEADERS.attributes).withColumn("event_date", utc_date("event_time"))
     return join_on(dated, mart.read(gold.KPI_TABLE), gold.KPI_KEYS, "left", nulls_match=True).select(

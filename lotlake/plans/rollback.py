@@ -17,7 +17,7 @@ from lotlake.plans.gold import FACT_TABLES, KPI_TABLE, batch_fact, daily_oos
 from lotlake.plans.incremental import Reach
 from lotlake.plans.maintenance import BUILT_AT
 from lotlake.scratch import snapshot, snapshot_and_measure
-from lotlake.sources.tables import MONTH, Layer, in_months, month_numbers
+from lotlake.sources.tables import MONTH, Layer, in_months, known_size, month_numbers
 
 
 def withdraw_deliveries(feed: Feed, files: DataFrame, clean: CleanView, mart: Layer) -> DataFrame:
@@ -39,19 +39,26 @@ def withdraw_deliveries(feed: Feed, files: DataFrame, clean: CleanView, mart: La
     copies = join_on(reach.rows_among(keyed_rows(feed, clean.raw.read(feed.raw_table))), lost, feed.keys, "left_semi")
     successors = snapshot(first_per_key(join_on(copies, withdrawn, SOURCE_FILE, "left_anti"), feed.keys))
 
-    def exchange(layer: Layer, table: str, new_rows: DataFrame) -> None:
+    def without_files(rows: DataFrame) -> DataFrame:
+        return join_salted(rows, withdrawn, SOURCE_FILE, feed.keys, "left_anti", size_tasks=True)
+
+    def without_keys(facts: DataFrame) -> DataFrame:
+        """A mart fact names its header's file and not its own, so it has to be matched by key."""
+        n_rows = known_size(mart, FACT_TABLES[feed]) or facts.count()
+        return join_on(facts, lost, feed.keys, "left_anti", tasks=sorting_tasks(mart.spark, n_rows))
+
+    def exchange(layer: Layer, table: str, keep: Callable[[DataFrame], DataFrame], new_rows: DataFrame) -> None:
         def change(rows: DataFrame) -> DataFrame:
-            kept = join_on(rows, lost, feed.keys, "left_anti", tasks=sorting_tasks(layer.spark, rows.count()))
-            return union_by_name([kept, new_rows]).select(rows.columns)
+            return union_by_name([keep(rows), new_rows]).select(rows.columns)
 
         _rewrite(layer, table, utc_month(feed.time_column), reach.months, change)
 
     if reach.months:
         new_facts = batch_fact(clean.whole_rows(HEADERS), successors).withColumn(BUILT_AT, instant(clean.run_time))
-        exchange(mart, FACT_TABLES[feed], new_facts)
+        exchange(mart, FACT_TABLES[feed], without_keys, new_facts)
         if feed is EVENTS:
             _recount_daily_oos(mart, reach.months)
-        exchange(clean.stored, feed.clean_table, successors)
+        exchange(clean.stored, feed.clean_table, without_files, successors)
 
     changes = join_on(lost, successors.select(*feed.keys, F.struct("*").alias("successor")), feed.keys, "left")
     change_type = F.when(F.isnull("successor"), "removed").otherwise("replaced")

@@ -65,10 +65,17 @@ def violation_overlap(clean: CleanView, feed: Feed = EVENTS) -> DataFrame:
     )
 
 
-def delivery_gate(clean: CleanView, tolerated_percent: int = 20, feeds: Sequence[Feed] = FACT_FEEDS) -> DataFrame:
-    """Each fact file's share of rejected rows, flagged above the tolerance: it is broken or was re-sent."""
+def delivery_gate(
+    clean: CleanView, tolerated_percent: int = 20, feeds: Sequence[Feed] = FACT_FEEDS, just_cleaned: bool = False
+) -> DataFrame:
+    """Each fact file's share of rejected rows, flagged above the tolerance: it is broken or was re-sent.
+
+    Args:
+        just_cleaned: Whether the run at ``clean.run_time`` stored the clean layer, no table has changed since, and no
+            file has been withdrawn. Each row's outcome is then read from that layer instead of checking it again.
+    """
     files = union_by_name(
-        _tagged(clean, feed, SOURCE_FILE)
+        (_stored_outcomes(clean, feed) if just_cleaned else _tagged(clean, feed, SOURCE_FILE))
         .groupBy(table_name(feed), SOURCE_FILE)
         .agg(
             F.count("*").alias("rows_in"),
@@ -95,6 +102,11 @@ def _tagged(clean: CleanView, feed: Feed, *wanted: str) -> DataFrame:
     return tag_failures(typed, feed_checks(feed, clean.run_time, clean.parents(feed)))
 
 
+def _stored_outcomes(clean: CleanView, feed: Feed) -> DataFrame:
+    rejects = clean.stored.read(feed.quarantine_table).where(F.col(QUARANTINED_AT) == instant(clean.run_time))
+    return union_by_name([clean.whole_rows(feed).select(SOURCE_FILE), rejects.select(SOURCE_FILE, REASON)])
+
+
 def quarantine_changes(clean: TableSource, feeds: Sequence[Feed], earlier: datetime, later: datetime) -> DataFrame:
     """Per quarantine and reason, the rejects that are new in one run, left from an earlier run, or gone since.
 
